@@ -23,6 +23,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_filled(text: Column) -> Column:
+    """Whether a text has anything but white space."""
+    return text.rlike(r"(?U)\S")
+
+
 def empty_to_null(text: Column) -> Column:
     """Null for empty text."""
     return F.nullif(text, F.lit(""))
@@ -55,7 +60,7 @@ def parse_number(text: Column) -> Column:
 
     A plain cast would also accept "NaN", "1d" and hexadecimal notation.
     """
-    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    return empty_to_null(F.regexp_extract(text, _NUMBER, 1)).cast("double")
 
 
 def loose_voltage(text: Column) -> Column:

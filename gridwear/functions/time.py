@@ -25,7 +25,9 @@ def parse_timestamp(text: Column) -> Column:
 
     Outer white space is ignored. Other text and impossible moments give null.
     """
-    return F.regexp_replace(text, _TIMESTAMP, _ISO_ORDER).try_cast("timestamp_ntz")
+    # A failing cast throws and catches an exception, so junk is made null before it.
+    iso = F.nullif(F.regexp_replace(text, _TIMESTAMP, _ISO_ORDER), F.lit("--"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def moment(value: datetime | date | None) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridwear.functions.numbers import double, look_up, rescale
 from gridwear.functions.text import loose_voltage
 from gridwear.operators.joins import attach
-from gridwear.operators.quantiles import medians_by
-from gridwear.sources.scratch import materialize
+from gridwear.operators.quantiles import median, medians_by
+from gridwear.session import in_parallel
 
 CONSEQUENCE_ATTRIBUTES = ("customers", "urban_mv", "voltage_text")
 
@@ -34,32 +34,27 @@ MINUTES_PER_DAY = 1440
 def repair_times(events: DataFrame, *, approximate: bool = False) -> DataFrame:
     """The median outage per asset type (scope "type") and over all faults (scope "all").
 
-    `approximate` uses a sketch whose median is within 0.01% of the true rank, and needs no sort.
+    `approximate` takes one scan, with a sketch whose median is within 0.01% of the true rank.
     """
-    own_type = F.col("asset_type")
-    # Each fault counts under its own type and under null, which stands for the whole fleet.
-    groups = F.explode(F.array_distinct(F.array(own_type, F.lit(None))))
-    faults = events.select(groups.alias("asset_type"), "outage_minutes")
     if approximate:
-        medians = faults.groupBy("asset_type").agg(
-            F.count("*").alias("values"), F.percentile_approx("outage_minutes", 0.5).alias("median")
-        )
+        overall = F.percentile_approx("outage_minutes", 0.5)
+        typed = events.dropna(subset="asset_type")
+        by_type = typed.groupBy("asset_type").agg(F.count("*"), overall)
     else:
-        medians = medians_by(faults, ["asset_type"], "outage_minutes")
-    empty_fleet = events.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("values"))
-    return (
-        medians.unionByName(empty_fleet, allowMissingColumns=True)
-        .groupBy(
-            F.when(own_type.isNull(), "all").otherwise("type").alias("scope"),
-            F.coalesce(own_type, F.lit("ALL")).alias("asset_type"),
+        by_type, overall = in_parallel(
+            events.sparkSession,
+            [
+                lambda: medians_by(events, "asset_type", "outage_minutes"),
+                lambda: double(median(events, F.col("outage_minutes"))),
+            ],
         )
-        .agg(F.max("values").alias("faults"), F.max("median").alias("median_minutes"))
-    )
+    fleet = events.agg(F.lit("all"), F.lit("ALL"), F.count("*"), overall)
+    both = fleet.union(by_type.select(F.lit("type"), "*"))
+    return both.toDF("scope", "asset_type", "faults", "median_minutes")
 
 
 def _with_repair_minutes(master: DataFrame, repair: DataFrame) -> DataFrame:
-    repair = materialize(repair)
-    overall = repair.where(F.col("scope") == "all").first().median_minutes
+    (overall,) = repair.where(F.col("scope") == "all").select("median_minutes").first()
     by_type = repair.where(F.col("scope") == "type").select("asset_type", "median_minutes")
     minutes = F.coalesce("median_minutes", double(overall))
     return attach(master, by_type, ["asset_type"]).withColumn("repair_minutes", minutes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.functions.numbers import band_at_least, clip
-from gridwear.functions.text import normalize_id
+from gridwear.functions.text import is_filled, normalize_id
 from gridwear.sources.schemas import SCORE_HORIZONS
 
 HORIZON_MONTHS = (12, 36, 60)
@@ -33,9 +33,20 @@ ENSEMBLE_COLUMNS = {
 }
 
 
-def _newest(pof: Column) -> Column:
-    usable = F.when(pof.between(0, 1), F.struct("scored_at", pof.alias("pof")))
-    return F.max(usable)
+def _newest(runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, an array `scores` with the newest usable value of each column and its time.
+
+    Ties are settled by a first aggregation. That leaves only fixed-width state, which Spark keeps
+    in a hash table; the maximum of (time, value) pairs would make it sort.
+    """
+    usable = [F.max(F.when(F.col(c).between(0, 1), F.col(c))).alias(c) for c in columns]
+    times = {name: F.when(F.isnotnull(name), F.col("scored_at")) for name in columns}
+    newest = [
+        F.struct(F.max_by(name, time).alias("pof"), F.max(time).alias("scored_at"))
+        for name, time in times.items()
+    ]
+    per_run = runs.groupBy(*keys, "scored_at").agg(*usable)
+    return per_run.groupBy(*keys).agg(F.array(*newest).alias("scores"))
 
 
 def current_scores(runs: DataFrame, horizons: Sequence[int] = SCORE_HORIZONS) -> DataFrame:
@@ -43,25 +54,21 @@ def current_scores(runs: DataFrame, horizons: Sequence[int] = SCORE_HORIZONS) ->
 
     Runs are reduced while they are still one row for all horizons, and unpivoted afterwards.
     """
-    newest = (
-        runs.withColumn("asset_id", normalize_id(F.col("asset_id")))
-        .dropna(subset="asset_id")
-        .groupBy("asset_id", "model_name")
-        .agg(F.array(*(_newest(F.col(f"pof_{months}m")) for months in horizons)).alias("scores"))
-    )
+    keys, raw_id = ["asset_id", "model_name"], F.col("asset_id")
+    known = runs.where(is_filled(raw_id)).withColumn("asset_id", normalize_id(raw_id))
     return (
-        newest.select("asset_id", "model_name", F.posexplode("scores").alias("slot", "score"))
-        .dropna(subset="score")
+        _newest(known, keys, [f"pof_{months}m" for months in horizons])
+        .select(*keys, F.posexplode_outer("scores").alias("slot", "score"))
         .withColumn("horizon_months", F.lit(list(horizons))[F.col("slot")])
-        .select(*SCORE_KEY, "score.pof", "score.scored_at")
+        .select(*SCORE_KEY, "score.*")
+        .dropna(subset="pof")
     )
 
 
 def merge_scores(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Two tables of current scores as one. Neither order nor repetition matters."""
-    merged = stored.unionByName(arriving).groupBy(*SCORE_KEY)
-    newest = merged.agg(_newest(F.col("pof")).alias("score"))
-    return newest.select(*SCORE_KEY, "score.pof", "score.scored_at")
+    newest = _newest(stored.unionByName(arriving), SCORE_KEY, ["pof"])
+    return newest.select(*SCORE_KEY, F.inline("scores"))
 
 
 def side_by_side(scores: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwear.functions.numbers import double, look_up
+from gridwear.functions.numbers import double
 from gridwear.operators.joins import attach
-from gridwear.operators.quantiles import quantiles_by
+from gridwear.operators.quantiles import group_median
 from gridwear.sources.scratch import materialize
 
 # The horizons at which the Cox model is charted, because the ensemble has none.
@@ -75,7 +75,6 @@ def pof_histogram(scores: DataFrame, ensemble: DataFrame, bins: int = 50) -> Dat
         .dropna(subset="pof")
     )
     ranges = values.groupBy(horizon).agg(F.min(pof).alias("low"), F.max(pof).alias("high"))
-    medians = {key: found[0] for key, found in quantiles_by(values, horizon, pof, [0.5]).items()}
     grid = _Bins(F.col("low"), F.col("high"), bins)
     chart = ("horizon_months", "score_source", "low", "high")
     return (
@@ -92,6 +91,6 @@ def pof_histogram(scores: DataFrame, ensemble: DataFrame, bins: int = 50) -> Dat
             grid.edge(number - 1).alias("lower_edge"),
             grid.edge(number).alias("upper_edge"),
             F.coalesce(F.try_element_at("counts", number), F.lit(0)).alias("assets"),
-            look_up(horizon, medians).cast("double").alias("median_pof"),
+            group_median(values, "horizon_months", "pof").alias("median_pof"),
         )
     )

@@ -6,12 +6,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwear.functions.numbers import clip, look_up
+from gridwear.functions.numbers import clip
 from gridwear.functions.time import DAYS_PER_YEAR, days, days_between, moment
 from gridwear.operators.categories import distinct_in_order, settle_text
 from gridwear.operators.observation import FORECAST_DAYS
 from gridwear.operators.ordering import running_totals
-from gridwear.operators.quantiles import quantiles_by
+from gridwear.operators.quantiles import group_median
 from gridwear.sources.scratch import materialize
 
 UNKNOWN_CAUSE = "UNKNOWN"
@@ -146,8 +146,7 @@ def snapshot(
     past = materialize(mean_gaps(faults.where(start <= cutoff), keys))
     coming = faults.where((start > cutoff) & (start <= cutoff + days(forecast_days)))
     failing = coming.groupBy(*keys).agg(F.lit(1).alias("label"))
-    medians = quantiles_by(past, F.col("cutoff"), F.col("mtbf_days"), [0.5])
-    typical_mtbf = look_up(F.col("cutoff"), {day: found[0] for day, found in medians.items()})
+    typical_mtbf = group_median(past, "cutoff", "mtbf_days")
     return (
         master.select("asset_id", "asset_type", "installed_at", each_cutoff.alias("cutoff"))
         .where(F.col("installed_at") <= cutoff)

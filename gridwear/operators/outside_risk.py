@@ -85,7 +85,7 @@ def summarize_by_type(assessed: DataFrame) -> DataFrame:
         F.min("risk_score").alias("min_risk"),
         F.max("risk_score").alias("max_risk"),
     )
-    medians = medians_by(typed, ["asset_type"], "risk_score")
+    medians = medians_by(typed, "asset_type", "risk_score")
     return summary.join(medians, "asset_type", "left").select(
         "asset_type",
         "row_count",

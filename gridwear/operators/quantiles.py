@@ -1,26 +1,32 @@
 """Exact quantiles in bounded memory.
 
-Spark's `median` and `percentile` gather every distinct value of a group in one task. For a few
-known groups, `quantiles` and `quantiles_by` zoom in on the wanted ranks through histograms of
-bounded size; two scans usually do, and no rows are shuffled. For any number of groups,
-`medians_by` ranks the distinct values across the cluster.
+Spark's `median` and `percentile` gather every distinct value of a group in one task. Here the
+wanted ranks are found by zooming in through histograms of bounded size; two scans usually do, and
+no rows are shuffled. Only when there are many groups are the values ranked across the cluster.
+Frames are scanned more than once, so they should be stored.
 """
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwear.functions.numbers import look_up
 from gridwear.operators.ordering import running_totals
+from gridwear.sources.scratch import small_frame
 
 # The first histogram has this many buckets per factor of e, so under 400,000 for all doubles.
 LOG_RESOLUTION = 128
 # Each later scan cuts a bucket into this many; after three, single doubles are left.
 ZOOM = 65_536
+FEW_GROUPS = 100
+
+_TARGETS = "map<string, array<struct<target: int, low: double, high: double>>>"
 
 
 class Bucket(NamedTuple):
@@ -31,23 +37,26 @@ class Bucket(NamedTuple):
     rows: int
 
 
-def _count_buckets(values: DataFrame, *bucket: Column) -> dict[Hashable, list[Bucket]]:
-    counted = values.groupBy("group", *bucket).agg(F.min("value"), F.max("value"), F.count("*"))
-    found = defaultdict(list)
-    for row in counted.collect():
-        found[row[0]].append(Bucket(*row[-3:]))
-    return {group: sorted(buckets) for group, buckets in found.items()}
+def _values(frame: DataFrame, group: Column, value: Column) -> DataFrame:
+    values = frame.select(group.cast("string"), value.cast("double")).toDF("group", "value")
+    return values.dropna()
 
 
-def _values(frame: DataFrame, group: Column, value: Column) -> DataFrame:
-    values = frame.select(group.alias("group"), value.cast("double").alias("value"))
-    return values.dropna(subset="value")
+def _count_buckets(values: DataFrame, owner: str, *bucket: str) -> dict:
+    counted = values.groupBy(owner, *map(F.expr, bucket)).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
+    )
+    columns = counted.toArrow().select([owner, *Bucket._fields]).to_pydict().values()
+    found = defaultdict(list)
+    for key, *fields in sorted(zip(*columns, strict=True)):
+        found[key].append(Bucket(*fields))
+    return found
 
 
-def log_histograms(frame: DataFrame, group: Column, value: Column) -> dict[Hashable, list[Bucket]]:
-    """Each group's values in ascending buckets that are under 1% wide; null and NaN are left out."""
-    magnitude = F.rint(F.log(F.abs("value")) * LOG_RESOLUTION)
-    return _count_buckets(_values(frame, group, value), F.signum("value"), magnitude)
+def log_histograms(frame: DataFrame, group: Column, value: Column) -> dict[str, list[Bucket]]:
+    """Each group's values in ascending buckets under 1% wide. Null and NaN are left out."""
+    magnitude = f"rint(ln(abs(value)) * {LOG_RESOLUTION})"
+    return _count_buckets(_values(frame, group, value), "group", "signum(value)", magnitude)
 
 
 def _locate(buckets: Sequence[Bucket], rank: int) -> tuple[Bucket, int]:
@@ -65,36 +74,26 @@ def _known_value(bucket: Bucket, rank: int) -> float | None:
     return bucket.high if rank == bucket.rows - 1 else None
 
 
-def _zoom(values: DataFrame, targets: Sequence[tuple[Hashable, Bucket]]) -> dict:
+def _zoom(values: DataFrame, targets: Sequence[tuple[str, Bucket]]) -> dict:
     """Finer histograms of some groups' buckets, all from one scan."""
-    value = F.col("value")
-    places = [
-        F.when(
-            F.col("group").eqNullSafe(group) & value.between(low, high),
-            F.struct(
-                F.lit(index).alias("group"),
-                F.floor((value - low) / (high - low) * ZOOM).alias("bucket"),
-            ),
-        )
-        for index, (group, (low, high, _)) in enumerate(targets)
-    ]
-    placed = values.select(F.coalesce(*places).alias("place"), value).dropna(subset="place")
-    finer = _count_buckets(placed.select("place.*", value), F.col("bucket"))
-    return {target: finer.get(index, []) for index, target in enumerate(targets)}
+    by_group = defaultdict(list)
+    for index, (group, (low, high, _)) in enumerate(targets):
+        by_group[group].append({"target": index, "low": low, "high": high})
+    own_targets = F.try_element_at(F.from_json(F.lit(json.dumps(by_group)), _TARGETS), "group")
+    inside = values.select("value", F.inline(own_targets)).where("value BETWEEN low AND high")
+    finer = _count_buckets(inside, "target", f"floor((value - low) / (high - low) * {ZOOM})")
+    return {target: finer[index] for index, target in enumerate(targets)}
 
 
 def quantiles_by(
     frame: DataFrame, group: Column, value: Column, probabilities: Sequence[float]
-) -> dict[Hashable, list[float]]:
-    """Linearly interpolated quantiles of each group that has values.
-
-    The groups must be few by construction, such as horizons or column names. The frame is
-    scanned more than once, so it should be stored.
-    """
+) -> dict[str, list[float]]:
+    """Linearly interpolated quantiles of each of a few groups, keyed by the group as text."""
     histograms = log_histograms(frame, group, value)
+    sizes = {key: sum(bucket.rows for bucket in buckets) for key, buckets in histograms.items()}
     positions = {
-        key: [Fraction(str(p)) * (sum(b.rows for b in buckets) - 1) for p in probabilities]
-        for key, buckets in histograms.items()
+        key: [Fraction(str(p)) * (sizes[key] - 1) for p in probabilities]
+        for key in sorted(sizes, key=sizes.get, reverse=True)
     }
     searches = {
         (key, rank): _locate(histograms[key], rank)
@@ -102,14 +101,13 @@ def quantiles_by(
         for position in wanted
         for rank in (math.floor(position), math.ceil(position))
     }
-    values = _values(frame, group, value)
     while pending := {k: found for k, found in searches.items() if _known_value(*found) is None}:
         targets = dict.fromkeys((key, bucket) for (key, _), (bucket, _) in pending.items())
-        finer = _zoom(values, list(targets))
+        finer = _zoom(_values(frame, group, value), list(targets))
         for (key, rank), (bucket, rank_within) in pending.items():
             searches[key, rank] = _locate(finer[key, bucket], rank_within)
 
-    def interpolate(key: Hashable, position: Fraction) -> float:
+    def interpolate(key: str, position: Fraction) -> float:
         below = _known_value(*searches[key, math.floor(position)])
         above = _known_value(*searches[key, math.ceil(position)])
         return below if below == above else below + float(position % 1) * (above - below)
@@ -120,15 +118,26 @@ def quantiles_by(
 def quantiles(
     frame: DataFrame, value: Column, probabilities: Sequence[float]
 ) -> list[float | None]:
-    """Linearly interpolated quantiles of a whole stored frame; None without values."""
-    return quantiles_by(frame, F.lit(0), value, probabilities).get(0, [None] * len(probabilities))
+    """Linearly interpolated quantiles of a whole frame; None without values."""
+    found = quantiles_by(frame, F.lit("all"), value, probabilities)
+    return found.get("all", [None] * len(probabilities))
 
 
 def median(frame: DataFrame, value: Column) -> float | None:
-    """The exact median of a whole stored frame; None without values."""
+    """The exact median of a whole frame; None without values."""
     return quantiles(frame, value, [0.5])[0]
 
 
+def group_median(frame: DataFrame, group: str, value: str) -> Column:
+    """A column that gives any row the median of its `group` in `frame`.
+
+    The groups must be few by construction, such as horizons or column names.
+    """
+    found = quantiles_by(frame, F.col(group), F.col(value), [0.5])
+    medians = {key: middle for key, (middle,) in found.items()}
+    return look_up(F.col(group).cast("string"), medians).cast("double")
+
+
 def approximate_quantiles(
     frame: DataFrame, value: Column, probabilities: Sequence[float]
 ) -> list[float | None]:
@@ -137,14 +146,25 @@ def approximate_quantiles(
     return found or [None] * len(probabilities)
 
 
-def medians_by(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The number of non-null `values` and their exact `median`, for any number of groups."""
-    counts = frame.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    ranked = running_totals(counts, by, [value], {"rank": F.col("copies")}, with_group_totals=True)
+def _medians_by_ranking(rows: DataFrame, group: str, value: str) -> DataFrame:
+    counts = rows.groupBy(group, value).count()
+    ranks = {"rank": F.col("count")}
+    ranked = running_totals(counts, [group], [value], ranks, with_group_totals=True)
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("rank") >= rank, F.col(value)))
 
     size = F.col("rank_total")
     middle = (value_at(size / 2) + value_at((size + 1) / 2)) / 2
-    return ranked.groupBy(*by).agg(F.max(size).alias("values"), middle.alias("median"))
+    return ranked.groupBy(group).agg(F.max(size).alias("values"), middle.alias("median"))
+
+
+def medians_by(frame: DataFrame, group: str, value: str, few: int = FEW_GROUPS) -> DataFrame:
+    """The number of `values` and their exact `median` for any number of non-null text groups."""
+    rows = frame.dropna(subset=[group, value])
+    sizes = dict(rows.groupBy(group).count().take(few + 1))
+    if len(sizes) > few:
+        return _medians_by_ranking(rows, group, value)
+    found = quantiles_by(rows, F.col(group), F.col(value), [0.5])
+    medians = [(key, sizes[key], middle) for key, (middle,) in found.items()]
+    return small_frame(frame.sparkSession, medians, f"{group} string, values bigint, median double")

@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from gridwear.operators import observation, profiling
 from gridwear.plans import tables
 from gridwear.plans.fleet import Fleet
+from gridwear.session import in_parallel
 from gridwear.sources.warehouse import Warehouse
 
 
-def core_tables(fleet: Fleet) -> dict[str, DataFrame]:
-    """The three tables that every later stage reads."""
-    return {
-        tables.EVENTS: fleet.events,
-        tables.ASSET_MASTER: fleet.master,
-        tables.RUN_METADATA: observation.run_metadata(observation.observation_window(fleet.events)),
-    }
+def store_core_tables(warehouse: Warehouse, fleet: Fleet) -> dict[str, DataFrame]:
+    """Store the three tables that every later stage reads: events, asset master and date range."""
+    window = observation.observation_window(fleet.events)
+    of_the_log = {tables.EVENTS: fleet.events, tables.RUN_METADATA: observation.run_metadata(window)}
+    stored, master = in_parallel(
+        warehouse.spark,
+        [
+            lambda: warehouse.write_all(of_the_log),
+            lambda: warehouse.write(tables.ASSET_MASTER, fleet.master),
+        ],
+    )
+    return stored | {tables.ASSET_MASTER: master}
 
 
 def _count(stored: DataFrame) -> DataFrame:
@@ -30,16 +36,24 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
     """
     observation.require_history(observation.observation_window(fleet.events))
     raw = (fleet.raw_faults, fleet.raw_register)
-    stored = warehouse.write_all(
-        {
-            **core_tables(fleet),
-            tables.REGISTER: fleet.register,
-            tables.SURVIVAL_BASE: fleet.survival,
-            tables.EXTREME_LIFETIMES: fleet.survival.where("capped"),
-            tables.TEMPORAL_ISSUES: fleet.screen.temporal_issues(),
-            tables.DURATION_OUTLIERS: fleet.screen.outliers(),
-            "missingness_report": profiling.missingness(*raw),
-            "missingness_by_type": profiling.missingness_by_type(*raw),
-        }
-    )
-    return profiling.stacked("output_name", {name: _count(rows) for name, rows in stored.items()})
+
+    def store_assets() -> dict[str, DataFrame]:
+        core = store_core_tables(warehouse, fleet)
+        extreme = fleet.survival.where("capped")
+        lifetimes = {tables.SURVIVAL_BASE: fleet.survival, tables.EXTREME_LIFETIMES: extreme}
+        return core | warehouse.write_all(lifetimes)
+
+    def store_register_and_reports() -> dict[str, DataFrame]:
+        return warehouse.write_all(
+            {
+                tables.REGISTER: fleet.register,
+                tables.TEMPORAL_ISSUES: fleet.screen.temporal_issues(),
+                tables.DURATION_OUTLIERS: fleet.screen.outliers(),
+                "missingness_report": profiling.missingness(*raw),
+                "missingness_by_type": profiling.missingness_by_type(*raw),
+            }
+        )
+
+    assets, reports = in_parallel(warehouse.spark, [store_assets, store_register_and_reports])
+    sizes = {name: _count(rows) for name, rows in (assets | reports).items()}
+    return profiling.stacked("output_name", sizes)

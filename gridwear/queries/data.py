@@ -8,7 +8,9 @@ from gridwear.models import design
 from gridwear.operators import chronic, consequence, ensemble, features, history, risk
 from gridwear.plans.fleet import FaultLog, Fleet
 from gridwear.plans.outside import OutsideLists
+from gridwear.session import in_parallel
 from gridwear.sources import inputs
+from gridwear.sources.scratch import materialize
 
 FAULTS = "raw_faults"
 REGISTER = "raw_assets"
@@ -93,7 +95,9 @@ def full_design(spark: SparkSession, data_dir: str) -> design.Design:
 
 def consequences(assets: Fleet) -> DataFrame:
     """The consequence scores of a fleet that was read with `CONSEQUENCE_ATTRIBUTES`."""
-    return consequence.consequence_scores(assets.master, consequence.repair_times(assets.events))
+    events = assets.events
+    parts = [lambda: assets.master, lambda: consequence.repair_times(events)]
+    return consequence.consequence_scores(*in_parallel(events.sparkSession, parts))
 
 
 def fleet_and_risks(
@@ -101,8 +105,11 @@ def fleet_and_risks(
 ) -> tuple[Fleet, DataFrame]:
     """A fleet, and the columns of its risk table that reports show, from the delivered scores."""
     assets = fleet(spark, data_dir, (*consequence.CONSEQUENCE_ATTRIBUTES, *attributes))
-    blended = delivered_ensemble(spark, data_dir)
+    costs, blended = in_parallel(
+        spark,
+        [lambda: consequences(assets), lambda: materialize(delivered_ensemble(spark, data_dir))],
+    )
     analysed = chronic.chronic_master(assets.master, assets.events, assets.as_of, blended).select(
         "asset_id", "asset_type", "chronic_level", "pof_12m", "health_score", "health_class"
     )
-    return assets, risk.risk_table(analysed, consequences(assets).select("asset_id", "cof"))
+    return assets, risk.risk_table(analysed, costs.select("asset_id", "cof"))

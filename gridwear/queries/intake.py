@@ -10,12 +10,13 @@ from gridwear.sources.warehouse import Warehouse
 
 
 def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.read_table(spark, data.path(data_dir, data.EXTRACT_LINES))
+    path = data.path(data_dir, data.EXTRACT_LINES)
+    return inputs.spread(inputs.read_table(spark, path), path, extracts.LINE_KEY)
 
 
 def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's normalised header, and whether it has the required columns."""
-    return extracts.check_headers(_extract_lines(spark, data_dir))
+    return extracts.check_headers(inputs.read_table(spark, data.path(data_dir, data.EXTRACT_LINES)))
 
 
 def load_fault_extracts(

@@ -7,10 +7,19 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridwear.operators import ensemble, reports
+from gridwear.operators import reports
 from gridwear.operators.consequence import CONSEQUENCE_ATTRIBUTES
 from gridwear.operators.features import FEATURE_ATTRIBUTES
-from gridwear.plans import assessment, full_run, modelling, preparation, refresh, reporting, tables
+from gridwear.plans import (
+    assessment,
+    full_run,
+    intake,
+    modelling,
+    preparation,
+    refresh,
+    reporting,
+    tables,
+)
 from gridwear.queries import data
 from gridwear.sources.schemas import ATTRIBUTES
 from gridwear.sources.scratch import scratch_scope
@@ -22,14 +31,22 @@ def _stocked(
 ) -> Warehouse:
     """The warehouse, once it holds the core tables and the named extra ones."""
     spark = warehouse.spark
-    with scratch_scope(spark):
+
+    def store_fleet() -> None:
         fleet = data.fleet(spark, data_dir, attributes)
-        extras = {
-            tables.SURVIVAL_BASE: lambda: fleet.survival,
-            tables.ENSEMBLE: lambda: data.delivered_ensemble(spark, data_dir),
-            tables.CURRENT_SCORES: lambda: ensemble.current_scores(data.scoring_runs(spark, data_dir)),
-        }
-        warehouse.write_all(preparation.core_tables(fleet) | {t: extras[t]() for t in extra_tables})
+        preparation.store_core_tables(warehouse, fleet)
+        if tables.SURVIVAL_BASE in extra_tables:
+            warehouse.write(tables.SURVIVAL_BASE, fleet.survival)
+
+    def store_scores() -> None:
+        if tables.CURRENT_SCORES in extra_tables:
+            intake.apply_scoring_runs(warehouse, data.scoring_runs(spark, data_dir))
+            intake.blend_delivered_scores(warehouse)
+        elif tables.ENSEMBLE in extra_tables:
+            warehouse.write(tables.ENSEMBLE, data.delivered_ensemble(spark, data_dir))
+
+    with scratch_scope(spark):
+        in_parallel(spark, [store_fleet, store_scores])
     return warehouse
 
 

@@ -9,10 +9,17 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these. They shorten the planning of the many small queries in a job.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def start_session(app_name: str = "gridwear") -> SparkSession:
-    """Return a session for the command line; master and sizing are left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def session_builder(app_name: str = "gridwear") -> SparkSession.Builder:
+    """A builder with the recommended settings; master and sizing are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable]) -> list:

@@ -1,6 +1,6 @@
 """Readers of the fault log, the asset register and delivered scores, from Parquet or CSV."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def read_fault_stream(
     return reader.parquet(path)
 
 
-def spread(raw: DataFrame, path: str) -> DataFrame:
+def spread(raw: DataFrame, path: str, row_key: Sequence[str] = ("row_no",)) -> DataFrame:
     """Share an input among all cores if its files are too few and too small to occupy them.
 
     Parsing costs several times as much as the shuffle. Large inputs are left as they are.
@@ -101,5 +101,5 @@ def spread(raw: DataFrame, path: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     count, size = files.count_and_size(spark, path)
     if 2 * count <= cores and _MEGABYTE < size < cores * 32 * _MEGABYTE:
-        return raw.repartition(cores, "row_no")
+        return raw.repartition(cores, *row_key)
     return raw

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from gridwear.errors import MissingColumnsError
 from gridwear.functions.numbers import finite
-from gridwear.functions.text import normalize_id
+from gridwear.functions.text import is_filled, normalize_id
 from gridwear.sources.inputs import first_existing, read_table
 
 # Names that mark a list's id column, and words that mark the score column of each kind of list.
@@ -41,13 +41,13 @@ def reduce_list(scores: DataFrame, kind: str, schema: StructType | None = None)
     """
     id_column, score_column = guess_roles(schema or scores.schema, kind)
     raw_id, score = (scores[scores.columns.index(name)] for name in (id_column, score_column))
-    return scores.select(
+    return scores.where(is_filled(raw_id.cast("string"))).select(
         F.lit(kind).alias("score_kind"),
         F.lit(id_column).alias("id_column"),
         F.lit(score_column).alias("score_column"),
         normalize_id(raw_id).alias("asset_id"),
         finite(score.try_cast("double")).alias("score"),
-    ).where(F.col("asset_id").isNotNull())
+    )
 
 
 def read_list(spark: SparkSession, candidates: Iterable[str], kind: str) -> DataFrame | None:
