@@ -123,7 +123,9 @@ def _common_levels(
     return levels
 
 
-def _indicators(name: str, common: dict[str, int], present: int) -> Iterator[tuple[str, Column, int]]:
+def _indicators(
+    name: str, common: dict[str, int], present: int
+) -> Iterator[tuple[str, Column, int]]:
     """Each level but the first, the test for it and its number of rows."""
     named = {level: count for level, count in common.items() if level != OTHER}
     levels = {level: (F.col(name).eqNullSafe(level), count) for level, count in named.items()}
@@ -161,7 +163,9 @@ def encode(
 
     def add(name: str, source: str, value: Column, mean: float, deviation: float) -> None:
         column = f"x{len(features)}"
-        features.append(Feature(name, column, source not in unsafe, source in text, mean, deviation))
+        features.append(
+            Feature(name, column, source not in unsafe, source in text, mean, deviation)
+        )
         columns[column] = value.cast("double")
 
     for name, source in sources.items():

@@ -98,5 +98,7 @@ def compare_importances(forest: DataFrame, shap: DataFrame, top: int = 15) -> Da
         .select("feature", listed, *values)
         .withColumns(scaled)
         .withColumn("mean_scaled", (F.col("forest_scaled") + F.col("shap_scaled")) / 2)
-        .withColumn("overall_rank", F.when(listed, rank_features(F.when(listed, F.col("mean_scaled")))))
+        .withColumn(
+            "overall_rank", F.when(listed, rank_features(F.when(listed, F.col("mean_scaled"))))
+        )
     )

@@ -1,0 +1,20 @@
+"""Laying rows out for MLlib."""
+
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def partitions_for(rows: int, least_rows: int) -> int:
+    """A number of training tasks that depends on the data alone, since it steers MLlib's sampling.
+
+    It grows with the square root of `rows` / `least_rows` until a task has 500,000 rows.
+    """
+    return max(1, math.isqrt(rows // least_rows), math.ceil(rows / 500_000))
+
+
+def as_vector(values: Column) -> Column:
+    """An array of features as MLlib takes it, padded because MLlib cannot take an empty one."""
+    return array_to_vector(F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(0.0))))

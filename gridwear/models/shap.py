@@ -88,14 +88,19 @@ def _attribution_table(leaf: Leaf) -> np.ndarray:
 
 def _shap_udf(leaves: Sequence[Leaf], width: int):
     lookups = [
-        ([(feature, low, high) for feature, (low, high, _) in leaf.path.items()], _attribution_table(leaf))
+        (
+            [(feature, low, high) for feature, (low, high, _) in leaf.path.items()],
+            _attribution_table(leaf),
+        )
         for leaf in leaves
         if leaf.path
     ]
 
     @F.arrow_udf("array<double>")
     def shap_values(bins: pa.Array) -> pa.Array:
-        features = bins.flatten().to_numpy().reshape(len(bins), width).T.astype(np.float32, order="C")
+        features = bins.flatten().to_numpy().reshape(len(bins), width).T.astype(
+            np.float32, order="C"
+        )
         total = np.zeros(features.shape)
         for conditions, table in lookups:
             satisfied = sum(

@@ -52,5 +52,8 @@ def expanding_folds(
     lead_in = size - folds * block
     earlier_blocks = F.when(rank > lead_in, F.floor((rank - lead_in - 1) / block))
     return ranked.withColumns(
-        {"test_fold": (earlier_blocks + 1).cast("int"), "train_rows": lead_in + earlier_blocks * block}
+        {
+            "test_fold": (earlier_blocks + 1).cast("int"),
+            "train_rows": lead_in + earlier_blocks * block,
+        }
     ).drop("row_rank_total")

@@ -120,7 +120,9 @@ def rolling_test(
     faults = F.col("faults")
     p_value = poisson_p_value(faults, normal_rate)
     keys = ["asset_id", "started_at"]
-    counted = salted_join(events.select("row_no", *keys), history.trailing_counts(events, 365), keys)
+    counted = salted_join(
+        events.select("row_no", *keys), history.trailing_counts(events, 365), keys
+    )
     return counted.select(
         "row_no",
         *keys,

@@ -116,6 +116,10 @@ def _contradictions() -> dict[str, Column]:
     }
 
 
+def _reasons() -> Column:
+    return F.concat_ws("|", *(F.when(holds, name) for name, holds in _contradictions().items()))
+
+
 def parse_faults(raw_faults: DataFrame) -> DataFrame:
     """Parse the log and apply the rules that hold whatever unit its durations are in.
 
@@ -175,8 +179,10 @@ class FaultScreen:
 
     def __init__(self, parsed: DataFrame):
         """`parsed` is a stored result of `parse_faults`."""
-        self._checked = check_durations(parsed, units_per_minute(parsed))
-        self._plausible = self._checked.where(F.isnull("rejected_by"))
+        units, passing = units_per_minute(parsed), F.isnull("rejected_by")
+        self._checked = check_durations(parsed, units)
+        # Filtering first as well puts the stored verdict into the Parquet scan.
+        self._plausible = check_durations(parsed.where(passing), units).where(passing)
 
     @classmethod
     def of(cls, raw_faults: DataFrame) -> "FaultScreen":
@@ -204,9 +210,14 @@ class FaultScreen:
         """The clean faults without the attributes of their assets."""
         return self.kept().select(*FAULT_EVENTS)
 
+    def rejected(self) -> DataFrame:
+        """Every fault that is not an event, with its `outcome` and the `reasons` for it."""
+        outcome = F.col("outcome")
+        reasons = F.when(outcome == "temporal", _reasons()).otherwise(outcome).alias("reasons")
+        return self.outcomes().where(outcome != "kept").select(*FAULT_EVENTS, outcome, reasons)
+
     def temporal_issues(self) -> DataFrame:
         """The faults whose times contradict each other, with every reason."""
-        reasons = [F.when(applies, reason) for reason, applies in _contradictions().items()]
         return self._checked.where(F.col("rejected_by") == "temporal").select(
             "row_no",
             "asset_id",
@@ -215,7 +226,7 @@ class FaultScreen:
             "ended_at",
             "outage_minutes",
             "elapsed_minutes",
-            F.concat_ws("|", *reasons).alias("reasons"),
+            _reasons().alias("reasons"),
         )
 
     def outliers(self) -> DataFrame:

@@ -94,7 +94,9 @@ def consequence_scores(
     ranges = factors.agg(
         *(F.array(F.min(side), F.max(side)).alias(name) for name, side in sides.items())
     ).first()
-    scaled = factors.withColumns({name: rescale(side, *ranges[name]) for name, side in sides.items()})
+    scaled = factors.withColumns(
+        {name: rescale(side, *ranges[name]) for name, side in sides.items()}
+    )
     operational, financial = F.col("operational_score"), F.col("financial_score")
     return scaled.withColumn("cof", OPERATIONAL_WEIGHT * operational + FINANCIAL_WEIGHT * financial)
 

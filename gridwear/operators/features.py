@@ -18,7 +18,14 @@ DECAY_PER_DAY = 0.01
 STRESS_WEIGHTS = {name: 1.0 if name.startswith("rural") else 1.5 for name in ENVIRONMENT}
 
 _PLACE = ("latitude", "longitude", "city", "district", "neighborhood")
-FEATURE_ATTRIBUTES = (*_PLACE, "customers", *ENVIRONMENT, "maintenance_count", "kva", "voltage_text")
+FEATURE_ATTRIBUTES = (
+    *_PLACE,
+    "customers",
+    *ENVIRONMENT,
+    "maintenance_count",
+    "kva",
+    "voltage_text",
+)
 
 # A single fault is too common to count as a chronic level among the features.
 _LEVELS = {level: least for level, least in chronic.LEVELS.items() if least > 1}

@@ -80,7 +80,7 @@ def mean_gaps(events: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def time_between_failures(master: DataFrame, events: DataFrame, as_of: date | None) -> DataFrame:
-    """Each asset's mean time between failures (MTBF), from its gaps and from its time in service."""
+    """Each asset's mean time between failures (MTBF), from its gaps and its time in service."""
     return master.join(mean_gaps(events, ["asset_id"]), "asset_id", "left").select(
         "asset_id",
         "fault_count",
@@ -104,7 +104,9 @@ def trailing_counts(events: DataFrame, window_days: int) -> DataFrame:
     start = F.col("started_at")
     both = F.array(step(start, True), step(start + days(window_days), False))
     steps = starts.select("asset_id", F.inline(both))
-    totals = running_totals(steps, ["asset_id"], ["started_at", "enters"], {"faults": F.col("step")})
+    totals = running_totals(
+        steps, ["asset_id"], ["started_at", "enters"], {"faults": F.col("step")}
+    )
     return totals.where("enters").select("asset_id", "started_at", "faults")
 
 

@@ -32,7 +32,9 @@ def impute(frame: DataFrame, strategies: Mapping[str, str | float]) -> DataFrame
         return float(strategy)
 
     present = {name: how for name, how in strategies.items() if name in frame.columns}
-    filled = {name: F.coalesce(name, double(filler(name, how) or 0)) for name, how in present.items()}
+    filled = {
+        name: F.coalesce(name, double(filler(name, how) or 0)) for name, how in present.items()
+    }
     gaps = sum((F.isnull(name).cast("int") for name in present), F.lit(0))
     return frame.withColumn("filled_count", gaps).withColumns(filled)
 

@@ -38,6 +38,19 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -
     return look_up(bucket, slices, 1) if slices else None
 
 
+def _salted(
+    rows: DataFrame, other: DataFrame, slices: Column | None, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal `rows` into slices and copy `other` into each; also returns the join keys to add.
+
+    Rows are dealt by a hash of their content, so a retried task deals them the same way.
+    """
+    if slices is None:
+        return rows, other, []
+    dealt = rows.withColumn(salt, F.pmod(F.hash("*"), slices))
+    return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))), [salt]
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -46,19 +59,35 @@ def salted_join(
     *,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """A left or inner join in which the crowded keys of `rows` are spread over several tasks.
+    """A left, inner or anti join that spreads the crowded keys of `rows` over several tasks.
 
-    Their rows are dealt into slices by a hash of their content, so a retried task deals them the
-    same way, and their partners are copied into every slice. `rows` is scanned twice.
+    `rows` is scanned once more to find those keys. Without any, the join is a plain one.
     """
-    if how not in ("left", "inner"):
+    if how not in ("left", "inner", "anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    slices = _slices_per_key(rows, keys, rows_per_slice)
-    if slices is None:
-        return rows.join(other, list(keys), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), slices))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    rows, other, salts = _salted(rows, other, _slices_per_key(rows, keys, rows_per_slice), "_salt")
+    return rows.join(other, [*keys, *salts], how).drop(*salts)
+
+
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """A left or inner join in which a key may be crowded on either side, or on both."""
+    right_slices = _slices_per_key(right, keys, rows_per_slice)
+    if right_slices is None:
+        return salted_join(left, right, keys, how, rows_per_slice=rows_per_slice)
+    dealt, copied, salts = _salted(right, left, right_slices, "_right_salt")
+    matched = salted_join(copied, dealt, [*keys, *salts], "inner", rows_per_slice=rows_per_slice)
+    if how == "inner":
+        return matched.drop(*salts)
+    partners = right.select(*keys).distinct()
+    unmatched = salted_join(left, partners, keys, "anti", rows_per_slice=rows_per_slice)
+    return matched.drop(*salts).unionByName(unmatched, allowMissingColumns=True)
 
 
 def attach(

@@ -1,5 +1,6 @@
 """Running totals and ranks over groups that may be far too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +11,25 @@ from gridwear.sources.scratch import materialize
 BLOCK = "_block"
 
 
-def range_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def range_blocks(
+    frame: DataFrame, order: Sequence[Column | str], max_rows: int | None = None
+) -> DataFrame:
     """Cut the rows into consecutive, partition-sized ranges of `order`, numbered in `BLOCK`.
 
     Spark draws the range bounds anew for each plan, so the result is stored: every reader then
-    sees the same blocks. Rows with equal keys share a block.
+    sees the same blocks. Rows with equal keys share a block. If a block turns out larger than
+    `max_rows`, the rows are cut again into enough blocks.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+
+    def store(ranges: DataFrame) -> DataFrame:
+        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+
+    blocks = store(frame.repartitionByRange(*order))
+    if max_rows:
+        largest, size = blocks.groupBy(BLOCK).count().agg(F.max("count"), F.sum("count")).first()
+        if size and largest > max_rows:
+            return store(blocks.repartitionByRange(math.ceil(2 * size / max_rows), *order))
+    return blocks
 
 
 def running_totals(

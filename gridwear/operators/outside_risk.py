@@ -4,12 +4,15 @@ The lists have `asset_id` and `score`, and may name an asset more than once. No
 preferred over another: every combination of an asset's rows is assessed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.functions.numbers import band_at_most, look_up
-from gridwear.operators.joins import salted_join
+from gridwear.operators.joins import many_to_many_join, salted_join
 from gridwear.operators.quantiles import medians_by, quantiles
+from gridwear.session import in_parallel
 from gridwear.sources.scratch import materialize
 
 FACT_ATTRIBUTES = ("maintenance_count", "brand")
@@ -34,15 +37,19 @@ MATRIX = {
 COPIES_PER_CHUNK = 10_000
 
 
-def _counted(scores: DataFrame, name: str) -> DataFrame:
-    """A list's distinct rows and how often each occurs, so that copies are joined only once."""
-    distinct = scores.groupBy("asset_id", F.col("score").alias(name))
-    return distinct.agg(F.count("*").alias("copies"))
+def _counted(**lists: DataFrame) -> list[DataFrame]:
+    """Each list's distinct rows and their `copies`, so that copies are joined only once."""
+
+    def count(name: str, scores: DataFrame) -> DataFrame:
+        distinct = scores.groupBy("asset_id", F.col("score").alias(name))
+        return materialize(distinct.agg(F.count("*").alias("copies")))
+
+    return in_parallel(lists["pof"].sparkSession, [partial(count, *item) for item in lists.items()])
 
 
-def _combine(counted: DataFrame, scores: DataFrame, name: str, how: str) -> DataFrame:
-    other = _counted(scores, name).withColumnRenamed("copies", "other_copies")
-    joined = salted_join(counted, other, ["asset_id"], how)
+def _combine(counted: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    other = other.withColumnRenamed("copies", "other_copies")
+    joined = many_to_many_join(counted, other, ["asset_id"], how)
     copies = F.col("copies") * F.coalesce("other_copies", F.lit(1))
     return joined.withColumn("copies", copies).drop("other_copies")
 
@@ -59,15 +66,15 @@ def _repeat(counted: DataFrame) -> DataFrame:
     )
 
 
-def assess(pof: DataFrame, cof: DataFrame, static: DataFrame | None, master: DataFrame) -> DataFrame:
+def assess(
+    pof: DataFrame, cof: DataFrame, static: DataFrame | None, master: DataFrame
+) -> DataFrame:
     """The risk of every asset that has both scores, with its facts and its percentile class."""
     facts = master.select("asset_id", "asset_type", "age_days", "fault_count", *FACT_ATTRIBUTES)
-    rows = _combine(_counted(pof, "pof"), cof, "cof", "inner")
-    if static is None:
-        rows = rows.withColumn("static_score", F.lit(None).cast("double"))
-    else:
-        rows = _combine(materialize(rows), static, "static_score", "left")
-    rows = salted_join(materialize(rows), facts, ["asset_id"])
+    static = pof.limit(0) if static is None else static
+    pof, cof, static = _counted(pof=pof, cof=cof, static_score=static)
+    rows = materialize(_combine(_combine(pof, cof, "inner"), static, "left"))
+    rows = salted_join(rows, facts, ["asset_id"])
     rows = rows.withColumn("risk_score", F.bround(F.col("pof") * F.col("cof"), 6))
     rows = materialize(_repeat(rows))
     risk = F.col("risk_score")
@@ -103,7 +110,7 @@ def matrix_classes(pof: DataFrame, cof: DataFrame) -> DataFrame:
         for pof_band, row in MATRIX.items()
         for cof_band, matrix_class in zip((*COF_BANDS, TOP_COF_BAND), row, strict=True)
     }
-    banded = _combine(_counted(pof, "pof"), cof, "cof", "inner").withColumns(
+    banded = _combine(*_counted(pof=pof, cof=cof), "inner").withColumns(
         {
             "pof_band": band_at_most(F.col("pof"), POF_BANDS, TOP_POF_BAND),
             "cof_band": band_at_most(F.col("cof"), COF_BANDS, TOP_COF_BAND),

@@ -1,5 +1,7 @@
 """Work lists for the maintenance planners, and the tables behind management reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,6 +151,25 @@ def distributions(risks: DataFrame, types: int = 10) -> DataFrame:
     )
 
 
+def risk_breakdown(risks: DataFrame, master: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, such as a type or a district: its assets in each risk class, and its total risk.
+
+    Assets without a value for a grouping column form a group of their own.
+    """
+    classes = [
+        F.count_if(F.col("risk_class") == name).alias(f"{name.lower()}_assets")
+        for name in RISK_CLASSES
+    ]
+    groups = backfill(risks, master, by).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("assets"),
+        *classes,
+        F.count_if(is_urgent()).alias("urgent_assets"),
+        F.sum("risk_score").alias("total_risk"),
+        F.avg("health_score").alias("mean_health"),
+    )
+
+
 def map_points(risks: DataFrame, master: DataFrame) -> DataFrame:
     """Each asset's quadrant of probability and consequence, and its position if it has one."""
 

@@ -12,7 +12,7 @@ from gridwear.sources.scratch import materialize
 RISK_CLASSES = ("Critical", "High", "Medium", "Low", "Unknown")
 # The fleet percentile at which each class begins.
 CLASS_PERCENTILES = {"Critical": 0.9, "High": 0.7, "Medium": 0.4}
-# The classes of the fixed scale (critical, high, medium, else low) and the risk at which each begins.
+# The classes of the fixed scale (critical, high, medium, else low) and the least risk of each.
 FIXED_LIMITS = {"KRİTİK": 7, "YÜKSEK": 5, "ORTA": 3}
 LOWEST_FIXED_CLASS = "DÜŞÜK"
 
@@ -54,7 +54,9 @@ def approximate_classes(consequence: DataFrame, ensemble: DataFrame) -> DataFram
     risk = F.col("risk_score")
     found = approximate_quantiles(scored, risk, list(CLASS_PERCENTILES.values()))
     cuts = dict(zip(CLASS_PERCENTILES, found, strict=True))
-    shown = {f"cut_{100 * CLASS_PERCENTILES[name]:.0f}": double(cuts[name]) for name in reversed(cuts)}
+    shown = {
+        f"cut_{100 * CLASS_PERCENTILES[name]:.0f}": double(cuts[name]) for name in reversed(cuts)
+    }
     return scored.withColumns({**shown, "risk_class": band_at_least(risk, cuts, "Low")})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridwear.functions.numbers import double
 from gridwear.functions.time import moment
-from gridwear.operators.profiling import as_rows
+from gridwear.operators.reshaping import as_rows
 
 MAX_EXAMPLES = 10
 
@@ -98,7 +98,9 @@ def validate(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
                 "check_name": check.name,
                 "column_name": check.column,
                 "violations": check.violations.cast("long") if check in runnable else unknown,
-                "null_count": F.count("*") - (F.count(check.column) if check in runnable else unknown),
+                "null_count": F.count("*") - (
+                    F.count(check.column) if check in runnable else unknown
+                ),
             }
             for position, check in enumerate(checks)
         )

@@ -46,7 +46,10 @@ class Fleet(FaultLog):
     """A fault log together with the asset register."""
 
     def __init__(
-        self, raw_faults: DataFrame, raw_register: DataFrame, attributes: Collection[str] = ATTRIBUTES
+        self,
+        raw_faults: DataFrame,
+        raw_register: DataFrame,
+        attributes: Collection[str] = ATTRIBUTES,
     ):
         super().__init__(raw_faults, attributes)
         self.raw_register = raw_register

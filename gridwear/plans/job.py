@@ -5,11 +5,12 @@ from collections.abc import Callable
 from datetime import date
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gridwear.errors import FitError
 from gridwear.operators.observation import date_range
 from gridwear.plans import tables
-from gridwear.sources.scratch import scratch_scope
+from gridwear.sources.scratch import scratch_scope, small_frame
 from gridwear.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,12 @@ def report(warehouse: Warehouse, name: str, frame: DataFrame) -> DataFrame:
     return stored
 
 
+def unfitted(spark: SparkSession, error: FitError, schema: str) -> DataFrame:
+    """Report a model that the data does not admit, and return its empty result."""
+    log.warning("no model was fitted: %s", error)
+    return small_frame(spark, [], schema)
+
+
 def stored_as_of(warehouse: Warehouse) -> date | None:
     """The last day of the fault log, as the preparation stage recorded it."""
     return date_range(warehouse.read(tables.RUN_METADATA))[1]

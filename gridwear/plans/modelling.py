@@ -41,11 +41,20 @@ def build_features(warehouse: Warehouse) -> DataFrame:
         F.count_if(F.col("age_days") < 0).alias("negative_ages"),
         F.count_if(F.isnull("asset_id")).alias("null_ids"),
     ).first()
-    log.log(logging.WARNING if any(suspicious) else logging.INFO, "features: %s", suspicious.asDict())
+    log.log(
+        logging.WARNING if any(suspicious) else logging.INFO, "features: %s", suspicious.asDict()
+    )
     report(warehouse, "feature_summary", profiling.summarize_numbers(stored, _MAIN_FEATURES))
     return stored
 
 
+def stored_design(warehouse: Warehouse) -> Design:
+    """All features, safe or not, of the assets in the stored survival base."""
+    asset_features, events = warehouse.read(tables.FEATURES), warehouse.read(tables.EVENTS)
+    trend = history.fault_trend(asset_features, events, observation.latest_start(events))
+    return full_design(warehouse.read(tables.SURVIVAL_BASE), asset_features, trend)
+
+
 def score_classifiers(warehouse: Warehouse, design: Design, trees: int = 100) -> DataFrame:
     """Fit the boosted classifiers, store their scores and held-out quality, return the scores."""
     classifiers = horizons.fit_horizons(design, estimators=horizons.default_estimators(trees))
@@ -55,7 +64,9 @@ def score_classifiers(warehouse: Warehouse, design: Design, trees: int = 100) ->
         report(warehouse, "holdout_auc", horizons.holdout_quality(scores))
 
     def by_type() -> None:
-        report(warehouse, "holdout_auc_by_type", horizons.holdout_quality_by_type(scores, design.rows))
+        report(
+            warehouse, "holdout_auc_by_type", horizons.holdout_quality_by_type(scores, design.rows)
+        )
 
     in_parallel(warehouse.spark, [overall, by_type])
     return scores
@@ -123,9 +134,7 @@ def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
 
     A model that the data does not admit is reported and left out; any other failure stops the job.
     """
-    asset_features, events = warehouse.read(tables.FEATURES), warehouse.read(tables.EVENTS)
-    trend = history.fault_trend(asset_features, events, observation.latest_start(events))
-    design = full_design(warehouse.read(tables.SURVIVAL_BASE), asset_features, trend)
+    design = stored_design(warehouse)
     votes, _ = in_parallel(
         warehouse.spark,
         [

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.operators import observation, profiling
+from gridwear.operators.reshaping import stacked
 from gridwear.plans import tables
 from gridwear.plans.fleet import Fleet
 from gridwear.session import in_parallel
@@ -13,7 +14,10 @@ from gridwear.sources.warehouse import Warehouse
 def store_core_tables(warehouse: Warehouse, fleet: Fleet) -> dict[str, DataFrame]:
     """Store the three tables that every later stage reads: events, asset master and date range."""
     window = observation.observation_window(fleet.events)
-    of_the_log = {tables.EVENTS: fleet.events, tables.RUN_METADATA: observation.run_metadata(window)}
+    of_the_log = {
+        tables.EVENTS: fleet.events,
+        tables.RUN_METADATA: observation.run_metadata(window),
+    }
     stored, master = in_parallel(
         warehouse.spark,
         [
@@ -56,4 +60,4 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
 
     assets, reports = in_parallel(warehouse.spark, [store_assets, store_register_and_reports])
     sizes = {name: _count(rows) for name, rows in (assets | reports).items()}
-    return profiling.stacked("output_name", sizes)
+    return stacked("output_name", sizes)

@@ -30,7 +30,9 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
         old.select("asset_id", F.struct(*columns).alias("before"))
         .join(new.select("asset_id", F.struct(*columns).alias("after")), "asset_id", "full")
         .select(
-            "asset_id", kind.alias("change_kind"), before["chronic_level"].alias("old_level"), "after.*"
+            "asset_id", kind.alias("change_kind"), before[
+                "chronic_level"
+            ].alias("old_level"), "after.*"
         )
     )
 
@@ -53,8 +55,13 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, raw_register: Data
 def merge_newest_delivery(
     warehouse: Warehouse, raw_faults: DataFrame, raw_register: DataFrame
 ) -> DataFrame:
-    """Merge the faults with the latest `delivered_on`; a new warehouse first gets the earlier ones."""
+    """Merge what is new in a whole log.
+
+    An empty warehouse is first brought to the state before the latest `delivered_on`, so that the
+    result shows the effect of that delivery alone.
+    """
+    if warehouse.has(CHRONIC_STATE):
+        return merge_delivery(warehouse, raw_faults, raw_register)
     newest = F.col("delivered_on").eqNullSafe(raw_faults.agg(F.max("delivered_on")).first()[0])
-    if not warehouse.has(CHRONIC_STATE):
-        merge_delivery(warehouse, raw_faults.where(~newest), raw_register)
+    merge_delivery(warehouse, raw_faults.where(~newest), raw_register)
     return merge_delivery(warehouse, raw_faults.where(newest), raw_register)

@@ -5,6 +5,7 @@ REGISTER = "clean_register"
 ASSET_MASTER = "asset_master"
 SURVIVAL_BASE = "survival_base"
 EXTREME_LIFETIMES = "extreme_lifetimes"
+REJECTED_FAULTS = "rejected_faults"
 TEMPORAL_ISSUES = "temporal_issues"
 DURATION_OUTLIERS = "duration_outliers"
 RUN_METADATA = "run_metadata"

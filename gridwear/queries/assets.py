@@ -28,6 +28,11 @@ def survival_base(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored
 
 
+def extreme_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that seem to have lasted over sixty years, whose installation date is suspect."""
+    return data.fleet(spark, data_dir).survival.where("capped")
+
+
 def nameplate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's free-text voltage as a number, by a loose and a strict reading."""
     return assets.nameplate_ratings(data.fleet(spark, data_dir, ("kva", "voltage_text")).master)

@@ -80,10 +80,15 @@ def asset_features(assets: Fleet) -> DataFrame:
     return features.feature_table(assets.master, assets.events, assets.as_of)
 
 
+def fleet_and_design(spark: SparkSession, data_dir: str) -> tuple[Fleet, design.Design]:
+    """A fleet, and the features of its assets that the failure models may use."""
+    assets = fleet(spark, data_dir, features.FEATURE_ATTRIBUTES)
+    return assets, design.safe_design(assets.survival, asset_features(assets))
+
+
 def safe_design(spark: SparkSession, data_dir: str) -> design.Design:
     """The features that the failure models may use."""
-    assets = fleet(spark, data_dir, features.FEATURE_ATTRIBUTES)
-    return design.safe_design(assets.survival, asset_features(assets))
+    return fleet_and_design(spark, data_dir)[1]
 
 
 def full_design(spark: SparkSession, data_dir: str) -> design.Design:

@@ -9,9 +9,8 @@ from gridwear.models import backtests, forest, importance, metrics, shap
 from gridwear.models.concordance import concordance
 from gridwear.models.design import Design
 from gridwear.operators import history
-from gridwear.plans.job import report
+from gridwear.plans.job import report, unfitted
 from gridwear.queries import data
-from gridwear.queries.models import unfitted
 from gridwear.session import in_parallel
 from gridwear.sources.warehouse import Warehouse
 
@@ -35,7 +34,9 @@ def auc_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each delivered model orders assets by time to first fault, over all pairs."""
     survival = data.fleet(spark, data_dir).survival
-    return concordance(data.scores(spark, data_dir, [12]).join(survival, "asset_id"), ["model_name"])
+    return concordance(
+        data.scores(spark, data_dir, [12]).join(survival, "asset_id"), ["model_name"]
+    )
 
 
 def _snapshot(spark: SparkSession, data_dir: str, shift_days: int = 0) -> DataFrame:
@@ -53,10 +54,15 @@ def temporal_backtest(
     return backtest.scores
 
 
+def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each horizon's classifier, trained on older assets, ranks younger ones."""
+    return backtests.horizon_backtest(data.safe_design(spark, data_dir))
+
+
 def second_window_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A next-year forecast trained and tested 180 days before the main cutoff, as a robustness check."""
+    """A robustness check: a next-year forecast made 180 days before the main cutoff."""
     rows = _snapshot(spark, data_dir, history.SECOND_CUTOFF_SHIFT_DAYS)
     backtest = backtests.holdout_backtest(rows)
     report(Warehouse(spark, output_dir), "second_window_summary", backtest.summary)
@@ -100,5 +106,7 @@ def forest_importance(
 def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's and the boosted classifier's most important features, on one scale."""
     design = data.safe_design(spark, data_dir)
-    measures = [partial(measure, spark, design) for measure in (_forest_importance, _shap_importance)]
+    measures = [
+        partial(measure, spark, design) for measure in (_forest_importance, _shap_importance)
+    ]
     return importance.compare_importances(*in_parallel(spark, measures))

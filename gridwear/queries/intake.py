@@ -45,14 +45,15 @@ def clean_fault_events(
 ) -> DataFrame:
     """The faults that are complete, consistent and of plausible length; the rejects are stored."""
     screen = data.fault_log(spark, data_dir).screen
-    outputs = {
-        tables.EVENTS: screen.events(),
-        tables.TEMPORAL_ISSUES: screen.temporal_issues(),
-        tables.DURATION_OUTLIERS: screen.outliers(),
-    }
+    outputs = {tables.EVENTS: screen.events(), tables.REJECTED_FAULTS: screen.rejected()}
     return Warehouse(spark, output_dir).write_all(outputs)[tables.EVENTS]
 
 
+def rejected_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault that cleaning removes, with the rule and the reasons, to be fixed at source."""
+    return data.fault_log(spark, data_dir).screen.rejected()
+
+
 def clean_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed register rows that have an id and an installation date."""
     register = cleaning.clean_register(data.raw_register(spark, data_dir))

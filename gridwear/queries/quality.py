@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwear.operators import assets, cleaning, features, joins, observation, profiling, validation
+from gridwear.operators.reshaping import stacked
 from gridwear.plans import tables
 from gridwear.queries import data
 from gridwear.sources import inputs
@@ -20,7 +21,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "faults": profiling.funnel(faults, cleaning.FAULT_OUTCOMES),
         "register": profiling.funnel(register, cleaning.REGISTER_OUTCOMES),
     }
-    return profiling.stacked("origin", funnels)
+    return stacked("origin", funnels)
 
 
 def observation_window(
@@ -32,6 +33,12 @@ def observation_window(
     return window
 
 
+def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's date range as the parameter and value rows that later stages read."""
+    events = data.fault_log(spark, data_dir).events
+    return observation.run_metadata(observation.observation_window(events))
+
+
 def _store_per_input(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame:
     origins = ("faults", "register")
     parts = {f"{name}_{origin}": report.where(F.col("origin") == origin) for origin in origins}
@@ -44,7 +51,9 @@ def missingness_report(
 ) -> DataFrame:
     """Missing values per column of both raw inputs, before any parsing."""
     raw = data.raw_faults(spark, data_dir), data.raw_register(spark, data_dir)
-    return _store_per_input(Warehouse(spark, output_dir), "missingness", profiling.missingness(*raw))
+    return _store_per_input(
+        Warehouse(spark, output_dir), "missingness", profiling.missingness(*raw)
+    )
 
 
 def missingness_by_type(
@@ -60,7 +69,7 @@ def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the maintenance and nameplate attributes are, overall and per asset type."""
     fleet = data.fleet(spark, data_dir, profiling.MAINTENANCE_ATTRIBUTES)
     clean = {"faults": fleet.screen.kept(), "register": fleet.register}
-    return profiling.stacked("origin", {k: profiling.completeness(v) for k, v in clean.items()})
+    return stacked("origin", {k: profiling.completeness(v) for k, v in clean.items()})
 
 
 def register_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input table's size, missing cells and fully repeated rows."""
     names = (data.FAULTS, data.REGISTER, data.MODEL_SCORES, *data.SCORE_LISTS.values())
     raw = {name: inputs.read_table(spark, data.path(data_dir, name)) for name in names}
-    return profiling.stacked("table_name", {k: profiling.table_summary(v) for k, v in raw.items()})
+    return stacked("table_name", {k: profiling.table_summary(v) for k, v in raw.items()})
 
 
 def feature_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,19 @@ def fleet_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distributions(risks)
 
 
+def risk_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How risk is distributed within each asset type, for planning replacements."""
+    fleet, risks = data.fleet_and_risks(spark, data_dir)
+    return reports.risk_breakdown(risks, fleet.master, ["asset_type"])
+
+
+def risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the risk lies, by city and district, for directing field crews."""
+    area = ("city", "district")
+    fleet, risks = data.fleet_and_risks(spark, data_dir, area)
+    return reports.risk_breakdown(risks, fleet.master, area)
+
+
 def health_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's health scores in 30 bins, with a smooth density curve."""
     known = data.fleet(spark, data_dir).asset_ids

@@ -25,5 +25,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """One self-contained statement of a result, over the input tables."""
-    parts = (f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_dependencies(name).items())
+    parts = (
+        f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_dependencies(name).items()
+    )
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

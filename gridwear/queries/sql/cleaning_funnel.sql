@@ -11,7 +11,8 @@ WITH outcomes AS (
     FROM parsed_rows
     WHERE origin = 'register'
     UNION ALL
-    SELECT 'faults', unnest(['missing_id', 'incomplete', 'temporal', 'non_positive', 'outlier', 'kept']), 0
+    SELECT 'faults',
+        unnest(['missing_id', 'incomplete', 'temporal', 'non_positive', 'outlier', 'kept']), 0
     UNION ALL
     SELECT 'register', unnest(['missing_id', 'incomplete', 'kept']), 0
 )

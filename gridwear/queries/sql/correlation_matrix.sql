@@ -3,7 +3,8 @@
 WITH variables AS (
     SELECT asset_id, feature, x FROM design_matrix WHERE feature NOT LIKE '%=%'
     UNION ALL
-    SELECT asset_id, unnest(['duration_days', 'event']), unnest([duration_days, event]) FROM survival_base
+    SELECT asset_id, unnest(['duration_days', 'event']), unnest([duration_days, event])
+    FROM survival_base
     UNION ALL
     SELECT '', unnest(['duration_days', 'event']), NULL
 )

@@ -6,7 +6,8 @@ SELECT
         AS names,
     list_filter(
         ['cbs_id', 'Şebeke Unsuru', 'Sebekeye_Baglanma_Tarihi']
-            || if(extract_kind = 'faults', ['started at', 'ended at', 'duration time', 'cause code'], []),
+            || if(extract_kind = 'faults',
+                ['started at', 'ended at', 'duration time', 'cause code'], []),
         lambda wanted: wanted NOT IN names
             AND NOT (wanted = 'cbs_id' AND extract_kind = 'register' AND 'ID' IN names)
     ) AS missing

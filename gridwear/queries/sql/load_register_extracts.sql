@@ -11,7 +11,8 @@ WITH raw AS (
         fields[list_position(names, 'Son Bakım İş Emri Tarihi')] AS last_maintenance_at,
         fields[list_position(names, 'Son Bakım İş Emri Tipi')] AS last_maintenance_type,
         fields[list_position(names, 'Geçmiş İş Emri Tipleri')] AS work_order_types,
-        fields[list_position(names, 'Son Bakımdan İtibaren Geçen Gün Sayısı')] AS days_since_maintenance,
+        fields[list_position(names, 'Son Bakımdan İtibaren Geçen Gün Sayısı')]
+            AS days_since_maintenance,
         fields[list_position(names, 'MARKA')] AS brand,
         fields[list_position(names, 'kVA_Rating')] AS kva,
         fields[list_position(names, 'component_voltage')] AS voltage_text,

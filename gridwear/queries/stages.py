@@ -21,6 +21,7 @@ from gridwear.plans import (
     tables,
 )
 from gridwear.queries import data
+from gridwear.session import in_parallel
 from gridwear.sources.schemas import ATTRIBUTES
 from gridwear.sources.scratch import scratch_scope
 from gridwear.sources.warehouse import Warehouse
@@ -70,7 +71,9 @@ def survival_ensemble_run(
 ) -> DataFrame:
     """Probabilities of failure and a health score per asset, from four freshly fitted models."""
     warehouse = Warehouse(spark, output_dir)
-    modelling.build_features(_stocked(warehouse, data_dir, FEATURE_ATTRIBUTES, tables.SURVIVAL_BASE))
+    modelling.build_features(
+        _stocked(warehouse, data_dir, FEATURE_ATTRIBUTES, tables.SURVIVAL_BASE)
+    )
     return modelling.fit_ensemble(warehouse)
 
 

@@ -23,7 +23,9 @@ def impute_asset_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each asset failed within 12, 36 and 60 months, where that is known."""
     labelled = splits.label_by_horizon(data.fleet(spark, data_dir).survival)
-    return labelled.dropna(subset="label").select("horizon_months", "asset_id", "asset_type", "label")
+    return labelled.dropna(subset="label").select(
+        "horizon_months", "asset_id", "asset_type", "label"
+    )
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def lasso_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfe_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifteen safe features, left after repeatedly dropping the weakest of a logistic regression."""
+    """The 15 safe features left by repeatedly dropping the weakest of a logistic regression."""
     return elimination.elimination_screen(data.safe_design(spark, data_dir))
 
 

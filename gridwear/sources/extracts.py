@@ -19,7 +19,14 @@ from gridwear.sources.csv_files import BYTE_ORDER_MARK
 
 LINE_KEY = ["file_id", "line_no"]
 
-FAULT_FIELDS = (*schemas.REQUIRED_IN_FAULTS, "customers", "city", "district", "brand", "voltage_text")
+FAULT_FIELDS = (
+    *schemas.REQUIRED_IN_FAULTS,
+    "customers",
+    "city",
+    "district",
+    "brand",
+    "voltage_text",
+)
 REGISTER_FIELDS = (
     *schemas.REQUIRED_IN_REGISTER,
     "maintenance_count",

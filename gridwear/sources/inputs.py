@@ -51,14 +51,18 @@ def _numbered(frame: DataFrame) -> DataFrame:
     return frame.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def read_faults(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> DataFrame:
+def read_faults(
+    spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS, *, numbered: bool = False
+) -> DataFrame:
     """The raw fault log, under its own column names or the source system's `headers`.
 
-    Absent optional columns are null; an absent required one is an error. A log without
-    `row_no` is numbered in reading order.
+    Absent optional columns are null; an absent required one is an error. A log without `row_no`
+    gets one in reading order. Such numbers cannot tell the faults of two deliveries apart, so
+    `numbered` insists on the log's own.
     """
     frame = _rename_source_headers(normalize_headers(read_table(spark, path)), headers)
-    schemas.require_columns(frame, schemas.REQUIRED_IN_FAULTS, "the fault log")
+    required = ("row_no", *schemas.REQUIRED_IN_FAULTS) if numbered else schemas.REQUIRED_IN_FAULTS
+    schemas.require_columns(frame, required, "the fault log")
     return schemas.conform(_numbered(frame), schemas.RAW_FAULTS)
 
 

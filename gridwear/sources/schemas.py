@@ -118,6 +118,13 @@ def with_absent_as_null(frame: DataFrame, schema: Schema) -> DataFrame:
 
 def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the columns of `schema`; absent columns and values of the wrong type are null."""
-    return with_absent_as_null(frame, schema).selectExpr(
-        *(f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items())
-    )
+    found = dict(frame.dtypes)
+
+    def cast(name: str, kind: str) -> str:
+        value = f"`{name}`" if name in found else "NULL"
+        if (found.get(name), kind) == ("string", "bigint"):
+            # Spreadsheets write whole numbers as "12.0", which is not an integer to Spark.
+            value = f"try_cast({value} AS decimal(20, 0))"
+        return f"try_cast({value} AS {kind}) AS `{name}`"
+
+    return frame.selectExpr(*(cast(name, kind) for name, kind in schema.items()))

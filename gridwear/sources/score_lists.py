@@ -27,7 +27,9 @@ def guess_roles(schema: StructType, kind: str) -> tuple[str, str]:
     column of a "pof" list and the last of the other kinds.
     """
     id_column = next((name for name in schema.names if name.lower() in ID_NAMES), schema.names[0])
-    numeric = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    numeric = [
+        f.name for f in schema if isinstance(f.dataType, NumericType) and f.name != id_column
+    ]
     if not numeric:
         raise MissingColumnsError(f"the {kind} list has no numeric column")
     hinted = (name for name in numeric if any(w in name.lower() for w in SCORE_WORDS[kind]))

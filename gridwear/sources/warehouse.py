@@ -24,7 +24,7 @@ class Warehouse:
     """Parquet tables and CSV exports under one root, by default a temporary one.
 
     Each write goes to a new folder, `<root>/<table>/v000001` and so on, and readers take the
-    newest one that Spark has marked `_SUCCESS`. So a table is replaced all at once, can be
+    newest one that is marked `_SUCCESS`. So a table is replaced all at once, can be
     computed from its own last state, and is not harmed by a job that stops half way. A table
     has one writer at a time. Versions left by earlier runs are never removed.
     """
@@ -44,6 +44,11 @@ class Warehouse:
     def _next_folder(self, name: str) -> str:
         return self._folder(name, max(self._versions(name), default=0) + 1)
 
+    def _mark_complete(self, folder: str) -> None:
+        # Some clusters turn Spark's own marker off.
+        system, marker = files.locate(self.spark, f"{folder}/_SUCCESS")
+        system.createNewFile(marker)
+
     def location(self, name: str) -> str | None:
         """The folder that holds a table's current rows, or None if it was never completed."""
         folders = (self._folder(name, version) for version in reversed(self._versions(name)))
@@ -77,6 +82,7 @@ class Warehouse:
         """Replace a table and return its stored rows."""
         folder = self._next_folder(name)
         frame.write.parquet(folder)
+        self._mark_complete(folder)
         self._written[name][folder] = frame.schema
         return self.spark.read.schema(frame.schema).parquet(folder)
 
@@ -114,6 +120,7 @@ class Warehouse:
         """Replace a CSV export and return the folder that holds its files."""
         folder = self._next_folder(name)
         csv_files.write_csv(frame, folder, partition_by)
+        self._mark_complete(folder)
         log.info("exported %s to %s", name, folder)
         return folder
 

@@ -18,7 +18,9 @@ MONTHLY_FAULTS = "monthly_faults"
 
 def _keep_table(totals: DataFrame, warehouse: Warehouse, name: str, keys: list[str], every):
     writer = totals.writeStream.outputMode("update")
-    return sinks.start(writer.foreachBatch(sinks.upsert_into(warehouse, name, keys)), warehouse, name, every)
+    return sinks.start(
+        writer.foreachBatch(sinks.upsert_into(warehouse, name, keys)), warehouse, name, every
+    )
 
 
 def start_asset_state(
@@ -43,7 +45,7 @@ def start_asset_state(
 def start_monthly_faults(
     raw_faults: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep faults and outage minutes per month and type up to date; late reports correct the past."""
+    """Keep faults and outage minutes per month and type up to date, past months included."""
     monthly = (
         accepted_reports(raw_faults)
         .groupBy(

@@ -27,7 +27,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows in any order, with doubles equal to nine digits."""
+    """Both have the same columns, types and rows in any order; doubles agree to nine digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
