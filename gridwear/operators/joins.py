@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 << 20
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 100_000
 
 _KEY_BUCKETS = 16_384
 _UNIQUE_SIDES = {

@@ -46,6 +46,11 @@ def running_totals(
     starting from an opening row that carries the sum of the group's earlier blocks. `order` must
     be unique within a group. `with_group_totals` adds the final sums too, as `<name>_total`.
     """
+    if not by:
+        one_group = frame.withColumn("_all", F.lit(True))
+        return running_totals(
+            one_group, ["_all"], order, totals, with_group_totals=with_group_totals
+        ).drop("_all")
     blocks = range_blocks(frame, [*by, *order]).withColumns(dict(totals))
     group = Window.partitionBy(*by)
     earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
