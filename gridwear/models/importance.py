@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gridwear.models.concordance import concordance
 from gridwear.models.forest import SurvivalForest
+from gridwear.models.mllib_input import partitions_for
 from gridwear.sources.scratch import materialize
 
 MIN_IMPORTANCE = 0.01
-ASSETS_PER_CYCLE = 10_000
+ASSETS_PER_CYCLE = 200
 
 IMPORTANCE_SCHEMA = (
     "feature string, base_concordance double, shuffled_concordance double, importance double, "
@@ -42,10 +43,12 @@ def with_donors(assets: DataFrame, size: int, seed: int) -> DataFrame:
     their cycle. Any asset can so get any other's values, at the cost of one even shuffle.
     """
     lot = F.xxhash64(F.lit(seed), "asset_id")
-    cycles = math.ceil(size / ASSETS_PER_CYCLE)
-    cycle = Window.partitionBy(F.pmod(lot, F.lit(cycles))).orderBy(lot, "asset_id")
-    donated = F.coalesce(F.lead("values").over(cycle), F.first("values").over(cycle))
-    return assets.withColumn("donated", donated)
+    cycle = F.pmod(lot, F.lit(math.ceil(size / ASSETS_PER_CYCLE)))
+    in_turn = Window.partitionBy("_cycle").orderBy(lot, "asset_id")
+    donated = F.coalesce(F.lead("values").over(in_turn), F.first("values").over(in_turn))
+    # Rescoring is costly, so these tasks are kept smaller than Spark would make them.
+    dealt = assets.withColumn("_cycle", cycle).repartition(partitions_for(size, 200), "_cycle")
+    return dealt.withColumn("donated", donated).drop("_cycle")
 
 
 def permutation_importance(forest: SurvivalForest, seed: int = 42) -> DataFrame:

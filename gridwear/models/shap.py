@@ -19,7 +19,8 @@ from gridwear.errors import FitError
 from gridwear.models.classifiers import Classifier
 from gridwear.models.design import Design
 from gridwear.models.horizons import default_estimators, fit_horizons
-from gridwear.sources.scratch import materialize, new_folder
+from gridwear.models.tree_nodes import as_arrays, as_matrix, read_nodes
+from gridwear.sources.scratch import materialize
 
 ATTRIBUTION_SCHEMA = (
     "asset_id string, feature string, x double, shap_value double, base_value double, "
@@ -43,27 +44,23 @@ class Leaf(NamedTuple):
 
 
 def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> list[Leaf]:
-    """The leaves of a model. PySpark shows a tree's nodes only in the model's saved form."""
-    folder = new_folder(spark, "model")
-    model.write().save(folder)
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
-    tree_weights = model.treeWeights
-
-    def descend(tree: int, node_id: int, path: dict[int, Condition]) -> Iterator[Leaf]:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            # MLlib's boosting margin is half the log-odds.
-            yield Leaf(2 * tree_weights[tree] * node.prediction, path)
+    """The leaves of all of a model's trees."""
+    nodes = read_nodes(spark, model)
+
+    def descend(node: int, scale: float, path: dict[int, Condition]) -> Iterator[Leaf]:
+        feature, threshold = int(nodes.feature[node]), float(nodes.threshold[node])
+        if feature < 0:
+            yield Leaf(scale * nodes.prediction[node], path)
             return
-        feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         low, high, share = path.get(feature, Condition())
-        left, right = (nodes[tree, c].impurityStats[0] for c in (node.leftChild, node.rightChild))
-        below = Condition(low, min(high, threshold), share * left / (left + right))
-        above = Condition(max(low, threshold), high, share * right / (left + right))
-        yield from descend(tree, node.leftChild, {**path, feature: below})
-        yield from descend(tree, node.rightChild, {**path, feature: above})
+        ranges = (low, min(high, threshold)), (max(low, threshold), high)
+        for child, limits in zip(nodes.children[node], ranges, strict=True):
+            condition = Condition(*limits, share * nodes.weight[child] / nodes.weight[node])
+            yield from descend(child, scale, {**path, feature: condition})
 
-    return [leaf for tree in range(len(tree_weights)) for leaf in descend(tree, 0, {})]
+    # MLlib's boosting margin is half the log-odds.
+    trees = zip(nodes.roots, model.treeWeights, strict=True)
+    return [leaf for root, weight in trees for leaf in descend(root, 2 * weight, {})]
 
 
 def base_value(leaves: Sequence[Leaf]) -> float:
@@ -86,30 +83,21 @@ def _attribution_table(leaf: Leaf) -> np.ndarray:
     return (leaf.log_odds * (satisfied - share) * others).T
 
 
-def _shap_udf(leaves: Sequence[Leaf], width: int):
-    lookups = [
-        (
-            [(feature, low, high) for feature, (low, high, _) in leaf.path.items()],
-            _attribution_table(leaf),
-        )
-        for leaf in leaves
-        if leaf.path
-    ]
+def _shap_udf(leaves: Sequence[Leaf]):
+    lookups = [(leaf.path, _attribution_table(leaf)) for leaf in leaves if leaf.path]
 
     @F.arrow_udf("array<double>")
     def shap_values(bins: pa.Array) -> pa.Array:
-        features = bins.flatten().to_numpy().reshape(len(bins), width).T.astype(
-            np.float32, order="C"
-        )
+        features = as_matrix(bins).T.astype(np.float32, order="C")
         total = np.zeros(features.shape)
-        for conditions, table in lookups:
+        for path, table in lookups:
             satisfied = sum(
                 ((features[feature] > low) & (features[feature] <= high)) << bit
-                for bit, (feature, low, high) in enumerate(conditions)
+                for bit, (feature, (low, high, _)) in enumerate(path.items())
             )
-            for (feature, _, _), attribution in zip(conditions, table, strict=True):
+            for feature, attribution in zip(path, table, strict=True):
                 total[feature] += attribution[satisfied]
-        return pa.ListArray.from_arrays(np.arange(len(bins) + 1) * width, total.T.ravel())
+        return as_arrays(total.T)
 
     return shap_values
 
@@ -125,7 +113,7 @@ class Explanation:
             rows.select(
                 "asset_id",
                 design.values().alias("values"),
-                _shap_udf(leaves, len(design.features))("bins").alias("shap"),
+                _shap_udf(leaves)("bins").alias("shap"),
                 F.log(F.col("pof") / (1 - F.col("pof"))).alias("log_odds"),
             )
         )

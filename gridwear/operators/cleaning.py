@@ -1,7 +1,6 @@
 """From raw text to typed rows, and the rules that decide which faults are believed."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from gridwear.functions.numbers import double, finite
 from gridwear.functions.text import clean_asset_type, normalize_id, parse_number
 from gridwear.functions.time import parse_timestamp, seconds_between
-from gridwear.operators.quantiles import approximate_quantiles, quantiles
+from gridwear.operators.quantiles import approximate_quantiles, median_and_mad
 from gridwear.sources.schemas import FAULT_EVENTS
 from gridwear.sources.scratch import materialize
 
@@ -155,11 +154,16 @@ class DurationSpread:
     log_mad: float | None
 
     @classmethod
-    def of(cls, faults: DataFrame, find_quantiles: Callable = quantiles) -> "DurationSpread":
-        """Measure stored faults, by default exactly."""
+    def exact(cls, faults: DataFrame) -> "DurationSpread":
+        """Measure stored faults."""
+        return cls(*median_and_mad(faults, F.log1p("outage_minutes")))
+
+    @classmethod
+    def sketched(cls, faults: DataFrame) -> "DurationSpread":
+        """Measure stored faults to within 0.01% of the true ranks."""
         logs = F.log1p("outage_minutes")
-        (centre,) = find_quantiles(faults, logs, [0.5])
-        (mad,) = find_quantiles(faults, F.abs(logs - double(centre)), [0.5])
+        (centre,) = approximate_quantiles(faults, logs, [0.5])
+        (mad,) = approximate_quantiles(faults, F.abs(logs - double(centre)), [0.5])
         return cls(centre, mad)
 
     @property
@@ -192,7 +196,7 @@ class FaultScreen:
     @cached_property
     def spread(self) -> DurationSpread:
         """The spread of the durations that passed all rules on single rows."""
-        return DurationSpread.of(self._plausible)
+        return DurationSpread.exact(self._plausible)
 
     def _is_outlier(self) -> Column:
         return F.log1p("outage_minutes") > (self.spread.log_limit or math.inf)
@@ -243,7 +247,7 @@ class FaultScreen:
 
     def approximate_cutoff(self) -> DataFrame:
         """One row: the outlier cut-off from sketched medians, and the exact count above it."""
-        spread = DurationSpread.of(self._plausible, approximate_quantiles)
+        spread = DurationSpread.sketched(self._plausible)
         cutoff = F.expm1(double(spread.log_limit))
         return self._plausible.agg(
             F.count("*").alias("faults"),

@@ -8,11 +8,12 @@ Frames are scanned more than once, so they should be stored.
 
 import json
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +27,27 @@ LOG_RESOLUTION = 128
 ZOOM = 65_536
 FEW_GROUPS = 100
 
-_TARGETS = "map<string, array<struct<target: int, low: double, high: double>>>"
+_RANGES = "map<string, array<struct<least: double, most: double>>>"
 
 
-class Bucket(NamedTuple):
-    """The least and greatest of some neighbouring values, and how many there are."""
+class Histogram(NamedTuple):
+    """Ascending, disjoint buckets: the least and greatest value in each, and its number of rows."""
 
-    low: float
-    high: float
-    rows: int
+    low: np.ndarray
+    high: np.ndarray
+    rows: np.ndarray
+
+    def around(self, probability: float) -> tuple[int, int, float]:
+        """The buckets of the two ranks next to a quantile, and its share of the way between."""
+        position = Fraction(str(probability)) * (int(self.rows.sum()) - 1)
+        ranks = math.floor(position), math.ceil(position)
+        return *np.searchsorted(self.rows.cumsum(), ranks, side="right"), float(position % 1)
+
+    def quantile(self, probability: float) -> float:
+        """A linearly interpolated quantile, exact once its buckets each hold a single value."""
+        first, second, share = self.around(probability)
+        below, above = float(self.low[first]), float(self.low[second])
+        return below if below == above else below + share * (above - below)
 
 
 def _values(frame: DataFrame, group: Column, value: Column) -> DataFrame:
@@ -42,77 +55,61 @@ def _values(frame: DataFrame, group: Column, value: Column) -> DataFrame:
     return values.dropna()
 
 
-def _count_buckets(values: DataFrame, owner: str, *bucket: str) -> dict:
-    counted = values.groupBy(owner, *map(F.expr, bucket)).agg(
+def _count_buckets(values: DataFrame, *bucket: str) -> pd.DataFrame:
+    counted = values.groupBy("group", *map(F.expr, bucket)).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
     )
-    columns = counted.toArrow().select([owner, *Bucket._fields]).to_pydict().values()
-    found = defaultdict(list)
-    for key, *fields in sorted(zip(*columns, strict=True)):
-        found[key].append(Bucket(*fields))
-    return found
-
-
-def log_histograms(frame: DataFrame, group: Column, value: Column) -> dict[str, list[Bucket]]:
-    """Each group's values in ascending buckets under 1% wide. Null and NaN are left out."""
-    magnitude = f"rint(ln(abs(value)) * {LOG_RESOLUTION})"
-    return _count_buckets(_values(frame, group, value), "group", "signum(value)", magnitude)
+    return counted.toArrow().select(["group", *Histogram._fields]).to_pandas()
 
 
-def _locate(buckets: Sequence[Bucket], rank: int) -> tuple[Bucket, int]:
-    """The bucket that holds a rank, counted from 0, and the rank within it."""
-    for bucket in buckets:
-        if rank < bucket.rows:
-            return bucket, rank
-        rank -= bucket.rows
-    raise ValueError("the rows changed between two scans; materialize the frame first")
-
+def _zoom(values: DataFrame, buckets: pd.DataFrame) -> pd.DataFrame:
+    """The finer buckets within some buckets, all from one scan."""
+    ranges = {
+        group: [{"least": low, "most": high} for low, high in zip(own.low, own.high, strict=True)]
+        for group, own in buckets.sort_values("rows", ascending=False).groupby("group", sort=False)
+    }
+    own_ranges = F.try_element_at(F.from_json(F.lit(json.dumps(ranges)), _RANGES), "group")
+    inside = values.select("*", F.inline(own_ranges)).where("value BETWEEN least AND most")
+    return _count_buckets(inside, "least", f"floor((value - least) / (most - least) * {ZOOM})")
 
-def _known_value(bucket: Bucket, rank: int) -> float | None:
-    if rank == 0 or bucket.low == bucket.high:
-        return bucket.low
-    return bucket.high if rank == bucket.rows - 1 else None
 
+def histograms(
+    frame: DataFrame,
+    group: Column,
+    value: Column,
+    decisive: Callable[[Histogram], Sequence[int]] = lambda histogram: [],
+) -> dict[str, Histogram]:
+    """The histograms of a few groups, keyed by the group as text. Null and NaN are left out.
 
-def _zoom(values: DataFrame, targets: Sequence[tuple[str, Bucket]]) -> dict:
-    """Finer histograms of some groups' buckets, all from one scan."""
-    by_group = defaultdict(list)
-    for index, (group, (low, high, _)) in enumerate(targets):
-        by_group[group].append({"target": index, "low": low, "high": high})
-    own_targets = F.try_element_at(F.from_json(F.lit(json.dumps(by_group)), _TARGETS), "group")
-    inside = values.select("value", F.inline(own_targets)).where("value BETWEEN low AND high")
-    finer = _count_buckets(inside, "target", f"floor((value - low) / (high - low) * {ZOOM})")
-    return {target: finer[index] for index, target in enumerate(targets)}
+    Buckets are under 1% wide. Those whose positions `decisive` names are split further, until it
+    names only buckets of a single value.
+    """
+    values = _values(frame, group, value)
+    buckets = _count_buckets(values, "signum(value)", f"rint(ln(abs(value)) * {LOG_RESOLUTION})")
+    while True:
+        found, wanted = {}, []
+        for key, own in buckets.sort_values("low").groupby("group"):
+            found[key] = Histogram(*(own[name].to_numpy() for name in Histogram._fields))
+            wanted.extend(own.index[decisive(found[key])])
+        too_wide = buckets.index.isin(wanted) & (buckets.low < buckets.high)
+        if not too_wide.any():
+            return found
+        finer = _zoom(values, buckets[too_wide])
+        if finer.rows.sum() != buckets.rows[too_wide].sum():
+            raise ValueError("the rows changed between two scans; materialize the frame first")
+        buckets = pd.concat([buckets[~too_wide], finer], ignore_index=True)
 
 
 def quantiles_by(
     frame: DataFrame, group: Column, value: Column, probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of each of a few groups, keyed by the group as text."""
-    histograms = log_histograms(frame, group, value)
-    sizes = {key: sum(bucket.rows for bucket in buckets) for key, buckets in histograms.items()}
-    positions = {
-        key: [Fraction(str(p)) * (sizes[key] - 1) for p in probabilities]
-        for key in sorted(sizes, key=sizes.get, reverse=True)
-    }
-    searches = {
-        (key, rank): _locate(histograms[key], rank)
-        for key, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    while pending := {k: found for k, found in searches.items() if _known_value(*found) is None}:
-        targets = dict.fromkeys((key, bucket) for (key, _), (bucket, _) in pending.items())
-        finer = _zoom(_values(frame, group, value), list(targets))
-        for (key, rank), (bucket, rank_within) in pending.items():
-            searches[key, rank] = _locate(finer[key, bucket], rank_within)
 
-    def interpolate(key: str, position: Fraction) -> float:
-        below = _known_value(*searches[key, math.floor(position)])
-        above = _known_value(*searches[key, math.ceil(position)])
-        return below if below == above else below + float(position % 1) * (above - below)
+    def decisive(histogram: Histogram) -> list[int]:
+        return [bucket for p in probabilities for bucket in histogram.around(p)[:2]]
 
-    return {key: [interpolate(key, p) for p in wanted] for key, wanted in positions.items()}
+    found = histograms(frame, group, value, decisive)
+    return {key: [own.quantile(p) for p in probabilities] for key, own in found.items()}
 
 
 def quantiles(
@@ -128,6 +125,30 @@ def median(frame: DataFrame, value: Column) -> float | None:
     return quantiles(frame, value, [0.5])[0]
 
 
+def _distances_from_median(histogram: Histogram) -> tuple[Histogram, list[int]]:
+    """The least distances of the buckets from the median, and the buckets that decide the MAD."""
+    first, second, _ = histogram.around(0.5)
+    earliest, latest = histogram.low[first], histogram.high[second]
+    if (histogram.low == histogram.high)[[first, second]].all():
+        earliest = latest = histogram.quantile(0.5)
+    nearest = np.maximum(np.maximum(histogram.low - latest, earliest - histogram.high), 0)
+    farthest = np.maximum(histogram.high - earliest, latest - histogram.low)
+    lower, upper = (
+        Histogram(np.sort(distance), np.sort(distance), histogram.rows[np.argsort(distance)])
+        for distance in (nearest, farthest)
+    )
+    least, most = lower.low[lower.around(0.5)[0]], upper.low[upper.around(0.5)[1]]
+    return lower, [first, second, *np.flatnonzero((nearest <= most) & (farthest >= least))]
+
+
+def median_and_mad(frame: DataFrame, value: Column) -> tuple[float | None, float | None]:
+    """The exact median and median absolute deviation (MAD), found in the same scans."""
+    found = histograms(frame, F.lit("all"), value, lambda h: _distances_from_median(h)[1])
+    if not found:
+        return None, None
+    return found["all"].quantile(0.5), _distances_from_median(found["all"])[0].quantile(0.5)
+
+
 def group_median(frame: DataFrame, group: str, value: str) -> Column:
     """A column that gives any row the median of its `group` in `frame`.
 

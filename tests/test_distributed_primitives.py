@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridwear.errors import RelationError
@@ -41,6 +43,16 @@ def test_quantiles_are_exact(frame, values):
     assert found[2] == pytest.approx(np.median(values), rel=2**-52, abs=1e-300)
 
 
+@settings(max_examples=25, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 3000), st.sampled_from([1e-9, 1e-3, 1]), st.booleans())
+def test_the_mad_is_exact(frame, seed, size, width, two_clusters):
+    values = np.random.default_rng(seed).normal(4, width, size).round(seed % 12 + 1)
+    values[::2] += 3 * two_clusters
+    found = quantiles.median_and_mad(frame("v double", values[:, None]), F.col("v"))
+    expected = np.median(values), np.median(abs(values - np.median(values)))
+    assert found == pytest.approx(expected, rel=0, abs=4e-15)
+
+
 def test_there_is_no_median_without_values(frame):
     assert quantiles.median(frame("v double", [(None,)]), F.col("v")) is None
 

@@ -56,7 +56,7 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(planted, grown):
 
 def test_shuffling_is_a_permutation(frame, many_blocks):
     assets = frame("asset_id string, values int", [(str(index), index) for index in range(500)])
-    pairs = importance.with_donors(assets, size=50_000, seed=1).toPandas()
+    pairs = importance.with_donors(assets, size=500, seed=1).toPandas()
     assert sorted(pairs.donated) == list(range(500))
     assert abs(pairs["values"].corr(pairs.donated)) < 0.15
 
