@@ -30,14 +30,14 @@ def stream_asset_fault_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each asset's fault count, first and last fault and latest cause."""
-    return _catch_up(totals.start_asset_state, spark, data_dir, output_dir).read(totals.ASSET_STATE)
+    return totals.ASSET_STATE.read(_catch_up(totals.start_asset_state, spark, data_dir, output_dir))
 
 
 def stream_chronic_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """For each asset that has had three faults within 90 days, when that first happened."""
-    return _catch_up(alerts.start_alerts, spark, data_dir, output_dir).read(alerts.ALERTS)
+    return alerts.ALERTS.read(_catch_up(alerts.start_alerts, spark, data_dir, output_dir))
 
 
 def stream_monthly_faults(
@@ -45,4 +45,4 @@ def stream_monthly_faults(
 ) -> DataFrame:
     """Faults and outage minutes per month and asset type, with late reports in their own month."""
     warehouse = _catch_up(totals.start_monthly_faults, spark, data_dir, output_dir)
-    return warehouse.read(totals.MONTHLY_FAULTS)
+    return totals.MONTHLY_FAULTS.read(warehouse)

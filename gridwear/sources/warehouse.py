@@ -9,6 +9,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridwear.errors import MissingTableError
@@ -91,22 +92,20 @@ class Warehouse:
         writes = [partial(self.write, name, frame) for name, frame in frames.items()]
         return dict(zip(frames, in_parallel(self.spark, writes), strict=True))
 
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the stored rows that share their non-null keys with `changes`; add the rest."""
-        if self.has(name):
-            changes = self.read(name).join(changes, list(keys), "anti").unionByName(changes)
-        return self.write(name, changes)
-
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose keys are not stored yet, without rewriting the table.
+        """Add the rows whose non-null keys are not stored yet, without rewriting the table.
 
-        Repeating an append adds nothing, and repeating an interrupted one completes it.
+        Repeating an append adds nothing, and repeating an interrupted one completes it. Only
+        stored rows in the new rows' range of the first key are looked at, so a first key that
+        grows with time lets Parquet skip the rest.
         """
         if not self.has(name):
             return self.write(name, rows)
-        stored = self.read(name)
-        fresh = rows.join(stored, list(keys), "anti").select(stored.columns)
-        fresh.write.mode("append").parquet(self.location(name))
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        if low is not None:
+            nearby = self.read(name).where(F.col(keys[0]).between(low, high))
+            fresh = rows.join(nearby, list(keys), "anti").select(nearby.columns)
+            fresh.write.mode("append").parquet(self.location(name))
         return self.read(name)
 
     def drop_superseded(self, name: str) -> None:

@@ -20,7 +20,7 @@ from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming import sinks
 from gridwear.streaming.intake import accepted_reports
 
-ALERTS = "chronic_alerts"
+ALERTS = sinks.KeyedTable("chronic_alerts", ("asset_id",))
 HISTORY = "chronic_alert_history"
 
 
@@ -43,19 +43,19 @@ def first_bursts(history: DataFrame) -> DataFrame:
     )
 
 
-def update_alerts(warehouse: Warehouse, arrivals: DataFrame, _batch_id: int | None = None) -> None:
+def update_alerts(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
     """Add accepted faults to the history, and renew the alerts of the assets that they concern.
 
     The history is a set, so a batch that is replayed after a stop leaves the same tables.
     """
     with scratch_scope(warehouse.spark):
-        history = materialize(deciding_faults(arrivals))
+        history = added = materialize(deciding_faults(arrivals))
         if warehouse.has(HISTORY):
-            known = warehouse.read(HISTORY).join(history, "asset_id", "semi")
-            history = materialize(deciding_faults(known.unionByName(history).distinct()))
-        for name, rows in ((HISTORY, history), (ALERTS, first_bursts(history))):
-            warehouse.upsert(name, rows, ["asset_id"])
-            warehouse.drop_superseded(name)
+            known = materialize(warehouse.read(HISTORY).join(added, "asset_id", "semi"))
+            history = materialize(deciding_faults(known.unionByName(added).distinct()))
+            added = history.join(known, "row_no", "anti")
+        warehouse.append_new(HISTORY, added, ["row_no"])
+        ALERTS.upsert(warehouse, first_bursts(history), batch_id)
 
 
 def start_alerts(
@@ -64,4 +64,4 @@ def start_alerts(
     """Keep the table of alerts, one row per asset with a burst, up to date."""
     faults = accepted_reports(raw_faults).select("asset_id", "started_at", "row_no")
     writer = faults.writeStream.foreachBatch(partial(update_alerts, warehouse))
-    return sinks.start(writer, warehouse, ALERTS, every)
+    return sinks.start(writer, warehouse, ALERTS.name, every)

@@ -1,8 +1,9 @@
-"""Starting streams that write to a warehouse."""
+"""Starting streams, and the keyed tables that they keep current in a warehouse."""
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridwear.sources.warehouse import Warehouse
@@ -17,15 +18,34 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def upsert_into(warehouse: Warehouse, name: str, keys: Sequence[str]) -> Callable:
-    """A `foreachBatch` function that upserts rows. They are totals, so a replay does no harm."""
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key, upserted at a cost in proportion to the batch.
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
+    A batch adds only the rows that it changed, marked with its number, and `read` gives each
+    key's newest. Every so often the table is rewritten without the rows that were superseded.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    batches_per_rewrite: int = 20
+
+    def _newest(self, warehouse: Warehouse) -> DataFrame:
+        by_age = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
+        numbered = warehouse.read(self.name).withColumn("_age", F.row_number().over(by_age))
+        return numbered.where("_age = 1").drop("_age")
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(warehouse).drop("batch_id")
+
+    def upsert(self, warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
+        """Replace or add the rows of some keys. A batch that is replayed is stored only once."""
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            warehouse.upsert(name, changed, keys)
+            warehouse.append_new(self.name, rows, ["batch_id", *self.keys])
         finally:
-            changed.unpersist()
-        warehouse.drop_superseded(name)
-
-    return upsert
+            rows.unpersist()
+        if (batch_id + 1) % self.batches_per_rewrite == 0:
+            warehouse.write(self.name, self._newest(warehouse))
+            warehouse.drop_superseded(self.name)

@@ -4,6 +4,8 @@ Both are streaming aggregations, so a crowded asset or month is combined before
 the state has one row per key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,15 +14,15 @@ from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming import sinks
 from gridwear.streaming.intake import accepted_reports
 
-ASSET_STATE = "asset_fault_state"
-MONTHLY_FAULTS = "monthly_faults"
+ASSET_STATE = sinks.KeyedTable("asset_fault_state", ("asset_id",))
+MONTHLY_FAULTS = sinks.KeyedTable("monthly_faults", ("month_start", "asset_type"))
 
 
-def _keep_table(totals: DataFrame, warehouse: Warehouse, name: str, keys: list[str], every):
-    writer = totals.writeStream.outputMode("update")
-    return sinks.start(
-        writer.foreachBatch(sinks.upsert_into(warehouse, name, keys)), warehouse, name, every
-    )
+def _keep_current(
+    table: sinks.KeyedTable, totals: DataFrame, warehouse: Warehouse, every: str | None
+) -> StreamingQuery:
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(table.upsert, warehouse))
+    return sinks.start(writer, warehouse, table.name, every)
 
 
 def start_asset_state(
@@ -39,7 +41,7 @@ def start_asset_state(
             F.max_by("cause", F.struct("started_at", "row_no")).alias("last_cause"),
         )
     )
-    return _keep_table(state, warehouse, ASSET_STATE, ["asset_id"], every)
+    return _keep_current(ASSET_STATE, state, warehouse, every)
 
 
 def start_monthly_faults(
@@ -54,4 +56,4 @@ def start_monthly_faults(
         )
         .agg(F.count("*").alias("faults"), F.sum("outage_minutes").alias("outage_minutes"))
     )
-    return _keep_table(monthly, warehouse, MONTHLY_FAULTS, ["month_start", "asset_type"], every)
+    return _keep_current(MONTHLY_FAULTS, monthly, warehouse, every)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gridwear.sources.inputs import read_fault_stream
 from gridwear.sources.warehouse import Warehouse
-from gridwear.streaming import alerts, intake, totals
+from gridwear.streaming import alerts, intake, sinks, totals
 from tests.compare import assert_same_rows, stated_result
 
 
@@ -31,8 +31,8 @@ def deliver(spark, rough_dir, tmp_path):
 class StopsAfterWriting(Warehouse):
     """Fails once a batch has reached a table, but before the stream has recorded that."""
 
-    def upsert(self, *arguments):
-        super().upsert(*arguments)
+    def append_new(self, *arguments):
+        super().append_new(*arguments)
         raise OSError("stopped")
 
 
@@ -52,7 +52,18 @@ def test_late_reports_and_a_replayed_batch(
     with pytest.raises(StreamingQueryException, match="stopped"):
         start(deliver(1), StopsAfterWriting(spark, warehouse.root)).awaitTermination()
     start(deliver(2), Warehouse(spark, warehouse.root)).awaitTermination()
-    assert_same_rows(warehouse.read(table).toArrow(), stated_result(statement, rough_dir))
+    assert_same_rows(table.read(warehouse).toArrow(), stated_result(statement, rough_dir))
+
+
+def test_a_keyed_table_sheds_superseded_rows(frame, warehouse):
+    table = sinks.KeyedTable("t", ("key",), batches_per_rewrite=3)
+    stored = []
+    for batch_id, keys in [(0, "ab"), (1, "bc"), (1, "bc"), (2, "c"), (2, "c"), (3, "")]:
+        changed = frame("key string, seen int", [(key, batch_id) for key in keys])
+        table.upsert(warehouse, changed, batch_id)
+        stored.append(warehouse.read("t").count())
+    assert stored == [2, 4, 4, 3, 3, 3]
+    assert sorted(table.read(warehouse).collect()) == [("a", 0), ("b", 1), ("c", 2)]
 
 
 def test_intake_routes_each_report_once_across_restarts(warehouse, deliver, rough_dir):
