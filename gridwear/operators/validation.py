@@ -89,26 +89,24 @@ def _examples(frame: DataFrame, check: Check) -> Column:
 
 def validate(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Run all checks in one aggregation. A check of an absent column fails, with null counts."""
-    runnable = [check for check in checks if check.column in frame.columns]
-    unknown = F.lit(None).cast("long")
+    present = set(frame.columns)
+
+    def counts(check: Check) -> dict[str, Column]:
+        if check.column not in present:
+            return dict.fromkeys(("violations", "null_count"), F.lit(None).cast("long"))
+        nulls = F.count_if(F.isnull(check.column))
+        return {"violations": check.violations.cast("long"), "null_count": nulls}
+
     results = frame.agg(
         as_rows(
-            {
-                "position": position,
-                "check_name": check.name,
-                "column_name": check.column,
-                "violations": check.violations.cast("long") if check in runnable else unknown,
-                "null_count": F.count("*") - (
-                    F.count(check.column) if check in runnable else unknown
-                ),
-            }
-            for position, check in enumerate(checks)
+            {"position": position, "check_name": c.name, "column_name": c.column, **counts(c)}
+            for position, c in enumerate(checks)
         )
     )
     examples = [
         F.when(F.col("position") == position, _examples(frame, check))
         for position, check in enumerate(checks)
-        if check in runnable and check.offends is not None
+        if check.column in present and check.offends is not None
     ]
     return results.withColumns(
         {

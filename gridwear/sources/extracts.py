@@ -67,8 +67,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     text = empty_to_null(F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", ""))
     names = F.transform(split_fields(text), lambda field: strip(unquote(field)))
     missing = F.when(F.col("extract_kind") == "faults", _missing(schemas.REQUIRED_IN_FAULTS))
+    # Nearly all lines come after the latest header, and need not be shuffled to find the headers.
+    latest_header = first_lines.agg(F.max("line_no")).scalar()
     return (
-        lines.join(first_lines, LINE_KEY)
+        lines.where(F.col("line_no") <= latest_header)
+        .join(first_lines, LINE_KEY)
         .withColumn("names", F.coalesce(names, F.array()))
         .withColumn("missing_required", missing.otherwise(_missing(schemas.REQUIRED_IN_REGISTER)))
         .withColumn("accepted", F.col("missing_required") == "")

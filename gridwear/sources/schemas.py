@@ -122,6 +122,8 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
 
     def cast(name: str, kind: str) -> str:
         value = f"`{name}`" if name in found else "NULL"
+        if found.get(name) == kind:
+            return value
         if (found.get(name), kind) == ("string", "bigint"):
             # Spreadsheets write whole numbers as "12.0", which is not an integer to Spark.
             value = f"try_cast({value} AS decimal(20, 0))"

@@ -68,6 +68,15 @@ def test_a_stopped_run_carries_on_where_it_was(finished):
     assert warehouse.location(tables.ENSEMBLE).endswith("v000001")
 
 
+def test_a_run_on_other_inputs_starts_afresh(finished, rough_dir, warehouse, monkeypatch):
+    warehouse.write(tables.STAGE_LOG, finished[0].read(tables.STAGE_LOG))
+    monkeypatch.setattr(preparation, "prepare_data", failing_with(OSError("stopped")))
+    paths = data.path(rough_dir, data.FAULTS), data.path(rough_dir, data.REGISTER)
+    with pytest.raises(OSError):
+        full_run.run_all(warehouse, *paths, run_id="march")
+    assert statuses(warehouse) == ["failed"]
+
+
 def test_the_ensemble_blends_the_models_that_could_be_fitted(finished):
     scores = finished[0].read(tables.ENSEMBLE).toPandas()
     assert scores.weibull_12m.isna().all()
