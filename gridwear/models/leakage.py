@@ -34,7 +34,8 @@ def audit_leakage(design: Design, trees: int = 50, depth: int = 3) -> DataFrame:
         return [max(auc[slot], 1 - auc[slot]) for slot in range(width)]
 
     def importance() -> np.ndarray:
-        classifier = TrainingSet(design, labelled).fit(boosted_trees(trees, depth))
+        estimator = boosted_trees(trees, depth, minWeightFractionPerNode=0.0)
+        classifier = TrainingSet(design, labelled).fit(estimator)
         return classifier.model.featureImportances.toArray()
 
     if width and labelled.agg(F.min("label") < F.max("label")).first()[0]:
