@@ -31,7 +31,9 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -
 
     Keys are counted by hash bucket, which bounds both the aggregation and its result.
     """
-    bucket = F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))
+    # The other side's keys must fall into the same buckets even if they have another type.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.hash(*typed), F.lit(_KEY_BUCKETS))
     crowded = dict(rows.groupBy(bucket).count().where(F.col("count") > rows_per_slice).collect())
     target = max(rows_per_slice, 4 * sum(crowded.values()) // _KEY_BUCKETS)
     slices = {key: math.ceil(size / target) for key, size in crowded.items() if size > target}

@@ -97,6 +97,13 @@ def test_a_salted_join_equals_a_plain_one(spark, frame, skewed, how):
     assert Counter(salted.collect()) == Counter(rows.join(other, "key", how).collect())
 
 
+@pytest.mark.parametrize("key", ["id", "struct(id)"])
+def test_salted_keys_may_differ_in_type(spark, frame, key):
+    rows = spark.range(90).selectExpr("id AS n", "id % 3 AS id").selectExpr(f"{key} AS key", "n")
+    other = frame("id int", [(0,), (1,), (2,)]).selectExpr(f"{key} AS key")
+    assert joins.salted_join(rows, other, ["key"], "inner", rows_per_slice=5).count() == 90
+
+
 def test_a_salted_join_spreads_the_crowded_key(spark, frame, skewed):
     other = frame("key string", [("hot",)]).hint("merge")
     joined = joins.salted_join(
