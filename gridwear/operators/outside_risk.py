@@ -59,8 +59,10 @@ def _repeat(counted: DataFrame) -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(chunk_starts))
     size = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK))
+    # Left to itself, Spark would size these tasks by the few rows that go in.
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(tasks, *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop("copies", "_start", "_copy")
     )

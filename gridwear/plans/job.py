@@ -19,12 +19,15 @@ _LOGGED_ROWS = 50
 
 
 def job(run: Callable) -> Callable:
-    """Mark a function of a warehouse that stores all it returns, so its scratch can be freed."""
+    """Mark a function whose result needs no scratch table, so that those are freed when it ends.
+
+    Its first argument is a warehouse or a session.
+    """
 
     @wraps(run)
-    def scoped(warehouse: Warehouse, *args, **kwargs):
-        with scratch_scope(warehouse.spark):
-            return run(warehouse, *args, **kwargs)
+    def scoped(place: Warehouse | SparkSession, /, *args, **kwargs):
+        with scratch_scope(place.spark if isinstance(place, Warehouse) else place):
+            return run(place, *args, **kwargs)
 
     return scoped
 

@@ -41,9 +41,8 @@ def build_features(warehouse: Warehouse) -> DataFrame:
         F.count_if(F.col("age_days") < 0).alias("negative_ages"),
         F.count_if(F.isnull("asset_id")).alias("null_ids"),
     ).first()
-    log.log(
-        logging.WARNING if any(suspicious) else logging.INFO, "features: %s", suspicious.asDict()
-    )
+    level = logging.WARNING if any(suspicious) else logging.INFO
+    log.log(level, "features: %s", suspicious.asDict())
     report(warehouse, "feature_summary", profiling.summarize_numbers(stored, _MAIN_FEATURES))
     return stored
 
@@ -64,9 +63,8 @@ def score_classifiers(warehouse: Warehouse, design: Design, trees: int = 100) ->
         report(warehouse, "holdout_auc", horizons.holdout_quality(scores))
 
     def by_type() -> None:
-        report(
-            warehouse, "holdout_auc_by_type", horizons.holdout_quality_by_type(scores, design.rows)
-        )
+        quality = horizons.holdout_quality_by_type(scores, design.rows)
+        report(warehouse, "holdout_auc_by_type", quality)
 
     in_parallel(warehouse.spark, [overall, by_type])
     return scores

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwear.operators import assets, chronic, history
 from gridwear.plans import tables
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources.schemas import ATTRIBUTES
 from gridwear.sources.warehouse import Warehouse
@@ -14,12 +15,14 @@ def asset_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.fleet(spark, data_dir, ATTRIBUTES).rollup
 
 
+@job
 def asset_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The single list of all assets, with age and failure history."""
     master = data.fleet(spark, data_dir, ATTRIBUTES).master
     return Warehouse(spark, output_dir).write(tables.ASSET_MASTER, master)
 
 
+@job
 def survival_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each asset's time to its first fault; extreme lifetimes are stored as a report too."""
     warehouse = Warehouse(spark, output_dir)

@@ -9,12 +9,13 @@ from gridwear.models import backtests, forest, importance, metrics, shap
 from gridwear.models.concordance import concordance
 from gridwear.models.design import Design
 from gridwear.operators import history
-from gridwear.plans.job import report, unfitted
+from gridwear.plans.job import job, report, unfitted
 from gridwear.queries import data
 from gridwear.session import in_parallel
 from gridwear.sources.warehouse import Warehouse
 
 
+@job
 def model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +96,7 @@ def _shap_importance(spark: SparkSession, design: Design) -> DataFrame:
         return unfitted(spark, error, "feature string, mean_abs_shap double")
 
 
+@job
 def forest_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,6 +105,7 @@ def forest_importance(
     return Warehouse(spark, output_dir).write("forest_importance", ranked)
 
 
+@job
 def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's and the boosted classifier's most important features, on one scale."""
     design = data.safe_design(spark, data_dir)

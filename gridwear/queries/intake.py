@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwear.operators import cleaning
 from gridwear.plans import intake, tables
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources import extracts, inputs, schemas
 from gridwear.sources.warehouse import Warehouse
@@ -40,6 +41,7 @@ def typed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.type_faults(data.faults_to_parse(spark, data_dir))
 
 
+@job
 def clean_fault_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,12 +62,14 @@ def clean_register(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(spark, output_dir).write(tables.REGISTER, register)
 
 
+@job
 def temporal_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The faults whose times contradict each other, with every reason."""
     issues = data.fault_log(spark, data_dir).screen.temporal_issues()
     return Warehouse(spark, output_dir).write(tables.TEMPORAL_ISSUES, issues)
 
 
+@job
 def duration_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +83,7 @@ def approx_outlier_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.fault_log(spark, data_dir).screen.approximate_cutoff()
 
 
+@job
 def fault_events_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridwear.operators import assets, cleaning, features, joins, observation, profiling, validation
 from gridwear.operators.reshaping import stacked
 from gridwear.plans import tables
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources import inputs
 from gridwear.sources.scratch import materialize
@@ -85,6 +86,7 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", {k: profiling.table_summary(v) for k, v in raw.items()})
 
 
+@job
 def feature_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every numeric feature's distribution, with constant and wholly missing ones flagged."""
     table = data.asset_features(data.fleet(spark, data_dir, features.FEATURE_ATTRIBUTES))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwear.operators import chronic, histograms, reports
 from gridwear.plans import tables
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources.warehouse import Warehouse
 
 
+@job
 def chronic_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The assets with two or more faults in the last year, with their main cause and outlook."""
     fleet = data.fleet(spark, data_dir)

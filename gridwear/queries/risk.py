@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridwear.operators import consequence, outside_risk, risk
 from gridwear.operators.consequence import CONSEQUENCE_ATTRIBUTES
 from gridwear.plans import assessment, outside
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources.warehouse import Warehouse
 
@@ -30,6 +31,7 @@ def approx_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.approximate_classes(consequences, data.delivered_ensemble(spark, data_dir))
 
 
+@job
 def fixed_scale_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def fixed_scale_risk(
     return assessment.score_fixed_scale(warehouse, fleet.master, fleet.events, blended)
 
 
+@job
 def outside_risk_assessment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def outside_risk_assessment(
     return outside.assess_outside_risk(Warehouse(spark, output_dir), lists, master)
 
 
+@job
 def outside_risk_by_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +69,7 @@ def risk_matrix_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outside_risk.matrix_classes(lists.pof, lists.cof)
 
 
+@job
 def localized_risk_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwear.models import collinearity, consensus, elimination, lasso, leakage, splits
 from gridwear.operators import history, imputation
+from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.sources.warehouse import Warehouse
 
@@ -41,6 +42,7 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.expanding_folds(rows.select("asset_id", "installed_at", "label"))
 
 
+@job
 def correlation_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,26 +51,31 @@ def correlation_matrix(
     return Warehouse(spark, output_dir).write("feature_correlations", table)
 
 
+@job
 def vif_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safe features screened for collinearity by their variance inflation factors."""
     return collinearity.vif_screen(data.safe_design(spark, data_dir))
 
 
+@job
 def lasso_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safe features screened by a lasso whose penalty is chosen by five-fold validation."""
     return lasso.lasso_screen(data.safe_design(spark, data_dir))
 
 
+@job
 def rfe_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 safe features left by repeatedly dropping the weakest of a logistic regression."""
     return elimination.elimination_screen(data.safe_design(spark, data_dir))
 
 
+@job
 def feature_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features, chosen by a weighted vote of the three screens."""
     return consensus.feature_consensus(data.safe_design(spark, data_dir))
 
 
+@job
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, tested for giving the failure label away."""
     return leakage.audit_leakage(data.full_design(spark, data_dir))

@@ -56,6 +56,9 @@ def update_alerts(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
             added = history.join(known, "row_no", "anti")
         warehouse.append_new(HISTORY, added, ["row_no"])
         ALERTS.upsert(warehouse, first_bursts(history), batch_id)
+    if ALERTS.rewrite_is_due(batch_id):
+        warehouse.write(HISTORY, deciding_faults(warehouse.read(HISTORY)))
+        warehouse.drop_superseded(HISTORY)
 
 
 def start_alerts(

@@ -39,6 +39,10 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest(warehouse).drop("batch_id")
 
+    def rewrite_is_due(self, batch_id: int) -> bool:
+        """Whether superseded rows are shed after this batch."""
+        return (batch_id + 1) % self.batches_per_rewrite == 0
+
     def upsert(self, warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of some keys. A batch that is replayed is stored only once."""
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
@@ -46,6 +50,6 @@ class KeyedTable:
             warehouse.append_new(self.name, rows, ["batch_id", *self.keys])
         finally:
             rows.unpersist()
-        if (batch_id + 1) % self.batches_per_rewrite == 0:
+        if self.rewrite_is_due(batch_id):
             warehouse.write(self.name, self._newest(warehouse))
             warehouse.drop_superseded(self.name)

@@ -3,7 +3,9 @@
 import csv
 import io
 import math
+from contextlib import suppress
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -36,6 +38,21 @@ def test_timestamps_are_read_day_first_or_iso_and_nothing_else(evaluate):
     assert evaluate(time.parse_timestamp, cases) == list(cases.values())
 
 
+def test_timestamps_agree_with_strptime(evaluate):
+    days = ["%d.%m.%Y", "%d-%m-%Y", "%d/%m/%Y", "%Y-%m-%d"]
+    formats = [day + clock for day, clock in product(days, ["", " %H:%M", " %H:%M:%S"])]
+    ends, months = ["0", "1", "29", "31", "031", "0099", "1900", "2000"], ["00", "2", "12", "13"]
+    clocks = ["", " 0:0", " 23:59:59", " 24:00", " 1:60", " 1:1:60", " 1:1:", "T1:1", " 1:1Z"]
+    texts = ["".join(parts) for parts in product(ends, ".-/", months, ".-", ends, clocks)]
+
+    def read(text):
+        for form in formats:
+            with suppress(ValueError):
+                return datetime.strptime(text, form)
+
+    assert evaluate(time.parse_timestamp, texts) == [read(text) for text in texts]
+
+
 def test_days_are_elapsed_time_floored(evaluate):
     start = time.moment(datetime(2021, 3, 13, 23))
     ends = [datetime(2021, 3, 14, 1), datetime(2021, 3, 13, 22), datetime(2021, 3, 14, 23), None]

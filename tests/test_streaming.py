@@ -1,5 +1,6 @@
 """The streaming jobs reach the same tables however the reports arrive."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_late_reports_and_a_replayed_batch(
     assert_same_rows(table.read(warehouse).toArrow(), stated_result(statement, rough_dir))
 
 
+def test_late_reports_create_an_alert_and_move_it_earlier(frame, warehouse):
+    schema, alerted = "asset_id string, started_at timestamp_ntz, row_no bigint", []
+    first_batch = alerts.ALERTS.batches_per_rewrite - 3
+    for batch_id, hours in enumerate([(20, 21), (10, 22), (5,), (1,)], start=first_batch):
+        arrivals = frame(schema, [("a", datetime(2024, 1, 1, hour), hour) for hour in hours])
+        alerts.update_alerts(warehouse, arrivals, batch_id)
+        current = alerts.ALERTS.read(warehouse).collect()
+        alerted.append([(row.burst_started_at.hour, row.alert_at.hour) for row in current])
+    assert alerted == [[], [(10, 21)], [(5, 20)], [(1, 10)]]
+    assert sorted(row.row_no for row in warehouse.read(alerts.HISTORY).collect()) == [1, 5, 10, 20]
+
+
 def test_a_keyed_table_sheds_superseded_rows(frame, warehouse):
     table = sinks.KeyedTable("t", ("key",), batches_per_rewrite=3)
     stored = []
