@@ -33,7 +33,9 @@ def unused_name() -> str:
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once per row and add its fields, replacing columns of the same names."""
     name = unused_name()
-    held = frame.withColumn(name, struct)
+    # Spark would copy a plain projection into later filters, and on local rows would evaluate it
+    # while planning, before constants are folded. It does neither to a generator.
+    held = frame.withColumn(name, F.explode_outer(F.array(struct)))
     fields = held.schema[name].dataType.names
     return held.withColumns({field: held[name][field] for field in fields}).drop(name)
 
