@@ -157,6 +157,8 @@ _MERE_MENTIONS = (
     "The program is distributed to schools as part of the project.",
     "See the source code for details; the article was published without it.",
 )
+# Words that stray into prose one by one, where they mean nothing legal.
+_STRAY_WORDS = "MIT Apache ISC BSD GNU MPL EPL Mozilla Eclipse license license licensed".split()
 
 
 def _made_up_word(chance: random.Random) -> str:
@@ -182,11 +184,18 @@ def training_paragraphs(count: int, background: Sequence[str], seed: int) -> lis
     def prose() -> str:
         return chance.choice(background if background and chance.random() < 0.6 else _MERE_MENTIONS)
 
+    def no_notice() -> str:
+        words = prose().split()
+        for stray in chance.sample(_STRAY_WORDS, chance.randint(0, 2)):
+            words.insert(chance.randint(0, len(words)), f"{stray} {_made_up_word(chance)}")
+        start = chance.choice((0, chance.randint(0, len(words))))
+        return " ".join(words[start:])
+
     def paragraph() -> dict:
         drawn = {chance.choice(labels)}
         if drawn <= FAMILIES.keys() and chance.random() < 0.2:
             drawn.add(chance.choice(["all-rights-reserved", chance.choice(list(FAMILIES))]))
-        parts = [prose() if x == NO_LICENCE else _statement(x, chance) for x in sorted(drawn)]
+        parts = [no_notice() if x == NO_LICENCE else _statement(x, chance) for x in sorted(drawn)]
         parts += [prose() for _ in range(chance.choice((0, 0, 0, 1, 3)))]
         if chance.random() < 0.15:
             parts.append(f"Copyright (c) {chance.randint(1990, 2030)} {_made_up_word(chance)}.")
