@@ -6,18 +6,19 @@ vocabulary. The others are merged from their bytes, with a heap over a linked li
 
 import base64
 from array import array
+from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.llm import ragged
 from gridwear.llm.batches import map_slices
-from gridwear.llm.columns import whole_text
+from gridwear.llm.columns import whole_text, with_fields
 from gridwear.llm.perfect_hash import PerfectHash
 from gridwear.llm.pretokens import PreTokenizer
 
@@ -25,6 +26,8 @@ from gridwear.llm.pretokens import PreTokenizer
 MEMO_BYTES = 64 << 20
 
 _MEMO_ENTRY_BYTES = 120
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct([("token_ids", _IDS), ("decoded", pa.binary())])
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -99,12 +102,7 @@ class ByteBpe:
         Null and empty texts get no ids. There are no special tokens; their strings are ordinary
         text. Every row is kept, and an empty table stays empty.
         """
-        ids = map_slices(
-            whole_text(text_col),
-            lambda: partial(self._encode, _MergeMemo(self._ranks)),
-            pa.list_(pa.int32()),
-        )
-        return documents.withColumn(ids_col, ids)
+        return documents.withColumn(ids_col, self._with_memo(self._encode, text_col, _IDS))
 
     def decode(
         self, encoded: DataFrame, ids_col: str = "token_ids", bytes_col: str = "decoded"
@@ -117,6 +115,19 @@ class ByteBpe:
         ids = F.col(ids_col).try_cast("array<int>")
         return encoded.withColumn(bytes_col, map_slices(ids, lambda: kernel, pa.binary()))
 
+    def round_trip(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+        def both(memo: _MergeMemo, texts: pa.Array) -> pa.Array:
+            ids = self._encode(memo, texts)
+            return pa.StructArray.from_arrays([ids, _decode(self._tokens, ids)], type=_ROUND_TRIP)
+
+        return with_fields(documents, self._with_memo(both, text_col, _ROUND_TRIP))
+
+    def _with_memo(self, kernel: Callable, text_col: str, result: pa.DataType) -> Column:
+        ranks = self._ranks
+        return map_slices(whole_text(text_col), lambda: partial(kernel, _MergeMemo(ranks)), result)
+
     def _whole_token_ids(self, pieces: pa.Array) -> np.ndarray:
         """Each piece's id, or -1. The hash names one token, whose bytes then decide."""
         ids = self._ids[self._hash.find(ragged.hash_strings(pieces), missing=0)]
