@@ -51,7 +51,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, none for a null text, and whether they decode to the text."""
     vocabulary = ByteBpe.load(tokenizer_file(queries.RANK_FILE))
-    return vocabulary.decode(vocabulary.encode(docs)).select(
+    return vocabulary.round_trip(docs).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
