@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwear.errors import RelationError
@@ -104,10 +104,16 @@ def attach(
 
     It is broadcast once it has been measured to be small, and joined with salt otherwise.
     """
-    head = lookup.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows > broadcast_rows or head.nbytes > BROADCAST_BYTES:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    all_rows = Window.partitionBy(F.spark_partition_id())
+    first_rows = lookup.limit(broadcast_rows + 1)
+    measured = first_rows.withColumn("_fits", size.over(all_rows) <= BROADCAST_BYTES)
+    # Values leave the executors only if all of them together are small.
+    values = (F.when(F.col("_fits"), F.col(name)).alias(name) for name in lookup.columns)
+    head = measured.select("_fits", *values).toArrow()
+    if head.num_rows > broadcast_rows or not all(head["_fits"][:1].to_pylist()):
         return salted_join(rows, lookup, keys, how)
-    whole = rows.sparkSession.createDataFrame(head, lookup.schema)
+    whole = rows.sparkSession.createDataFrame(head.drop_columns("_fits"), lookup.schema)
     return rows.join(F.broadcast(whole), list(keys), how)
 
 

@@ -1,4 +1,8 @@
-"""Questions about paths, put to whichever Hadoop file system a path names."""
+"""Small operations on paths, in whichever Hadoop file system a path names."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +38,62 @@ def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
+
+
+def descendants(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths, relative to a folder, of all files under it."""
+    system, location = locate(spark, folder)
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from (f"{name}/{below}" for below in descendants(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when any file at or under the paths is added, removed or modified."""
+    if not (present := [path for path in paths if exists(spark, path)]):
+        return ""
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, which may be compressed."""
+    system, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    raw, line = system.open(location), hadoop.io.Text()
+    with closing(hadoop.util.LineReader(codec.createInputStream(raw) if codec else raw)) as lines:
+        lines.readLine(line)
+    return line.toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a file a short text as its whole content."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def write_over(spark: SparkSession, path: str, new_file: str) -> None:
+    """Make a file that has just been written the content of `path`, in one step."""
+    (system, target), (_, source) = locate(spark, path), locate(spark, new_file)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    system.mkdirs(target.getParent())
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(source), system.makeQualified(target), options)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path inside `parent`. What the block writes there is removed when it ends."""
+    own_folder = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield own_folder
+    finally:
+        system, location = locate(spark, own_folder)
+        system.delete(location, True)

@@ -1,6 +1,14 @@
-"""Readers of the fault log, the asset register and delivered scores, from Parquet or CSV."""
+"""Readers of the fault log, the asset register and delivered scores, from Parquet or CSV.
 
-from collections.abc import Iterable, Mapping, Sequence
+An input may be a folder of deliveries whose files differ in their columns, in the order of those
+and in the naming. Files are matched by column name, never by position.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +17,70 @@ from gridwear.errors import MissingTableError
 from gridwear.sources import files, schemas
 from gridwear.sources.csv_files import BYTE_ORDER_MARK
 
+# Set this to false if no CSV field holds a line break. Many tasks can then read one file.
+MULTI_LINE_SETTING = "spark.gridwear.csv.multiLine"
+
 _MEGABYTE = 1 << 20
+_MALFORMED = "_malformed"
+
+
+def is_csv(path: str) -> bool:
+    """Whether the name of a file or folder marks it as CSV; anything else is taken for Parquet."""
+    return path.rstrip("/").lower().endswith(".csv")
+
+
+def _csv_parts(spark: SparkSession, path: str, infer_types: bool = False) -> list[DataFrame]:
+    """One frame for each header among the files, with the text of each malformed row."""
+    by_header = defaultdict(list)
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        by_header[files.first_line(spark, file)].append(file)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    read = partial(spark.read.csv, header=True, multiLine=multi_line, escape='"')
+
+    def part(group: list[str]) -> DataFrame:
+        schema = read(group, inferSchema=infer_types).schema.add(_MALFORMED, "string")
+        reader = spark.read.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
+        return reader.csv(group, schema, **read.keywords)
+
+    return [part(group) for group in by_header.values() or [[path]]]
 
 
-def read_table(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
-    """Read a file or folder: CSV with a header if its name ends in .csv, else Parquet.
+def _blank_if_malformed(part: DataFrame) -> DataFrame:
+    is_sound = F.isnull(_MALFORMED)
+    names = enumerate(part.columns[:-1])
+    return part.select(*(F.when(is_sound, part[place]).alias(name) for place, name in names))
 
-    CSV columns are text unless `infer_types` is set, so ids keep their leading zeros.
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    *,
+    infer_types: bool = False,
+    rename: Callable[[DataFrame], DataFrame] = lambda frame: frame,
+) -> DataFrame:
+    """Read a file or folder with every column that any of its files has.
+
+    CSV needs a header, and its columns are text unless `infer_types` is set, so ids keep their
+    leading zeros. A row with too few or too many fields is read as all null, which cleaning then
+    rejects. `rename` gives the columns their final names before the files are put together.
     """
     if not files.exists(spark, path):
         raise MissingTableError(f"there is no input at {path}")
-    if path.rstrip("/").lower().endswith(".csv"):
-        options = {"header": True, "multiLine": True, "escape": '"', "inferSchema": infer_types}
-        return spark.read.csv(path, **options)
-    return spark.read.parquet(path)
+    if not is_csv(path):
+        return rename(spark.read.parquet(path, mergeSchema=True))
+    parts = (rename(_blank_if_malformed(part)) for part in _csv_parts(spark, path, infer_types))
+    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+
+
+def malformed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The `file`, `text` and `first_field` of each CSV row that does not fit its header."""
+
+    def malformed(part: DataFrame) -> DataFrame:
+        # Spark refuses to read the text of malformed rows without any real column.
+        fields = (F.input_file_name(), _MALFORMED, part[0])
+        return part.where(F.isnotnull(_MALFORMED)).select(*fields).toDF("file", "text", "first_field")
+
+    return reduce(DataFrame.union, map(malformed, _csv_parts(spark, path)))
 
 
 def first_existing(spark: SparkSession, candidates: Iterable[str]) -> str | None:
@@ -39,10 +97,24 @@ def _normal_name(header: str) -> str:
     return "_".join(header.removeprefix(BYTE_ORDER_MARK).split())
 
 
-def _rename_source_headers(frame: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
+    """Rename the source system's columns. Where files use both names, either may fill a row."""
+    frame = normalize_headers(frame)
     present = set(frame.columns)
-    absent = {_normal_name(h): name for name, h in headers.items() if name not in present}
-    return frame.toDF(*(absent.get(column, column) for column in frame.columns))
+    found = {_normal_name(h): name for name, h in headers.items() if _normal_name(h) in present}
+    both = {header: name for header, name in found.items() if name in present and name != header}
+    renamed = frame.toDF(*(c if c in both else found.get(c, c) for c in frame.columns))
+    for header, name in both.items():
+        either = F.coalesce(*(F.col(column).cast("string") for column in (name, header)))
+        renamed = renamed.withColumn(name, either)
+    return renamed
+
+
+def _with_register_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
+    frame = _with_own_names(headers, frame)
+    if "asset_id" in frame.columns:
+        return frame
+    return _with_own_names({"asset_id": schemas.REGISTER_ID_HEADER}, frame)
 
 
 def _numbered(frame: DataFrame) -> DataFrame:
@@ -60,7 +132,7 @@ def read_faults(
     gets one in reading order. Such numbers cannot tell the faults of two deliveries apart, so
     `numbered` insists on the log's own.
     """
-    frame = _rename_source_headers(normalize_headers(read_table(spark, path)), headers)
+    frame = read_table(spark, path, rename=partial(_with_own_names, headers))
     required = ("row_no", *schemas.REQUIRED_IN_FAULTS) if numbered else schemas.REQUIRED_IN_FAULTS
     schemas.require_columns(frame, required, "the fault log")
     return schemas.conform(_numbered(frame), schemas.RAW_FAULTS)
@@ -68,8 +140,7 @@ def read_faults(
 
 def read_register(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> DataFrame:
     """The raw asset register, read like the fault log; its id column may also be called ID."""
-    frame = _rename_source_headers(normalize_headers(read_table(spark, path)), headers)
-    frame = _rename_source_headers(frame, {"asset_id": schemas.REGISTER_ID_HEADER})
+    frame = read_table(spark, path, rename=partial(_with_register_names, headers))
     schemas.require_columns(frame, schemas.REQUIRED_IN_REGISTER, "the asset register")
     return schemas.conform(_numbered(frame), schemas.RAW_REGISTER)
 
@@ -97,13 +168,17 @@ def read_fault_stream(
 
 
 def spread(raw: DataFrame, path: str, row_key: Sequence[str] = ("row_no",)) -> DataFrame:
-    """Share an input among all cores if its files are too few and too small to occupy them.
+    """Share an input among all cores if its files would not occupy them.
 
-    Parsing costs several times as much as the shuffle. Large inputs are left as they are.
+    Parsing costs several times as much as the shuffle. Spark splits large Parquet files itself,
+    but not CSV files whose fields may hold line breaks, so those are shared at any size.
     """
     spark = raw.sparkSession
     cores = spark.sparkContext.defaultParallelism
     count, size = files.count_and_size(spark, path)
+    if is_csv(path) and spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true":
+        tasks = max(cores, math.ceil(size / (128 * _MEGABYTE)))
+        return raw.repartition(tasks, *row_key) if count < tasks and size > _MEGABYTE else raw
     if 2 * count <= cores and _MEGABYTE < size < cores * 32 * _MEGABYTE:
         return raw.repartition(cores, *row_key)
     return raw

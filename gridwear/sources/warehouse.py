@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gridwear.errors import MissingTableError
 from gridwear.session import in_parallel
-from gridwear.sources import csv_files, files
+from gridwear.sources import csv_files, exports, files
 from gridwear.sources.schemas import Schema, ddl
 from gridwear.sources.scratch import new_folder, small_frame
 
@@ -27,7 +27,10 @@ class Warehouse:
     Each write goes to a new folder, `<root>/<table>/v000001` and so on, and readers take the
     newest one that is marked `_SUCCESS`. So a table is replaced all at once, can be
     computed from its own last state, and is not harmed by a job that stops half way. A table
-    has one writer at a time. Versions left by earlier runs are never removed.
+    has one writer at a time. Of the versions that it writes itself, a warehouse object keeps the
+    last two; those left by earlier runs it never removes.
+
+    An export has no versions: `<root>/<export>` always holds the last one's rows alone.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -55,6 +58,15 @@ class Warehouse:
         folders = (self._folder(name, version) for version in reversed(self._versions(name)))
         return next((f for f in folders if files.exists(self.spark, f"{f}/_SUCCESS")), None)
 
+    def version(self, name: str) -> str | None:
+        """The name of a table's current version, or None."""
+        folder = self.location(name)
+        return folder and folder.rpartition("/")[2]
+
+    def own_versions(self) -> dict[str, str]:
+        """The last version that this object wrote of each table."""
+        return {name: max(own).rpartition("/")[2] for name, own in self._written.items() if own}
+
     def has(self, name: str) -> bool:
         """Whether a table has been stored."""
         return self.location(name) is not None
@@ -79,13 +91,14 @@ class Warehouse:
             log.warning("going on without %s: %s", name, str(error).splitlines()[0])
             return None
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
+    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table, with a folder for each value of `partition_by`; return its stored rows."""
         folder = self._next_folder(name)
-        frame.write.parquet(folder)
+        frame.write.partitionBy(*partition_by).parquet(folder)
         self._mark_complete(folder)
         self._written[name][folder] = frame.schema
-        return self.spark.read.schema(frame.schema).parquet(folder)
+        self._drop_superseded(name)
+        return self.spark.read.schema(frame.schema).parquet(folder).select(frame.columns)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return their stored rows."""
@@ -108,7 +121,7 @@ class Warehouse:
             fresh.write.mode("append").parquet(self.location(name))
         return self.read(name)
 
-    def drop_superseded(self, name: str) -> None:
+    def _drop_superseded(self, name: str) -> None:
         """Remove the versions of a table that this object wrote itself, except its last two."""
         for folder in list(self._written[name])[:-2]:
             system, location = files.locate(self.spark, folder)
@@ -117,9 +130,8 @@ class Warehouse:
 
     def export_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace a CSV export and return the folder that holds its files."""
-        folder = self._next_folder(name)
-        csv_files.write_csv(frame, folder, partition_by)
-        self._mark_complete(folder)
+        folder = f"{self.root}/{name}"
+        exports.publish(frame, folder, f"{self.root}/_staging", partition_by)
         log.info("exported %s to %s", name, folder)
         return folder
 
@@ -129,7 +141,10 @@ class Warehouse:
 
     def read_csv(self, name: str, schema: Schema, *, optional: bool = False) -> DataFrame:
         """The rows of an export. A missing one is an error, or empty if it is optional."""
-        if optional and not self.has(name):
-            log.warning("export %s is missing and counts as empty", name)
-            return small_frame(self.spark, [], ddl(schema))
-        return csv_files.read_csv(self.spark, self._required_location(name), schema)
+        folder = f"{self.root}/{name}"
+        if exports.is_whole(self.spark, folder):
+            return csv_files.read_csv(self.spark, folder, schema)
+        if not optional:
+            raise MissingTableError(f"there is no whole export at {folder}")
+        log.warning("export %s is missing and counts as empty", name)
+        return small_frame(self.spark, [], ddl(schema))

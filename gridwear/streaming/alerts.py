@@ -58,7 +58,6 @@ def update_alerts(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
         ALERTS.upsert(warehouse, first_bursts(history), batch_id)
     if ALERTS.rewrite_is_due(batch_id):
         warehouse.write(HISTORY, deciding_faults(warehouse.read(HISTORY)))
-        warehouse.drop_superseded(HISTORY)
 
 
 def start_alerts(

@@ -8,14 +8,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridwear.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stream that polls at an interval such as "5 minutes", or stops once caught up."""
+    """Start a stream that polls at an interval such as "5 minutes", or stops once caught up.
+
+    State has a row per asset, so it is kept on disk by RocksDB unless the session says otherwise.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse.root}/stream_checkpoints/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    settings = warehouse.spark.conf
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)
 
 
 @dataclass(frozen=True)
@@ -52,4 +65,3 @@ class KeyedTable:
             rows.unpersist()
         if self.rewrite_is_due(batch_id):
             warehouse.write(self.name, self._newest(warehouse))
-            warehouse.drop_superseded(self.name)

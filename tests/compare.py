@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -40,3 +41,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             pairs = zip(got.to_pylist(), wanted.to_pylist(), strict=True)
             differing = [pair for pair in pairs if pair[0] != pair[1]]
             assert not differing, f"{name} differs in {len(differing)} rows: {differing[:3]}"
+
+
+def read_export(warehouse, name: str) -> pd.DataFrame:
+    """All rows under an export's folder, as a reader that knows nothing of the library sees them."""
+    parts = sorted(Path(warehouse.root, name).rglob("*.csv"))
+    ids = dict.fromkeys(("asset_id", "CBS_ID"), str)
+    tables = [pd.read_csv(part, encoding="utf-8-sig", dtype=ids) for part in parts]
+    return pd.concat([table for table in tables if len(table)] or tables, ignore_index=True)
