@@ -23,3 +23,7 @@ class RelationError(GridwearError):
 
 class FitError(GridwearError):
     """The data admits no fit of a model."""
+
+
+class ConvergenceError(GridwearError):
+    """A fit ran out of steps although its optimum seems to exist."""

@@ -1,7 +1,7 @@
 """Encoding asset features as numbers for the models."""
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -33,15 +33,39 @@ OTHER = "Other"
 
 @dataclass(frozen=True)
 class Feature:
-    """A model input. Its name may hold any text, so its values are in a column of a plain name."""
+    """A model input. Its name may hold any text, so its values are in a column of a plain name.
 
-    name: str
+    An indicator is 1 where its `source` column holds its `level`. The level "Other" stands for
+    every value that is not among the `common` ones.
+    """
+
+    source: str
+    level: str | None
+    common: Sequence[str]
     column: str
     is_safe: bool
-    is_indicator: bool
     mean: float
     deviation: float
 
+    @property
+    def is_indicator(self) -> bool:
+        """Whether it stands for one level of a text column."""
+        return self.level is not None
+
+    @property
+    def name(self) -> str:
+        """The source column, with the level if there is one."""
+        return f"{self.source}={self.level}" if self.is_indicator else self.source
+
+    def value(self) -> Column:
+        """Its value on any row that has the source column, seen in training or not."""
+        source = F.col(self.source)
+        if not self.is_indicator:
+            return sanitize(source).cast("double")
+        if self.level == OTHER:
+            return (source.isNotNull() & ~source.isin(list(self.common))).cast("double")
+        return source.eqNullSafe(self.level).cast("double")
+
 
 @dataclass(frozen=True)
 class Design:
@@ -51,6 +75,12 @@ class Design:
     features: tuple[Feature, ...]
     size: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[Feature], size: int | None = None) -> "Design":
+        """Encode rows by features that were learned before, perhaps from other rows."""
+        encoded = rows.withColumns({feature.column: feature.value() for feature in features})
+        return cls(encoded, tuple(features), rows.count() if size is None else size)
+
     @property
     def names(self) -> list[str]:
         """The names of the features, in order."""
@@ -123,16 +153,12 @@ def _common_levels(
     return levels
 
 
-def _indicators(
-    name: str, common: dict[str, int], present: int
-) -> Iterator[tuple[str, Column, int]]:
-    """Each level but the first, the test for it and its number of rows."""
-    named = {level: count for level, count in common.items() if level != OTHER}
-    levels = {level: (F.col(name).eqNullSafe(level), count) for level, count in named.items()}
-    if others := present - sum(named.values()):
-        levels[OTHER] = (F.isnotnull(name) & ~F.col(name).isin(list(named)), others)
-    for level in sorted(levels)[1:]:
-        yield level, *levels[level]
+def _level_sizes(common: dict[str, int], present: int) -> list[tuple[str, int]]:
+    """Each level but the first, and its number of rows."""
+    levels = {level: count for level, count in common.items() if level != OTHER}
+    if others := present - sum(levels.values()):
+        levels[OTHER] = others
+    return sorted(levels.items())[1:]
 
 
 def encode(
@@ -148,8 +174,8 @@ def encode(
     become "Other", and each value but the smallest gets a 0/1 feature. Features that are equal
     on all rows are dropped. Two aggregations yield every statistic.
     """
-    sources = {name: f"_number_{name}" for name in numbers}
-    stored = materialize(frame.withColumns({c: sanitize(F.col(n)) for n, c in sources.items()}))
+    stored = materialize(frame)
+    sources = {name: sanitize(F.col(name)) for name in numbers}
     stats = stored.agg(
         F.count("*").alias("_size"),
         *(F.count(name).alias(name) for name in text),
@@ -159,24 +185,22 @@ def encode(
         ),
     ).first()
     size = stats["_size"]
-    features, columns = [], {}
+    features = []
 
-    def add(name: str, source: str, value: Column, mean: float, deviation: float) -> None:
+    def add(source: str, level: str | None, common: Sequence[str], *moments: float) -> None:
         column = f"x{len(features)}"
-        features.append(
-            Feature(name, column, source not in unsafe, source in text, mean, deviation)
-        )
-        columns[column] = value.cast("double")
+        features.append(Feature(source, level, common, column, source not in unsafe, *moments))
 
-    for name, source in sources.items():
+    for name in numbers:
         low, high, mean, deviation = stats[name]
         if low != high:
-            add(name, name, F.col(source), mean, deviation)
+            add(name, None, (), mean, deviation)
     for name, common in _common_levels(stored, text, stats, rare_share).items():
-        for level, holds, count in _indicators(name, common, stats[name]):
+        named = tuple(sorted(common.keys() - {OTHER}))
+        for level, count in _level_sizes(common, stats[name]):
             share = count / size
-            add(f"{name}={level}", name, holds, share, math.sqrt(share * (1 - share)))
-    return Design(stored.withColumns(columns).drop(*sources.values()), tuple(features), size)
+            add(name, level, named, share, math.sqrt(share * (1 - share)))
+    return Design.of(stored, features, size)
 
 
 def safe_design(survival: DataFrame, features: DataFrame) -> Design:

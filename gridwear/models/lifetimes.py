@@ -40,13 +40,19 @@ class LifeTable:
 
 def kaplan_meier(survival: DataFrame, by: Sequence[str], min_rows: int = 1) -> DataFrame:
     """The share of each group still without a fault, at each of its durations."""
+    one_each = survival.withColumns({"exits": F.lit(1), "failures": F.col("event")})
+    return survival_curves(one_each, by, min_rows)
+
+
+def survival_curves(counts: DataFrame, by: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """`kaplan_meier` from partial counts of `exits` and `failures` by group and duration."""
     ascending = Window.partitionBy(*by).orderBy("duration_days")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     exits, failures = F.col("exits"), F.col("failures")
     return (
-        survival.groupBy(*by, "duration_days")
-        .agg(F.count("*").alias("exits"), F.sum("event").alias("failures"))
+        counts.groupBy(*by, "duration_days")
+        .agg(F.sum(exits).alias("exits"), F.sum(failures).alias("failures"))
         .withColumn("size", F.sum(exits).over(whole))
         .withColumn("at_risk", F.col("size") - F.sum(exits).over(so_far) + exits)
         .where(F.col("size") >= min_rows)

@@ -11,15 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
+from gridwear.models.boosting import Tree
 from gridwear.models.classifiers import Classifier
 from gridwear.models.design import Design
-from gridwear.models.horizons import default_estimators, fit_horizons
-from gridwear.models.tree_nodes import as_arrays, as_matrix, read_nodes
+from gridwear.models.horizons import default_boosters, fit_horizons
+from gridwear.models.tree_nodes import as_arrays, as_matrix
 from gridwear.sources.scratch import materialize
 
 ATTRIBUTION_SCHEMA = (
@@ -43,24 +43,24 @@ class Leaf(NamedTuple):
     path: dict[int, Condition]
 
 
-def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> list[Leaf]:
-    """The leaves of all of a model's trees."""
-    nodes = read_nodes(spark, model)
+def read_leaves(classifier: Classifier) -> list[Leaf]:
+    """The leaves of all of a classifier's trees, and its starting log-odds as one without a path."""
 
-    def descend(node: int, scale: float, path: dict[int, Condition]) -> Iterator[Leaf]:
-        feature, threshold = int(nodes.feature[node]), float(nodes.threshold[node])
-        if feature < 0:
-            yield Leaf(scale * nodes.prediction[node], path)
-            return
-        low, high, share = path.get(feature, Condition())
-        ranges = (low, min(high, threshold)), (max(low, threshold), high)
-        for child, limits in zip(nodes.children[node], ranges, strict=True):
-            condition = Condition(*limits, share * nodes.weight[child] / nodes.weight[node])
-            yield from descend(child, scale, {**path, feature: condition})
+    def descend(tree: Tree, node: int, path: dict[int, Condition]) -> Iterator[Leaf]:
+        left = 2 * node + 1
+        if node >= len(tree.feature):
+            yield Leaf(tree.value[node], path)
+        elif (feature := int(tree.feature[node])) < 0:
+            yield from descend(tree, left, path)
+        else:
+            low, high, share = path.get(feature, Condition())
+            ranges = (low, min(high, tree.cut[node])), (max(low, tree.cut[node]), high)
+            for child, limits in enumerate(ranges, left):
+                condition = Condition(*limits, share * tree.rows[child] / tree.rows[node])
+                yield from descend(tree, child, {**path, feature: condition})
 
-    # MLlib's boosting margin is half the log-odds.
-    trees = zip(nodes.roots, model.treeWeights, strict=True)
-    return [leaf for root, weight in trees for leaf in descend(root, 2 * weight, {})]
+    leaves = (leaf for tree in classifier.trees for leaf in descend(tree, 0, {}))
+    return [Leaf(classifier.start, {}), *leaves]
 
 
 def base_value(leaves: Sequence[Leaf]) -> float:
@@ -87,8 +87,8 @@ def _shap_udf(leaves: Sequence[Leaf]):
     lookups = [(leaf.path, _attribution_table(leaf)) for leaf in leaves if leaf.path]
 
     @F.arrow_udf("array<double>")
-    def shap_values(bins: pa.Array) -> pa.Array:
-        features = as_matrix(bins).T.astype(np.float32, order="C")
+    def shap_values(values: pa.Array) -> pa.Array:
+        features = np.ascontiguousarray(as_matrix(values).T)
         total = np.zeros(features.shape)
         for path, table in lookups:
             satisfied = sum(
@@ -106,14 +106,14 @@ class Explanation:
     """The stored Shapley values of every row of a design under a boosted classifier."""
 
     def __init__(self, design: Design, classifier: Classifier):
-        leaves = read_leaves(design.rows.sparkSession, classifier.model)
-        self._design, self._base_value = design, base_value(leaves)
-        rows = classifier.binning.apply(classifier.score(design.rows))
+        leaves = read_leaves(classifier)
+        self._design, self._base_value = design, float(base_value(leaves))
+        rows = design.rows.withColumn("pof", classifier.probability(design.values()))
         self._explained = materialize(
             rows.select(
                 "asset_id",
                 design.values().alias("values"),
-                _shap_udf(leaves)("bins").alias("shap"),
+                _shap_udf(leaves)(design.values()).alias("shap"),
                 F.log(F.col("pof") / (1 - F.col("pof"))).alias("log_odds"),
             )
         )
@@ -143,8 +143,8 @@ class Explanation:
 
 def explain_failure(design: Design, months: int = 12, trees: int = 100) -> Explanation:
     """Fit and explain the first classifier of a horizon. Raises `FitError` if it is skipped."""
-    name, estimator = next(iter(default_estimators(trees).items()))
-    fitted = fit_horizons(design, [months], {name: estimator}).fitted
+    name, booster = next(iter(default_boosters(trees).items()))
+    fitted = fit_horizons(design, [months], {name: booster}).fitted
     if months not in fitted:
         raise FitError(f"there is no {months}-month classifier to explain")
     return Explanation(design, fitted[months][name])

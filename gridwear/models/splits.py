@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.models.lifetimes import DAYS_PER_MONTH
@@ -10,15 +10,19 @@ from gridwear.operators.ensemble import HORIZON_MONTHS
 from gridwear.operators.ordering import running_totals
 
 
+def horizon_label(months: Column) -> Column:
+    """1 if an asset failed within the horizon, 0 if it outlived it, and otherwise null."""
+    ended = F.col("duration_days") <= months * DAYS_PER_MONTH
+    return F.when(~ended, 0).when(F.col("event") == 1, 1)
+
+
 def label_by_horizon(survival: DataFrame, horizons: Sequence[int] = HORIZON_MONTHS) -> DataFrame:
     """Each asset once per horizon, labelled 1 if it failed by then and 0 if it outlived it.
 
     The label is null for an asset that has not been observed for that long.
     """
-    ended = F.col("duration_days") <= F.col("horizon_months") * DAYS_PER_MONTH
-    label = F.when(~ended, 0).when(F.col("event") == 1, 1)
     each_horizon = survival.withColumn("horizon_months", F.explode(F.lit(list(horizons))))
-    return each_horizon.withColumn("label", label)
+    return each_horizon.withColumn("label", horizon_label(F.col("horizon_months")))
 
 
 def stratified_split(

@@ -7,13 +7,13 @@ from itertools import permutations
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
 from gridwear.models import backtests, forest, horizons, importance, leakage, shap
-from gridwear.models.classifiers import boosted_trees
+from gridwear.models.boosting import Booster
+from gridwear.models.classifiers import Binning, TrainingSet
 from gridwear.models.design import encode
 from tests import brute_force, lifetimes
 
@@ -54,6 +54,30 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(planted, grown):
     ) == sorted(grown.score().collect())
 
 
+def test_only_the_leaf_size_ends_a_tree(spark):
+    # Each of 14 flags is worth setting apart, but only one at a time, so the tree is a long chain.
+    flags = {f"flag{group}": (F.col("id") % 30 == group).cast("int") for group in range(14)}
+    fleet = spark.range(3000).withColumns(
+        {"asset_id": F.col("id").cast("string"), "event": sum(flags.values())}
+    )
+    copies = {f"{name}_{copy}": flag for name, flag in flags.items() for copy in range(6)}
+    fleet = fleet.withColumns({**copies, "duration_days": 900 - 800 * F.col("event").cast("long")})
+    grove = forest.fit_forest(encode(fleet, list(copies), []), trees=10).groves.first()
+    nodes, _ = forest.unpack(grove.model)
+    level, depth = nodes.roots, 0
+    while len(level := nodes.children[level[nodes.feature[level] >= 0]].ravel()):
+        depth += 1
+    assert depth > 10
+
+
+def test_a_forest_in_several_groves_scores_like_one_in_a_single_grove(planted, grown):
+    groves = forest.fit_forest(planted[0], trees=20, nodes_per_grove=2400)
+    assert groves.grove_sizes == (12, 8)
+    keys = ["asset_id", "horizon_months"]
+    several, single = (own.score().toPandas().sort_values(keys).pof.values for own in (groves, grown))
+    assert np.abs(several - single).mean() < 0.04
+
+
 def test_shuffling_is_a_permutation(frame, many_blocks):
     assets = frame("asset_id string, values int", [(str(index), index) for index in range(500)])
     pairs = importance.with_donors(assets, size=500, seed=1).toPandas()
@@ -94,7 +118,7 @@ def test_importances_are_compared_on_one_scale(frame):
 
 @pytest.fixture(scope="module")
 def classifiers(planted):
-    return horizons.fit_horizons(planted[0], [36, 600], horizons.default_estimators(trees=6))
+    return horizons.fit_horizons(planted[0], [36, 600], horizons.default_boosters(trees=6))
 
 
 def test_classifiers_score_every_asset_and_skip_hopeless_horizons(planted, classifiers):
@@ -110,22 +134,47 @@ def test_classifiers_score_every_asset_and_skip_hopeless_horizons(planted, class
         shap.explain_failure(planted[0], months=600)
 
 
-def test_attributions_are_shapley_values(planted, classifiers, tmp_path):
+def test_boosters_stay_calibrated_when_few_cells_hold_all_rows(planted):
+    coarse = encode(planted[0].rows.drop(*planted[0].columns), [], ["asset_type"])
+    scores = horizons.fit_horizons(coarse, [12]).score().where("NOT is_test")
+    label, *pofs = scores.agg(*map(F.avg, ("label", "pof_a", "pof_b"))).first()
+    assert pofs == pytest.approx([label, label], abs=0.002)
+
+
+def test_one_task_and_many_grow_the_same_trees(planted, many_blocks):
+    design, booster = planted[0], Booster(trees=11, depth=2, feature_share=0.5)
+    training = TrainingSet(Binning.of(design), design.rows.withColumn("label", F.col("event")))
+    values = planted[1][design.columns].to_numpy()
+    one, many = (training.fit(booster, limit).log_odds(values) for limit in (10**6, 0))
+    assert np.array_equal(one, many) and one.std() > 0
+
+
+def test_bins_hold_equal_shares_and_a_narrow_range_keeps_its_feature(spark):
+    town = spark.range(2000).selectExpr(
+        "string(id) AS asset_id",
+        "38.1D + id / 20000 AS latitude",
+        "hash(id) / 1e9D AS noise",
+        "int(id >= 1000) AS event",
+        "id + 1 AS duration_days",
+    )
+    design = encode(town, ["noise", "latitude"], [])
+    bins = Binning.of(design, max_bins=8).apply(design.rows).groupBy(F.col("bins")[1]).count()
+    assert sorted(bins.collect()) == [(number, 250) for number in range(8)]
+    first = leakage.audit_leakage(design, trees=3).where("importance_rank = 1").first()
+    assert (first.feature, first.importance) == ("latitude", 1)
+
+
+def test_attributions_are_shapley_values(planted, classifiers):
     design, classifier = planted[0], classifiers.fitted[36]["pof_a"]
-    classifier.model.save(str(tmp_path / "model"))
-    saved = (row.values() for row in pq.read_table(tmp_path / "model" / "data").to_pylist())
-    nodes = {(tree, node["id"]): node for tree, node in saved}
-    weights = classifier.model.treeWeights
-
-    def expected_output(tree, node_id, bins, known):
-        node = nodes[tree, node_id]
-        children, split = (node["leftChild"], node["rightChild"]), node["split"]
-        if children[0] < 0:
-            return node["prediction"]
-        outputs = [expected_output(tree, child, bins, known) for child in children]
-        if split["featureIndex"] in known:
-            return outputs[bins[split["featureIndex"]] > split["leftCategoriesOrThreshold"][0]]
-        return np.average(outputs, weights=[nodes[tree, c]["impurityStats"][0] for c in children])
+
+    def expected_output(tree, node, row, known):
+        if node >= len(tree.feature):
+            return tree.value[node]
+        children, feature = [2 * node + 1, 2 * node + 2], tree.feature[node]
+        outputs = [expected_output(tree, child, row, known) for child in children]
+        if feature < 0 or feature in known:
+            return outputs[int(feature >= 0 and row[feature] > tree.cut[node])]
+        return np.average(outputs, weights=tree.rows[children])
 
     found = shap.Explanation(design, classifier).attributions().toPandas()
     sums = found.groupby("asset_id").agg(
@@ -133,13 +182,12 @@ def test_attributions_are_shapley_values(planted, classifiers, tmp_path):
     )
     np.testing.assert_allclose(sums.shap_value + sums.base_value, sums.log_odds, atol=1e-10)
 
-    asset = classifier.binning.apply(design.rows).first()
+    asset = design.rows.withColumn("row", design.values()).first()
     width, values, shapley = len(design.features), {}, np.zeros(len(design.features))
     for order in permutations(range(width)):
         steps = [frozenset(order[:size]) for size in range(width + 1)]
         for known in set(steps) - set(values):
-            outputs = [expected_output(tree, 0, asset.bins, known) for tree in range(len(weights))]
-            values[known] = 2 * np.dot(weights, outputs)
+            values[known] = sum(expected_output(t, 0, asset.row, known) for t in classifier.trees)
         shapley[list(order)] += np.diff([values[known] for known in steps]) / math.factorial(width)
     own = found[found.asset_id == asset.asset_id].set_index("feature").shap_value[design.names]
     np.testing.assert_allclose(own, shapley, atol=1e-10)
@@ -181,7 +229,7 @@ def snapshot(spark):
 
 
 def test_the_expanding_backtest_skips_folds_with_one_label(snapshot):
-    backtest = backtests.expanding_backtest(snapshot, boosted_trees(trees=2))
+    backtest = backtests.expanding_backtest(snapshot, Booster(trees=2))
     folds = dict(list(backtest.scores.toPandas().groupby("test_fold")))
     assert {number: len(rows) for number, rows in folds.items()} == {2: 300, 3: 300}
     aucs = [brute_force.auc(rows.label, rows.pof) for rows in folds.values()]
@@ -195,7 +243,7 @@ def test_the_expanding_backtest_skips_folds_with_one_label(snapshot):
 
 def test_horizon_classifiers_hold_up_on_younger_assets(planted):
     summary = backtests.horizon_backtest(
-        planted[0], [12], boosted_trees(trees=2), folds=2
+        planted[0], [12], Booster(trees=2), folds=2
     ).collect()
     assert sorted(row[:2] for row in summary) == [(12, 1), (12, 2)]
     assert summary[0].mean_fold_auc > 0.6
