@@ -4,12 +4,14 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from gridwear.errors import GridwearError
 from gridwear.models.leakage import audit_leakage
 from gridwear.plans import (
     assessment,
     full_run,
+    handover,
     intake,
     modelling,
     outside,
@@ -18,7 +20,6 @@ from gridwear.plans import (
     reporting,
     tables,
 )
-from gridwear.plans.fleet import Fleet
 from gridwear.plans.job import report
 from gridwear.queries.catalog import all_queries
 from gridwear.session import session_builder
@@ -33,9 +34,14 @@ log = logging.getLogger(__name__)
 STORED_INPUT_JOBS = {
     "features": modelling.build_features,
     "models": modelling.fit_ensemble,
-    "chronic": assessment.analyse_chronic,
+    "rescore": modelling.score_fleet,
+    "forecast": modelling.forecast_faults,
     "risk": assessment.score_risk,
     "work-lists": reporting.publish_work_lists,
+    "handover": handover.hand_over,
+}
+SCORE_READING_JOBS = {
+    "chronic": assessment.analyse_chronic,
     "deliverables": reporting.export_deliverables,
 }
 STREAMS = {
@@ -53,16 +59,14 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 
 def _prepare(warehouse: Warehouse, args: Namespace) -> None:
     """Validate and clean both inputs, and store events, asset tables and quality reports."""
-    fleet = Fleet.read(warehouse.spark, args.faults, args.register)
-    preparation.prepare_data(warehouse, fleet).show()
+    preparation.prepare_files(warehouse, args.faults, args.register).show()
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a delivery of faults into the stored chronic table, and store what changed."""
     delivery = inputs.read_faults(warehouse.spark, args.faults, numbered=True)
     register = inputs.read_register(warehouse.spark, args.register)
-    changes = refresh.merge_delivery(warehouse, delivery, register)
-    warehouse.write("chronic_changes", changes).groupBy("change_kind").count().show()
+    refresh.merge_delivery(warehouse, delivery, register).groupBy("change_kind").count().show()
 
 
 def _extracts(warehouse: Warehouse, args: Namespace) -> None:
@@ -74,11 +78,15 @@ def _extracts(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _scores(warehouse: Warehouse, args: Namespace) -> None:
-    """Take in delivered model scores, and store their blend in place of fitted models."""
+    """Take in delivered model scores, and store their blend beside that of the fitted models."""
     intake.apply_scoring_runs(warehouse, inputs.read_model_scores(warehouse.spark, args.runs))
     intake.blend_delivered_scores(warehouse)
 
 
+def _with_chosen_scores(stage: Callable, warehouse: Warehouse, args: Namespace) -> None:
+    stage(warehouse, delivered=args.delivered)
+
+
 def _outside_risk(warehouse: Warehouse, args: Namespace) -> None:
     """Assess risk from outside probability and consequence lists."""
     lists = outside.OutsideLists.read(warehouse.spark, args.pof, args.cof, args.static)
@@ -114,12 +122,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run)
-    run.add_argument("--run-id", help="give a stopped run's id again to let it carry on")
+    run.add_argument("--run-id", default="latest", help="a stopped run carries on under its id")
     for added in (run, command("prepare", _prepare), command("refresh", _refresh)):
         added.add_argument("--faults", required=True, help="the fault log, Parquet or CSV")
         added.add_argument("--register", required=True, help="the asset register, Parquet or CSV")
     for name, stage in STORED_INPUT_JOBS.items():
         command(name, lambda warehouse, _args, stage=stage: stage(warehouse), stage.__doc__)
+    for name, stage in SCORE_READING_JOBS.items():
+        added = command(name, partial(_with_chosen_scores, stage), stage.__doc__)
+        added.add_argument("--delivered", action="store_true", help="prefer delivered scores")
     command("leakage", _leakage)
     command("extracts", _extracts).add_argument("--lines", required=True, help="a table of lines")
     command("scores", _scores).add_argument("--runs", required=True, help="a table of scores")

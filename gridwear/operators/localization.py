@@ -12,28 +12,17 @@ from gridwear.functions.numbers import look_up
 TURKISH_COLUMNS = {
     "asset_id": "CBS_ID",
     "asset_type": "Ekipman_Sınıfı",
-    "installed_at": "Kurulum_Tarihi",
     "age_days": "Ekipman_Yaşı_Gün",
-    "has_failed": "Arıza_Yaptı",
     "fault_count": "Toplam_Arıza_Sayısı",
-    "first_fault_at": "İlk_Arıza_Tarihi",
     "last_fault_at": "Son_Arıza_Tarihi",
-    "started_at": "Arıza_Başlangıç_Zamanı",
-    "ended_at": "Arıza_Bitiş_Zamanı",
-    "days_since_fault": "Son_Arızadan_Geçen_Gün",
-    "mtbf_days": "Ortalama_Arıza_Arası_Süre_Gün",
-    "outage_minutes": "Kesinti_Süresi_Dakika",
-    "duration_days": "Süre_Gün",
-    "event": "Arıza_Durumu",
+    "dominant_cause": "Arıza_Nedeni",
     "flag_90d": "Tekrarlayan_Arıza_90Gün_Bayrak",
     "pof": "Arıza_Olasılığı_Skoru",
+    "pof_12m": "Arıza_Olasılığı_Skoru",
     "pof_band": "Arıza_Olasılığı_Kategorisi",
     "risk_score": "Risk_Skoru",
     "risk_class": "Risk_Kategorisi",
     "matrix_class": "Risk_Kategorisi",
-    "cumulative_hazard": "Tehlike_Skoru",
-    "survival": "Hayatta_Kalma_Olasılığı",
-    "cause": "Arıza_Nedeni",
 }
 
 # The customer's word for each label, by column.

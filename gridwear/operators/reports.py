@@ -10,11 +10,13 @@ from gridwear.operators import chronic
 from gridwear.operators.ensemble import side_by_side
 from gridwear.operators.joins import backfill
 from gridwear.operators.ordering import highest_first, top, with_rank
-from gridwear.operators.profiling import stacked
 from gridwear.operators.quantiles import median
+from gridwear.operators.reshaping import stacked
 from gridwear.operators.risk import RISK_CLASSES
+from gridwear.sources.scratch import materialize
 
 REPORT_HORIZONS = (3, 6, 12, 24)
+LIST_NAMES = ("urgent", "capex", "inspection", "data_audit")
 POSITION = ("latitude", "longitude")
 NAMEPLATE = ("voltage_text", "brand")
 
@@ -47,10 +49,10 @@ def work_lists(risks: DataFrame, master: DataFrame) -> DataFrame:
         "inspection": (F.col("pof_12m") > LIKELY_POF) & risk_class.isin("Low", "Medium"),
         "data_audit": (risk_class == "Critical") & (F.coalesce("customers", F.lit(0)) <= 1),
     }
-    names = F.array(*(F.when(applies, list_name) for list_name, applies in rules.items()))
+    names = F.array(*(F.when(rules[list_name], list_name) for list_name in LIST_NAMES))
     shown = ("asset_type", "chronic_level", "customers", "pof_12m", "risk_score", "risk_class")
     priority = F.when(name == "inspection", F.col("pof_12m")).otherwise(F.col("risk_score"))
-    entries = (
+    entries = materialize(
         backfill(risks, master, (*POSITION, "customers"))
         .select(F.explode(names).alias("list_name"), "asset_id", *shown, *POSITION)
         .dropna(subset="list_name")

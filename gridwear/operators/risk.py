@@ -10,6 +10,19 @@ from gridwear.operators.quantiles import approximate_quantiles, quantiles
 from gridwear.sources.scratch import materialize
 
 RISK_CLASSES = ("Critical", "High", "Medium", "Low", "Unknown")
+# The columns of the risk table that its readers are shown.
+SHOWN_COLUMNS = (
+    "asset_id",
+    "asset_type",
+    "customers",
+    "chronic_level",
+    "pof_12m",
+    "health_score",
+    "health_class",
+    "cof",
+    "risk_score",
+    "risk_class",
+)
 # The fleet percentile at which each class begins.
 CLASS_PERCENTILES = {"Critical": 0.9, "High": 0.7, "Medium": 0.4}
 # The classes of the fixed scale (critical, high, medium, else low) and the least risk of each.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridwear.operators import assets, cleaning, observation
 from gridwear.sources import inputs
 from gridwear.sources.schemas import ATTRIBUTES
+from gridwear.sources.scratch import materialize
 
 
 class FaultLog:
@@ -72,6 +73,10 @@ class Fleet(FaultLog):
         """The clean register."""
         return cleaning.clean_register(self.raw_register.drop(*self._unused))
 
+    def parse_register_once(self) -> None:
+        """Store the clean register, for a job that reads it several times."""
+        self.register = materialize(self.register)
+
     @property
     def asset_ids(self) -> DataFrame:
         """The ids of the master alone, which are much cheaper to find."""

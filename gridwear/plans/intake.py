@@ -43,6 +43,6 @@ def apply_scoring_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 
 def blend_delivered_scores(warehouse: Warehouse) -> DataFrame:
-    """Store the blend of the current delivered scores, in place of freshly fitted models."""
+    """Store the blend of the current delivered scores, which can stand in for fitted models."""
     scores = warehouse.read(tables.CURRENT_SCORES)
-    return warehouse.write(tables.ENSEMBLE, ensemble.hazard_ensemble(scores))
+    return warehouse.write(tables.DELIVERED_ENSEMBLE, ensemble.hazard_ensemble(scores))

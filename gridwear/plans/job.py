@@ -50,3 +50,8 @@ def unfitted(spark: SparkSession, error: FitError, schema: str) -> DataFrame:
 def stored_as_of(warehouse: Warehouse) -> date | None:
     """The last day of the fault log, as the preparation stage recorded it."""
     return date_range(warehouse.read(tables.RUN_METADATA))[1]
+
+
+def uses_fitted_scores(warehouse: Warehouse, delivered: bool) -> bool:
+    """Whether a job goes by the fitted models: if they have scored, unless told otherwise."""
+    return not delivered and warehouse.has(tables.ENSEMBLE)

@@ -4,30 +4,31 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
-from gridwear.functions.numbers import double
-from gridwear.models import horizons
+from gridwear.models import backtests, horizons, planning
 from gridwear.models.collinearity import correlation_table
 from gridwear.models.concordance import concordance
 from gridwear.models.consensus import feature_consensus
 from gridwear.models.cox import fit_cox
 from gridwear.models.design import Design, full_design
-from gridwear.models.forest import fit_forest
-from gridwear.models.lifetimes import DAYS_PER_MONTH
+from gridwear.models.fitted import FittedModels, ProportionalHazards
+from gridwear.models.forecast import forecast_next_year
+from gridwear.models.forest import GROVE_SCHEMA, fit_forest
 from gridwear.models.weibull import fit_weibull
 from gridwear.operators import ensemble, features, history, observation, profiling
-from gridwear.operators.ensemble import HORIZON_MONTHS
 from gridwear.plans import tables
 from gridwear.plans.job import job, report, stored_as_of
 from gridwear.session import in_parallel
-from gridwear.sources.scratch import materialize
+from gridwear.sources.schemas import SCORE_HORIZONS
+from gridwear.sources.scratch import materialize, small_frame
 from gridwear.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ONE_YEAR = [f"{kind}_12m" for kind in ensemble.MODEL_WEIGHTS]
 _MAIN_FEATURES = ("age_days", "fault_count", "decayed_index", "stress")
 
 
@@ -54,84 +55,56 @@ def stored_design(warehouse: Warehouse) -> Design:
     return full_design(warehouse.read(tables.SURVIVAL_BASE), asset_features, trend)
 
 
-def score_classifiers(warehouse: Warehouse, design: Design, trees: int = 100) -> DataFrame:
-    """Fit the boosted classifiers, store their scores and held-out quality, return the scores."""
-    classifiers = horizons.fit_horizons(design, estimators=horizons.default_estimators(trees))
+def store_classifier_scores(
+    warehouse: Warehouse, classifiers: horizons.HorizonClassifiers
+) -> DataFrame:
+    """Store the boosted classifiers' scores and their held-out quality; return the scores."""
     scores = warehouse.write("classifier_scores", classifiers.score())
 
     def overall() -> None:
         report(warehouse, "holdout_auc", horizons.holdout_quality(scores))
 
     def by_type() -> None:
-        quality = horizons.holdout_quality_by_type(scores, design.rows)
+        quality = horizons.holdout_quality_by_type(scores, classifiers.design.rows)
         report(warehouse, "holdout_auc_by_type", quality)
 
     in_parallel(warehouse.spark, [overall, by_type])
     return scores
 
 
-def _by_horizon(rows: DataFrame, survival: Callable[[int], Column]) -> DataFrame:
-    pofs = [1 - survival(DAYS_PER_MONTH * months) for months in HORIZON_MONTHS]
-    return rows.select("asset_id", F.array(*pofs).alias("pofs"))
-
-
-def _cox(design: Design) -> DataFrame:
-    model = fit_cox(design)
-    rows = design.rows.withColumn("risk", model.relative_risk())
-    return _by_horizon(rows, partial(model.survival, F.col("risk")))
-
-
-def _weibull(design: Design) -> DataFrame:
-    model = fit_weibull(design)
-    rows = design.rows.withColumn("scale", model.scale())
-    return _by_horizon(rows, partial(model.survival, F.col("scale")))
-
-
-def _forest(design: Design, trees: int) -> DataFrame:
-    forest = fit_forest(design, trees=trees)
-    return forest.predict(forest.assets).select("asset_id", "pofs")
-
-
-def _boost(warehouse: Warehouse, design: Design, trees: int) -> DataFrame:
-    pofs = [F.max(F.when(F.col("horizon_months") == m, F.col("pof"))) for m in HORIZON_MONTHS]
-    scores = score_classifiers(warehouse, design, trees)
-    return scores.groupBy("asset_id").agg(F.array(*pofs).alias("pofs"))
-
-
-def _attempt(kind: str, fit: Callable[[], DataFrame]) -> DataFrame | None:
+def _attempt(kind: str, fit: Callable):
     try:
-        return materialize(fit())
+        return fit()
     except FitError as error:
         log.warning("going on without the %s model: %s", kind, error)
         return None
 
 
-def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> DataFrame:
-    """Each asset's trend, and a column like `cox_12m` per model and horizon; null if not fitted."""
-    fits = {
-        "cox": partial(_cox, design),
-        "weibull": partial(_weibull, design),
-        "forest": partial(_forest, design, trees),
-        "boost": partial(_boost, warehouse, design, trees),
-    }
-    results = in_parallel(warehouse.spark, [partial(_attempt, *fit) for fit in fits.items()])
-    assets = design.rows.select("asset_id", "fault_trend")
-    for kind, scores in zip(fits, results, strict=True):
-        names = [f"{kind}_{months}m" for months in HORIZON_MONTHS]
-        if scores is None:
-            assets = assets.withColumns(dict.fromkeys(names, double(None)))
-        else:
-            columns = {name: F.col("pofs")[slot] for slot, name in enumerate(names)}
-            assets = assets.join(scores.withColumns(columns).drop("pofs"), "asset_id", "left")
-    return assets
+def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
+    def cox() -> ProportionalHazards:
+        if not (model := fit_cox(design)).life.failures.any():
+            raise FitError("a Cox model needs at least one failure")
+        return ProportionalHazards.of_cox(model, SCORE_HORIZONS)
 
+    def weibull() -> ProportionalHazards:
+        return ProportionalHazards.of_weibull(fit_weibull(design), SCORE_HORIZONS)
 
-@job
-def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
-    """Select features, fit the four models, and store and return their blend for every asset.
+    def boost() -> dict[int, list]:
+        classifiers = horizons.fit_horizons(design, SCORE_HORIZONS, horizons.default_boosters(trees))
+        store_classifier_scores(warehouse, classifiers)
+        return {months: list(own.values()) for months, own in classifiers.fitted.items()}
 
-    A model that the data does not admit is reported and left out; any other failure stops the job.
-    """
+    forest = partial(fit_forest, design, SCORE_HORIZONS, trees=trees)
+    fits = {"cox": cox, "weibull": weibull, "forest": forest, "boost": boost}
+    attempts = in_parallel(warehouse.spark, [partial(_attempt, *fit) for fit in fits.items()])
+    fitted = {kind: model for kind, model in zip(fits, attempts, strict=True) if model}
+    classifiers, grown = fitted.pop("boost", {}), fitted.pop("forest", None)
+    no_groves = small_frame(warehouse.spark, [], GROVE_SCHEMA), ()
+    groves = (grown.groves, grown.grove_sizes) if grown else no_groves
+    return FittedModels(design.features, SCORE_HORIZONS, fitted, classifiers, *groves)
+
+
+def _selected_design(warehouse: Warehouse) -> Design:
     design = stored_design(warehouse)
     votes, _ = in_parallel(
         warehouse.spark,
@@ -142,11 +115,63 @@ def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
     )
     kept = design.only([row.feature for row in votes.where("kept").collect()])
     log.info("keeping the features %s", ", ".join(kept.names))
-    one_year = [f"{kind}_12m" for kind in ensemble.MODEL_WEIGHTS]
-    blended = ensemble.with_health(ensemble.blend(_fit_all(warehouse, kept, trees)))
-    result = blended.select("asset_id", "fault_trend", *one_year, *ensemble.ENSEMBLE_COLUMNS)
-    stored = warehouse.write(tables.ENSEMBLE, result)
-    outcomes = stored.join(design.rows.select("asset_id", "duration_days", "event"), "asset_id")
-    by_model = outcomes.unpivot(["duration_days", "event"], [*one_year, "pof_12m"], "model", "pof")
-    report(warehouse, "model_concordance", concordance(by_model, ["model"]))
-    return stored
+    return kept
+
+
+@job
+def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
+    """Select features, fit the four models, and store and return their blend for every asset.
+
+    The models themselves are stored too, with their scores at the planning horizons, their
+    concordance and the classifiers' backtests. A model that the data does not admit is reported
+    and left out; any other failure stops the job.
+    """
+    spark, design = warehouse.spark, _selected_design(warehouse)
+
+    def backtest() -> None:
+        booster = horizons.default_boosters(trees)["pof_a"]
+        report(warehouse, "horizon_backtest", backtests.horizon_backtest(design, booster=booster))
+
+    models, _ = in_parallel(spark, [partial(_fit_all, warehouse, design, trees), backtest])
+    scored = materialize(models.score(design))
+    outcome = ["asset_type", "duration_days", "event"]
+    by_model = scored.unpivot(outcome, [*_ONE_YEAR, "pof_12m"], "model", "pof")
+
+    def judge(name: str, *by: str) -> None:
+        report(warehouse, name, concordance(by_model, by))
+
+    scores = planning.side_by_side(scored)
+    blended = scored.select("asset_id", "fault_trend", *_ONE_YEAR, *ensemble.ENSEMBLE_COLUMNS)
+    writes = [
+        partial(warehouse.write, tables.ENSEMBLE, blended),
+        partial(warehouse.write, tables.MODELS, models.as_table()),
+        partial(warehouse.write, tables.FITTED_SCORES, scores),
+        partial(warehouse.write, "pof_by_model", planning.by_model(scores), planning.MODEL_KEY),
+        partial(judge, "model_concordance", "model"),
+        partial(judge, "model_concordance_by_type", "model", "asset_type"),
+    ]
+    return in_parallel(spark, writes)[0]
+
+
+@job
+def score_fleet(warehouse: Warehouse) -> DataFrame:
+    """Score every asset of the stored feature table by the stored models, fitting nothing.
+
+    `in_training` tells whether the models have seen the asset. Raises `MissingTableError` unless
+    a whole set of models is stored.
+    """
+    models = FittedModels.from_table(warehouse.read(tables.MODELS))
+    scored = models.score(Design.of(warehouse.read(tables.FEATURES), models.features))
+    seen = warehouse.read(tables.ENSEMBLE).select("asset_id", F.lit(True).alias("in_training"))
+    marked = scored.join(seen, "asset_id", "left").fillna(False, "in_training")
+    shown = marked.select("asset_id", "in_training", *_ONE_YEAR, *ensemble.ENSEMBLE_COLUMNS)
+    return warehouse.write("fleet_scores", shown)
+
+
+@job
+def forecast_faults(warehouse: Warehouse) -> DataFrame:
+    """Store every asset's chance of a fault in the coming year, learned from the last one."""
+    master, events = warehouse.read(tables.ASSET_MASTER), warehouse.read(tables.EVENTS)
+    forecast = forecast_next_year(master, events, stored_as_of(warehouse))
+    report(warehouse, "forecast_holdout_auc", forecast.quality)
+    return warehouse.write("next_year_forecast", forecast.assets)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwear.errors import MissingTableError
 from gridwear.operators import localization, outside_risk, profiling
+from gridwear.plans import tables
 from gridwear.plans.job import job, report
 from gridwear.session import in_parallel
 from gridwear.sources import score_lists
@@ -38,7 +39,7 @@ class OutsideLists:
 def assess_outside_risk(warehouse: Warehouse, lists: OutsideLists, master: DataFrame) -> DataFrame:
     """Store and return the risk table, with its statistics, class sizes and summary by type."""
     assessed = outside_risk.assess(lists.pof, lists.cof, lists.static, master)
-    stored = warehouse.write("outside_risk", assessed)
+    stored = warehouse.write(tables.OUTSIDE_RISK, assessed)
 
     def statistics() -> None:
         described = profiling.describe_numbers(stored, ["pof", "cof", "risk_score"])

@@ -7,9 +7,14 @@ from gridwear.operators import observation, profiling
 from gridwear.operators.reshaping import stacked
 from gridwear.plans import tables
 from gridwear.plans.fleet import Fleet
+from gridwear.plans.job import job
 from gridwear.session import in_parallel
+from gridwear.sources import files, inputs
+from gridwear.sources.scratch import small_frame
 from gridwear.sources.warehouse import Warehouse
 
+_SHARED_TABLES = (tables.EVENTS, tables.RUN_METADATA, tables.ASSET_MASTER, tables.SURVIVAL_BASE)
+
 
 def store_core_tables(warehouse: Warehouse, fleet: Fleet) -> dict[str, DataFrame]:
     """Store the three tables that every later stage reads: events, asset master and date range."""
@@ -38,7 +43,11 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
 
     Raises `ShortHistoryError`, before anything is stored, if the clean faults span under two years.
     """
-    observation.require_history(observation.observation_window(fleet.events))
+
+    def check_history() -> None:
+        observation.require_history(observation.observation_window(fleet.events))
+
+    in_parallel(warehouse.spark, [check_history, fleet.parse_register_once])
     raw = (fleet.raw_faults, fleet.raw_register)
 
     def store_assets() -> dict[str, DataFrame]:
@@ -61,3 +70,46 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
     assets, reports = in_parallel(warehouse.spark, [store_assets, store_register_and_reports])
     sizes = {name: _count(rows) for name, rows in (assets | reports).items()}
     return stacked("output_name", sizes)
+
+
+def _origin(warehouse: Warehouse, fingerprint: str) -> tuple[str, list]:
+    return fingerprint, [warehouse.version(name) for name in _SHARED_TABLES]
+
+
+def _record_origin(warehouse: Warehouse, fingerprint: str) -> None:
+    schema = "inputs string, versions array<string>"
+    origin = small_frame(warehouse.spark, [_origin(warehouse, fingerprint)], schema)
+    warehouse.write(tables.PREPARED_INPUTS, origin)
+
+
+@job
+def prepare_files(
+    warehouse: Warehouse, faults_path: str, register_path: str, *, keep_rejected: bool = False
+) -> DataFrame:
+    """`prepare_data` on two inputs, with a record of the files that the tables were made from.
+
+    Malformed CSV rows are stored with their text, and with `keep_rejected` all rejected faults.
+    """
+    spark, paths = warehouse.spark, {"faults": faults_path, "register": register_path}
+    fingerprint = files.fingerprint(spark, *paths.values())
+    fleet = Fleet.read(spark, *paths.values())
+    sizes = prepare_data(warehouse, fleet)
+    quarantine = {tables.REJECTED_FAULTS: fleet.screen.rejected()} if keep_rejected else {}
+    for name, path in paths.items():
+        if inputs.is_csv(path):
+            quarantine[f"malformed_{name}"] = inputs.malformed_rows(spark, path)
+    warehouse.write_all(quarantine)
+    _record_origin(warehouse, fingerprint)
+    return sizes
+
+
+def ensure_shared_tables(warehouse: Warehouse, faults_path: str, register_path: str) -> None:
+    """Store the tables that later stages read, whole, unless they were made from these very files."""
+    fingerprint = files.fingerprint(warehouse.spark, faults_path, register_path)
+    if warehouse.has(tables.PREPARED_INPUTS):
+        if warehouse.read(tables.PREPARED_INPUTS).first() == _origin(warehouse, fingerprint):
+            return
+    fleet = Fleet.read(warehouse.spark, faults_path, register_path)
+    store_core_tables(warehouse, fleet)
+    warehouse.write(tables.SURVIVAL_BASE, fleet.survival)
+    _record_origin(warehouse, fingerprint)

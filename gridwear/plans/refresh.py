@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.operators import chronic, cleaning, observation
+from gridwear.plans.job import job
 from gridwear.sources import schemas
 from gridwear.sources.warehouse import Warehouse
 
 PARSED_LOG = "parsed_fault_log"
 CHRONIC_STATE = "chronic_state"
+CHRONIC_CHANGES = "chronic_changes"
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per asset in either state: how it changed, its old level and its new columns."""
     columns = [name for name in new.columns if name != "asset_id"]
     before, after = F.col("before"), F.col("after")
+    old_level = before["chronic_level"].alias("old_level")
     kind = (
         F.when(before.isNull(), "inserted")
         .when(after.isNull(), "deleted")
@@ -29,19 +32,17 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         old.select("asset_id", F.struct(*columns).alias("before"))
         .join(new.select("asset_id", F.struct(*columns).alias("after")), "asset_id", "full")
-        .select(
-            "asset_id", kind.alias("change_kind"), before[
-                "chronic_level"
-            ].alias("old_level"), "after.*"
-        )
+        .select("asset_id", kind.alias("change_kind"), old_level, "after.*")
     )
 
 
+@job
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, raw_register: DataFrame) -> DataFrame:
     """Take in raw faults, bring the stored chronic table up to date and return what changed.
 
     Faults are recognised by `row_no`, so a repeated delivery changes nothing. Assets are inserted,
-    updated and deleted in one switch of the table, so a stop never leaves it half merged.
+    updated and deleted in one switch of the table, so a stop never leaves it half merged. The
+    changes are stored before that switch, so a stop cannot lose them either.
     """
     parsed = cleaning.parse_faults(delivery.select("row_no", *schemas.REQUIRED_IN_FAULTS))
     events = cleaning.FaultScreen(warehouse.append_new(PARSED_LOG, parsed, ["row_no"])).events()
@@ -49,7 +50,9 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, raw_register: Data
     register = cleaning.clean_register(raw_register.select(*schemas.REQUIRED_IN_REGISTER))
     state = chronic.chronic_state(events, register, log_end and log_end.date())
     old = warehouse.read(CHRONIC_STATE) if warehouse.has(CHRONIC_STATE) else state.limit(0)
-    return changes_between(old, warehouse.write(CHRONIC_STATE, state))
+    changes = warehouse.write(CHRONIC_CHANGES, changes_between(old, state))
+    warehouse.write(CHRONIC_STATE, changes.where("change_kind != 'deleted'").select(state.columns))
+    return changes
 
 
 def merge_newest_delivery(

@@ -9,9 +9,16 @@ REJECTED_FAULTS = "rejected_faults"
 TEMPORAL_ISSUES = "temporal_issues"
 DURATION_OUTLIERS = "duration_outliers"
 RUN_METADATA = "run_metadata"
+PREPARED_INPUTS = "prepared_inputs"
 FEATURES = "feature_table"
 CURRENT_SCORES = "current_model_scores"
+DELIVERED_ENSEMBLE = "delivered_ensemble"
+MODELS = "fitted_models"
+FITTED_SCORES = "fitted_scores"
 ENSEMBLE = "ensemble"
 CHRONIC_MASTER = "chronic_master"
 CHRONIC_LIST = "chronic_list"
+OUTSIDE_RISK = "outside_risk"
+WORK_LISTS = "work_lists"
+MODEL_COMPARISON = "model_comparison"
 STAGE_LOG = "stage_log"

@@ -1,40 +1,59 @@
-"""The stages of the run, each preceded by what it needs to find in the warehouse.
+"""The stages of the run and the other whole jobs, each preceded by what it needs to find stored.
 
-Apart from the model stage and the whole run, they use the delivered model scores.
+Those that fit no model go by the delivered model scores.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridwear.operators import reports
+from gridwear.models import planning
+from gridwear.operators import outside_risk, reports, risk
 from gridwear.operators.consequence import CONSEQUENCE_ATTRIBUTES
 from gridwear.operators.features import FEATURE_ATTRIBUTES
 from gridwear.plans import (
     assessment,
     full_run,
+    handover,
     intake,
     modelling,
+    outside,
     preparation,
     refresh,
     reporting,
     tables,
 )
+from gridwear.plans.fleet import Fleet
 from gridwear.plans.job import job
 from gridwear.queries import data
 from gridwear.session import in_parallel
-from gridwear.sources.schemas import ATTRIBUTES
 from gridwear.sources.warehouse import Warehouse
 
 
+def _input_paths(data_dir: str) -> tuple[str, str]:
+    return data.path(data_dir, data.FAULTS), data.path(data_dir, data.REGISTER)
+
+
 @job
 def _stocked(
-    warehouse: Warehouse, data_dir: str, attributes: Collection[str], *extra_tables: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    attributes: Collection[str],
+    *extra_tables: str,
 ) -> Warehouse:
-    """The warehouse, once it holds the core tables and the named extra ones."""
-    spark = warehouse.spark
+    """A warehouse that holds the core tables and the named extra ones.
+
+    Other jobs may read `output_dir`, so its tables are always whole. Only a temporary warehouse
+    makes do with the `attributes` that this job needs.
+    """
+    warehouse = Warehouse(spark, output_dir)
 
     def store_fleet() -> None:
+        if output_dir:
+            preparation.ensure_shared_tables(warehouse, *_input_paths(data_dir))
+            return
         fleet = data.fleet(spark, data_dir, attributes)
         preparation.store_core_tables(warehouse, fleet)
         if tables.SURVIVAL_BASE in extra_tables:
@@ -44,92 +63,141 @@ def _stocked(
         if tables.CURRENT_SCORES in extra_tables:
             intake.apply_scoring_runs(warehouse, data.scoring_runs(spark, data_dir))
             intake.blend_delivered_scores(warehouse)
-        elif tables.ENSEMBLE in extra_tables:
-            warehouse.write(tables.ENSEMBLE, data.delivered_ensemble(spark, data_dir))
+        elif tables.DELIVERED_ENSEMBLE in extra_tables:
+            warehouse.write(tables.DELIVERED_ENSEMBLE, data.delivered_ensemble(spark, data_dir))
 
     in_parallel(spark, [store_fleet, store_scores])
     return warehouse
 
 
-@job
+def _with_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    warehouse = _stocked(spark, data_dir, output_dir, FEATURE_ATTRIBUTES, tables.SURVIVAL_BASE)
+    modelling.build_features(warehouse)
+    return warehouse
+
+
+def _with_risks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    attributes: Collection[str],
+    *extra_tables: str,
+) -> Warehouse:
+    attributes = (*CONSEQUENCE_ATTRIBUTES, *attributes)
+    extra_tables = (tables.DELIVERED_ENSEMBLE, *extra_tables)
+    warehouse = _stocked(spark, data_dir, output_dir, attributes, *extra_tables)
+    assessment.analyse_chronic(warehouse, delivered=True)
+    assessment.score_risk(warehouse)
+    return warehouse
+
+
 def data_preparation_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The first stage as a whole; returns the size of each table that it stored."""
-    fleet = data.fleet(spark, data_dir, ATTRIBUTES)
-    return preparation.prepare_data(Warehouse(spark, output_dir), fleet)
+    return preparation.prepare_files(Warehouse(spark, output_dir), *_input_paths(data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """History, recency, season, customer and environment features of every asset."""
-    warehouse = _stocked(Warehouse(spark, output_dir), data_dir, FEATURE_ATTRIBUTES)
-    return modelling.build_features(warehouse)
+    return modelling.build_features(_stocked(spark, data_dir, output_dir, FEATURE_ATTRIBUTES))
 
 
 def survival_ensemble_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Probabilities of failure and a health score per asset, from four freshly fitted models."""
-    warehouse = Warehouse(spark, output_dir)
-    modelling.build_features(
-        _stocked(warehouse, data_dir, FEATURE_ATTRIBUTES, tables.SURVIVAL_BASE)
-    )
-    return modelling.fit_ensemble(warehouse)
+    return modelling.fit_ensemble(_with_features(spark, data_dir, output_dir))
 
 
-def chronic_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Which assets keep failing, why, and how likely each is to fail four times next year."""
-    warehouse = _stocked(Warehouse(spark, output_dir), data_dir, (), tables.ENSEMBLE)
-    return assessment.analyse_chronic(warehouse)
+def pof_by_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every fitted model's probability of failure, and their blend, at 3, 6, 12 and 24 months."""
+    warehouse = _with_features(spark, data_dir, output_dir)
+    modelling.fit_ensemble(warehouse)
+    scores, survival = map(warehouse.read, (tables.FITTED_SCORES, tables.SURVIVAL_BASE))
+    return planning.by_horizon(scores, survival)
 
 
-def _score_risk(
-    warehouse: Warehouse, data_dir: str, attributes: Collection[str], *extra_tables: str
+@job
+def stored_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    attributes = (*CONSEQUENCE_ATTRIBUTES, *attributes)
-    _stocked(warehouse, data_dir, attributes, tables.ENSEMBLE, *extra_tables)
-    assessment.analyse_chronic(warehouse)
-    return assessment.score_risk(warehouse)
+    """The whole fleet, scored by models that were fitted and stored before the newest delivery."""
+
+    def fit_on_earlier_deliveries() -> dict[str, DataFrame]:
+        faults, earlier = data.faults_to_parse(spark, data_dir), Warehouse(spark)
+        newest = data.raw_faults(spark, data_dir).agg(F.max("delivered_on")).first()[0]
+        known = faults.where(~F.col("delivered_on").eqNullSafe(newest))
+        fleet = Fleet(known, data.raw_register(spark, data_dir), FEATURE_ATTRIBUTES)
+        preparation.store_core_tables(earlier, fleet)
+        earlier.write(tables.SURVIVAL_BASE, fleet.survival)
+        modelling.build_features(earlier)
+        modelling.fit_ensemble(earlier)
+        return {name: earlier.read(name) for name in (tables.MODELS, tables.ENSEMBLE)}
+
+    fitted, warehouse = in_parallel(
+        spark, [fit_on_earlier_deliveries, lambda: _with_features(spark, data_dir, output_dir)]
+    )
+    warehouse.write_all(fitted)
+    return modelling.score_fleet(warehouse)
+
+
+def next_year_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every asset's chance of a fault in the coming year, given its history of faults."""
+    return modelling.forecast_faults(_stocked(spark, data_dir, output_dir, ()))
+
+
+def chronic_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which assets keep failing, why, and how likely each is to fail four times next year."""
+    warehouse = _stocked(spark, data_dir, output_dir, (), tables.DELIVERED_ENSEMBLE)
+    return assessment.analyse_chronic(warehouse, delivered=True)
 
 
 def risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each asset's probability of failure times its consequence, classed by fleet percentiles."""
-    return _score_risk(Warehouse(spark, output_dir), data_dir, ()).select(
-        "asset_id",
-        "asset_type",
-        "customers",
-        "chronic_level",
-        "pof_12m",
-        "health_score",
-        "health_class",
-        "cof",
-        "risk_score",
-        "risk_class",
-    )
+    warehouse = _with_risks(spark, data_dir, output_dir, ())
+    return warehouse.read(tables.CHRONIC_MASTER).select(*risk.SHOWN_COLUMNS)
 
 
 def maintenance_work_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The urgent, capital spending, inspection and data audit lists."""
-    warehouse = Warehouse(spark, output_dir)
-    _score_risk(warehouse, data_dir, reports.POSITION)
-    return reporting.publish_work_lists(warehouse)
+    return reporting.publish_work_lists(_with_risks(spark, data_dir, output_dir, reports.POSITION))
+
+
+def customer_handover_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Both risk tables, the chronic list and the work lists, exported in Turkish and read back."""
+    attributes = (*reports.POSITION, *outside_risk.FACT_ATTRIBUTES, *handover.EXTRA_FACTS)
+    warehouse = _with_risks(spark, data_dir, output_dir, attributes)
+
+    def assess_outside_lists() -> None:
+        lists, master = data.outside_lists(spark, data_dir), warehouse.read(tables.ASSET_MASTER)
+        outside.assess_outside_risk(warehouse, lists, master)
+
+    in_parallel(spark, [assess_outside_lists, lambda: reporting.publish_work_lists(warehouse)])
+    return handover.hand_over(warehouse)
 
 
 def deliverables_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The set of report tables for management; returns the executive summary."""
-    warehouse = Warehouse(spark, output_dir)
-    _score_risk(warehouse, data_dir, reports.NAMEPLATE, tables.SURVIVAL_BASE, tables.CURRENT_SCORES)
-    return reporting.export_deliverables(warehouse)
+    extra_tables = tables.SURVIVAL_BASE, tables.CURRENT_SCORES
+    warehouse = _with_risks(spark, data_dir, output_dir, reports.NAMEPLATE, *extra_tables)
+    return reporting.export_deliverables(warehouse, delivered=True)
 
 
 def full_risk_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole run, from the raw inputs through fitted models to risk classes and work lists."""
-    paths = data.path(data_dir, data.FAULTS), data.path(data_dir, data.REGISTER)
-    return full_run.run_all(Warehouse(spark, output_dir), *paths).select(
+    """The whole run, from the raw inputs through fitted models to risk classes and work lists.
+
+    Started again on the same `output_dir` after a stop, it carries on where it was.
+    """
+    return full_run.run_all(Warehouse(spark, output_dir), *_input_paths(data_dir)).select(
         "asset_id",
         "asset_type",
         "chronic_level",
@@ -142,6 +210,16 @@ def full_risk_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def fitted_deliverables_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole run, then the report set from its own scores; returns the model comparison."""
+    warehouse = Warehouse(spark, output_dir)
+    full_run.run_all(warehouse, *_input_paths(data_dir))
+    reporting.export_deliverables(warehouse)
+    return warehouse.read(tables.MODEL_COMPARISON)
+
+
 def monthly_refresh_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """The jobs as wholes: what they store, and how they behave when repeated or interrupted."""
 
 import logging
+import os
+import shutil
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from gridwear.plans import (
     tables,
 )
 from gridwear.plans.fleet import Fleet
-from gridwear.queries import data
+from gridwear.queries import data, stages
 from gridwear.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, stated_result
+from tests.compare import assert_same_rows, read_export, stated_result
 
 
 def failing_with(error: Exception):
@@ -77,6 +78,54 @@ def test_a_run_on_other_inputs_starts_afresh(finished, rough_dir, warehouse, mon
     assert statuses(warehouse) == ["failed"]
 
 
+@pytest.mark.parametrize(
+    "meanwhile, repeated",
+    [("scores", 2), ("other features", 5), ("a corrected input", 6), ("the run ends", 6)],
+)
+def test_a_resumed_run_trusts_only_its_own_tables(
+    spark, small_dir, warehouse, tmp_path, monkeypatch, meanwhile, repeated
+):
+    ran, stopping = [], {tables.CHRONIC_MASTER}
+    paths = [shutil.copy(data.path(small_dir, n), tmp_path) for n in (data.FAULTS, data.REGISTER)]
+
+    def stand_in(table: str):
+        def stage(own: Warehouse, *_arguments, **_options):
+            if table in stopping:
+                raise OSError("stopped")
+            ran.append(own.write(table, spark.range(0, 1, 1, 1)))
+
+        return stage
+
+    monkeypatch.setattr(preparation, "prepare_files", stand_in(tables.ASSET_MASTER))
+    monkeypatch.setattr(modelling, "build_features", stand_in(tables.FEATURES))
+    monkeypatch.setattr(modelling, "fit_ensemble", stand_in(tables.ENSEMBLE))
+    monkeypatch.setattr(assessment, "analyse_chronic", stand_in(tables.CHRONIC_LIST))
+    monkeypatch.setattr(assessment, "score_risk", stand_in(tables.CHRONIC_MASTER))
+    monkeypatch.setattr(reporting, "publish_work_lists", stand_in(tables.WORK_LISTS))
+    with pytest.raises(OSError):
+        full_run.run_all(warehouse, *paths)
+    stopping.clear()
+    scores = ["scores", "--warehouse", warehouse.root, "--runs", data.path(small_dir, "model_scores")]
+    {
+        "scores": lambda: cli.main(scores),
+        "other features": lambda: modelling.build_features(warehouse),
+        "a corrected input": lambda: os.utime(paths[0], (0, 86_400)),
+        "the run ends": lambda: full_run.run_all(warehouse, *paths),
+    }[meanwhile]()
+    ran.clear()
+    full_run.run_all(Warehouse(spark, warehouse.root), *paths)
+    assert len(ran) == repeated
+
+
+def test_the_feature_summary_is_stored_and_the_sanity_counts_are_logged(finished, warehouse, caplog):
+    warehouse.write_all({n: finished[0].read(n) for n in (tables.EVENTS, tables.RUN_METADATA)})
+    master = finished[0].read(tables.ASSET_MASTER).sort("asset_id").limit(3)
+    warehouse.write(tables.ASSET_MASTER, master.withColumn("age_days", F.lit(-2)))
+    modelling.build_features(warehouse)
+    assert "'negative_ages': 3, 'null_ids': 0" in caplog.text
+    assert ("age_days", -2, -2, 0) in warehouse.read("feature_summary").collect()
+
+
 def test_the_ensemble_blends_the_models_that_could_be_fitted(finished):
     scores = finished[0].read(tables.ENSEMBLE).toPandas()
     assert scores.weibull_12m.isna().all()
@@ -104,15 +153,34 @@ def test_scoring_risk_again_changes_nothing(finished):
 def test_work_lists_are_exported_in_rank_order(finished):
     warehouse = finished[0]
     sizes = dict(warehouse.read("work_lists").groupBy("list_name").count().collect())
-    folders = {
-        f.name.split("=")[1]: f for f in Path(warehouse.location("exports/work_lists")).glob("*=*")
-    }
-    assert set(folders) == set(sizes) >= {"urgent", "inspection"}
+    folders = Path(warehouse.root, "exports/work_lists").glob("*=*")
+    assert {folder.name.split("=")[1] for folder in folders} == set(sizes) >= {"urgent", "inspection"}
     for name in ("urgent", "inspection"):
-        parts = [
-            pd.read_csv(part, encoding="utf-8-sig") for part in sorted(folders[name].glob("*.csv"))
-        ]
-        assert pd.concat(parts).list_rank.tolist() == list(range(1, sizes[name] + 1))
+        ranks = read_export(warehouse, f"exports/work_lists/list_name={name}").list_rank
+        assert ranks.tolist() == list(range(1, sizes[name] + 1))
+
+
+def test_the_handover_is_in_turkish_and_leaves_the_prepared_tables_whole(spark, rough_dir, warehouse):
+    stages.data_preparation_run(spark, rough_dir, warehouse.root)
+    receipt = stages.customer_handover_export(spark, rough_dir, warehouse.root).cache()
+    assert warehouse.version(tables.ASSET_MASTER) == "v000001" and not warehouse.has(tables.ENSEMBLE)
+    assert_same_rows(
+        warehouse.read(tables.ASSET_MASTER).toArrow(), stated_result("asset_master", rough_dir)
+    )
+    sources = {
+        "risk_scores": ["risk"],
+        "chronic_list": ["chronic"],
+        "outside_risk_assessment": ["outside_risk"],
+        "maintenance_work_lists": ["urgent", "capex", "inspection", "data_audit"],
+    }
+    for statement, names in sources.items():
+        source = stated_result(statement, rough_dir)
+        same = [name for name in source.column_names if name in receipt.columns[:-1]]
+        handed = receipt.where(F.col("export_name").isin(names))
+        assert_same_rows(handed.select(same).toArrow(), source.select(same))
+    risks, outside_risks = (read_export(warehouse, f"handover/{n}") for n in ("risk", "outside_risk"))
+    assert set(risks["Risk_Kategorisi"]) == {"Düşük", "Orta", "Yüksek", "Kritik"}
+    assert {"CBS_ID", "Tekrarlayan_Arıza_90Gün_Bayrak", "kva", "brand"} < set(outside_risks)
 
 
 def test_a_short_log_stops_preparation_before_anything_is_stored(spark, small_dir, warehouse):
@@ -197,6 +265,20 @@ def test_the_refresh_equals_a_rebuild_and_can_be_repeated(spark, rough_dir, ware
     assert repeated.select("change_kind").distinct().collect() == [("unchanged",)]
 
 
+def test_a_stop_before_the_switch_does_not_lose_the_changes(spark, small_dir, warehouse, monkeypatch):
+    raw, write = (data.raw_faults(spark, small_dir), data.raw_register(spark, small_dir)), warehouse.write
+
+    def write_all_but_the_state(name, *arguments):
+        if name == refresh.CHRONIC_STATE:
+            raise OSError("stopped")
+        return write(name, *arguments)
+
+    monkeypatch.setattr(warehouse, "write", write_all_but_the_state)
+    with pytest.raises(OSError):
+        refresh.merge_delivery(warehouse, *raw)
+    assert warehouse.read(refresh.CHRONIC_CHANGES).first().change_kind == "inserted"
+
+
 def test_an_asset_that_leaves_the_fleet_is_deleted(frame):
     old = frame("asset_id string, chronic_level string", [("gone", "ORTA"), ("blank", None)])
     assert sorted(refresh.changes_between(old, old.where("asset_id = 'blank'")).collect()) == [
@@ -219,9 +301,8 @@ def test_only_the_static_list_is_optional(spark, small_dir, finished, warehouse)
 def test_the_command_line_runs_jobs_and_queries(spark, small_dir, warehouse, capsys):
     scores = data.path(small_dir, data.MODEL_SCORES)
     assert cli.main(["scores", "--warehouse", warehouse.root, "--runs", scores]) == 0
-    assert_same_rows(
-        warehouse.read(tables.ENSEMBLE).toArrow(), stated_result("hazard_ensemble", small_dir)
-    )
+    blended = warehouse.read(tables.DELIVERED_ENSEMBLE)
+    assert_same_rows(blended.toArrow(), stated_result("hazard_ensemble", small_dir))
     assert cli.main(
         ["query", "table_summary", "--warehouse", warehouse.root, "--data", small_dir]
     ) == 0
