@@ -15,7 +15,7 @@ CONTEXT_CHARS = 32
 
 
 class Generator(NamedTuple):
-    """A kind of span, its pattern, and a cheaper pattern that any text with a match contains."""
+    """A kind of span, its pattern, and a cheap pattern that any text with a true one contains."""
 
     kind: str
     pattern: str
