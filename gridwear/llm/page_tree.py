@@ -103,7 +103,10 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._linked, self._in_link, self._after_break = 0, False, False
         self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-        self.close()
+        # A tag or comment that never ends is dropped, as in a browser. Closing would turn it into
+        # text, in quadratic time.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:

@@ -18,22 +18,24 @@ LINKS = "".join(f'<li><a href="/{n}">A long link, with commas, number {n}</a>' f
     [
         f"<header><h1>Site</h1></header><nav>{NOISE}</nav><article>{STORY}</article><footer>x",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Imprint</div>",
-        f'<div class="post">{STORY}</div><div id="comments">' + f"<article><p>{NOISE}</article>" * 9,
+        f"<div class=post>{STORY}</div><div id=comments>" + f"<article><p>{NOISE}</article>" * 9,
         f'<div class="cookieNotice"><p>{NOISE}</div><main>{STORY}<aside>{NOISE}</aside></main>',
         f'<article><p>{ONE}<div class="ad-slot">{NOISE}</div><p>{TWO}<ul>{LINKS}</ul></article>',
         f"<article>{STORY}<form><p>{NOISE}</p><label>Name</label><button>Send</button></form>",
         f'<title>T</title><script>a="</p>"</script><style>p{{}}</style><!-- {NOISE} -->{STORY}',
         f'<article>{STORY}<p hidden>{NOISE}</p><p style="display: none">{NOISE}</p></article>',
-        f'<div class="layout has-sidebar"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div>',
+        f'<div class="page has-sidebar"><div>{STORY}</div><div class=sidebar>{NOISE}</div></div>',
         f'<div class="sidebar-layout"><main>{STORY}</main></div>',
-        f'<div class="part"><p>{ONE}</div><div class="part"><p>{TWO}</div><div><ul>{LINKS}</ul></div>',
+        f"<div class=part><p>{ONE}</div><div class=part><p>{TWO}</div><div><ul>{LINKS}</ul></div>",
         f"<article><section><p>{ONE}</section><div><div><p>{TWO}</div></div></article><p>{TWO}",
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}</table>",
         f"<p><b>{ONE}<br><p>{TWO[:9]}</b>{TWO[9:]}</span></div>",
         f"<![if !IE]><![unknown[ x ]]>{STORY}",
         "<div>" * 5000 + STORY,
+        STORY + "<a " * 50_000,
+        STORY + "<!-- never closed > " * 50_000,
     ],
-    ids=range(16),
+    ids=range(18),
 )
 def test_only_the_story_is_kept(html):
     assert main_text(html) == f"{ONE}\n\n{TWO}"
@@ -41,7 +43,8 @@ def test_only_the_story_is_kept(html):
 
 def test_blocks_are_decoded_tidied_and_kept_in_order():
     html = """<article><header><h1> Fish &amp; chips </h1></header><p>Caf&eacute;&#33;
-        A <a href=x>li</a><i>nk</i>,<br>&lt;b&gt;</p><ul><li>One<li>Two</ul><p>Ok.<p>Ok.</article>"""
+        A <a href=x>li</a><i>nk</i>,<br>&lt;b&gt;</p><ul><li>One<li>Two</ul>
+        <p>Ok.<p>Ok.</article>"""
     blocks = ["Fish & chips", "Café! A link, <b>", "One", "Two", "Ok.", "Ok."]
     assert main_text(html).split("\n\n") == blocks
 
@@ -55,7 +58,8 @@ def test_a_form_around_the_whole_page_is_no_furniture():
     st.lists(
         st.sampled_from(
             "< > </ <! <![ <? <p> </p> <div> </div> <li> <td> <tr> <b> </b> <a\thref=x> </a> <br/> "
-            "<nav> <svg> </svg> <h1> <article> </article> <form> </body> <p/> &# &amp; x , \0".split(" ")
+            "<nav> <svg> </svg> <h1> <article> </article> <form> </body> <p/> "
+            "&# &amp; x , \0".split(" ")
             + ["&#" + "9" * 5000]
         )
     )
