@@ -44,7 +44,8 @@ class BoostedTrees:
             node, features, thresholds = np.zeros(len(rows), int), [], []
             for nodes in 2 ** np.arange(depth):
                 keys = (node[:, None] * cuts.size + cells).ravel()
-                sums = [np.bincount(keys, d.repeat(len(cuts)), nodes * cuts.size) for d in derivatives]
+                terms = (values.repeat(len(cuts)) for values in derivatives)
+                sums = [np.bincount(keys, term, nodes * cuts.size) for term in terms]
                 left = np.reshape(sums, (2, nodes, *cuts.shape)).cumsum(axis=-1)
                 gains = sum(g**2 / (h + LEAF_PENALTY) for g, h in (left, left[..., -1:] - left))
                 feature, cut = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), MAX_CUTS)

@@ -52,7 +52,12 @@ FAMILIES = {
     ),
     "gpl": Family(("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3")),
     "lgpl": Family(
-        ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3")
+        (
+            "GNU Lesser General Public License",
+            "GNU Library General Public License",
+            "LGPL",
+            "LGPLv3",
+        )
     ),
     "agpl": Family(("GNU Affero General Public License", "AGPL", "AGPLv3")),
     "mpl": Family(
@@ -65,7 +70,11 @@ FAMILIES = {
     "epl": Family(("Eclipse Public License", "EPL")),
     "cc-by": Family(("CC BY", "Creative Commons Attribution", "creativecommons.org/licenses/by")),
     "cc-by-sa": Family(
-        ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "creativecommons.org/licenses/by-sa")
+        (
+            "CC BY-SA",
+            "Creative Commons Attribution-ShareAlike",
+            "creativecommons.org/licenses/by-sa",
+        )
     ),
     "cc-by-nd": Family(
         (

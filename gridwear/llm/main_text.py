@@ -144,7 +144,9 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(html) for html in pages.to_pylist()], pa.string())
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text"
+) -> DataFrame:
     """Add each page's article, replacing any column `text_col`. Nothing is shuffled.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements and

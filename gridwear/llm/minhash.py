@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from gridwear.llm import ragged
 from gridwear.llm.batches import split_words
 
-SKETCH = pa.struct([("digest", pa.binary()), ("size", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "buckets": pa.list_(pa.int64())})
 
 _MATRIX_CELLS = 4 << 20
 
@@ -71,7 +71,7 @@ def sketch(words_per_gram: int, banding: Banding, texts: pa.Array) -> pa.Array:
     numbers = np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64).reshape(banding)
     multipliers = ragged.mix(numbers).astype(np.uint32) | np.uint32(1)
     short, starts = grams.astype(np.uint32), bounds[:-1][sizes > 0]
-    minima = np.array([[np.minimum.reduceat(short * m, starts) for m in row] for row in multipliers])
+    minima = [[np.minimum.reduceat(short * odd, starts) for odd in band] for band in multipliers]
     buckets = np.zeros((len(texts), banding.bands), np.uint64)
     buckets[sizes > 0] = ragged.mix((numbers[..., None] << np.uint64(32)) + minima).sum(axis=1).T
     fields = [digests, pa.array(sizes), ragged.rows_as_lists(buckets.view(np.int64))]

@@ -130,7 +130,9 @@ class PermutationIndex:
             (routed, F.pmod(F.xxhash64("id"), "blocks")),
         )
         shards, visitors = (
-            attach(side, load, ["shard"], "inner").withColumn("block", block).groupBy("shard", "block")
+            attach(side, load, ["shard"], "inner")
+            .withColumn("block", block)
+            .groupBy("shard", "block")
             for side, block in sides
         )
         found = shards.cogroup(visitors).applyInArrow(search_block, _FOUND)

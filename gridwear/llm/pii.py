@@ -41,7 +41,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def rebuild(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def tagged(span: Column) -> Column:
             tag = F.concat(F.lit("<"), F.upper(_kind_name(span)), F.lit(">"))

@@ -44,7 +44,9 @@ LOOSE_GENERATORS = (
     Generator("phone_local", r"[\d(](?<![\w+].)[\d ()./-]{5,20}\d(?!\w)", "[0-9]"),
     Generator("ssn", r"\d(?<![\w-].)\d\d[ -]?\d\d[ -]?\d{4}(?![\w-])", "[0-9]"),
     Generator(
-        "iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)", "[A-Z][0-9]"
+        "iban",
+        r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
+        "[A-Z][0-9]",
     ),
     Generator("ipv6", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", ":"),
     Generator(

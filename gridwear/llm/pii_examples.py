@@ -56,7 +56,12 @@ _RECIPES = (
     ),
     _Recipe(
         "ipv6",
-        ("2001:db8:hhhh:hh:hhhh:hhh:hhhh:hhhh", "2001:db8::hhh:hhhh", "fe80::hhhh:hh", "2hhh:hhh::h"),
+        (
+            "2001:db8:hhhh:hh:hhhh:hhh:hhhh:hhhh",
+            "2001:db8::hhh:hhhh",
+            "fe80::hhhh:hh",
+            "2hhh:hhh::h",
+        ),
         ("client {}", "address {}") + _ANYWHERE,
     ),
     _Recipe(
@@ -69,13 +74,19 @@ _RECIPES = (
         ("AKIA" + "U" * 16, "AKIA" + "U" * 16, "sk-" + "?" * 32, "AIza" + "?" * 35),
         _SECRET_SETTINGS + _ANYWHERE * 8,
     ),
-    _Recipe("secret", ("h" * 40, "h" * 32, "h" * 16, "?" * 24, "?" * 10, "**##!"), _SECRET_SETTINGS),
+    _Recipe(
+        "secret", ("h" * 40, "h" * 32, "h" * 16, "?" * 24, "?" * 10, "**##!"), _SECRET_SETTINGS
+    ),
     _Recipe("secret", ("h" * 32, "?" * 40), ("Bearer {}", "the access token is {}")),
     _Recipe(None, ("20##-0#-1#", "1#.0#.19##", "#/1#/20##", "19##-20##", "(19##) 20##"), _ANYWHERE),
     _Recipe(None, ("N ### ###", "N##.###.###", "N####.##", "#.########", "N######"), _ANYWHERE),
-    _Recipe(None, ("N########", "N#########", "N# # ## ### #", "N##-###", "#.#.##.####"), _ANYWHERE),
+    _Recipe(
+        None, ("N########", "N#########", "N# # ## ### #", "N##-###", "#.#.##.####"), _ANYWHERE
+    ),
     _Recipe(None, ("N## ### ###", "N########", "N##-####"), ("{} people", "{} km", "total {}")),
-    _Recipe(None, ("N##-N##-####", "###-##-####", "N#########", "UU##UUUU####UUUU"), _CODE_SETTINGS),
+    _Recipe(
+        None, ("N##-N##-####", "###-##-####", "N#########", "UU##UUUU####UUUU"), _CODE_SETTINGS
+    ),
     _Recipe(None, ("978-#-###-#####-#", "#### #### #### ####", "#" * 16), ("ISBN {}", "{}")),
     _Recipe(None, ("1#:##:##", "#:##:##", "0#:##:##:##", "ace::add"), ("at {}", "{}")),
     _Recipe(None, ("* at *.com", "* at www.*.org"), ("it is {}", "{}")),

@@ -3,8 +3,8 @@
 import base64
 
 import pytest
-import tiktoken
-import tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from gridwear.llm.pretokens import tokenizer_file
 from gridwear.llm.queries import RANK_FILE, TOKENIZER_FILE
@@ -17,7 +17,7 @@ def tiktoken_encoder():
     def load(name=RANK_FILE):
         with open(tokenizer_file(name), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         return encoding.encode_ordinary
 
     return load
@@ -25,5 +25,5 @@ def tiktoken_encoder():
 
 @pytest.fixture(scope="session")
 def library_count():
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)

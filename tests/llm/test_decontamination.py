@@ -43,7 +43,8 @@ def test_hits_equal_a_plain_search_with_one_automaton_or_several(frame):
 def test_spans_point_into_the_original_text(frame):
     text = "😀 é… -- What IS\n the capital?  Paris, of course; señor Ünal"
     benchmark = frame("item_id string, q string, a string", [("x", "what is the capital", "Ünal")])
-    found = find_contamination(numbered(frame, [text]), benchmark, item_text_cols=("q", "a")).first()
+    documents = numbered(frame, [text])
+    found = find_contamination(documents, benchmark, item_text_cols=("q", "a")).first()
     assert [text[span.start : span.end] for span in found.hit_spans] == [
         "What IS\n the capital",
         "Ünal",
@@ -59,7 +60,8 @@ def test_exactly_a_twentieth_is_contaminated(frame):
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 4])
 def test_repeated_rows_and_other_columns_are_kept(frame, automaton_bytes):
-    documents = frame("doc_id long, text string, n_hit string, words int", [(None, "a b", "", 5)] * 2)
+    schema = "doc_id long, text string, n_hit string, words int"
+    documents = frame(schema, [(None, "a b", "", 5)] * 2)
     benchmark = frame("item_id long, text string, item int", [(1, "a", 0), (2, "b", 0)])
     found = find_contamination(documents, benchmark, automaton_bytes=automaton_bytes)
     assert found.select("doc_id", "n_hit", "words").collect() == [(None, 2, 5)] * 2

@@ -9,12 +9,15 @@ from tests.llm import brute_force
 from tests.llm.corpus import in_order, numbered, prose
 
 
-@pytest.mark.parametrize("edits, letters, longest", [(0, "ab", 7), (1, "aabé", 11), (2, "aab😀", 15)])
+@pytest.mark.parametrize(
+    "edits, letters, longest", [(0, "ab", 7), (1, "aabé", 11), (2, "aab😀", 15)]
+)
 def test_it_equals_a_comparison_of_all_lines(frame, many_blocks, edits, letters, longest):
     chance = random.Random(edits)
 
     def line():
-        return "".join(chance.choices(letters, k=chance.randint(0, longest))) + chance.choice(" \r\t")
+        characters = chance.choices(letters, k=chance.randint(0, longest))
+        return "".join(characters) + chance.choice(" \r\t")
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 9))) for _ in range(120)]
     result = drop_repeated_lines(numbered(frame, texts), max_edits=edits, min_chars=4)

@@ -34,7 +34,8 @@ def test_recall_against_brute_force(frame, shape):
         exact = vectors[row.query_id].astype(float) @ vectors[row.vec_id].astype(float)
         assert row.score == pytest.approx(exact, rel=1e-12)
 
-    assert len(found) == 200 and all(len(own) == 20 and own == sorted(own) for own in found.values())
+    assert len(found) == 200
+    assert all(len(own) == 20 and own == sorted(own) for own in found.values())
     hits = [
         len({other for _, other in own} & set(brute_force.nearest(vectors, query)))
         for query, own in found.items()
@@ -46,7 +47,7 @@ def test_recall_against_brute_force(frame, shape):
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
-    unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [1.0, float("-inf")], [9.0]]
+    unusable = [None, [], [0.0, -0.0], [None, 1.0], [np.nan, 1.0], [1.0, -np.inf], [9.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
     table = frame(f"{VECTORS}, id int, score int", [(*row, 0, 0) for row in rows])

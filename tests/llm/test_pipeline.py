@@ -26,7 +26,7 @@ def corpus(frame, tmp_path_factory):
         QUOTING: f"{prose(chance, 100)} {question}",
     }
     tables = {
-        "documents": frame(SCHEMA, [(n, text, "en", "web", len(text)) for n, text in texts.items()]),
+        "documents": frame(SCHEMA, [(n, own, "en", "web", len(own)) for n, own in texts.items()]),
         "labels": frame("doc_id long, quality int", [(n, int(n in CLEAN)) for n in range(160)]),
         "benchmark": frame("item_id long, text string", [(1, question)]),
     }

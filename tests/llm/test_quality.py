@@ -27,7 +27,8 @@ def model(frame):
     chance, texts = random.Random(8), []
     for number in range(400):
         passages = chance.randint(1, 8)
-        texts.append(_document(chance, passages, None if number % 2 else chance.randrange(passages)))
+        spoiled = None if number % 2 else chance.randrange(passages)
+        texts.append(_document(chance, passages, spoiled))
     labels = [(number, number % 2) for number in range(400)]
     labels += [(None, 1), (1, None), (3, 7), (5, 1), (9999, 0)]
     return fit_quality_model(numbered(frame, texts), frame(LABELS, labels))

@@ -36,7 +36,7 @@ def test_licence_scan(result, texts):
         "GNU General Public License": "gpl",
         "MIT License": "mit",
     }
-    expected = {n: ",".join(f for p, f in phrases.items() if p in text) for n, text in texts.items()}
+    expected = {n: ",".join(f for p, f in phrases.items() if p in own) for n, own in texts.items()}
     assert {n: row[0] for n, row in result(queries.licence_scan).items()} == expected
     assert any(expected.values())
 
@@ -44,7 +44,8 @@ def test_licence_scan(result, texts):
 def test_bpe_round_trip(result, texts, tiktoken_encoder):
     encoded = dict(zip(texts, map(tiktoken_encoder(), texts.values())))
     assert result(queries.bpe_round_trip) == {
-        n: (len(ids), sha256(" ".join(map(str, ids))), sha256(texts[n])) for n, ids in encoded.items()
+        n: (len(ids), sha256(" ".join(map(str, ids))), sha256(texts[n]))
+        for n, ids in encoded.items()
     }
 
 
@@ -87,7 +88,8 @@ def test_personal_data(result, texts):
         listed, kinds = [":".join(map(str, span)) for span in base], [span[0] for span in base]
         assert counts == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
         assert digest == sha256(",".join(listed)) and set(listed) <= set(spans.split(","))
-        assert ("secret" in spans) == any(key in texts[n] for key in ("AKIA", "password=", "token ="))
+        has_secret = any(sign in texts[n] for sign in ("AKIA", "password=", "token ="))
+        assert ("secret" in spans) == has_secret
 
 
 def test_quality_scores(result, table, texts):

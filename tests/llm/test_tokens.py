@@ -59,7 +59,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_on_ties():
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktokens_and_decode_to_the_text(frame, texts, tiktoken_encoder, name):
     vocabulary, expected = ByteBpe.load(tokenizer_file(name)), tiktoken_encoder(name)
-    result = vocabulary.decode(vocabulary.encode(numbered(frame, texts))).toArrow().sort_by("doc_id")
+    result = vocabulary.round_trip(numbered(frame, texts)).toArrow().sort_by("doc_id")
     for text, row in zip(texts, result.to_pylist(), strict=True):
         assert row["token_ids"] == expected(text or "")
         assert row["decoded"] == (text or "").encode()
