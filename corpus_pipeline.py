@@ -25,7 +25,7 @@ def _documents(frame: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null is scored as empty; without labels all stay."""
+    """Drop what the classifier rejects. Null is scored as empty; without labels all rows stay."""
     scored = queries.quality_model(spark, docs, sf_dir).score(_documents(docs))
     return _documents(scored.where(F.col("score") >= queries.QUALITY_THRESHOLD))
 
