@@ -55,7 +55,8 @@ def forecast_next_year(master: DataFrame, events: DataFrame, as_of: date | None)
     `past_pof`, `label` and `is_test` describe an asset at that cutoff, and are null if it was not
     yet installed. Both probabilities are null if there is too little history to learn from.
     """
-    snapshots = materialize(history.snapshot(master, events, [history.training_cutoff(as_of), as_of]))
+    cutoffs = [history.training_cutoff(as_of), as_of]
+    snapshots = materialize(history.snapshot(master, events, cutoffs))
     is_present = F.col("cutoff") == moment(as_of).cast("date")
     past = encode_history(stratified_split(snapshots.where(~is_present)))
     present = Design.of(snapshots.where(is_present), past.features)
@@ -64,7 +65,8 @@ def forecast_next_year(master: DataFrame, events: DataFrame, as_of: date | None)
     def scored(design: Design, name: str) -> DataFrame:
         scores = dict.fromkeys(BOOSTERS, double(None))
         scores |= {column: own.probability(design.values()) for column, own in classifiers.items()}
-        return design.rows.withColumns(scores).withColumn(name, sum(map(F.col, scores)) / len(scores))
+        mean = sum(map(F.col, scores)) / len(scores)
+        return design.rows.withColumns(scores).withColumn(name, mean)
 
     outcome = ("label", "is_test", "past_pof")
     then = materialize(scored(past, "past_pof").select("asset_id", *outcome, *BOOSTERS))

@@ -44,7 +44,7 @@ class Leaf(NamedTuple):
 
 
 def read_leaves(classifier: Classifier) -> list[Leaf]:
-    """The leaves of all of a classifier's trees, and its starting log-odds as one without a path."""
+    """The leaves of all a classifier's trees, and its starting log-odds as one without a path."""
 
     def descend(tree: Tree, node: int, path: dict[int, Condition]) -> Iterator[Leaf]:
         left = 2 * node + 1

@@ -90,7 +90,8 @@ def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
         return ProportionalHazards.of_weibull(fit_weibull(design), SCORE_HORIZONS)
 
     def boost() -> dict[int, list]:
-        classifiers = horizons.fit_horizons(design, SCORE_HORIZONS, horizons.default_boosters(trees))
+        boosters = horizons.default_boosters(trees)
+        classifiers = horizons.fit_horizons(design, SCORE_HORIZONS, boosters)
         store_classifier_scores(warehouse, classifiers)
         return {months: list(own.values()) for months, own in classifiers.fitted.items()}
 

@@ -104,7 +104,7 @@ def prepare_files(
 
 
 def ensure_shared_tables(warehouse: Warehouse, faults_path: str, register_path: str) -> None:
-    """Store the tables that later stages read, whole, unless they were made from these very files."""
+    """Store the tables that later stages read, whole, unless they were made from these files."""
     fingerprint = files.fingerprint(warehouse.spark, faults_path, register_path)
     if warehouse.has(tables.PREPARED_INPUTS):
         if warehouse.read(tables.PREPARED_INPUTS).first() == _origin(warehouse, fingerprint):

@@ -78,7 +78,8 @@ def malformed_rows(spark: SparkSession, path: str) -> DataFrame:
     def malformed(part: DataFrame) -> DataFrame:
         # Spark refuses to read the text of malformed rows without any real column.
         fields = (F.input_file_name(), _MALFORMED, part[0])
-        return part.where(F.isnotnull(_MALFORMED)).select(*fields).toDF("file", "text", "first_field")
+        found = part.where(F.isnotnull(_MALFORMED)).select(*fields)
+        return found.toDF("file", "text", "first_field")
 
     return reduce(DataFrame.union, map(malformed, _csv_parts(spark, path)))
 

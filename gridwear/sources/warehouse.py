@@ -92,7 +92,7 @@ class Warehouse:
             return None
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, with a folder for each value of `partition_by`; return its stored rows."""
+        """Replace a table, with a folder per value of `partition_by`; return its stored rows."""
         folder = self._next_folder(name)
         frame.write.partitionBy(*partition_by).parquet(folder)
         self._mark_complete(folder)

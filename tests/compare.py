@@ -44,7 +44,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def read_export(warehouse, name: str) -> pd.DataFrame:
-    """All rows under an export's folder, as a reader that knows nothing of the library sees them."""
+    """All rows under an export's folder, as a plain CSV reader sees them."""
     parts = sorted(Path(warehouse.root, name).rglob("*.csv"))
     ids = dict.fromkeys(("asset_id", "CBS_ID"), str)
     tables = [pd.read_csv(part, encoding="utf-8-sig", dtype=ids) for part in parts]

@@ -128,6 +128,13 @@ def test_a_lookup_is_attached_whole_at_any_size(spark, frame, skewed, limit):
     assert counts == (len(skewed), skewed.key.isin(["hot", "a", "b"]).sum())
 
 
+def test_a_lookup_of_few_but_long_rows_is_not_fetched(frame, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "salted_join", lambda *_: "salted")
+    lookup = frame("key string, note string", [("a", "x" * 2000)])
+    assert joins.attach(lookup.select("key"), lookup, ["key"]) == "salted"
+
+
 def test_a_checked_join_matches_nulls_and_keeps_both_versions(frame):
     left = frame("k string, v int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
     right = frame("k string, v int", [("a", 10), (None, 30), ("c", 50)])

@@ -126,7 +126,7 @@ def test_recent_repeated_faults_raise_next_years_forecast(run, data_root):
 
 
 def test_too_short_a_history_gives_no_forecast(run, warehouse, caplog):
-    warehouse.write_all({name: run.read(name) for name in (tables.ASSET_MASTER, tables.RUN_METADATA)})
+    warehouse.write_all({n: run.read(n) for n in (tables.ASSET_MASTER, tables.RUN_METADATA)})
     warehouse.write(tables.EVENTS, run.read(tables.EVENTS).where("year(started_at) >= 2024"))
     forecast = modelling.forecast_faults(warehouse)
     assert forecast.select("past_pof", "next_pof").distinct().collect() == [(None, None)]

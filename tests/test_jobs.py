@@ -105,7 +105,8 @@ def test_a_resumed_run_trusts_only_its_own_tables(
     with pytest.raises(OSError):
         full_run.run_all(warehouse, *paths)
     stopping.clear()
-    scores = ["scores", "--warehouse", warehouse.root, "--runs", data.path(small_dir, "model_scores")]
+    runs = data.path(small_dir, data.MODEL_SCORES)
+    scores = ["scores", "--warehouse", warehouse.root, "--runs", runs]
     {
         "scores": lambda: cli.main(scores),
         "other features": lambda: modelling.build_features(warehouse),
@@ -117,7 +118,7 @@ def test_a_resumed_run_trusts_only_its_own_tables(
     assert len(ran) == repeated
 
 
-def test_the_feature_summary_is_stored_and_the_sanity_counts_are_logged(finished, warehouse, caplog):
+def test_the_feature_summary_is_stored_and_sanity_counts_are_logged(finished, warehouse, caplog):
     warehouse.write_all({n: finished[0].read(n) for n in (tables.EVENTS, tables.RUN_METADATA)})
     master = finished[0].read(tables.ASSET_MASTER).sort("asset_id").limit(3)
     warehouse.write(tables.ASSET_MASTER, master.withColumn("age_days", F.lit(-2)))
@@ -154,16 +155,18 @@ def test_work_lists_are_exported_in_rank_order(finished):
     warehouse = finished[0]
     sizes = dict(warehouse.read("work_lists").groupBy("list_name").count().collect())
     folders = Path(warehouse.root, "exports/work_lists").glob("*=*")
-    assert {folder.name.split("=")[1] for folder in folders} == set(sizes) >= {"urgent", "inspection"}
+    exported = {folder.name.split("=")[1] for folder in folders}
+    assert exported == set(sizes) >= {"urgent", "inspection"}
     for name in ("urgent", "inspection"):
         ranks = read_export(warehouse, f"exports/work_lists/list_name={name}").list_rank
         assert ranks.tolist() == list(range(1, sizes[name] + 1))
 
 
-def test_the_handover_is_in_turkish_and_leaves_the_prepared_tables_whole(spark, rough_dir, warehouse):
+def test_the_handover_is_in_turkish_and_leaves_prepared_tables_whole(spark, rough_dir, warehouse):
     stages.data_preparation_run(spark, rough_dir, warehouse.root)
     receipt = stages.customer_handover_export(spark, rough_dir, warehouse.root).cache()
-    assert warehouse.version(tables.ASSET_MASTER) == "v000001" and not warehouse.has(tables.ENSEMBLE)
+    assert warehouse.version(tables.ASSET_MASTER) == "v000001"
+    assert not warehouse.has(tables.ENSEMBLE)
     assert_same_rows(
         warehouse.read(tables.ASSET_MASTER).toArrow(), stated_result("asset_master", rough_dir)
     )
@@ -178,7 +181,8 @@ def test_the_handover_is_in_turkish_and_leaves_the_prepared_tables_whole(spark,
         same = [name for name in source.column_names if name in receipt.columns[:-1]]
         handed = receipt.where(F.col("export_name").isin(names))
         assert_same_rows(handed.select(same).toArrow(), source.select(same))
-    risks, outside_risks = (read_export(warehouse, f"handover/{n}") for n in ("risk", "outside_risk"))
+    risks = read_export(warehouse, "handover/risk")
+    outside_risks = read_export(warehouse, "handover/outside_risk")
     assert set(risks["Risk_Kategorisi"]) == {"Düşük", "Orta", "Yüksek", "Kritik"}
     assert {"CBS_ID", "Tekrarlayan_Arıza_90Gün_Bayrak", "kva", "brand"} < set(outside_risks)
 
@@ -265,8 +269,9 @@ def test_the_refresh_equals_a_rebuild_and_can_be_repeated(spark, rough_dir, ware
     assert repeated.select("change_kind").distinct().collect() == [("unchanged",)]
 
 
-def test_a_stop_before_the_switch_does_not_lose_the_changes(spark, small_dir, warehouse, monkeypatch):
-    raw, write = (data.raw_faults(spark, small_dir), data.raw_register(spark, small_dir)), warehouse.write
+def test_a_stop_before_the_switch_keeps_the_changes(spark, small_dir, warehouse, monkeypatch):
+    raw = data.raw_faults(spark, small_dir), data.raw_register(spark, small_dir)
+    write = warehouse.write
 
     def write_all_but_the_state(name, *arguments):
         if name == refresh.CHRONIC_STATE:

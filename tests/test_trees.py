@@ -74,7 +74,7 @@ def test_a_forest_in_several_groves_scores_like_one_in_a_single_grove(planted, g
     groves = forest.fit_forest(planted[0], trees=20, nodes_per_grove=2400)
     assert groves.grove_sizes == (12, 8)
     keys = ["asset_id", "horizon_months"]
-    several, single = (own.score().toPandas().sort_values(keys).pof.values for own in (groves, grown))
+    several, single = (f.score().toPandas().sort_values(keys).pof.values for f in (groves, grown))
     assert np.abs(several - single).mean() < 0.04
 
 

@@ -16,7 +16,6 @@ from gridwear.operators import (
     outside_risk,
     profiling,
     reports,
-    risk,
 )
 from gridwear.plans import assessment
 from gridwear.sources import schemas
@@ -25,7 +24,9 @@ AS_OF = date(2025, 3, 1)
 MIDNIGHT = datetime(2025, 3, 1)
 EVENTS = "asset_id string, started_at timestamp_ntz, cause string, row_no bigint"
 REPAIR = "scope string, asset_type string, median_minutes double"
-NAMEPLATES = "asset_id string, asset_type string, voltage_text string, customers long, urban_mv double"
+NAMEPLATES = (
+    "asset_id string, asset_type string, voltage_text string, customers long, urban_mv double"
+)
 MASTER = {
     **dict.fromkeys(("asset_id", "asset_type", "city", "district", "neighborhood"), "string"),
     **dict.fromkeys(("voltage_text", "brand"), "string"),
@@ -81,12 +82,14 @@ def risks(frame):
             ("g", "Pano", "IZLEME", "Medium", 9, 0.15, 30.0, 90.0, 38.0),
         ],
     )
-    return table.selectExpr("*", "pof_12m * cof AS risk_score", "27D AS longitude", "'' health_class")
+    derived = "pof_12m * cof AS risk_score", "27D AS longitude", "'' AS health_class"
+    return table.selectExpr("*", *derived)
 
 
 def test_features(master, events):
     failing, quiet = features.feature_table(master, events, AS_OF).sort("asset_id").collect()
-    assert (failing.faults_365d, failing.chronic_level, failing.days_since_fault) == (5, "KRITIK", 0)
+    assert (failing.faults_365d, failing.chronic_level) == (5, "KRITIK")
+    assert failing.days_since_fault == 0
     assert failing.decayed_index == approx(0.006738 + 0.025991 + 0.367879 + 0.818731 + 1)
     assert (failing.stress, failing.log_customers) == approx((14, math.log(100)))
     assert (failing.season_sin, failing.season_cos) == approx((1, 0))
@@ -191,7 +194,8 @@ def test_fleet_reports(risks):
     assert reports.risk_summary(risks).first() == (7, 3, 3 / 7, 2, 5, 40)
     counted = reports.distributions(risks, types=2).where("dimension != 'chronic_level'")
     found = [row[2:] for row in rows_of(counted, "dimension", "sort_order", "category", "assets")]
-    assert found == [("Trafo", 3), ("Hat", 2), ("Critical", 3), ("High", 1), ("Medium", 2), ("Low", 1)]
+    assert found[:2] == [("Trafo", 3), ("Hat", 2)]
+    assert found[2:] == [("Critical", 3), ("High", 1), ("Medium", 2), ("Low", 1)]
     assert rows_of(reports.map_points(risks, risks), "asset_id", "quadrant", "on_map")[:5] == [
         ("a", "likely_severe", True),
         ("b", "likely_mild", False),
