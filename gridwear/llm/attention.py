@@ -114,7 +114,7 @@ def fit_attention(
     sizes = np.diff(bounds)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     for step in range(1, steps + 1):
-        bags = random.integers(len(labels), size=BAGS_PER_STEP)
+        bags = random.choice(len(labels), min(len(labels), BAGS_PER_STEP), replace=False)
         batch = (instances[ragged.ranges(bounds[bags], sizes[bags])] - mean) / scale
         gradient = network.gradient(batch, ragged.bounds_of(sizes[bags]), labels[bags])
         rate = STEP_SIZE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
