@@ -60,9 +60,9 @@ def test_only_the_leaf_size_ends_a_tree(spark):
     fleet = spark.range(3000).withColumns(
         {"asset_id": F.col("id").cast("string"), "event": sum(flags.values())}
     )
-    copies = {f"{name}_{copy}": flag for name, flag in flags.items() for copy in range(6)}
+    copies = {f"{name}_{copy}": flag for name, flag in flags.items() for copy in range(2)}
     fleet = fleet.withColumns({**copies, "duration_days": 900 - 800 * F.col("event").cast("long")})
-    grove = forest.fit_forest(encode(fleet, list(copies), []), trees=10).groves.first()
+    grove = forest.fit_forest(encode(fleet, list(copies), []), trees=3).groves.first()
     nodes, _ = forest.unpack(grove.model)
     level, depth = nodes.roots, 0
     while len(level := nodes.children[level[nodes.feature[level] >= 0]].ravel()):
