@@ -15,7 +15,7 @@ from gridwear.llm.decontamination import find_contamination
 from gridwear.llm.jaccard_join import drop_near_duplicates
 from gridwear.llm.line_dedup import drop_repeated_lines
 from gridwear.llm.pretokens import tokenizer_file
-from gridwear.llm.tables import stored
+from gridwear.sources.scratch import new_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -71,6 +71,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return the last one's result."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
