@@ -52,14 +52,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """`node` and `component`, one of its nodes, for all nodes that an edge ties to another.
 
     `edges` has two long columns. Random contraction shrinks the graph by a constant factor in
-    each round, whatever its shape, until no more than `edges_per_task` are left for one task.
+    each step, whatever its shape, until no more than `edges_per_task` are left for one task.
     """
-    edges, rounds = stored(_simple(edges.toDF("a", "b"))), []
+    edges, steps = stored(_simple(edges.toDF("a", "b"))), []
     while edges.count() > edges_per_task:
-        leaders, edges = _contract(edges, len(rounds))
-        rounds.append(leaders)
+        leaders, edges = _contract(edges, len(steps))
+        steps.append(leaders)
     components = stored(edges.coalesce(1).mapInArrow(_solve, "node long, component long"))
-    for leaders in reversed(rounds):
+    for leaders in reversed(steps):
         led = salted_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
         components = stored(led.select("node", F.nvl("component", "leader").alias("component")))
     return components

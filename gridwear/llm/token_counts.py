@@ -1,7 +1,7 @@
 """Counting the tokens of a byte-level BPE tokenizer, without producing them.
 
-The distinct pre-tokens of many texts lie in one ragged array. In each round every one of them
-merges its own lowest-ranked pair, all at once, and what survives the last round is counted.
+The distinct pre-tokens of many texts lie in one ragged array. In each step every one of them
+merges its own lowest-ranked pair, all at once, and what survives the last step is counted.
 """
 
 import json
