@@ -20,6 +20,8 @@ from gridwear.llm.tables import bounded_sample, stored
 
 LABELLED = "text string, spans array<struct<kind string, start int, end int>>"
 
+_CHUNK_CHARS = 256
+
 
 def _with_reach(spans: Column) -> Column:
     """Spans by start, longest first, each with the furthest `reach` of those before it."""
@@ -39,19 +41,23 @@ def _kind_name(span: Column) -> Column:
 def _redacted(text: Column, spans: Column) -> Column:
     """The text with a tag in place of each span that reaches beyond the earlier ones."""
 
-    def rebuild(characters: Column) -> Column:
+    def rebuild(chunks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             length = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice(characters, start + 1, length), "")
+            first, count = (F.floor(n / _CHUNK_CHARS).cast("int") for n in (start, length))
+            around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+            return around.substr(start % _CHUNK_CHARS + 1, length)
 
         def tagged(span: Column) -> Column:
             tag = F.concat(F.lit("<"), F.upper(_kind_name(span)), F.lit(">"))
             return F.when(span.end > span.reach, F.concat(between(span.reach, span.start), tag))
 
-        tail = between(F.array_max(spans.end), F.size(characters))
+        tail = between(F.array_max(spans.end), F.length(text))
         return F.concat(F.array_join(F.transform(spans, tagged), ""), tail)
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rebuild)).otherwise(text)
+    # A substring is found by walking from the start, so each is taken from a few short chunks.
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    return F.when(F.size(spans) > 0, let(chunked, rebuild)).otherwise(text)
 
 
 def _reported(spans: Column) -> Column:
