@@ -138,7 +138,7 @@ class JaccardJoin:
     def _tiles(self) -> GroupedData:
         members = self._unit_members()
         blocks = F.ceil(F.sum(F.col("size") + NODE_WEIGHT) / self._block_weight)
-        units = members.groupBy("unit").agg(blocks.alias("blocks"))
+        units = members.groupBy("unit").agg(F.least(blocks, F.count("*")).alias("blocks"))
         dealt = salted_join(members, stored(units), ["unit"], "inner").withColumn(
             "block", F.pmod(F.xxhash64("node"), "blocks")
         )
