@@ -124,7 +124,7 @@ def test_the_feature_summary_is_stored_and_sanity_counts_are_logged(finished, wa
     warehouse.write(tables.ASSET_MASTER, master.withColumn("age_days", F.lit(-2)))
     modelling.build_features(warehouse)
     assert "'negative_ages': 3, 'null_ids': 0" in caplog.text
-    assert ("age_days", -2, -2, 0) in warehouse.read("feature_summary").collect()
+    assert ("age_days", 3, 0, -2, -2, -2) in warehouse.read("feature_summary").collect()
 
 
 def test_the_ensemble_blends_the_models_that_could_be_fitted(finished):
