@@ -112,10 +112,21 @@ def _with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
 
 
 def _with_register_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
-    frame = _with_own_names(headers, frame)
-    if "asset_id" in frame.columns:
+    """Like `_with_own_names`; the ID column names the assets of files that have no other ids."""
+    frame, header = _with_own_names(headers, frame), schemas.REGISTER_ID_HEADER
+    if "asset_id" not in frame.columns:
+        return _with_own_names({"asset_id": header}, frame)
+    if header not in frame.columns or not (lacking := _files_without(frame, "asset_id")):
         return frame
-    return _with_own_names({"asset_id": schemas.REGISTER_ID_HEADER}, frame)
+    own, other = (F.col(name).cast("string") for name in ("asset_id", header))
+    either = F.when(F.input_file_name().isin(lacking), other).otherwise(own)
+    return frame.withColumn("asset_id", either)
+
+
+def _files_without(frame: DataFrame, column: str) -> list[str]:
+    by_file = frame.select(F.input_file_name().alias("file"), column).groupBy("file")
+    lacking = by_file.agg(F.count(column).alias("filled")).where("filled = 0")
+    return [row.file for row in lacking.collect()]
 
 
 def _numbered(frame: DataFrame) -> DataFrame:
