@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridwear.models.lifetimes import DAYS_PER_MONTH
 from gridwear.operators.ensemble import HORIZON_MONTHS
-from gridwear.operators.ordering import running_totals
+from gridwear.operators.ordering import with_rank
 
 
 def horizon_label(months: Column) -> Column:
@@ -34,9 +34,7 @@ def stratified_split(
     how the rows are laid out. Rows without a label get null.
     """
     lottery = [F.xxhash64(F.lit(seed), "asset_id"), "asset_id"]
-    drawn = running_totals(
-        labelled, [*by, "label"], lottery, {"_draw": F.lit(1)}, with_group_totals=True
-    )
+    drawn = with_rank(labelled, "_draw", lottery, [*by, "label"], with_group_size=True)
     is_test = F.col("_draw") <= F.col("_draw_total") * test_share + 0.5
     split = drawn.withColumn("is_test", F.when(F.isnotnull("label"), is_test))
     return split.drop("_draw", "_draw_total")
@@ -50,7 +48,7 @@ def expanding_folds(
     The last rows in `order` form `folds` equal test blocks, each trained on all rows before it.
     The rows before the first block have no fold.
     """
-    ranked = running_totals(rows, [], order, {"row_rank": F.lit(1)}, with_group_totals=True)
+    ranked = with_rank(rows, "row_rank", order, with_group_size=True)
     size, rank = F.col("row_rank_total"), F.col("row_rank")
     block = F.floor(size / (folds + 1))
     lead_in = size - folds * block

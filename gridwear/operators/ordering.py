@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwear.operators.joins import attach
 from gridwear.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -80,10 +81,37 @@ def running_totals(
 
 
 def with_rank(
-    frame: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
+    frame: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    *,
+    with_group_size: bool = False,
 ) -> DataFrame:
-    """Number each group's rows from 1, like `row_number` but with no group in a single task."""
-    return running_totals(frame, by, order, {name: F.lit(1)})
+    """Number each group's rows from 1, like `row_number` but with no group in a single task.
+
+    Rows are shuffled once, into sorted blocks. A row's rank is its place there plus an offset that
+    all rows of its group and block share. `with_group_size` adds the last rank, as `<name>_total`.
+    """
+    ranges = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    run = F.struct(F.spark_partition_id().alias(BLOCK), *by)
+    rows = materialize(ranges.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
+    group, size = Window.partitionBy(*(F.col("_run")[key] for key in by)), F.col("size")
+    earlier = F.sum(size).over(group.orderBy("first")) - size
+    offsets = (
+        rows.groupBy("_run")
+        .agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+        .select(
+            "_run",
+            (earlier + 1 - F.col("first")).alias("_offset"),
+            F.sum(size).over(group).alias("_size"),
+        )
+    )
+    added = {name: F.col("_place") + F.col("_offset")}
+    if with_group_size:
+        added[f"{name}_total"] = F.col("_size")
+    ranked = attach(rows, offsets, ["_run"]).withColumns(added)
+    return ranked.drop("_run", "_place", "_offset", "_size")
 
 
 def top(frame: DataFrame, count: int, name: str, order: Sequence[Column | str]) -> DataFrame:

@@ -81,6 +81,23 @@ def test_running_totals_carry_across_blocks(spark, skewed):
     assert found.sum_total.tolist() == groups.id.transform("sum").sort_index().tolist()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 1], ids=["few", "many"])
+def test_ranks_carry_across_blocks(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows, order = spark.createDataFrame(skewed), [F.desc("value"), "id"]
+    ranked = ordering.with_rank(rows, "n", order, ["key"], with_group_size=True)
+    found = ranked.toPandas().sort_values("id")
+    in_order = skewed.sort_values(["value", "id"], ascending=[False, True])
+    groups = in_order.groupby("key", dropna=False)
+    assert ranked.columns == [*rows.columns, "n", "n_total"]
+    assert found.n.tolist() == (groups.cumcount() + 1).sort_index().tolist()
+    assert found.n_total.tolist() == groups.id.transform("size").sort_index().tolist()
+
+
+def test_no_rows_get_no_ranks(frame):
+    assert ordering.with_rank(frame("id int", []), "n", ["id"]).collect() == []
+
+
 @pytest.mark.parametrize("max_rows", [None, 100])
 def test_a_crowded_group_is_split_over_blocks(spark, skewed, max_rows):
     blocks = ordering.range_blocks(spark.createDataFrame(skewed), ["key", "id"], max_rows)

@@ -36,6 +36,11 @@ def test_scores_are_reduced_without_sorting(spark, small_dir, capsys):
     assert "Sort" not in plan and "pof_60m" not in plan
 
 
+def test_ranked_rows_are_not_shuffled_again(spark, capsys):
+    ranked = ordering.with_rank(spark.range(99).selectExpr("id", "id % 3 AS k"), "n", ["id"], ["k"])
+    assert not re.search("hashpartitioning|Sort|Window", plan_of(ranked, capsys))
+
+
 def test_limits_apply_before_rows_are_shuffled(spark, small_dir, capsys):
     reports = intake.accepted_reports(data.raw_faults(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(ordering.top(reports, 5, "n", ["row_no"]), capsys)
