@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridwear.functions.numbers import double, look_up, rescale
 from gridwear.functions.text import loose_voltage
 from gridwear.operators.joins import attach
-from gridwear.operators.quantiles import median, medians_by
-from gridwear.session import in_parallel
+from gridwear.operators.quantiles import medians_by
+from gridwear.sources.scratch import materialize
 
 CONSEQUENCE_ATTRIBUTES = ("customers", "urban_mv", "voltage_text")
 
@@ -36,20 +36,18 @@ def repair_times(events: DataFrame, *, approximate: bool = False) -> DataFrame:
 
     `approximate` takes one scan, with a sketch whose median is within 0.01% of the true rank.
     """
+    # A fault counts in two groups, so one search serves both: the fleet's, "", and ":<type>".
+    groups = F.explode(F.array(F.lit(""), F.concat(F.lit(":"), "asset_type")))
+    outages = events.select(groups.alias("name"), "outage_minutes").dropna(subset="name")
     if approximate:
-        overall = F.percentile_approx("outage_minutes", 0.5)
-        typed = events.dropna(subset="asset_type")
-        by_type = typed.groupBy("asset_type").agg(F.count("*"), overall)
+        sketched = F.percentile_approx("outage_minutes", 0.5).alias("median")
+        found = materialize(outages.groupBy("name").agg(F.count("*").alias("values"), sketched))
     else:
-        by_type, overall = in_parallel(
-            events.sparkSession,
-            [
-                lambda: medians_by(events, "asset_type", "outage_minutes"),
-                lambda: double(median(events, F.col("outage_minutes"))),
-            ],
-        )
-    fleet = events.agg(F.lit("all"), F.lit("ALL"), F.count("*"), overall)
-    both = fleet.union(by_type.select(F.lit("type"), "*"))
+        found = medians_by(outages, "name", "outage_minutes")
+    faults = F.coalesce(F.sum("values"), F.lit(0))
+    fleet = found.where("name = ''").agg(F.lit("all"), F.lit("ALL"), faults, F.max("median"))
+    by_type = found.where("name != ''").withColumn("name", F.substr("name", F.lit(2)))
+    both = fleet.union(by_type.select(F.lit("type"), "name", "values", "median"))
     return both.toDF("scope", "asset_type", "faults", "median_minutes")
 
 
