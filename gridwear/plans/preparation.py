@@ -48,7 +48,6 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
         observation.require_history(observation.observation_window(fleet.events))
 
     in_parallel(warehouse.spark, [check_history, fleet.parse_register_once])
-    raw = (fleet.raw_faults, fleet.raw_register)
 
     def store_assets() -> dict[str, DataFrame]:
         core = store_core_tables(warehouse, fleet)
@@ -57,13 +56,14 @@ def prepare_data(warehouse: Warehouse, fleet: Fleet) -> DataFrame:
         return core | warehouse.write_all(lifetimes)
 
     def store_register_and_reports() -> dict[str, DataFrame]:
+        nulls = profiling.NullCounts.of(fleet.raw_faults, fleet.raw_register).stored()
         return warehouse.write_all(
             {
                 tables.REGISTER: fleet.register,
                 tables.TEMPORAL_ISSUES: fleet.screen.temporal_issues(),
                 tables.DURATION_OUTLIERS: fleet.screen.outliers(),
-                "missingness_report": profiling.missingness(*raw),
-                "missingness_by_type": profiling.missingness_by_type(*raw),
+                "missingness_report": nulls.by_column(),
+                "missingness_by_type": nulls.by_type(),
             }
         )
 

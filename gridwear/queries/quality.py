@@ -52,9 +52,8 @@ def missingness_report(
 ) -> DataFrame:
     """Missing values per column of both raw inputs, before any parsing."""
     raw = data.raw_faults(spark, data_dir), data.raw_register(spark, data_dir)
-    return _store_per_input(
-        Warehouse(spark, output_dir), "missingness", profiling.missingness(*raw)
-    )
+    report = profiling.NullCounts.of(*raw).by_column()
+    return _store_per_input(Warehouse(spark, output_dir), "missingness", report)
 
 
 def missingness_by_type(
@@ -62,7 +61,7 @@ def missingness_by_type(
 ) -> DataFrame:
     """Missing installation dates, starts and durations per raw asset type."""
     raw = data.raw_faults(spark, data_dir), data.raw_register(spark, data_dir)
-    report = profiling.missingness_by_type(*raw)
+    report = profiling.NullCounts.of(*raw).by_type()
     return _store_per_input(Warehouse(spark, output_dir), "missingness_by_type", report)
 
 

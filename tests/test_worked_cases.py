@@ -11,6 +11,7 @@ from gridwear.operators import (
     chronic,
     consequence,
     features,
+    histograms,
     history,
     observation,
     outside_risk,
@@ -147,6 +148,16 @@ def test_repair_times(frame):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_no_type_is_mistaken_for_the_fleet(frame, approximate):
+    rows = [("", 1.0), (":", 2.0), ("ALL", 9.0)]
+    outages = frame("asset_type string, outage_minutes double", rows)
+    found = consequence.repair_times(outages, approximate=approximate).collect()
+    assert sorted(found) == [("all", "ALL", 3, 2), *(("type", name, 1, m) for name, m in rows)]
+    nothing = consequence.repair_times(outages.limit(0), approximate=approximate)
+    assert nothing.collect() == [("all", "ALL", 0, None)]
+
+
 def test_consequence_on_the_fleets_scale(frame):
     fleet = [("a", "Trafo", "34,5 kV", 500, 1.0), ("b", "Ayırıcı", "30kV", 20, 0.0)]
     fleet += [("c", "Sigorta", None, -1, None)]
@@ -225,10 +236,58 @@ def test_missing_values_are_counted_before_parsing(frame):
     rows = [("a", "Hat", "junk"), ("b", "Hat", None), ("c", None, None), (None, "Hat", None)]
     raw = frame("asset_id string, asset_type string, installed_at string", rows)
     inputs = schemas.conform(raw, schemas.RAW_FAULTS), schemas.conform(raw, schemas.RAW_REGISTER)
-    missing = profiling.missingness(*inputs).where("column_name = 'installed_at'")
+    nulls = profiling.NullCounts.of(*inputs)
+    missing = nulls.by_column().where("column_name = 'installed_at'")
     found = rows_of(missing, "origin", "null_count", "null_pct", "critical")
     assert found == [("faults", 2, 66.67, True), ("register", 3, 75, True)]
-    assert sorted(profiling.missingness_by_type(*inputs).collect()) == [
+    assert sorted(nulls.by_type().collect()) == [
         ("faults", "Hat", 2, 1, 2, 2),
         ("register", "Hat", 3, 2, 0, 0),
     ]
+
+
+@pytest.fixture(scope="module")
+def scores(frame):
+    rows = [("a", "cox", 3, 0.0), ("b", "cox", 3, 0.25), ("y", "cox", 3, 0.5), ("z", "cox", 3, 1.0)]
+    rows += [("a", "boost_b", 24, 0.7), ("a", "trial", 6, 0.9), ("a", "cox", 60, 0.9)]
+    return frame("asset_id string, model_name string, horizon_months int, pof double", rows)
+
+
+def test_the_prediction_matrix_has_known_assets_models_and_horizons(frame, master, scores):
+    ensemble = frame("asset_id string, pof_12m double", [("a", 0.4), ("z", 0.6)])
+    rows = reports.prediction_matrix(master, scores, ensemble).sort("asset_id").collect()
+    assert len(rows[0]) == 22
+    assert [{k: v for k, v in row.asDict().items() if v is not None} for row in rows] == [
+        {"asset_id": "a", "cox_3m": 0, "boost_b_24m": 0.7, "ensemble_12m": 0.4},
+        {"asset_id": "b", "cox_3m": 0.25},
+    ]
+
+
+def test_a_probability_on_an_edge_falls_in_the_upper_bin(frame, scores):
+    ensemble = frame("pof_12m double", [(0.4,), (0.4,), (None,)])
+    found = histograms.pof_histogram(scores, ensemble, bins=4)
+    assert sorted(found.collect()) == [
+        *((3, n, "cox", (n - 1) / 4, n / 4, 1, 0.375) for n in (1, 2, 3, 4)),
+        (12, 1, "ensemble", 0.4, 0.4, 2, 0.4),
+    ]
+
+
+def test_the_likeliest_failures_ignore_float_noise(frame, master):
+    pofs = frame("asset_id string, pof_12m double", zip("abcd", (None, 0.3, 0.1 + 0.2, 0.31)))
+    copied = ("asset_type", "chronic_level", "faults_365d", "annual_rate")
+    listed = pofs.selectExpr("*", *(f"NULL AS {name}" for name in copied))
+    found = reports.top_probabilities(listed, master, count=3)
+    assert rows_of(found, "pof_rank", "asset_id") == [(1, "d"), (2, "b"), (3, "c")]
+
+
+def test_a_fault_counts_whole_in_the_period_in_which_it_began(frame):
+    faults = [("a", datetime(2023, 12, 31, 23, 59), 600.0), ("a", datetime(2024, 1, 1), 1.0)]
+    faults += [("a", datetime(2024, 2, 29), 2.0), *[("b", datetime(2024, 2, 1), 4.0)] * 2]
+    events = frame("asset_id string, started_at timestamp_ntz, outage_minutes double", faults)
+    assert sorted(reports.faults_by_period(events).collect()) == [
+        ("month", date(2023, 12, 1), 1, 1, 600),
+        ("month", date(2024, 1, 1), 1, 1, 1),
+        ("month", date(2024, 2, 1), 3, 2, 10),
+        ("year", date(2023, 1, 1), 1, 1, 600),
+        ("year", date(2024, 1, 1), 4, 2, 11),
+    ]
