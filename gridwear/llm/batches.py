@@ -9,13 +9,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridwear.llm.buffers import use_small_buffers
 from gridwear.llm.ragged import bounds_of
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 4096
-BATCH_BYTES = 4 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -37,12 +35,9 @@ def map_slices(
 ) -> Column:
     """Map a column of strings or arrays by a kernel, which each task makes once.
 
-    Working memory follows `size` or the longest row. Larger Arrow batches would only be buffered
-    several times over, so a session that has not chosen their size is given `BATCH_BYTES`.
+    Working memory follows `size` or the longest row.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    use_small_buffers(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result))
     def kernel_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwear.llm.buffers import use_small_buffers
 from gridwear.operators.joins import salted_join
 from gridwear.sources.scratch import materialize
 
@@ -15,6 +16,7 @@ _LOTS = 1 << 60
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, and free the shuffle files that it no longer needs."""
+    use_small_buffers(frame.sparkSession)
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
