@@ -13,11 +13,16 @@ from gridwear.queries import sql
 
 def stated_result(name: str, data_dir) -> pa.Table:
     """What the SQL statement of a result gives on a folder of tables."""
+    return result_of(sql.statement(name), data_dir)
+
+
+def result_of(statement: str, data_dir) -> pa.Table:
+    """What any statement gives on a folder of tables."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             source = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{source}'")
-        return database.sql(sql.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
