@@ -3,7 +3,9 @@
 import hashlib
 import html
 import itertools
+import math
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -108,3 +110,70 @@ def article_of(page: str) -> str:
     blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
     return "\n\n".join(filter(None, texts))
+
+
+def terms_of(text) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+
+
+def ranked(documents, queries, top=20, k1=12, b=25) -> set[tuple]:
+    held = [(doc_id, Counter(terms_of(text))) for doc_id, text in documents if terms_of(text)]
+    size, total = len(held), sum(counts.total() for _, counts in held)
+    df = Counter(term for _, counts in held for term in counts)
+
+    def score(counts, terms):
+        m = 100 - b + b * counts.total() * size // total
+        return sum(
+            math.floor(1000 * math.log((2 * size + 2) / (2 * df[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + k1 * m))
+            for term in terms
+            if term in counts
+        )
+
+    rows = set()
+    for query_id, terms in ((query_id, terms_of(text)) for query_id, text in queries):
+        scored = sorted((-score(counts, terms), own) for own, counts in held if own is not None)
+        rows |= {(query_id, at, own, -s) for at, (s, own) in enumerate(scored[:top], 1) if s}
+    return rows
+
+
+def token_links(a_tokens, b_tokens) -> tuple[list[tuple], list[str]]:
+    """The overlaps of two lists of an id and its bytes, and their groups as text."""
+
+    def by_byte(tokens):
+        return [at for at, (_, spelled) in enumerate(tokens) for _ in spelled]
+
+    links, groups, start = [], [], 0
+    for (a, b), shared in itertools.groupby(zip(by_byte(a_tokens), by_byte(b_tokens), strict=True)):
+        if not links or (a != links[-1][1] and b != links[-1][2]):
+            groups.append(({}, {}))
+        a_id, b_id = groups[-1][0][a], groups[-1][1][b] = a_tokens[a][0], b_tokens[b][0]
+        links.append((len(groups) - 1, a, b, a_id, b_id, start, start := start + len(list(shared))))
+    return links, ["|".join(",".join(map(str, side.values())) for side in own) for own in groups]
+
+
+def alignments(tokenised) -> list[tuple]:
+    aligned = [token_links(*sides) for sides in tokenised]
+    counts = Counter(pair for links, _ in aligned for pair in {link[3:5] for link in links})
+    highest = {a_id: count for (a_id, _), count in reversed(counts.most_common())}
+    return [
+        (
+            *map(len, (*sides, groups, links)),
+            sum(counts[link[3:5]] == highest[link[3]] for link in links),
+            sum(counts[link[3:5]] for link in links),
+            ";".join(groups),
+        )
+        for sides, (links, groups) in zip(tokenised, aligned)
+    ]
+
+
+def embedding_components(rows, threshold=0.93) -> list[tuple]:
+    """For rows of a unique id, a usable vector and a label."""
+    ids, vectors, labels = (np.array(column) for column in zip(*rows))
+    lengths = np.linalg.norm(vectors, axis=1)
+    cosines = vectors @ vectors.T / np.outer(lengths, lengths)
+    linked, smallest = (cosines >= threshold) & (labels[:, None] == labels), ids
+    while ((lower := np.where(linked, smallest, ids.max()).min(axis=1)) < smallest).any():
+        smallest = lower
+    return sorted(zip(ids, linked.sum(axis=1) - 1, smallest, ids == smallest))
