@@ -22,13 +22,14 @@ from gridwear.llm.pretokens import PreTokenizer
 _END = 256
 
 
-def _bytes_of_characters() -> dict[int, int]:
+def bytes_of_characters() -> dict[int, int]:
     """Tokenizer files write the bytes that do not print as the characters from 256 on."""
     unprintable = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
     return dict(enumerate(unprintable, 256))
 
 
-def _require_plain_byte_level(tokenizer: dict) -> None:
+def require_plain_byte_level(tokenizer: dict) -> None:
+    """Raise `ValueError` if a tokenizer file asks for anything beyond byte-level BPE."""
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
@@ -40,7 +41,7 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         or any(model.get(option) for option in model_options)
         or any(token[option] for token in tokenizer["added_tokens"] for option in token_options)
     ):
-        raise ValueError("only plain byte-level BPE tokenizers can be counted")
+        raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,8 +80,8 @@ class TokenCounter:
         """Read a file of the tokenizers library; any but plain byte-level BPE is refused."""
         with open(path, encoding="utf-8") as file:
             tokenizer = json.load(file)
-        _require_plain_byte_level(tokenizer)
-        table = _bytes_of_characters()
+        require_plain_byte_level(tokenizer)
+        table = bytes_of_characters()
         pairs = (m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"])
         merges = [tuple(side.translate(table).encode("latin-1") for side in pair) for pair in pairs]
         return cls(merges, [token["content"] for token in tokenizer["added_tokens"]])

@@ -1,13 +1,15 @@
 """The public tokenizer libraries, which the token operators must agree with."""
 
 import base64
+import re
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from gridwear.llm.pretokens import tokenizer_file
-from gridwear.llm.queries import RANK_FILE, TOKENIZER_FILE
+from gridwear.llm.queries import PIECE_FILE, RANK_FILE, TOKENIZER_FILE
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,3 +29,26 @@ def tiktoken_encoder():
 def library_count():
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+
+
+@pytest.fixture(scope="session")
+def both_tokenisations():
+    """A whole text's tokens as ids with their bytes, by both libraries; none if they alter it."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    pieces = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
+    with open(tokenizer_file(RANK_FILE), "rb") as lines:
+        spelled = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+    def piece_bytes(piece):
+        is_byte = re.fullmatch("<0x..>", piece)
+        return bytes.fromhex(piece[3:5]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    def tokenise(text):
+        spaced = " " + (text or "")
+        a = [(own, spelled[own]) for own in tokenizer.encode(spaced, add_special_tokens=False).ids]
+        b = [(own, piece_bytes(pieces.id_to_piece(own))) for own in pieces.encode(text or "")]
+        joined = {b"".join(token for _, token in side) for side in (a, b)}
+        return (a, b) if joined == {spaced.encode()} else ([], [])
+
+    return tokenise
