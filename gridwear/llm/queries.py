@@ -1,17 +1,20 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder.
 
 The folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id,
-text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html), as Parquet. Bulky results
-are given as SHA-256 digests, so that runs can be compared cheaply.
+text), `embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html), as Parquet. Bulky
+results are given as SHA-256 digests, so that runs can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwear.llm.alignment import TokenAlignment
 from gridwear.llm.bpe import ByteBpe
 from gridwear.llm.columns import whole_text
 from gridwear.llm.decontamination import find_contamination
+from gridwear.llm.embedding_dedup import EmbeddingDuplicates
 from gridwear.llm.jaccard_join import JaccardJoin
+from gridwear.llm.lexical_search import rank_documents
 from gridwear.llm.licences import fit_licence_model
 from gridwear.llm.line_dedup import drop_repeated_lines
 from gridwear.llm.main_text import extract_main_text
@@ -21,10 +24,12 @@ from gridwear.llm.pii_candidates import BASE_GENERATORS
 from gridwear.llm.pretokens import tokenizer_file
 from gridwear.llm.quality import QualityModel, fit_quality_model
 from gridwear.llm.token_counts import TokenCounter
+from gridwear.llm.vocabularies import Vocabulary
 from gridwear.sources.inputs import spread
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
 QUALITY_THRESHOLD = 0.3
 HELD_OUT_ONE_IN = 5
@@ -156,3 +161,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents with the highest BM25 score for each benchmark item."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    ranked = rank_documents(_documents(spark, data_dir), benchmark)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens overlap, and how usual that is."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_FILE))
+    alignment = TokenAlignment(_documents(spark, data_dir), *map(Vocabulary.load, files))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.summaries().withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates within its label, and whether it is the one to keep."""
+    return EmbeddingDuplicates(read_corpus_table(spark, data_dir, "embeddings")).components()

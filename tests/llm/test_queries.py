@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from gridwear.llm import queries
+from gridwear.llm import queries, statements
+from tests.compare import assert_same_rows, result_of
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 
@@ -111,6 +112,31 @@ def test_page_texts(result, table):
         assert text == brute_force.article_of(pages[page_id]) and n_chars == len(text)
 
 
+def test_ranked_search(spark, small_dir):
+    found = queries.ranked_search(spark, small_dir).toArrow()
+    assert_same_rows(found, result_of(statements.RANKED_SEARCH, small_dir))
+    assert found.num_rows
+
+
+def test_token_alignment(result, texts, both_tokenisations):
+    expected = brute_force.alignments(list(map(both_tokenisations, texts.values())))
+    assert result(queries.token_alignment) == {
+        n: (*numbers, groups and sha256(groups)) for n, (*numbers, groups) in zip(texts, expected)
+    }
+
+
+def test_embedding_duplicates(spark, small_dir, tmp_path):
+    # The table has no near duplicates of its own, so some are made up from its first vectors.
+    given = spark.read.parquet(f"{small_dir}/embeddings.parquet")
+    moved = "transform(embedding, (x, at) -> float(x + 0.06 * sin(at * step + vec_id)))"
+    copies = given.where("vec_id < 30").selectExpr("*", "explode(sequence(1, 4)) AS step")
+    copies = copies.selectExpr("vec_id + 100000 * step", moved, "if(step = 4, NULL, label)")
+    given.union(copies).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_duplicates(spark, str(tmp_path)).toArrow()
+    assert_same_rows(found, result_of(statements.EMBEDDING_DUPLICATES, tmp_path))
+    assert {0, 1, 3} <= set(found["n_links"].to_pylist())
+
+
 @pytest.mark.parametrize("query", [queries.licence_scan, queries.personal_data])
 def test_the_native_scans_neither_shuffle_nor_run_python(spark, small_dir, capsys, query):
     query(spark, small_dir).explain()
