@@ -10,7 +10,6 @@ from gridwear.functions.numbers import band_at_least, double, poisson_at_least,
 from gridwear.functions.time import days, moment
 from gridwear.operators import history
 from gridwear.operators.ensemble import ENSEMBLE_COLUMNS
-from gridwear.operators.joins import salted_join
 from gridwear.sources.schemas import with_absent_as_null
 
 # The chronic levels (critical, high, medium, watch) and the faults in a year that reach them.
@@ -119,13 +118,10 @@ def rolling_test(
     """At every fault, the asset's faults in the year up to it, tested against a normal rate."""
     faults = F.col("faults")
     p_value = poisson_p_value(faults, normal_rate)
-    keys = ["asset_id", "started_at"]
-    counted = salted_join(
-        events.select("row_no", *keys), history.trailing_counts(events, 365), keys
-    )
-    return counted.select(
+    return history.trailing_counts(events, 365).select(
         "row_no",
-        *keys,
+        "asset_id",
+        "started_at",
         faults.alias("faults_in_year"),
         p_value.alias("p_value"),
         ((faults >= LEVELS["KRITIK"]) & (p_value < significance)).alias("is_chronic"),

@@ -12,6 +12,7 @@ from gridwear.operators.categories import distinct_in_order, settle_text
 from gridwear.operators.observation import FORECAST_DAYS
 from gridwear.operators.ordering import running_totals
 from gridwear.operators.quantiles import group_median
+from gridwear.operators.reshaping import as_rows
 from gridwear.sources.scratch import materialize
 
 UNKNOWN_CAUSE = "UNKNOWN"
@@ -90,24 +91,21 @@ def time_between_failures(master: DataFrame, events: DataFrame, as_of: date | No
 
 
 def trailing_counts(events: DataFrame, window_days: int) -> DataFrame:
-    """For each distinct start of each asset, its `faults` in the `window_days` that end there.
+    """For each fault, its asset's `faults` in the `window_days` that end at its start.
 
     A fault counts +1 when it starts and -1 when it leaves the window, so the count is a running
-    total. That takes linear time and can be split within an asset, unlike a sliding window.
+    total, which the fault reads after all the changes of its moment. That takes one shuffle and
+    linear time, and can be split within an asset, unlike a sliding window.
     """
-    starts = events.groupBy("asset_id", "started_at").count()
-
-    def step(at: Column, enters: bool) -> Column:
-        change = F.col("count") if enters else -F.col("count")
-        return F.struct(at.alias("started_at"), F.lit(enters).alias("enters"), change.alias("step"))
-
     start = F.col("started_at")
-    both = F.array(step(start, True), step(start + days(window_days), False))
-    steps = starts.select("asset_id", F.inline(both))
+    changes = ((start, 1), (start + days(window_days), -1), (start, 0))
+    steps = as_rows({"started_at": at, "step": step} for at, step in changes)
+    reads = F.col("step") == 0
+    order = ["started_at", reads, "row_no"]
     totals = running_totals(
-        steps, ["asset_id"], ["started_at", "enters"], {"faults": F.col("step")}
+        events.select("row_no", "asset_id", steps), ["asset_id"], order, {"faults": F.col("step")}
     )
-    return totals.where("enters").select("asset_id", "started_at", "faults")
+    return totals.where(reads).select("row_no", "asset_id", "started_at", "faults")
 
 
 def cause_history(events: DataFrame, separator: str = ", ") -> DataFrame:

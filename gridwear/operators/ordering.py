@@ -1,8 +1,10 @@
 """Running totals and ranks over groups that may be far too large for one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,34 @@ def range_blocks(
     return blocks
 
 
+def _summed_within_blocks(ranges: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace some columns of sorted partitions by their prefix sums within each group.
+
+    A partition's last row is repeated at its end, with `_closing` set.
+    """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            # The last row so far leads the next batch, and so carries its group's sums into it.
+            rows = pa.Table.from_batches([*last, batch]).combine_chunks().to_batches()[0]
+            opens = np.zeros(len(rows), bool)
+            for key in by:
+                codes = rows[key].dictionary_encode("encode").indices.to_numpy()
+                opens[1:] |= codes[1:] != codes[:-1]
+            first = np.maximum.accumulate(np.arange(len(rows)) * opens)
+            columns = dict(zip(rows.column_names, rows.columns, strict=True))
+            for name in names:
+                sums = np.cumsum(steps := rows[name].to_numpy())
+                columns[name] = sums - (sums - steps)[first]
+            rows = pa.record_batch(columns, schema=batch.schema).slice(len(last))
+            last = [rows.slice(len(rows) - 1)]
+            yield rows.append_column("_closing", pa.repeat(False, len(rows)))
+        yield from (row.append_column("_closing", pa.array([True])) for row in last)
+
+    return ranges.mapInArrow(accumulate, ranges.withColumn("_closing", F.lit(True)).schema)
+
+
 def running_totals(
     frame: DataFrame,
     by: Sequence[str],
@@ -41,43 +71,33 @@ def running_totals(
     *,
     with_group_totals: bool = False,
 ) -> DataFrame:
-    """Add, for each entry of `totals`, its sum over the group's rows up to and including this one.
+    """Add, for each integer in `totals`, its sum over the group's rows up to and including this.
 
-    A plain window would sort each group in one task. Here every block is summed on its own,
-    starting from an opening row that carries the sum of the group's earlier blocks. `order` must
-    be unique within a group. `with_group_totals` adds the final sums too, as `<name>_total`.
+    A plain window would sort each group in one task. Here rows are shuffled once, into sorted
+    blocks that are summed on their own. Only a block's first group can have begun earlier, so one
+    carry per block completes the sums. Rows that tie in `order` come in any order, and null counts
+    as 0. `with_group_totals` adds the final sums too, as `<name>_total`.
     """
-    if not by:
-        one_group = frame.withColumn("_all", F.lit(True))
-        return running_totals(
-            one_group, ["_all"], order, totals, with_group_totals=with_group_totals
-        ).drop("_all")
-    blocks = range_blocks(frame, [*by, *order]).withColumns(dict(totals))
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    finals = {f"{name}_total": name for name in totals} if with_group_totals else {}
-    openings = (
-        blocks.groupBy(*by, BLOCK)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(
-            *by,
-            BLOCK,
-            F.lit(True).alias("_opening"),
-            *(F.sum(name).over(earlier).alias(name) for name in totals),
-            *(F.sum(name).over(group).alias(final) for final, name in finals.items()),
-        )
-    )
-    so_far = (
-        Window.partitionBy(*by, BLOCK)
-        .orderBy(F.col("_opening").asc_nulls_last(), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        blocks.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in (*totals, *finals)})
-        .where(F.col("_opening").isNull())
-        .drop("_opening", BLOCK)
+    steps = {name: F.nvl(step.cast("long"), F.lit(0)) for name, step in totals.items()}
+    ranges = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    summed = _summed_within_blocks(ranges.withColumns(steps), list(by), list(totals))
+    blocks = materialize(summed.withColumn(BLOCK, F.spark_partition_id()))
+    blocks = blocks.withColumn("_group", F.struct(F.lit(True).alias("_any"), *by))
+    in_turn = Window.partitionBy("_closing").orderBy(BLOCK)
+    so_far = Window.partitionBy("_group").orderBy(BLOCK)
+    carries = blocks.where("_closing").repartition(1).select(
+        F.lead(BLOCK).over(in_turn).alias(BLOCK),
+        "_group",
+        F.struct(*(F.sum(name).over(so_far).alias(name) for name in totals)).alias("_carry"),
     )
+    # The number of blocks bounds the size of this broadcast.
+    rows = blocks.where(~F.col("_closing")).join(F.broadcast(carries), [BLOCK, "_group"], "left")
+    rows = rows.withColumns({n: F.col(n) + F.nvl(F.col("_carry")[n], F.lit(0)) for n in totals})
+    if with_group_totals:
+        finals = (F.sum(step).alias(f"{name}_total") for name, step in steps.items())
+        groups = blocks.where(~F.col("_closing")).groupBy("_group")
+        rows = attach(rows, groups.agg(*finals), ["_group"])
+    return rows.drop(BLOCK, "_group", "_closing", "_carry")
 
 
 def with_rank(
