@@ -36,6 +36,7 @@ STORED_INPUT_JOBS = {
     "models": modelling.fit_ensemble,
     "rescore": modelling.score_fleet,
     "forecast": modelling.forecast_faults,
+    "validate": modelling.validate_forecasts,
     "risk": assessment.score_risk,
     "work-lists": reporting.publish_work_lists,
     "handover": handover.hand_over,

@@ -1,7 +1,7 @@
 """Failure models, and the means to select their features, judge them and explain them.
 
-Trees are grown by MLlib. The regressions that MLlib lacks sum their statistics in Spark tasks and
-solve only feature-sized systems locally. Training rows are never collected.
+Trees grow from counts and histograms that Spark tasks sum. The regressions sum their statistics in
+the same way, and solve only feature-sized systems locally. Training rows are never collected.
 """
 
 import sys

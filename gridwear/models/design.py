@@ -103,6 +103,10 @@ class Design:
         """A row's features as an array."""
         return F.array(*self.columns).cast("array<double>")
 
+    def padded_values(self) -> Column:
+        """`values`, or a single constant in place of none, for learners that need a feature."""
+        return self.values() if self.features else F.array(F.lit(0.0))
+
     def standardized(self) -> list[Column]:
         """The features with mean 0 and population deviation 1."""
         return [(F.col(f.column) - f.mean) / f.deviation for f in self.features]

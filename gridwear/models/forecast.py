@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +11,11 @@ from gridwear.functions.numbers import double
 from gridwear.functions.time import moment
 from gridwear.models.backtests import HISTORY_FEATURES, encode_history
 from gridwear.models.boosting import Booster
-from gridwear.models.classifiers import Binning, Classifier, TrainingSet
+from gridwear.models.classifiers import Classifier, fit_classifiers
 from gridwear.models.design import Design
 from gridwear.models.metrics import ranking_quality
 from gridwear.models.splits import stratified_split
 from gridwear.operators import history, observation
-from gridwear.session import in_parallel
 from gridwear.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -44,8 +42,8 @@ def _fit(past: Design, events: DataFrame) -> dict[str, Classifier]:
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         log.warning("no forecast: the training rows lack one of the labels")
         return {}
-    cells = TrainingSet(Binning.of(past), training)
-    fits = in_parallel(events.sparkSession, [partial(cells.fit, own) for own in BOOSTERS.values()])
+    rows = training.withColumn("values", past.values())
+    (fits,) = fit_classifiers([(rows, list(BOOSTERS.values()))])
     return dict(zip(BOOSTERS, fits, strict=True))
 
 

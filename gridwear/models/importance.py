@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridwear.models.concordance import concordance
 from gridwear.models.forest import SurvivalForest
-from gridwear.models.mllib_input import partitions_for
 from gridwear.sources.scratch import materialize
 
 MIN_IMPORTANCE = 0.01
@@ -18,8 +17,6 @@ IMPORTANCE_SCHEMA = (
     "importance_rank int, selected boolean"
 )
 
-_UNSHUFFLED = -1
-
 
 def rank_features(value: Column) -> Column:
     """Number the rows of a per-feature table by falling value, ties by name."""
@@ -44,41 +41,26 @@ def with_donors(assets: DataFrame, size: int, seed: int) -> DataFrame:
     """
     lot = F.xxhash64(F.lit(seed), "asset_id")
     cycle = F.pmod(lot, F.lit(math.ceil(size / ASSETS_PER_CYCLE)))
-    in_turn = Window.partitionBy("_cycle").orderBy(lot, "asset_id")
+    in_turn = Window.partitionBy(cycle).orderBy(lot, "asset_id")
     donated = F.coalesce(F.lead("values").over(in_turn), F.first("values").over(in_turn))
-    # Rescoring is costly, so these tasks are kept smaller than Spark would make them.
-    dealt = assets.withColumn("_cycle", cycle).repartition(partitions_for(size, 200), "_cycle")
-    return dealt.withColumn("donated", donated).drop("_cycle")
+    return assets.withColumn("donated", donated)
 
 
 def permutation_importance(forest: SurvivalForest, seed: int = 42) -> DataFrame:
     """How much the concordance at the forest's last horizon falls when each feature is shuffled.
 
-    Most features are sparse indicators, so only the assets whose value changes are scored again.
+    One scoring pass serves all features, and it walks a tree again only where an asset's path
+    uses the feature and the new value leaves that path.
     """
-    design, slot = forest.design, F.col("slot")
-    outcome, last_pof = ("duration_days", "event"), F.element_at("pofs", -1).alias("pof")
-    scored = forest.predict(forest.assets).select("asset_id", *outcome, "values", last_pof)
-    paired = materialize(with_donors(scored, design.size, seed))
-    swaps = paired.select("*", F.posexplode("donated").alias("slot", "value")).drop("donated")
-    changes = F.col("value") != F.col("values")[slot]
-    swapped = F.concat(
-        F.slice("values", 1, slot),
-        F.array("value"),
-        F.slice("values", slot + 2, len(design.features)),
-    )
-    rescored = forest.predict(swaps.where(changes).select(slot, *outcome, swapped.alias("values")))
-    variants = (
-        paired.select(F.lit(_UNSHUFFLED).alias("slot"), *outcome, "pof")
-        .union(swaps.where(~changes).select(slot, *outcome, "pof"))
-        .union(rescored.select(slot, *outcome, last_pof))
-    )
-    found = dict(concordance(variants, ["slot"]).select(slot, "concordance").collect())
-    slots = range(len(design.features))
+    design, width = forest.design, len(forest.design.features)
+    paired = materialize(with_donors(forest.assets, design.size, seed))
+    scored = forest.table.predict_variants(paired, width).select("duration_days", "event", "pofs")
+    variants = materialize(scored).select("*", F.posexplode("pofs").alias("variant", "pof"))
+    found = dict(concordance(variants, ["variant"]).select("variant", "concordance").collect())
     table = design.table(
         "base_concordance double, shuffled_concordance double",
-        [found[_UNSHUFFLED] for _ in slots],
-        [found[index] for index in slots],
+        [found[0]] * width,
+        [found[slot + 1] for slot in range(width)],
     )
     loss = F.col("base_concordance") - F.col("shuffled_concordance")
     return select_features(table.withColumn("importance", loss))

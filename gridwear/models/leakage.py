@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.models.boosting import Booster
-from gridwear.models.classifiers import Binning, TrainingSet
+from gridwear.models.classifiers import fit_classifiers
 from gridwear.models.collinearity import correlations
 from gridwear.models.design import Design
 from gridwear.models.importance import rank_features
@@ -35,8 +35,9 @@ def audit_leakage(design: Design, trees: int = 50, depth: int = 3) -> DataFrame:
         return [max(auc[slot], 1 - auc[slot]) for slot in range(width)]
 
     def importance() -> np.ndarray:
-        booster = Booster(trees, depth, min_leaf_share=0)
-        return TrainingSet(Binning.of(design), labelled).fit(booster).gain_shares(width)
+        rows = labelled.withColumn("values", design.values())
+        ((classifier,),) = fit_classifiers([(rows, [Booster(trees, depth, min_leaf_share=0)])])
+        return classifier.gain_shares(width)
 
     if width and labelled.agg(F.min("label") < F.max("label")).first()[0]:
         measures = in_parallel(labelled.sparkSession, [correlation, auc_power, importance])

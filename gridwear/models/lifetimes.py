@@ -33,10 +33,6 @@ class LifeTable:
         """The observed duration closest to `days`, the shorter on ties."""
         return int(self.durations[np.abs(self.durations - days).argmin()])
 
-    def cumulative_hazard(self) -> np.ndarray:
-        """The fleet's Nelson-Aalen estimate at each duration."""
-        return np.cumsum(self.failures / np.cumsum(self.exits[::-1])[::-1])
-
 
 def kaplan_meier(survival: DataFrame, by: Sequence[str], min_rows: int = 1) -> DataFrame:
     """The share of each group still without a fault, at each of its durations."""

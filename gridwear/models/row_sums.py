@@ -11,17 +11,46 @@ from pyspark.sql import functions as F
 # No more partial sums than this are added in one place.
 FAN_IN = 32
 
+_SUMS = "key bigint, total binary"
 
-def _add_up(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for part in parts:
-        total = part if total is None else total + part
-    if total is not None:
-        yield pa.record_batch({"total": [total.astype(float).tobytes()]})
+KeyedArrays = Iterable[tuple[int, np.ndarray]]
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _add_up(np.frombuffer(cell.as_py()) for batch in batches for cell in batch["total"])
+def _adding_up(statistics: Callable[[pa.RecordBatch], KeyedArrays]) -> Callable:
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        with np.errstate(over="ignore", invalid="ignore"):
+            for batch in batches:
+                for key, part in statistics(batch):
+                    totals[key] = totals.get(key, 0.0) + part
+        if totals:
+            sums = [total.tobytes() for total in totals.values()]
+            yield pa.record_batch({"key": list(totals), "total": sums})
+
+    return per_task
+
+
+def _partial_sums(batch: pa.RecordBatch) -> KeyedArrays:
+    return ((row["key"], np.frombuffer(row["total"])) for row in batch.to_pylist())
+
+
+def sums_by_key(
+    frame: DataFrame, tasks: int, statistics: Callable[[pa.RecordBatch], KeyedArrays]
+) -> dict[int, np.ndarray]:
+    """For each of a few keys, the flat sum of the arrays that `statistics` gives for all batches.
+
+    Each of the frame's `tasks` reduces its batches to one array per key; those are added in a tree.
+    """
+    partials = frame.mapInArrow(_adding_up(statistics), _SUMS)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        groups = partials.withColumn("group", F.spark_partition_id() % tasks)
+        dealt = groups.repartitionById(tasks, "group")
+        partials = dealt.mapInArrow(_adding_up(_partial_sums), _SUMS)
+    totals = {}
+    for key, total in partials.collect():
+        totals[key] = totals.get(key, 0.0) + np.frombuffer(total)
+    return totals
 
 
 class RowSums:
@@ -46,16 +75,10 @@ class RowSums:
     def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape) -> np.ndarray:
         """The sum of `statistic(matrix)` over all batches of rows; its result has `shape`."""
 
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with np.errstate(over="ignore", invalid="ignore"):
-                yield from _add_up(statistic(np.asarray(batch.to_tensor())) for batch in batches)
+        def of_batch(batch: pa.RecordBatch) -> KeyedArrays:
+            return [(0, statistic(np.asarray(batch.to_tensor())))]
 
-        partials, count = self._rows.mapInArrow(per_task, "total binary"), self._tasks
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            grouped = partials.withColumn("task", F.spark_partition_id()).repartition(count, "task")
-            partials = grouped.mapInArrow(_merge, "total binary")
-        return sum(np.frombuffer(row.total) for row in partials.collect()).reshape(shape)
+        return sums_by_key(self._rows, self._tasks, of_batch)[0].reshape(shape)
 
     def gram(self) -> np.ndarray:
         """The sums of the products of every two columns."""

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
+from gridwear.models.arrays import as_arrays, as_matrix
 from gridwear.models.boosting import Tree
 from gridwear.models.classifiers import Classifier
 from gridwear.models.design import Design
 from gridwear.models.horizons import default_boosters, fit_horizons
-from gridwear.models.tree_nodes import as_arrays, as_matrix
 from gridwear.sources.scratch import materialize
 
 ATTRIBUTION_SCHEMA = (
@@ -57,7 +57,9 @@ def read_leaves(classifier: Classifier) -> list[Leaf]:
             ranges = (low, min(high, tree.cut[node])), (max(low, tree.cut[node]), high)
             for child, limits in enumerate(ranges, left):
                 condition = Condition(*limits, share * tree.rows[child] / tree.rows[node])
-                yield from descend(tree, child, {**path, feature: condition})
+                # A symmetric tree may have nodes that no row reached; they add nothing.
+                if condition.share:
+                    yield from descend(tree, child, {**path, feature: condition})
 
     leaves = (leaf for tree in classifier.trees for leaf in descend(tree, 0, {}))
     return [Leaf(classifier.start, {}), *leaves]

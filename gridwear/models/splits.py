@@ -41,14 +41,17 @@ def stratified_split(
 
 
 def expanding_folds(
-    rows: DataFrame, folds: int = 3, order: Sequence[str] = ("installed_at", "asset_id")
+    rows: DataFrame,
+    folds: int = 3,
+    by: Sequence[str] = (),
+    order: Sequence[str] = ("installed_at", "asset_id"),
 ) -> DataFrame:
     """Add `row_rank`, `test_fold` and `train_rows` for a backtest that never looks ahead.
 
-    The last rows in `order` form `folds` equal test blocks, each trained on all rows before it.
-    The rows before the first block have no fold.
+    The last rows of each group in `order` form `folds` equal test blocks, each trained on all
+    rows before it. The rows before the first block have no fold.
     """
-    ranked = with_rank(rows, "row_rank", order, with_group_size=True)
+    ranked = with_rank(rows, "row_rank", order, by, with_group_size=True)
     size, rank = F.col("row_rank_total"), F.col("row_rank")
     block = F.floor(size / (folds + 1))
     lead_in = size - folds * block

@@ -52,6 +52,22 @@ def stored_as_of(warehouse: Warehouse) -> date | None:
     return date_range(warehouse.read(tables.RUN_METADATA))[1]
 
 
+def _recorded_inputs(warehouse: Warehouse, record: str) -> str | None:
+    return warehouse.read(record).first().inputs if warehouse.has(record) else None
+
+
+def record_fit_inputs(warehouse: Warehouse) -> None:
+    """Note that the fitted scores come from the input files that were last prepared."""
+    if warehouse.has(tables.PREPARED_INPUTS):
+        warehouse.write(tables.FIT_INPUTS, warehouse.read(tables.PREPARED_INPUTS))
+
+
 def uses_fitted_scores(warehouse: Warehouse, delivered: bool) -> bool:
-    """Whether a job goes by the fitted models: if they have scored, unless told otherwise."""
-    return not delivered and warehouse.has(tables.ENSEMBLE)
+    """Whether a job goes by the fitted scores: if they are of the prepared inputs, and wanted."""
+    if delivered or not warehouse.has(tables.ENSEMBLE):
+        return False
+    records = tables.FIT_INPUTS, tables.PREPARED_INPUTS
+    fitted_on, prepared = (_recorded_inputs(warehouse, record) for record in records)
+    if fitted_on != prepared:
+        log.warning("going on without the fitted scores, which are of other inputs; fit again")
+    return fitted_on == prepared

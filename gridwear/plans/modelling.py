@@ -1,9 +1,10 @@
 """The second and third stages: features, and the blend of four failure models fitted on them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +15,18 @@ from gridwear.models.concordance import concordance
 from gridwear.models.consensus import feature_consensus
 from gridwear.models.cox import fit_cox
 from gridwear.models.design import Design, full_design
-from gridwear.models.fitted import FittedModels, ProportionalHazards
+from gridwear.models.estimators import fit_together
+from gridwear.models.fitted import PART, FittedModels, ProportionalHazards
 from gridwear.models.forecast import forecast_next_year
-from gridwear.models.forest import GROVE_SCHEMA, fit_forest
+from gridwear.models.forest import fit_forest
+from gridwear.models.walk_forward import walk_forward
 from gridwear.models.weibull import fit_weibull
 from gridwear.operators import ensemble, features, history, observation, profiling
 from gridwear.plans import tables
-from gridwear.plans.job import job, report, stored_as_of
+from gridwear.plans.job import job, record_fit_inputs, report, stored_as_of
 from gridwear.session import in_parallel
 from gridwear.sources.schemas import SCORE_HORIZONS
-from gridwear.sources.scratch import materialize, small_frame
+from gridwear.sources.scratch import materialize
 from gridwear.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,6 +83,23 @@ def _attempt(kind: str, fit: Callable):
         return None
 
 
+def _fit_boosters(warehouse: Warehouse, design: Design, trees: int) -> dict[int, list]:
+    """The classifiers of each horizon. Their backtests are fitted in the same passes."""
+    boosters = horizons.default_boosters(trees)
+    plans = [
+        partial(horizons.plan_horizons, design, SCORE_HORIZONS, boosters),
+        partial(backtests.plan_horizon_backtest, design, estimator=boosters["pof_a"]),
+    ]
+    gather, summarize = fit_together(*in_parallel(warehouse.spark, plans))
+    classifiers = gather()
+    reports = [
+        lambda: store_classifier_scores(warehouse, classifiers),
+        lambda: report(warehouse, "horizon_backtest", summarize()),
+    ]
+    in_parallel(warehouse.spark, reports)
+    return {months: list(own.values()) for months, own in classifiers.fitted.items()}
+
+
 def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
     def cox() -> ProportionalHazards:
         if not (model := fit_cox(design)).life.failures.any():
@@ -89,20 +109,14 @@ def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
     def weibull() -> ProportionalHazards:
         return ProportionalHazards.of_weibull(fit_weibull(design), SCORE_HORIZONS)
 
-    def boost() -> dict[int, list]:
-        boosters = horizons.default_boosters(trees)
-        classifiers = horizons.fit_horizons(design, SCORE_HORIZONS, boosters)
-        store_classifier_scores(warehouse, classifiers)
-        return {months: list(own.values()) for months, own in classifiers.fitted.items()}
-
+    boost = partial(_fit_boosters, warehouse, design, trees)
     forest = partial(fit_forest, design, SCORE_HORIZONS, trees=trees)
     fits = {"cox": cox, "weibull": weibull, "forest": forest, "boost": boost}
     attempts = in_parallel(warehouse.spark, [partial(_attempt, *fit) for fit in fits.items()])
     fitted = {kind: model for kind, model in zip(fits, attempts, strict=True) if model}
     classifiers, grown = fitted.pop("boost", {}), fitted.pop("forest", None)
-    no_groves = small_frame(warehouse.spark, [], GROVE_SCHEMA), ()
-    groves = (grown.groves, grown.grove_sizes) if grown else no_groves
-    return FittedModels(design.features, SCORE_HORIZONS, fitted, classifiers, *groves)
+    nodes, seen = grown and grown.table, design.rows.select("asset_id")
+    return FittedModels(design.features, SCORE_HORIZONS, fitted, classifiers, nodes, seen)
 
 
 def _selected_design(warehouse: Warehouse) -> Design:
@@ -128,12 +142,7 @@ def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
     and left out; any other failure stops the job.
     """
     spark, design = warehouse.spark, _selected_design(warehouse)
-
-    def backtest() -> None:
-        booster = horizons.default_boosters(trees)["pof_a"]
-        report(warehouse, "horizon_backtest", backtests.horizon_backtest(design, booster=booster))
-
-    models, _ = in_parallel(spark, [partial(_fit_all, warehouse, design, trees), backtest])
+    models = _fit_all(warehouse, design, trees)
     scored = materialize(models.score(design))
     outcome = ["asset_type", "duration_days", "event"]
     by_model = scored.unpivot(outcome, [*_ONE_YEAR, "pof_12m"], "model", "pof")
@@ -145,13 +154,15 @@ def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
     blended = scored.select("asset_id", "fault_trend", *_ONE_YEAR, *ensemble.ENSEMBLE_COLUMNS)
     writes = [
         partial(warehouse.write, tables.ENSEMBLE, blended),
-        partial(warehouse.write, tables.MODELS, models.as_table()),
+        lambda: warehouse.write(tables.MODELS, models.as_table(), [PART]),
         partial(warehouse.write, tables.FITTED_SCORES, scores),
         partial(warehouse.write, "pof_by_model", planning.by_model(scores), planning.MODEL_KEY),
         partial(judge, "model_concordance", "model"),
         partial(judge, "model_concordance_by_type", "model", "asset_type"),
     ]
-    return in_parallel(spark, writes)[0]
+    stored = in_parallel(spark, writes)[0]
+    record_fit_inputs(warehouse)
+    return stored
 
 
 @job
@@ -163,7 +174,7 @@ def score_fleet(warehouse: Warehouse) -> DataFrame:
     """
     models = FittedModels.from_table(warehouse.read(tables.MODELS))
     scored = models.score(Design.of(warehouse.read(tables.FEATURES), models.features))
-    seen = warehouse.read(tables.ENSEMBLE).select("asset_id", F.lit(True).alias("in_training"))
+    seen = models.training.withColumn("in_training", F.lit(True))
     marked = scored.join(seen, "asset_id", "left").fillna(False, "in_training")
     shown = marked.select("asset_id", "in_training", *_ONE_YEAR, *ensemble.ENSEMBLE_COLUMNS)
     return warehouse.write("fleet_scores", shown)
@@ -176,3 +187,18 @@ def forecast_faults(warehouse: Warehouse) -> DataFrame:
     forecast = forecast_next_year(master, events, stored_as_of(warehouse))
     report(warehouse, "forecast_holdout_auc", forecast.quality)
     return warehouse.write("next_year_forecast", forecast.assets)
+
+
+@job
+def validate_forecasts(
+    warehouse: Warehouse, estimators: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Replay the last three years, and store how well each classifier would have forecast them.
+
+    Returns the stored scores. The cutoffs that had to be skipped are stored with the reason.
+    """
+    master, events = warehouse.read(tables.ASSET_MASTER), warehouse.read(tables.EVENTS)
+    validation = walk_forward(master, events, estimators)
+    report(warehouse, "walk_forward_summary", validation.summary)
+    report(warehouse, "walk_forward_skipped", validation.skipped)
+    return warehouse.write("walk_forward_scores", validation.scores)

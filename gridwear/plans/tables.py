@@ -14,6 +14,7 @@ FEATURES = "feature_table"
 CURRENT_SCORES = "current_model_scores"
 DELIVERED_ENSEMBLE = "delivered_ensemble"
 MODELS = "fitted_models"
+FIT_INPUTS = "fit_inputs"
 FITTED_SCORES = "fitted_scores"
 ENSEMBLE = "ensemble"
 CHRONIC_MASTER = "chronic_master"

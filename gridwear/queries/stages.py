@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwear.models import planning
+from gridwear.models.fitted import PART
 from gridwear.operators import outside_risk, reports, risk
 from gridwear.operators.consequence import CONSEQUENCE_ATTRIBUTES
 from gridwear.operators.features import FEATURE_ATTRIBUTES
@@ -122,9 +123,12 @@ def pof_by_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def stored_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole fleet, scored by models that were fitted and stored before the newest delivery."""
+    """The whole fleet, scored by models that were fitted and stored before the newest delivery.
 
-    def fit_on_earlier_deliveries() -> dict[str, DataFrame]:
+    The scores and risks of a run in the same `output_dir` stay as they are.
+    """
+
+    def fit_on_earlier_deliveries() -> DataFrame:
         faults, earlier = data.faults_to_parse(spark, data_dir), Warehouse(spark)
         newest = data.raw_faults(spark, data_dir).agg(F.max("delivered_on")).first()[0]
         known = faults.where(~F.col("delivered_on").eqNullSafe(newest))
@@ -133,12 +137,12 @@ def stored_model_scoring(
         earlier.write(tables.SURVIVAL_BASE, fleet.survival)
         modelling.build_features(earlier)
         modelling.fit_ensemble(earlier)
-        return {name: earlier.read(name) for name in (tables.MODELS, tables.ENSEMBLE)}
+        return earlier.read(tables.MODELS)
 
     fitted, warehouse = in_parallel(
         spark, [fit_on_earlier_deliveries, lambda: _with_features(spark, data_dir, output_dir)]
     )
-    warehouse.write_all(fitted)
+    warehouse.write(tables.MODELS, fitted, [PART])
     return modelling.score_fleet(warehouse)
 
 
@@ -149,6 +153,13 @@ def next_year_forecast(
     return modelling.forecast_faults(_stocked(spark, data_dir, output_dir, ()))
 
 
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each of the last three years, forecast by three classifiers from what was known by then."""
+    return modelling.validate_forecasts(_stocked(spark, data_dir, output_dir, ()))
+
+
 def chronic_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which assets keep failing, why, and how likely each is to fail four times next year."""
     warehouse = _stocked(spark, data_dir, output_dir, (), tables.DELIVERED_ENSEMBLE)

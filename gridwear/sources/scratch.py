@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, with the values of some aggregates that are gathered while writing."""
+    observation = Observation()
+    named = {f"measure{place}": own for place, own in enumerate(aggregates)}
+    stored = materialize(frame.observe(observation, *(own.alias(n) for n, own in named.items())))
+    measured = observation.get
+    return stored, [measured[name] for name in named]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables materialized inside the block as soon as it ends.
