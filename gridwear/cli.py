@@ -63,6 +63,12 @@ def _prepare(warehouse: Warehouse, args: Namespace) -> None:
     preparation.prepare_files(warehouse, args.faults, args.register).show()
 
 
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    """Load folders of deliveries whose columns and types differ, and show where they do."""
+    layouts = intake.load_deliveries(warehouse, args.faults, args.register)
+    layouts.where("stored_type IS DISTINCT FROM declared_type").drop("first_file").show(100)
+
+
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a delivery of faults into the stored chronic table, and store what changed."""
     delivery = inputs.read_faults(warehouse.spark, args.faults, numbered=True)
@@ -124,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--run-id", default="latest", help="a stopped run carries on under its id")
-    for added in (run, command("prepare", _prepare), command("refresh", _refresh)):
+    on_raw_inputs = {"load": _load, "prepare": _prepare, "refresh": _refresh}
+    for added in (run, *(command(name, action) for name, action in on_raw_inputs.items())):
         added.add_argument("--faults", required=True, help="the fault log, Parquet or CSV")
         added.add_argument("--register", required=True, help="the asset register, Parquet or CSV")
     for name, stage in STORED_INPUT_JOBS.items():

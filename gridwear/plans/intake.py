@@ -1,20 +1,63 @@
 """Taking in deliveries from outside. Every job here can be repeated without doubling anything."""
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwear.operators import ensemble
+from gridwear.operators import cleaning, ensemble
+from gridwear.operators.joins import attach
+from gridwear.operators.reshaping import stacked
 from gridwear.plans import tables
 from gridwear.session import in_parallel
-from gridwear.sources import extracts
+from gridwear.sources import extracts, inputs
 from gridwear.sources.scratch import materialize
 from gridwear.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EXTRACT_READERS = {"faults": extracts.fault_lines, "register": extracts.register_lines}
 
 
+def load_deliveries(warehouse: Warehouse, faults_path: str, register_path: str) -> DataFrame:
+    """Store each input as one typed table, `loaded/<origin>`, however its files differ.
+
+    Every row is kept, with the `layout_no` of its file. Returns the stored table that tells how
+    each layout had each column. Nothing is stored if any file lacks a required column.
+    """
+    spark = warehouse.spark
+    opened = {
+        "faults": inputs.open_faults(spark, faults_path),
+        "register": inputs.open_register(spark, register_path),
+    }
+    layouts = stacked("origin", {origin: own.layouts() for origin, own in opened.items()})
+    for lack in layouts.where(F.isnull("stored_type")).collect():
+        log.warning("%d files like %s lack %s", lack.files, lack.first_file, lack.column_name)
+    typed = {
+        f"loaded/{origin}": cleaning.parse_columns(own.rows(with_layout=True))
+        for origin, own in opened.items()
+    }
+    return warehouse.write_all({**typed, tables.DELIVERY_LAYOUTS: layouts})[tables.DELIVERY_LAYOUTS]
+
+
+def loaded_rows(warehouse: Warehouse, traced: Sequence[str] = ()) -> DataFrame:
+    """The rows of both loaded inputs, told apart by their `origin`.
+
+    For each `traced` column, `<column>_type` is the type in which a row's file had it.
+    """
+    faults, register = (
+        warehouse.read(f"loaded/{origin}").withColumn("origin", F.lit(origin))
+        for origin in ("faults", "register")
+    )
+    rows, keys = faults.unionByName(register, allowMissingColumns=True), ["origin", "layout_no"]
+    for name in traced:
+        own = warehouse.read(tables.DELIVERY_LAYOUTS).where(F.col("column_name") == name)
+        rows = attach(rows, own.select(*keys, F.col("stored_type").alias(f"{name}_type")), keys)
+    return rows
+
+
 def load_extracts(warehouse: Warehouse, lines: DataFrame, kind: str) -> DataFrame:
     """Load the delivered CSV lines of one kind, and return each with its status and values.
 

@@ -1,5 +1,6 @@
 """The names of the stored tables that one job hands to another."""
 
+DELIVERY_LAYOUTS = "delivery_layouts"
 EVENTS = "clean_fault_events"
 REGISTER = "clean_register"
 ASSET_MASTER = "asset_master"

@@ -1,7 +1,7 @@
 """Small operations on paths, in whichever Hadoop file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -70,6 +70,19 @@ def first_line(spark: SparkSession, path: str) -> str:
     return line.toString()
 
 
+def parquet_schema_reader(spark: SparkSession) -> Callable[[str], str]:
+    """A function that gives the schema in a Parquet file's footer, as text."""
+    apache, settings = spark._jvm.org.apache, spark._jsc.hadoopConfiguration()
+    read_footer, as_path = apache.parquet.hadoop.ParquetFileReader.readFooter, apache.hadoop.fs.Path
+    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def schema_of(path: str) -> str:
+        footer = read_footer(settings, as_path(path), schema_only)
+        return footer.getFileMetaData().getSchema().toString()
+
+    return schema_of
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Give a file a short text as its whole content."""
     system, location = locate(spark, path)

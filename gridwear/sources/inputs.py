@@ -1,14 +1,12 @@
 """Readers of the fault log, the asset register and delivered scores, from Parquet or CSV.
 
-An input may be a folder of deliveries whose files differ in their columns, in the order of those
-and in the naming. Files are matched by column name, never by position.
+An input may be a folder of deliveries whose files differ in their columns and in the order, names
+and types of those. Files are matched by column name, never by position.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from gridwear.errors import MissingTableError
 from gridwear.sources import files, schemas
 from gridwear.sources.csv_files import BYTE_ORDER_MARK
+from gridwear.sources.deliveries import Deliveries, group_files, parquet_parts
 
 # Set this to false if no CSV field holds a line break. Many tasks can then read one file.
 MULTI_LINE_SETTING = "spark.gridwear.csv.multiLine"
@@ -31,9 +30,6 @@ def is_csv(path: str) -> bool:
 
 def _csv_parts(spark: SparkSession, path: str, infer_types: bool = False) -> list[DataFrame]:
     """One frame for each header among the files, with the text of each malformed row."""
-    by_header = defaultdict(list)
-    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
-        by_header[files.first_line(spark, file)].append(file)
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
     read = partial(spark.read.csv, header=True, multiLine=multi_line, escape='"')
 
@@ -42,7 +38,7 @@ def _csv_parts(spark: SparkSession, path: str, infer_types: bool = False) -> lis
         reader = spark.read.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
         return reader.csv(group, schema, **read.keywords)
 
-    return [part(group) for group in by_header.values() or [[path]]]
+    return [part(group) for group in group_files(spark, path, partial(files.first_line, spark))]
 
 
 def _blank_if_malformed(part: DataFrame) -> DataFrame:
@@ -51,25 +47,27 @@ def _blank_if_malformed(part: DataFrame) -> DataFrame:
     return part.select(*(F.when(is_sound, part[place]).alias(name) for place, name in names))
 
 
-def read_table(
-    spark: SparkSession,
-    path: str,
-    *,
-    infer_types: bool = False,
-    rename: Callable[[DataFrame], DataFrame] = lambda frame: frame,
-) -> DataFrame:
-    """Read a file or folder with every column that any of its files has.
+def _parts(spark: SparkSession, path: str, infer_types: bool = False) -> list[DataFrame]:
+    """One frame for each layout among the files of an input."""
+    if not files.exists(spark, path):
+        raise MissingTableError(f"there is no input at {path}")
+    if is_csv(path):
+        return list(map(_blank_if_malformed, _csv_parts(spark, path, infer_types)))
+    return parquet_parts(spark, path)
+
+
+def read_table(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
+    """Read a file or folder that has no declared schema, with every column of any of its files.
 
     CSV needs a header, and its columns are text unless `infer_types` is set, so ids keep their
     leading zeros. A row with too few or too many fields is read as all null, which cleaning then
-    rejects. `rename` gives the columns their final names before the files are put together.
+    rejects.
     """
-    if not files.exists(spark, path):
-        raise MissingTableError(f"there is no input at {path}")
-    if not is_csv(path):
-        return rename(spark.read.parquet(path, mergeSchema=True))
-    parts = (rename(_blank_if_malformed(part)) for part in _csv_parts(spark, path, infer_types))
-    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+    parts = _parts(spark, path, infer_types)
+    if len(parts) == 1:
+        return parts[0]
+    schema = schemas.common_schema(parts)
+    return reduce(DataFrame.union, (schemas.conform(part, schema) for part in parts))
 
 
 def malformed_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -113,55 +111,50 @@ def _with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
 
 def _with_register_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
     """Like `_with_own_names`; the ID column names the assets of files that have no other ids."""
-    frame, header = _with_own_names(headers, frame), schemas.REGISTER_ID_HEADER
-    if "asset_id" not in frame.columns:
-        return _with_own_names({"asset_id": header}, frame)
-    if header not in frame.columns or not (lacking := _files_without(frame, "asset_id")):
+    frame = _with_own_names(headers, frame)
+    if "asset_id" in frame.columns:
         return frame
-    own, other = (F.col(name).cast("string") for name in ("asset_id", header))
-    either = F.when(F.input_file_name().isin(lacking), other).otherwise(own)
-    return frame.withColumn("asset_id", either)
+    return _with_own_names({"asset_id": schemas.REGISTER_ID_HEADER}, frame)
 
 
-def _files_without(frame: DataFrame, column: str) -> list[str]:
-    by_file = frame.select(F.input_file_name().alias("file"), column).groupBy("file")
-    lacking = by_file.agg(F.count(column).alias("filled")).where("filled = 0")
-    return [row.file for row in lacking.collect()]
+def open_faults(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> Deliveries:
+    """The files of the fault log, under its own column names or the source system's `headers`.
 
+    A file that lacks a required column is an error.
+    """
+    parts = [_with_own_names(headers, part) for part in _parts(spark, path)]
+    opened = Deliveries(schemas.RAW_FAULTS, parts)
+    return opened.require(schemas.REQUIRED_IN_FAULTS, "the fault log")
 
-def _numbered(frame: DataFrame) -> DataFrame:
-    if "row_no" in frame.columns:
-        return frame
-    return frame.withColumn("row_no", F.monotonically_increasing_id())
+
+def open_register(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> Deliveries:
+    """The files of the asset register, like the fault log's; its id column may be called ID."""
+    parts = [_with_register_names(headers, part) for part in _parts(spark, path)]
+    opened = Deliveries(schemas.RAW_REGISTER, parts)
+    return opened.require(schemas.REQUIRED_IN_REGISTER, "the asset register")
 
 
 def read_faults(
     spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS, *, numbered: bool = False
 ) -> DataFrame:
-    """The raw fault log, under its own column names or the source system's `headers`.
+    """The raw fault log in its declared schema. Absent optional columns are null.
 
-    Absent optional columns are null; an absent required one is an error. A log without `row_no`
-    gets one in reading order. Such numbers cannot tell the faults of two deliveries apart, so
-    `numbered` insists on the log's own.
+    A log without `row_no` gets one in reading order. Such numbers cannot tell the faults of two
+    deliveries apart, so `numbered` insists on the log's own.
     """
-    frame = read_table(spark, path, rename=partial(_with_own_names, headers))
-    required = ("row_no", *schemas.REQUIRED_IN_FAULTS) if numbered else schemas.REQUIRED_IN_FAULTS
-    schemas.require_columns(frame, required, "the fault log")
-    return schemas.conform(_numbered(frame), schemas.RAW_FAULTS)
+    required = ["row_no"] if numbered else []
+    return open_faults(spark, path, headers).require(required, "the fault log").rows()
 
 
 def read_register(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> DataFrame:
-    """The raw asset register, read like the fault log; its id column may also be called ID."""
-    frame = read_table(spark, path, rename=partial(_with_register_names, headers))
-    schemas.require_columns(frame, schemas.REQUIRED_IN_REGISTER, "the asset register")
-    return schemas.conform(_numbered(frame), schemas.RAW_REGISTER)
+    """The raw asset register, read like the fault log."""
+    return open_register(spark, path, headers).rows()
 
 
 def read_model_scores(spark: SparkSession, path: str) -> DataFrame:
     """Scoring runs of an outside modelling system; horizons that it does not deliver are null."""
-    frame = read_table(spark, path)
-    schemas.require_columns(frame, ("asset_id", "model_name", "scored_at"), "the model scores")
-    return schemas.conform(frame, schemas.MODEL_SCORES)
+    opened = Deliveries(schemas.MODEL_SCORES, _parts(spark, path))
+    return opened.require(("asset_id", "model_name", "scored_at"), "the model scores").rows()
 
 
 def read_fault_stream(

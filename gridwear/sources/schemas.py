@@ -1,6 +1,7 @@
 """The declared columns of the inputs, and the source system's headers for them."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,8 @@ SOURCE_HEADERS = {
 # The header that some register exports use for the asset id instead.
 REGISTER_ID_HEADER = "ID"
 
+_WHOLE = {"tinyint", "smallint", "int", "bigint"}
+
 
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
@@ -116,17 +119,61 @@ def with_absent_as_null(frame: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def conform(frame: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the columns of `schema`; absent columns and values of the wrong type are null."""
-    found = dict(frame.dtypes)
+def _is_number(kind: str) -> bool:
+    return kind in _WHOLE or kind in ("float", "double") or kind.startswith("decimal")
+
 
-    def cast(name: str, kind: str) -> str:
-        value = f"`{name}`" if name in found else "NULL"
-        if found.get(name) == kind:
-            return value
-        if (found.get(name), kind) == ("string", "bigint"):
+def _as_text(value: str, kind: str) -> str:
+    """A value as the text that the source system would have written for it."""
+    if kind == "timestamp":
+        micros, epoch = f"unix_micros({value})", "TIMESTAMP_NTZ '1970-01-01'"
+        return _as_text(f"timestampadd(MICROSECOND, {micros}, {epoch})", "timestamp_ntz")
+    if kind == "timestamp_ntz":
+        return f"substring_index(string({value}), '.', 1)"
+    if _is_number(kind) and kind not in _WHOLE:
+        whole = f"try_cast(if({value} % 1 = 0, {value}, NULL) AS decimal(38, 0))"
+        return f"nvl(string({whole}), string({value}))"
+    return f"string({value})"
+
+
+def _converted(value: str, stored: str, declared: str) -> str:
+    if stored == declared:
+        return value
+    if not (stored in _WHOLE and _is_number(declared)):
+        value = _as_text(value, stored)
+        if declared in _WHOLE:
             # Spreadsheets write whole numbers as "12.0", which is not an integer to Spark.
             value = f"try_cast({value} AS decimal(20, 0))"
-        return f"try_cast({value} AS {kind}) AS `{name}`"
+    return f"try_cast({value} AS {declared})"
+
+
+def conform(frame: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the columns of `schema`; absent columns and values that do not convert are null.
+
+    As text, a whole number is its plain digits, so that the id 42.0 is "42", and a time is given
+    to the second. A time with a zone is taken in UTC.
+    """
+    found = dict(frame.dtypes)
+
+    def column(name: str, kind: str) -> str:
+        value = _converted(f"`{name}`", found[name], kind) if name in found else f"NULL::{kind}"
+        return f"{value} AS `{name}`"
+
+    return frame.selectExpr(*(column(name, kind) for name, kind in schema.items()))
+
+
+def common_schema(frames: Iterable[DataFrame]) -> Schema:
+    """Every column of some frames, in a type that holds all its versions; text if no other does."""
+    versions = defaultdict(set)
+    for frame in frames:
+        for name, kind in frame.dtypes:
+            versions[name].add(kind)
+
+    def widest(kinds: set[str]) -> str:
+        if len(kinds) == 1:
+            return min(kinds)
+        if kinds <= _WHOLE:
+            return "bigint"
+        return "double" if all(map(_is_number, kinds)) else "string"
 
-    return frame.selectExpr(*(cast(name, kind) for name, kind in schema.items()))
+    return {name: widest(kinds) for name, kinds in versions.items()}
