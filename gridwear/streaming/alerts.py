@@ -1,69 +1,98 @@
 """An alert for each asset as soon as it has had three faults within 90 days.
 
-A late report can move an alert earlier, so some history must be kept, but not all of it. Cut time
-into fixed periods of 90 days: the third fault of a period always completes a burst, so no later
-fault of that period can ever be part of the earliest one. Three faults per period are enough,
-however many an asset has.
+A late report can move an alert earlier but never later, so the starts after an asset's first burst
+are of no use, and before it there are at most two in any 90 days. Those few deciding starts are the
+asset's keyed state, and a batch reads only the state of its own assets. Each task first cuts its
+reports down in the same way, so even an asset with a third of all reports sends on few.
 """
 
+from collections.abc import Iterator
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridwear.functions.time import days, days_between, moment
+from gridwear.functions.time import SECONDS_PER_DAY, moment, seconds_between
 from gridwear.operators.chronic import BURST_DAYS, BURST_FAULTS
-from gridwear.sources.scratch import materialize, scratch_scope
 from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming import sinks
 from gridwear.streaming.intake import accepted_reports
 
 ALERTS = sinks.KeyedTable("chronic_alerts", ("asset_id",))
-HISTORY = "chronic_alert_history"
 
+# Starts travel as seconds since this day, so that no time zone can touch them.
+_EPOCH = date(1970, 1, 1)
 
-def deciding_faults(faults: DataFrame) -> DataFrame:
-    """The first three faults of each asset and period. Spark applies the limit before shuffling."""
-    period = F.floor(days_between(moment(date(1970, 1, 1)), F.col("started_at")) / BURST_DAYS)
-    in_period = Window.partitionBy("asset_id", period).orderBy("started_at", "row_no")
-    numbered = faults.withColumn("_number", F.row_number().over(in_period))
-    return numbered.where(F.col("_number") <= BURST_FAULTS).drop("_number")
 
+def _completes_burst(assets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which faults, in order of asset and start, are the last of a burst."""
+    opener = np.arange(len(starts)) - (BURST_FAULTS - 1)
+    is_recent = starts - starts.take(opener, mode="clip") < BURST_DAYS * SECONDS_PER_DAY
+    return (opener >= 0) & (assets == assets.take(opener, mode="clip")) & is_recent
+
+
+def deciding_starts(assets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The faults of numbered assets in order, each asset's up to the end of its first burst."""
+    order = np.lexsort((starts, assets))
+    assets, starts = assets[order], starts[order]
+    completes = _completes_burst(assets, starts)
+    earlier = completes.cumsum() - completes
+    decides = earlier == earlier[np.searchsorted(assets, assets)]
+    return assets[decides], starts[decides]
+
+
+def _cut_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["asset_id"].dictionary_encode()
+        assets, starts = deciding_starts(ids.indices.to_numpy(), batch["start"].to_numpy())
+        bounds = np.searchsorted(assets, np.arange(len(ids.dictionary) + 1))
+        by_asset = pa.ListArray.from_arrays(bounds, starts)
+        yield pa.record_batch({"asset_id": ids.dictionary, "starts": by_asset})
 
-def first_bursts(history: DataFrame) -> DataFrame:
-    """When each asset's earliest burst began and was completed, from its `deciding_faults`."""
-    in_order = Window.partitionBy("asset_id").orderBy("started_at")
-    return (
-        history.withColumn("opened_at", F.lag("started_at", BURST_FAULTS - 1).over(in_order))
-        .where(F.col("opened_at") > F.col("started_at") - days(BURST_DAYS))
-        .groupBy("asset_id")
-        .agg(F.min("started_at").alias("alert_at"), F.min("opened_at").alias("burst_started_at"))
-    )
 
+def _alert(starts: np.ndarray) -> tuple[int, int] | None:
+    """When the burst that ends an asset's deciding starts was completed, and when it began."""
+    has_burst = _completes_burst(np.zeros_like(starts), starts).any()
+    return (starts[-1], starts[-BURST_FAULTS]) if has_burst else None
 
-def update_alerts(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
-    """Add accepted faults to the history, and renew the alerts of the assets that they concern.
 
-    The history is a set, so a batch that is replayed after a stop leaves the same tables.
-    """
-    with scratch_scope(warehouse.spark):
-        history = added = materialize(deciding_faults(arrivals))
-        if warehouse.has(HISTORY):
-            known = materialize(warehouse.read(HISTORY).join(added, "asset_id", "semi"))
-            history = materialize(deciding_faults(known.unionByName(added).distinct()))
-            added = history.join(known, "row_no", "anti")
-        warehouse.append_new(HISTORY, added, ["row_no"])
-        ALERTS.upsert(warehouse, first_bursts(history), batch_id)
-    if ALERTS.rewrite_is_due(batch_id):
-        warehouse.write(HISTORY, deciding_faults(warehouse.read(HISTORY)))
+def _update_asset(
+    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    starts = np.array(state.get[0] if state.exists else [], np.int64)
+    before = _alert(starts)
+    for arrived in arrivals:
+        starts = np.concatenate([starts, *arrived["starts"].values])
+        _, starts = deciding_starts(np.zeros_like(starts), starts)
+    state.update((starts.tolist(),))
+    if (alert := _alert(starts)) != before:
+        yield pd.DataFrame({"asset_id": key, "alert_at": alert[:1], "burst_started_at": alert[1:]})
+
+
+def changed_alerts(faults: DataFrame) -> DataFrame:
+    """From a stream of `asset_id` and `started_at`, each alert when it is raised or moved."""
+    start = seconds_between(moment(_EPOCH), F.col("started_at")).alias("start")
+    arrivals = faults.select("asset_id", start).mapInArrow(
+        _cut_down, "asset_id string, starts array<bigint>"
+    )
+    changed = arrivals.groupBy("asset_id").applyInPandasWithState(
+        _update_asset,
+        "asset_id string, alert_at bigint, burst_started_at bigint",
+        "starts array<bigint>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    times = {own: F.timestamp_add("second", own, moment(_EPOCH)) for own in changed.columns[1:]}
+    return changed.withColumns(times)
 
 
 def start_alerts(
     raw_faults: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table of alerts, one row per asset with a burst, up to date."""
-    faults = accepted_reports(raw_faults).select("asset_id", "started_at", "row_no")
-    writer = faults.writeStream.foreachBatch(partial(update_alerts, warehouse))
-    return sinks.start(writer, warehouse, ALERTS.name, every)
+    return ALERTS.keep_current(changed_alerts(accepted_reports(raw_faults)), warehouse, every)

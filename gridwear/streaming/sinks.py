@@ -1,6 +1,7 @@
 """Starting streams, and the keyed tables that they keep current in a warehouse."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,10 +53,6 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest(warehouse).drop("batch_id")
 
-    def rewrite_is_due(self, batch_id: int) -> bool:
-        """Whether superseded rows are shed after this batch."""
-        return (batch_id + 1) % self.batches_per_rewrite == 0
-
     def upsert(self, warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of some keys. A batch that is replayed is stored only once."""
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
@@ -63,5 +60,13 @@ class KeyedTable:
             warehouse.append_new(self.name, rows, ["batch_id", *self.keys])
         finally:
             rows.unpersist()
-        if self.rewrite_is_due(batch_id):
+        if (batch_id + 1) % self.batches_per_rewrite == 0:
             warehouse.write(self.name, self._newest(warehouse))
+
+    def keep_current(
+        self, changes: DataFrame, warehouse: Warehouse, every: str | None
+    ) -> StreamingQuery:
+        """Start upserting the rows that a stream changes."""
+        updates = changes.writeStream.outputMode("update")
+        writer = updates.foreachBatch(partial(self.upsert, warehouse))
+        return start(writer, warehouse, self.name, every)

@@ -4,8 +4,6 @@ Both are streaming aggregations, so a crowded asset or month is combined before
 the state has one row per key.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +16,6 @@ ASSET_STATE = sinks.KeyedTable("asset_fault_state", ("asset_id",))
 MONTHLY_FAULTS = sinks.KeyedTable("monthly_faults", ("month_start", "asset_type"))
 
 
-def _keep_current(
-    table: sinks.KeyedTable, totals: DataFrame, warehouse: Warehouse, every: str | None
-) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("update").foreachBatch(partial(table.upsert, warehouse))
-    return sinks.start(writer, warehouse, table.name, every)
-
-
 def start_asset_state(
     raw_faults: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -41,7 +32,7 @@ def start_asset_state(
             F.max_by("cause", F.struct("started_at", "row_no")).alias("last_cause"),
         )
     )
-    return _keep_current(ASSET_STATE, state, warehouse, every)
+    return ASSET_STATE.keep_current(state, warehouse, every)
 
 
 def start_monthly_faults(
@@ -56,4 +47,4 @@ def start_monthly_faults(
         )
         .agg(F.count("*").alias("faults"), F.sum("outage_minutes").alias("outage_minutes"))
     )
-    return _keep_current(MONTHLY_FAULTS, monthly, warehouse, every)
+    return MONTHLY_FAULTS.keep_current(monthly, warehouse, every)

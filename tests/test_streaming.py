@@ -6,6 +6,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from gridwear.sources.inputs import read_fault_stream
@@ -56,16 +58,38 @@ def test_late_reports_and_a_replayed_batch(
     assert_same_rows(table.read(warehouse).toArrow(), stated_result(statement, rough_dir))
 
 
-def test_late_reports_create_an_alert_and_move_it_earlier(frame, warehouse):
-    schema, alerted = "asset_id string, started_at timestamp_ntz, row_no bigint", []
-    first_batch = alerts.ALERTS.batches_per_rewrite - 3
-    for batch_id, hours in enumerate([(20, 21), (10, 22), (5,), (1,)], start=first_batch):
-        arrivals = frame(schema, [("a", datetime(2024, 1, 1, hour), hour) for hour in hours])
-        alerts.update_alerts(warehouse, arrivals, batch_id)
+def test_late_reports_create_an_alert_and_move_it_earlier(spark, frame, warehouse, tmp_path):
+    schema, landing = "asset_id string, started_at timestamp_ntz", str(tmp_path / "landing")
+    alerted, touched = [], []
+    others = [(f"other {number}", datetime(2020, 1, 1)) for number in range(500)]
+    for hours in [(20, 21), (10, 22), (5, *[23] * 30_000), (2,)]:
+        arrivals = [("a", datetime(2024, 3, 10, hour)) for hour in hours]
+        frame(schema, arrivals + others * (not alerted)).write.parquet(landing, "append")
+        changes = alerts.changed_alerts(spark.readStream.schema(schema).parquet(landing))
+        (stream := alerts.ALERTS.keep_current(changes, warehouse, None)).awaitTermination()
         current = alerts.ALERTS.read(warehouse).collect()
         alerted.append([(row.burst_started_at.hour, row.alert_at.hour) for row in current])
-    assert alerted == [[], [(10, 21)], [(5, 20)], [(1, 10)]]
-    assert sorted(row.row_no for row in warehouse.read(alerts.HISTORY).collect()) == [1, 5, 10, 20]
+        (state,) = stream.lastProgress.stateOperators
+        touched.append((state.numRowsUpdated, state.numRowsTotal))
+    assert alerted == [[], [(10, 21)], [(5, 20)], [(2, 10)]]
+    assert touched == [(501, 501), (1, 501), (1, 501), (1, 501)]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20)), min_size=1), min_size=1))
+def test_deciding_starts_end_with_the_first_burst_however_reports_are_batched(batches):
+    month, kept = 30 * 86_400, np.zeros((2, 0), int)
+    for batch in batches:
+        arrived = alerts.deciding_starts(*np.array(batch).T * [[1], [month]])
+        kept = np.array(alerts.deciding_starts(*np.hstack([kept, arrived])))
+    for asset in range(3):
+        starts = sorted(start for batch in batches for own, start in batch if own == asset)
+        windows = ([own for own in starts if end - 3 < own <= end] for end in starts)
+        found = (kept[1, kept[0] == asset] // month).tolist()
+        if burst := next((window for window in windows if len(window) >= 3), None):
+            assert (found[-3], found[-1]) == (burst[0], burst[-1])
+        else:
+            assert found == starts
 
 
 def test_a_keyed_table_sheds_superseded_rows(frame, warehouse):
