@@ -1,6 +1,6 @@
 """What it costs when an asset fails: its consequence of failure (CoF)."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,10 @@ def _voltage_factor() -> Column:
     return F.when(kilovolts > 30, 2.0).when(kilovolts > 1, 1.5).otherwise(1.0)
 
 
-def consequence_scores(
+def consequence_factors(
     master: DataFrame, repair: DataFrame, costs: Mapping[str, float] = REPLACEMENT_COSTS
 ) -> DataFrame:
-    """Each asset's CoF from 1 to 100, relative to the fleet, with the factors behind it.
+    """Both sides of each asset's CoF, not yet scaled, with the factors behind them.
 
     The financial side is the cost of replacing the asset. The operational side is the customer
     minutes lost while it is repaired, taken on a log scale. `repair` is from `repair_times`.
@@ -74,7 +74,7 @@ def consequence_scores(
     base_cost = look_up(F.col("asset_type"), costs, DEFAULT_REPLACEMENT_COST).cast("double")
     customers = F.greatest("customers", F.lit(1))
     env_factor = F.when(F.col("urban_mv") > 0, URBAN_FACTOR).otherwise(1.0)
-    factors = _with_repair_minutes(master, repair).select(
+    return _with_repair_minutes(master, repair).select(
         "asset_id",
         "asset_type",
         base_cost.alias("base_cost"),
@@ -85,18 +85,34 @@ def consequence_scores(
         env_factor.alias("env_factor"),
         (customers * F.col("repair_minutes") * env_factor).alias("cof_operational"),
     )
-    sides = {
+
+
+def _sides() -> dict[str, Column]:
+    return {
         "financial_score": F.col("cof_financial"),
         "operational_score": F.log1p("cof_operational"),
     }
-    ranges = factors.agg(
-        *(F.array(F.min(side), F.max(side)).alias(name) for name, side in sides.items())
-    ).first()
-    scaled = factors.withColumns(
-        {name: rescale(side, *ranges[name]) for name, side in sides.items()}
-    )
+
+
+def extremes() -> list[Column]:
+    """Aggregates over `consequence_factors`: the least and the greatest value of each side."""
+    return [extreme(side) for side in _sides().values() for extreme in (F.min, F.max)]
+
+
+def scaled(factors: DataFrame, found: Sequence[float | None]) -> DataFrame:
+    """Add each side's score from 1 to 100 between the `extremes` found, and their blend `cof`."""
+    ranges = zip(_sides().items(), found[::2], found[1::2], strict=True)
+    scores = factors.withColumns({name: rescale(side, *ends) for (name, side), *ends in ranges})
     operational, financial = F.col("operational_score"), F.col("financial_score")
-    return scaled.withColumn("cof", OPERATIONAL_WEIGHT * operational + FINANCIAL_WEIGHT * financial)
+    return scores.withColumn("cof", OPERATIONAL_WEIGHT * operational + FINANCIAL_WEIGHT * financial)
+
+
+def consequence_scores(
+    master: DataFrame, repair: DataFrame, costs: Mapping[str, float] = REPLACEMENT_COSTS
+) -> DataFrame:
+    """Each asset's CoF from 1 to 100, relative to the fleet, with the factors behind it."""
+    factors = consequence_factors(master, repair, costs)
+    return scaled(factors, factors.agg(*extremes()).first())
 
 
 def fixed_scale_consequence(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwear.functions.numbers import band_at_least, double
+from gridwear.operators.consequence import extremes, scaled
 from gridwear.operators.quantiles import approximate_quantiles, quantiles
 from gridwear.sources.scratch import materialize
 
@@ -35,7 +36,27 @@ def _with_risk(frame: DataFrame) -> DataFrame:
 
 
 def _join_pof(consequence: DataFrame, ensemble: DataFrame) -> DataFrame:
-    return _with_risk(consequence.join(ensemble.select("asset_id", "pof_12m"), "asset_id", "left"))
+    return consequence.join(ensemble.select("asset_id", "pof_12m"), "asset_id", "left")
+
+
+def _with_consequence(chronic: DataFrame, consequence: DataFrame) -> DataFrame:
+    """A chronic master with new consequence columns in place of those of any earlier scoring."""
+    added = consequence.drop("asset_type")
+    derived = ("financial_score", "operational_score", "cof", "risk_score", "risk_class")
+    stale = [name for name in (*added.columns, *derived) if name != "asset_id"]
+    return chronic.drop(*stale).join(added, "asset_id", "left")
+
+
+def _classed(
+    table: DataFrame, scores: DataFrame, percentiles: Mapping[str, float], unscored_class: str
+) -> DataFrame:
+    """Add `risk_class` to a table whose values of `risk_score` are stored in `scores`."""
+    risk = F.col("risk_score")
+    cuts = dict(zip(percentiles, quantiles(scores, risk, list(percentiles.values())), strict=True))
+    if None in cuts.values() and table.dropna(subset="pof_12m").isEmpty():
+        return table.withColumns({"risk_score": F.lit(0.0), "risk_class": F.lit("Unknown")})
+    risk_class = F.when(risk.isNull(), unscored_class).otherwise(band_at_least(risk, cuts, "Low"))
+    return table.withColumn("risk_class", risk_class)
 
 
 def risk_table(
@@ -50,20 +71,35 @@ def risk_table(
     Classes are cut at exact fleet percentiles, so equal risks always share one. If no asset has
     a probability, every risk is 0 and Unknown. Columns from an earlier scoring are replaced.
     """
-    added = consequence.drop("asset_type")
-    stale = [name for name in (*added.columns, "risk_score", "risk_class") if name != "asset_id"]
-    scored = materialize(_with_risk(chronic.drop(*stale).join(added, "asset_id", "left")))
-    risk = F.col("risk_score")
-    cuts = dict(zip(percentiles, quantiles(scored, risk, list(percentiles.values())), strict=True))
-    if None in cuts.values() and scored.dropna(subset="pof_12m").isEmpty():
-        return scored.withColumns({"risk_score": F.lit(0.0), "risk_class": F.lit("Unknown")})
-    risk_class = F.when(risk.isNull(), unscored_class).otherwise(band_at_least(risk, cuts, "Low"))
-    return scored.withColumn("risk_class", risk_class)
+    scored = materialize(_with_risk(_with_consequence(chronic, consequence)))
+    return _classed(scored, scored, percentiles, unscored_class)
+
+
+def risk_from_factors(
+    chronic: DataFrame,
+    factors: DataFrame,
+    percentiles: Mapping[str, float] = CLASS_PERCENTILES,
+    *,
+    unscored_class: str = "Low",
+) -> DataFrame:
+    """The `risk_table` of a stored chronic master, from the `consequence_factors` of stored assets.
+
+    Only three numbers per asset are set aside, to find the extremes that scale the consequence and
+    then the cuts. The wide table is left for the caller to write.
+    """
+    numbers = _join_pof(factors, chronic).select("pof_12m", "cof_financial", "cof_operational")
+    numbers = materialize(numbers)
+    # An `Observation` would save this scan, but in Spark 4.1 using one leaves the session unable
+    # to apply MLlib's linear models.
+    found = numbers.agg(*extremes()).first()
+    table = _with_risk(scaled(_with_consequence(chronic, factors), found))
+    return _classed(table, _with_risk(scaled(numbers, found)), percentiles, unscored_class)
 
 
 def approximate_classes(consequence: DataFrame, ensemble: DataFrame) -> DataFrame:
     """Risk classes cut at sketched percentiles, which take one scan; the cuts come with them."""
-    scored = materialize(_join_pof(consequence, ensemble).select("asset_id", "risk_score"))
+    risks = _with_risk(_join_pof(consequence, ensemble))
+    scored = materialize(risks.select("asset_id", "risk_score"))
     risk = F.col("risk_score")
     found = approximate_quantiles(scored, risk, list(CLASS_PERCENTILES.values()))
     cuts = dict(zip(CLASS_PERCENTILES, found, strict=True))
@@ -77,7 +113,7 @@ def fixed_scale_classes(consequence: DataFrame, ensemble: DataFrame) -> DataFram
     """Risk classed by fixed limits, with a flag for each action list that the class calls for."""
     risk_class = band_at_least(F.col("risk_score"), FIXED_LIMITS, LOWEST_FIXED_CLASS)
     critical, high, medium = FIXED_LIMITS
-    return _join_pof(consequence, ensemble).select(
+    return _with_risk(_join_pof(consequence, ensemble)).select(
         "asset_id",
         "asset_type",
         "pof_12m",

@@ -27,7 +27,7 @@ def store_core_tables(warehouse: Warehouse, fleet: Fleet) -> dict[str, DataFrame
         warehouse.spark,
         [
             lambda: warehouse.write_all(of_the_log),
-            lambda: warehouse.write(tables.ASSET_MASTER, fleet.master),
+            lambda: warehouse.write_bucketed(tables.ASSET_MASTER, fleet.master),
         ],
     )
     return stored | {tables.ASSET_MASTER: master}

@@ -3,18 +3,17 @@
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridwear.errors import MissingTableError
 from gridwear.session import in_parallel
-from gridwear.sources import csv_files, exports, files
+from gridwear.sources import buckets, csv_files, exports, files
 from gridwear.sources.schemas import Schema, ddl
 from gridwear.sources.scratch import new_folder, small_frame
 
@@ -36,7 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root) if root else new_folder(spark, "warehouse")
-        self._written: dict[str, dict[str, StructType]] = defaultdict(dict)
+        self._written: dict[str, dict[str, Callable[[], DataFrame]]] = defaultdict(dict)
 
     def _versions(self, name: str) -> list[int]:
         children = files.child_names(self.spark, f"{self.root}/{name}")
@@ -48,10 +47,13 @@ class Warehouse:
     def _next_folder(self, name: str) -> str:
         return self._folder(name, max(self._versions(name), default=0) + 1)
 
-    def _mark_complete(self, folder: str) -> None:
+    def _commit(self, name: str, folder: str, reopen: Callable[[], DataFrame]) -> DataFrame:
         # Some clusters turn Spark's own marker off.
         system, marker = files.locate(self.spark, f"{folder}/_SUCCESS")
         system.createNewFile(marker)
+        self._written[name][folder] = reopen
+        self._drop_superseded(name)
+        return reopen()
 
     def location(self, name: str) -> str | None:
         """The folder that holds a table's current rows, or None if it was never completed."""
@@ -80,8 +82,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Raises `MissingTableError` if there is no such table."""
         folder = self._required_location(name)
-        known = self._written[name].get(folder)
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(folder)
+        reopen = self._written[name].get(folder)
+        return reopen() if reopen else buckets.read(self.spark, folder)
 
     def read_optional(self, name: str) -> DataFrame | None:
         """A table's current rows, or None and a warning if it is missing or unreadable."""
@@ -95,10 +97,15 @@ class Warehouse:
         """Replace a table, with a folder per value of `partition_by`; return its stored rows."""
         folder = self._next_folder(name)
         frame.write.partitionBy(*partition_by).parquet(folder)
-        self._mark_complete(folder)
-        self._written[name][folder] = frame.schema
-        self._drop_superseded(name)
-        return self.spark.read.schema(frame.schema).parquet(folder).select(frame.columns)
+        schema = frame.schema
+        stored = self._commit(name, folder, lambda: self.spark.read.schema(schema).parquet(folder))
+        return stored.select(frame.columns)
+
+    def write_bucketed(self, name: str, frame: DataFrame, key: str = "asset_id") -> DataFrame:
+        """Like `write`, for a table that is joined on a unique key and should not be shuffled."""
+        folder = self._next_folder(name)
+        stored = buckets.write(frame, folder, key)
+        return self._commit(name, folder, lambda: stored)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return their stored rows."""

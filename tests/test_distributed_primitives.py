@@ -65,7 +65,14 @@ def test_medians_by_group(spark, skewed, few):
     assert {row.key: row.median for row in found} == pytest.approx(groups.median().to_dict())
 
 
-def test_running_totals_carry_across_blocks(spark, skewed):
+@pytest.fixture(params=[10_000, 7], ids=["one batch", "many batches"])
+def batch_rows(request, spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_running_totals_carry_across_blocks(spark, skewed, batch_rows):
     totals = ordering.running_totals(
         spark.createDataFrame(skewed),
         ["key"],
@@ -96,6 +103,7 @@ def test_ranks_carry_across_blocks(spark, skewed, monkeypatch, broadcast_bytes):
 
 def test_no_rows_get_no_ranks(frame):
     assert ordering.with_rank(frame("id int", []), "n", ["id"]).collect() == []
+    assert ordering.running_totals(frame("id int", []), [], ["id"], {"n": F.lit(1)}).collect() == []
 
 
 @pytest.mark.parametrize("max_rows", [None, 100])

@@ -2,8 +2,11 @@
 
 import re
 
-from gridwear.operators import cleaning, ordering
-from gridwear.queries import data
+from gridwear.operators import chronic, cleaning, ordering, risk
+from gridwear.plans import assessment
+from gridwear.queries import data, stages
+from gridwear.sources import inputs
+from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming import alerts, intake
 
 
@@ -44,4 +47,36 @@ def test_ranked_rows_are_not_shuffled_again(spark, capsys):
 def test_limits_apply_before_rows_are_shuffled(spark, small_dir, capsys):
     reports = intake.accepted_reports(data.raw_faults(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(ordering.top(reports, 5, "n", ["row_no"]), capsys)
-    assert "row_number(), 3, Partial" in plan_of(alerts.deciding_faults(reports), capsys)
+
+
+def test_reports_are_cut_down_before_they_are_shuffled_to_their_state(spark, small_dir, capsys):
+    reports = inputs.read_fault_stream(spark, data.path(small_dir, data.FAULTS))
+    plan = plan_of(alerts.changed_alerts(intake.accepted_reports(reports)), capsys)
+    assert plan.index("WithState") < plan.index("Exchange") < plan.index("MapInArrow")
+
+
+def test_rolling_counts_are_not_shuffled_after_their_blocks(spark, small_dir, capsys):
+    plan = plan_of(chronic.rolling_test(data.fault_log(spark, small_dir).events), capsys)
+    assert not re.search("hashpartitioning|rangepartitioning", plan)
+    assert "EqualTo(_closing,true)" in plan
+
+
+def test_the_risk_stage_shuffles_no_asset_and_writes_the_wide_table_once(
+    spark, small_dir, warehouse, capsys, monkeypatch
+):
+    stages.chronic_master(spark, small_dir, warehouse.root)
+    later, written, store = Warehouse(spark, warehouse.root), [], risk.materialize
+
+    def note(frame):
+        written.append((len(frame.columns), plan_of(frame, capsys)))
+        return frame
+
+    monkeypatch.setattr(risk, "materialize", lambda own: store(note(own)))
+    monkeypatch.setattr(later, "write_bucketed", lambda _, own: note(own))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assessment.score_risk(later)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [width > 3 for width, _ in written] == [False, True]
+    assert all("SortMergeJoin" in plan and "hashpartitioning" not in plan for _, plan in written)
