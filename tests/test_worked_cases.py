@@ -291,3 +291,25 @@ def test_a_fault_counts_whole_in_the_period_in_which_it_began(frame):
         ("year", date(2023, 1, 1), 1, 1, 600),
         ("year", date(2024, 1, 1), 4, 2, 11),
     ]
+
+
+def test_headline_figures_of_an_even_fleet_average_the_middle_two_ages(frame, risks):
+    ages = frame("age_days long", [(days,) for days in (900, 10, 41, 20, 200, 29)])
+    survival = frame("event int", [(1,), (0,), (1,), (1,), (0,)])
+    (found,) = reports.fleet_kpis(risks.where("asset_id != 'g'"), ages, survival).collect()
+    assert found.asDict() == {
+        "assets": 6,
+        "critical_assets": 3,
+        "critical_share": 0.5,
+        "urgent_assets": 2,
+        "chronic_assets": 4,
+        "mean_health": 30,
+        "mean_age_days": 200,
+        "median_age_days": 35,
+        "event_rate": 0.6,
+    }
+
+
+def test_headline_figures_of_an_empty_fleet_are_zero_or_null(frame, risks):
+    found = reports.fleet_kpis(risks.limit(0), frame("age_days long", []), frame("event int", []))
+    assert found.collect() == [(0, 0, None, 0, 0, None, None, None, None)]
