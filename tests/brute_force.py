@@ -33,6 +33,38 @@ def survival_at(duration, event, day) -> float:
     return np.prod([1 - event[duration == t].sum() / (duration >= t).sum() for t in days])
 
 
+def log_rank(duration, event, left) -> float:
+    """The tie-corrected chi-square between the rows on the `left` and the others."""
+    days = np.unique(duration[event == 1])[:, None]
+    at_risk, failing = duration >= days, (duration == days) & (event == 1)
+    size, failures, share = at_risk.sum(1), failing.sum(1), (at_risk & left).sum(1) / at_risk.sum(1)
+    excess = (failing & left).sum() - failures @ share
+    variance = (failures * share * (1 - share) * (size - failures) / np.maximum(size - 1, 1)).sum()
+    return excess**2 / variance if variance else 0.0
+
+
+def boosted_log_odds(values, label, trees: int, depth: int, step: float, least: int) -> np.ndarray:
+    """Plain boosting with a ridge of 1, trying every cut of every feature."""
+    margin = np.full(len(label), np.log(label.mean() / (1 - label.mean())))
+
+    def fit(rows):
+        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    def steps(rows, levels):
+        splits = [(rows & (own <= cut), rows & (own > cut)) for own in values.T for cut in set(own)]
+        splits = [sides for sides in splits if levels and min(map(np.sum, sides)) >= least]
+        best = max(splits, key=lambda sides: sum(map(fit, sides)), default=())
+        if sum(map(fit, best)) > fit(rows) + 1e-9:
+            return sum(steps(side, levels - 1) for side in best)
+        return rows * gradient[rows].sum() / (curvature[rows].sum() + 1)
+
+    for _ in range(trees):
+        chance = 1 / (1 + np.exp(-margin))
+        gradient, curvature = label - chance, chance * (1 - chance)
+        margin += step * steps(np.ones(len(label), bool), depth)
+    return margin
+
+
 def efron_likelihood(weights, z, duration, event) -> float:
     risk, total = np.exp(z @ weights), 0.0
     for day in np.unique(duration[event == 1]):

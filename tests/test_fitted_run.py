@@ -7,6 +7,7 @@ import pytest
 from gridwear.errors import MissingTableError
 from gridwear.models import planning
 from gridwear.plans import modelling, tables
+from gridwear.plans.job import uses_fitted_scores
 from gridwear.queries import stages
 from gridwear.sources.warehouse import Warehouse
 from tests import brute_force
@@ -97,8 +98,8 @@ def test_stored_models_score_a_changed_fleet_without_fitting(run, assets, wareho
     newcomers = (model_asset.selectExpr("*", f"'{n}' AS asset_id", f"'{n}' AS city") for n in "xy")
     for newcomer in newcomers:
         known = known.unionByName(newcomer)
-    warehouse.write_all({tables.FEATURES: known, tables.ENSEMBLE: run.read(tables.ENSEMBLE)})
-    for stored_part in (None, "number < 0", "number >= 0"):
+    warehouse.write(tables.FEATURES, known)
+    for stored_part in (None, "part != 'description'", "part != 'training'", "nvl(tree_no, 0) < 99"):
         if stored_part:
             warehouse.write(tables.MODELS, run.read(tables.MODELS).where(stored_part))
         with pytest.raises(MissingTableError):
@@ -112,6 +113,26 @@ def test_stored_models_score_a_changed_fleet_without_fitting(run, assets, wareho
     assert scores.loc["x"].notna().all() and scores.loc["x"].equals(scores.loc["y"])
 
 
+def test_scores_that_were_fitted_on_other_inputs_are_not_used(run, warehouse, caplog):
+    names = tables.ENSEMBLE, tables.FIT_INPUTS, tables.PREPARED_INPUTS
+    prepared = warehouse.write_all({name: run.read(name) for name in names})[names[-1]]
+    assert uses_fitted_scores(warehouse, delivered=False)
+    warehouse.write(tables.PREPARED_INPUTS, prepared.selectExpr("'newer' AS inputs", "versions"))
+    assert not uses_fitted_scores(warehouse, delivered=False) and "fit again" in caplog.text
+
+
+def test_scoring_by_earlier_models_leaves_a_run_as_it_was(spark, run, data_root, monkeypatch):
+    def fit_ensemble(earlier: Warehouse) -> None:
+        earlier.write(tables.MODELS, run.read(tables.MODELS))
+
+    monkeypatch.setattr(modelling, "fit_ensemble", fit_ensemble)
+    kept = tables.ENSEMBLE, tables.FITTED_SCORES, tables.CHRONIC_MASTER, tables.MODEL_COMPARISON
+    before = list(map(run.version, kept))
+    scored = stages.stored_model_scoring(spark, str(data_root / "sf0.01"), run.root)
+    assert scored.count() == run.read(tables.ASSET_MASTER).count()
+    assert list(map(run.version, kept)) == before and uses_fitted_scores(run, delivered=False)
+
+
 def test_recent_repeated_faults_raise_next_years_forecast(run, data_root):
     rows = modelling.forecast_faults(run).toPandas()
     test = rows[rows.is_test.eq(True)]

@@ -1,20 +1,21 @@
-"""The forest, the boosted classifiers and their explanations."""
+"""The boosted classifiers and their explanations."""
 
 import math
-from dataclasses import replace
-from datetime import date, datetime, timedelta
 from itertools import permutations
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
-from gridwear.models import backtests, forest, horizons, importance, leakage, shap
+from gridwear.models import boosting_passes, horizons, leakage, shap
+from gridwear.models.binning import Binning
 from gridwear.models.boosting import Booster
-from gridwear.models.classifiers import Binning, TrainingSet
+from gridwear.models.classifiers import fit_classifiers
 from gridwear.models.design import encode
+from gridwear.models.estimators import BoostedClassifier
 from tests import brute_force, lifetimes
 
 
@@ -23,99 +24,6 @@ def planted(spark):
     return lifetimes.planted_design(spark, 2000)
 
 
-@pytest.fixture(scope="module")
-def grown(planted):
-    return forest.fit_forest(planted[0], trees=30)
-
-
-def test_the_forest_is_calibrated_and_never_falls(planted, grown):
-    rows = planted[1]
-    pofs = grown.score().toPandas().pivot(index="asset_id", columns="horizon_months", values="pof")
-    assert (np.diff(pofs, prepend=0, append=1) >= 0).all()
-    for months in pofs:
-        survival = brute_force.survival_at(rows.duration_days, rows.event, 30 * months)
-        assert pofs[months].mean() == pytest.approx(1 - survival, abs=0.03)
-
-
-def test_the_forest_ranks_unseen_assets_nearly_as_well_as_the_truth(spark, grown):
-    design, rows = lifetimes.planted_design(spark, 1000, seed=2)
-    scored = grown.predict(design.rows.select("asset_id", design.values().alias("values")))
-    pof = [row.pofs[-1] for row in sorted(scored.collect())]
-    best = brute_force.concordance(
-        rows.duration_days, rows.event, 0.5 * rows.load - 0.3 * rows.care
-    )
-    assert brute_force.concordance(rows.duration_days, rows.event, pof) > best - 0.03
-
-
-def test_the_forest_does_not_depend_on_the_layout_of_its_rows(planted, grown):
-    shuffled = replace(planted[0], rows=planted[0].rows.repartition(5, "load"))
-    assert sorted(
-        forest.fit_forest(shuffled, trees=30).score().collect()
-    ) == sorted(grown.score().collect())
-
-
-def test_only_the_leaf_size_ends_a_tree(spark):
-    # Each of 14 flags is worth setting apart, but only one at a time, so the tree is a long chain.
-    flags = {f"flag{group}": (F.col("id") % 30 == group).cast("int") for group in range(14)}
-    fleet = spark.range(3000).withColumns(
-        {"asset_id": F.col("id").cast("string"), "event": sum(flags.values())}
-    )
-    copies = {f"{name}_{copy}": flag for name, flag in flags.items() for copy in range(2)}
-    fleet = fleet.withColumns({**copies, "duration_days": 900 - 800 * F.col("event").cast("long")})
-    grove = forest.fit_forest(encode(fleet, list(copies), []), trees=3).groves.first()
-    nodes, _ = forest.unpack(grove.model)
-    level, depth = nodes.roots, 0
-    while len(level := nodes.children[level[nodes.feature[level] >= 0]].ravel()):
-        depth += 1
-    assert depth > 10
-
-
-def test_a_forest_in_several_groves_scores_like_one_in_a_single_grove(planted, grown):
-    groves = forest.fit_forest(planted[0], trees=20, nodes_per_grove=2400)
-    assert groves.grove_sizes == (12, 8)
-    keys = ["asset_id", "horizon_months"]
-    several, single = (f.score().toPandas().sort_values(keys).pof.values for f in (groves, grown))
-    assert np.abs(several - single).mean() < 0.04
-
-
-def test_shuffling_is_a_permutation(frame, many_blocks):
-    assets = frame("asset_id string, values int", [(str(index), index) for index in range(500)])
-    pairs = importance.with_donors(assets, size=500, seed=1).toPandas()
-    assert sorted(pairs.donated) == list(range(500))
-    assert abs(pairs["values"].corr(pairs.donated)) < 0.15
-
-
-def test_permutation_importance_equals_rescoring_every_asset(planted, grown):
-    found = importance.permutation_importance(grown).toPandas().set_index("feature")
-    assert found.sort_values("importance_rank").index[:2].tolist() == ["load", "care"]
-    second = F.transform(
-        "values", lambda own, slot: F.when(slot == 1, F.col("donated")[1]).otherwise(own)
-    )
-    shuffled = importance.with_donors(
-        grown.assets, planted[0].size, 42
-    ).withColumn("values", second)
-    rows = grown.predict(shuffled).toPandas()
-    expected = brute_force.concordance(rows.duration_days, rows.event, rows.pofs.str[-1])
-    assert found.shuffled_concordance["care"] == pytest.approx(expected, abs=1e-12)
-
-
-def test_importances_are_compared_on_one_scale(frame):
-    by_forest = frame(
-        "feature string, importance double", [("a", 0.2), ("b", -0.1), ("c", None), ("d", -0.2)]
-    )
-    by_shap = frame(
-        "feature string, mean_abs_shap double", [("a", 1.0), ("b", 0.5), ("c", 4.0), ("d", 0.0)]
-    )
-    compared = importance.compare_importances(by_forest, by_shap, top=2)
-    verdicts = compared.select("feature", "listed", "mean_scaled", "overall_rank")
-    assert sorted(verdicts.collect()) == [
-        ("a", True, 0.625, 1),
-        ("b", True, -0.25, 3),
-        ("c", True, 0.5, 2),
-        ("d", False, 0, None),
-    ]
-
-
 @pytest.fixture(scope="module")
 def classifiers(planted):
     return horizons.fit_horizons(planted[0], [36, 600], horizons.default_boosters(trees=6))
@@ -141,12 +49,52 @@ def test_boosters_stay_calibrated_when_few_cells_hold_all_rows(planted):
     assert pofs == pytest.approx([label, label], abs=0.002)
 
 
-def test_one_task_and_many_grow_the_same_trees(planted, many_blocks):
-    design, booster = planted[0], Booster(trees=11, depth=2, feature_share=0.5)
-    training = TrainingSet(Binning.of(design), design.rows.withColumn("label", F.col("event")))
-    values = planted[1][design.columns].to_numpy()
-    one, many = (training.fit(booster, limit).log_odds(values) for limit in (10**6, 0))
-    assert np.array_equal(one, many) and one.std() > 0
+@pytest.fixture(scope="module")
+def labelled(planted):
+    return planted[0].rows.withColumns({"label": F.col("event"), "values": planted[0].values()})
+
+
+def test_boosting_equals_a_plain_version_and_overlapping_trees_lose_nothing(planted, labelled):
+    plain = Booster(trees=4, depth=3, step_size=0.3, overlap=False)
+    boosters = [plain, Booster(overlap=False), Booster(), Booster(symmetric=True)]
+    ((short, *long),) = fit_classifiers([(labelled, boosters)])
+    values, label = planted[1][planted[0].columns].to_numpy(), planted[1].event.to_numpy()
+    expected = brute_force.boosted_log_odds(values, label, trees=4, depth=3, step=0.3, least=20)
+    np.testing.assert_allclose(short.log_odds(values), expected, atol=1e-4)
+    losses = [np.logaddexp(0, (1 - 2 * label) * own.log_odds(values)).mean() for own in long]
+    assert losses[1] == pytest.approx(losses[0], rel=0.01)
+    assert losses[2] == pytest.approx(losses[0], rel=0.1)
+    for tree in long[2].trees:
+        splits = list(zip(tree.feature, tree.cut))
+        assert all(len(set(splits[size - 1 : 2 * size - 1])) == 1 for size in (1, 2, 4, 8))
+
+
+def test_all_models_share_their_passes_and_grow_as_in_one_task(labelled, monkeypatch):
+    boosters = Booster(9, feature_share=0.5), Booster(5, symmetric=True), Booster(2, overlap=False)
+    parts = [labelled, labelled.where("label = 0"), labelled.where("load > 0")]
+    trainings, passes = [(rows, boosters) for rows in parts], []
+    add_up = boosting_passes.sums_by_key
+    monkeypatch.setattr(boosting_passes, "sums_by_key", lambda *a: passes.append(1) or add_up(*a))
+    monkeypatch.setattr(boosting_passes, "PASSES_PER_MARGIN_UPDATE", 7)
+    alone, shared = (
+        [own.as_json() for by_table in fit_classifiers(trainings, **limits) for own in by_table]
+        for limits in ({}, {"small_work": 0, "block_values": 5000})
+    )
+    assert alone == shared and len(set(alone)) == 7
+    assert len(passes) == 9 + 3
+
+
+def test_the_booster_is_an_estimator_that_can_be_tuned_saved_and_loaded(planted, tmp_path):
+    design, rows = planted
+    booster = BoostedClassifier(featuresCol="x", labelCol="event", probabilityCol="chances")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=design.columns, outputCol="x"), booster])
+    pipeline.fit(design.rows, {booster.trees: 7}).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    classifier, scored = model.stages[1].classifier, model.transform(design.rows).sort("asset_id")
+    log_odds = classifier.log_odds(rows[design.columns].to_numpy())
+    chances, predictions = zip(*scored.select("chances", "prediction").collect())
+    np.testing.assert_allclose([np.log(own[1] / own[0]) for own in chances], log_odds, atol=1e-12)
+    assert len(classifier.trees) == 7 and np.array_equal(predictions, log_odds > 0)
 
 
 def test_bins_hold_equal_shares_and_a_narrow_range_keeps_its_feature(spark):
@@ -158,17 +106,19 @@ def test_bins_hold_equal_shares_and_a_narrow_range_keeps_its_feature(spark):
         "id + 1 AS duration_days",
     )
     design = encode(town, ["noise", "latitude"], [])
-    bins = Binning.of(design, max_bins=8).apply(design.rows).groupBy(F.col("bins")[1]).count()
-    assert sorted(bins.collect()) == [(number, 250) for number in range(8)]
+    rows = design.rows.select(design.values().alias("values"))
+    bins = Binning.of(rows, max_bins=8).bins(np.stack(rows.toPandas()["values"]))
+    assert np.bincount(bins[:, 1]).tolist() == [250] * 8
     first = leakage.audit_leakage(design, trees=3).where("importance_rank = 1").first()
     assert (first.feature, first.importance) == ("latitude", 1)
 
 
-def test_attributions_are_shapley_values(planted, classifiers):
-    design, classifier = planted[0], classifiers.fitted[36]["pof_a"]
+@pytest.mark.parametrize("name", ["pof_a", "pof_b"])
+def test_attributions_are_shapley_values(planted, classifiers, name):
+    design, classifier = planted[0], classifiers.fitted[36][name]
 
     def expected_output(tree, node, row, known):
-        if node >= len(tree.feature):
+        if node >= len(tree.feature) or not tree.rows[node]:
             return tree.value[node]
         children, feature = [2 * node + 1, 2 * node + 2], tree.feature[node]
         outputs = [expected_output(tree, child, row, known) for child in children]
@@ -203,63 +153,3 @@ def test_the_audit_finds_a_feature_that_is_the_label(planted):
     assert found.auc_power["care"] == pytest.approx(1 - brute_force.auc(rows.event, rows.care))
     assert found.abs_corr["care"] == pytest.approx(-rows.care.corr(rows.event))
     assert not found.corr_suspect["care"] and not found.auc_suspect["care"]
-
-
-@pytest.fixture(scope="module")
-def snapshot(spark):
-    """Made-up forecasting rows: past faults predict the label, and the oldest never fail."""
-    random, size = np.random.default_rng(5), 1202
-    faults = random.poisson(3, size)
-    fails = random.random(size) < 1 / (1 + np.exp(3.5 - faults))
-    rows = {
-        "cutoff": date(2024, 1, 1),
-        "asset_id": [f"a{index:04d}" for index in range(size)],
-        "asset_type": random.choice(["Hat", "Trafo", None], size),
-        "installed_at": [
-            datetime(2000, 1, 1) + timedelta(days=index // 7) for index in range(size)
-        ],
-        "past_faults": faults,
-        "label": (fails & (np.arange(size) >= 302)).astype("int32"),
-        **{
-            name: random.integers(0, 3, size)
-            for name in ("age_days", "mtbf_days", "days_since_fault")
-        },
-    }
-    return spark.createDataFrame(pd.DataFrame(rows))
-
-
-def test_the_expanding_backtest_skips_folds_with_one_label(snapshot):
-    backtest = backtests.expanding_backtest(snapshot, Booster(trees=2))
-    folds = dict(list(backtest.scores.toPandas().groupby("test_fold")))
-    assert {number: len(rows) for number, rows in folds.items()} == {2: 300, 3: 300}
-    aucs = [brute_force.auc(rows.label, rows.pof) for rows in folds.values()]
-    assert [rows.fold_auc.iloc[0] for rows in folds.values()] == pytest.approx(aucs)
-    assert min(aucs) > 0.7
-    summary = backtest.summary.first()
-    assert (summary.mean_fold_auc, summary.deviation_fold_auc) == pytest.approx(
-        (np.mean(aucs), np.std(aucs))
-    )
-
-
-def test_horizon_classifiers_hold_up_on_younger_assets(planted):
-    summary = backtests.horizon_backtest(
-        planted[0], [12], Booster(trees=2), folds=2
-    ).collect()
-    assert sorted(row[:2] for row in summary) == [(12, 1), (12, 2)]
-    assert summary[0].mean_fold_auc > 0.6
-
-
-def test_a_snapshot_without_failures_is_scored_but_not_judged(snapshot):
-    scores = backtests.holdout_backtest(snapshot.where("label = 0")).scores
-    assert scores.select("pof", "test_auc", "test_ap").distinct().collect() == [(0, None, None)]
-
-
-def test_the_holdout_backtest_is_judged_on_its_test_rows(snapshot):
-    backtest = backtests.holdout_backtest(snapshot)
-    rows = backtest.scores.toPandas().query("is_test")
-    assert rows.test_auc.iloc[0] == pytest.approx(brute_force.auc(rows.label, rows.pof))
-    assert rows.test_ap.iloc[0] == pytest.approx(
-        brute_force.average_precision(rows.label, rows.pof)
-    )
-    assert rows.test_auc.iloc[0] > 0.7
-    assert backtest.summary.first().row_count == 1202
