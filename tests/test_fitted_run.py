@@ -99,7 +99,7 @@ def test_stored_models_score_a_changed_fleet_without_fitting(run, assets, wareho
     for newcomer in newcomers:
         known = known.unionByName(newcomer)
     warehouse.write(tables.FEATURES, known)
-    for stored_part in (None, "part != 'description'", "part != 'training'", "nvl(tree_no, 0) < 99"):
+    for stored_part in (None, "part != 'description'", "part != 'training'", "nvl(tree_no, 0) < 9"):
         if stored_part:
             warehouse.write(tables.MODELS, run.read(tables.MODELS).where(stored_part))
         with pytest.raises(MissingTableError):
