@@ -3,16 +3,20 @@
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less
 at each level. A container's points are discounted by the share of its text that is links. The
 best container is kept, together with those of its siblings that look like more of the same.
+
+A class or an id that hints at furniture only lowers the scores under it. Whatever holds the best
+container stays in spite of its name, and a faint hint inside it needs the evidence of the text.
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridwear.llm.batches import map_slices
 from gridwear.llm.columns import whole_text
-from gridwear.llm.page_tree import CONTAINERS, PARAGRAPHS, Element, Page
+from gridwear.llm.page_tree import CONTAINERS, PARAGRAPHS, Element, Hint, Page
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SENTENCE_CHARS = 25
@@ -21,13 +25,18 @@ SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
-# Some sites wrap the whole page in a form. One with this much text is not taken for furniture.
-WRAPPING_FORM_CHARS = 1000
+HINT_SHARES = {Hint.NONE: 1, Hint.FAINT: 1 / 3, Hint.FIRM: 1 / 5}
+# About what one good paragraph earns. No amount of text under a firm hint scores more.
+PARAGRAPH_POINTS = 3
+# Some sites wrap the whole page in a form. One with this share of the text hints at nothing.
+WRAPPING_FORM_SHARE = 0.9
 
 _COMMAS = ",，、،"
 # Containers that are parts of a text and never the whole of it.
 _PARTS = frozenset("ul ol dl blockquote figure hgroup header table thead tbody tr".split())
 
+Block = tuple[Element, str, int]
+
 
 def _points(text: str) -> float:
     if len(text) < SENTENCE_CHARS:
@@ -53,45 +62,72 @@ def _with_descendants(page: Page, roots) -> set[Element]:
     return found
 
 
-def _prose_blocks(page: Page) -> list[tuple[Element, str, int]]:
-    """The blocks outside furniture. Whatever wraps the main part of the page is not furniture."""
-    chars = _subtree_totals(page, ((element, len(text)) for element, text, _ in page.blocks))
-    landmarks = (e for e in page.elements if e.is_main or (e.tag == "h1" and e.article))
-    wrappers = _subtree_totals(page, ((element, 1) for element in landmarks))
-    form_limit = max(WRAPPING_FORM_CHARS, 0.9 * chars[page.elements[0]])
-    furniture = _with_descendants(
-        page,
-        (
-            element
-            for element in page.elements
-            if element.is_furniture
-            and element not in wrappers
-            and not (element.tag == "form" and chars[element] >= form_limit)
-        ),
-    )
-    return [block for block in page.blocks if block[0] not in furniture]
+def _lineage(page: Page, elements) -> set[Element]:
+    """Some elements and all their ancestors."""
+    return set(_subtree_totals(page, ((element, 1) for element in elements)))
+
+
+def _wrappers(page: Page) -> set[Element]:
+    """Whatever holds the declared main part of the page, or is a form around all of it."""
+    landmarks = [e for e in page.elements if e.is_main or (e.tag == "h1" and e.article)]
+    if forms := [element for element in page.elements if element.tag == "form"]:
+        chars = _subtree_totals(page, ((element, len(text)) for element, text, _ in page.blocks))
+        least = WRAPPING_FORM_SHARE * chars[page.elements[0]]
+        landmarks += [form for form in forms if chars[form] >= least and not form.in_content]
+    return _lineage(page, landmarks)
 
 
 class _ScoredPage:
-    def __init__(self, page: Page):
-        self.page, self.blocks = page, _prose_blocks(page)
-        self.chars = _subtree_totals(page, ((e, len(text)) for e, text, _ in self.blocks))
-        self.linked = _subtree_totals(page, ((e, linked) for e, _, linked in self.blocks))
+    """Some blocks of a page, scored as if its `wrappers` had no hints."""
+
+    def __init__(self, page: Page, blocks: list[Block], wrappers: set[Element]):
+        self.page, self.blocks, self.wrappers = page, blocks, wrappers
+        self.hints = {None: Hint.NONE}
+        for element in page.elements:
+            self.hints[element] = max(self.hints[element.parent], self.own_hint(element))
+        self.chars = _subtree_totals(page, ((e, len(text)) for e, text, _ in blocks))
+        self.linked = _subtree_totals(page, ((e, linked) for e, _, linked in blocks))
+        self.paragraphs = _subtree_totals(page, ((e, e.tag in PARAGRAPHS) for e, _, _ in blocks))
         self.points = Counter()
-        for element, text, _ in self.blocks:
-            ancestor = element.parent if element.tag in PARAGRAPHS else element
-            points = _points(text)
+        for element, text, linked in blocks:
+            passes_on = element.tag in PARAGRAPHS and self.own_hint(element) != Hint.FIRM
+            ancestor = element.parent if passes_on else element
+            points = _points(text) * (1 - linked / len(text)) * HINT_SHARES[self.hints[element]]
             for share in ANCESTOR_SHARES:
                 self.points[ancestor] += points * share
-                if not (ancestor := ancestor.parent):
+                if self.own_hint(ancestor) == Hint.FIRM or not (ancestor := ancestor.parent):
                     break
 
+    def own_hint(self, element: Element) -> Hint:
+        return Hint.NONE if element in self.wrappers else element.hint
+
     def link_density(self, element: Element) -> float:
         return self.linked[element] / self.chars[element]
 
     def score(self, element: Element) -> float:
-        bonus = CONTENT_BONUS if element.looks_like_content else 0
-        return (self.points[element] + bonus) * (1 - self.link_density(element))
+        hint = self.hints[element]
+        bonus = CONTENT_BONUS * HINT_SHARES[hint] if element.looks_like_content else 0
+        score = (self.points[element] + bonus) * (1 - self.link_density(element))
+        return min(score, PARAGRAPH_POINTS) if hint == Hint.FIRM else score
+
+    def without_hinted(self) -> "_ScoredPage":
+        """The page scored again, without the hinted elements that the first scores do not save."""
+        has_content = any(e.in_content and self.hints[e] < Hint.FIRM for e in self.page.elements)
+
+        def can_win(element: Element) -> bool:
+            is_long = self.paragraphs[element] > 1
+            return self.hints[element] < Hint.FIRM or (is_long and not has_content)
+
+        def is_borne_out(element: Element) -> bool:
+            if element.hint == Hint.FIRM or self.link_density(element) > PROSE_LINK_DENSITY:
+                return True
+            return not self.paragraphs[element] and self.chars[element] < 4 * SENTENCE_CHARS
+
+        top = max(filter(can_win, self.points), key=self.score, default=self.page.elements[0])
+        wrappers = self.wrappers | _lineage(self.page, [top])
+        hinted = (e for e in self.chars if e not in wrappers and e.hint)
+        dropped = _with_descendants(self.page, filter(is_borne_out, hinted))
+        return _ScoredPage(self.page, [b for b in self.blocks if b[0] not in dropped], wrappers)
 
     def best_container(self) -> Element:
         """The top scorer, the first on ties, widened to the whole of which it is a part."""
@@ -109,6 +145,8 @@ class _ScoredPage:
         if self.link_density(sibling) > PROSE_LINK_DENSITY:
             return False
         alike = (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+        if sibling.hint and not alike:
+            return False
         if best.tag == "article" or best.is_main:
             return alike and self.points[sibling] >= SIBLING_SHARE * self.score(best)
         return (
@@ -118,6 +156,14 @@ class _ScoredPage:
             or self.score(sibling) >= max(SIBLING_POINTS, SIBLING_SHARE * self.score(best))
         )
 
+    def headline(self, kept: set[Element]) -> list[Element]:
+        """The last main heading before a text that has none, if it is marked as content."""
+        if any(element.tag == "h1" for element in kept):
+            return []
+        before = takewhile(lambda element: element not in kept, (own[0] for own in self.blocks))
+        headings = [element for element in before if element.tag == "h1"]
+        return [e for e in headings[-1:] if e.in_content or e.parent.looks_like_content]
+
     def article(self) -> list[str]:
         if not self.blocks:
             return []
@@ -128,16 +174,21 @@ class _ScoredPage:
         kept = _with_descendants(self.page, roots)
         menus = [e for e in containers if e in kept and self.link_density(e) >= MENU_LINK_DENSITY]
         in_menus = _with_descendants(self.page, menus)
+        kept.update(self.headline(kept))
         return [
             text
             for element, text, linked in self.blocks
-            if element in kept and not (linked and element in in_menus)
+            if element in kept and not (linked and element in in_menus and element.tag != "h1")
         ]
 
 
 def main_text(html: str) -> str:
     """The article of one page, as `extract_main_text` describes it."""
-    return "\n\n".join(_ScoredPage(Page(html)).article())
+    wrappers = _wrappers(page := Page(html))
+    declared = (e for e in page.elements if e.is_furniture and e not in wrappers)
+    furniture = _with_descendants(page, declared)
+    blocks = [block for block in page.blocks if block[0] not in furniture]
+    return "\n\n".join(_ScoredPage(page, blocks, wrappers).without_hinted().article())
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from enum import IntEnum
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,18 +29,27 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
 
-# What marks the furniture around an article: tags, ARIA roles, and words in a class or an id.
-_FURNITURE_TAGS = frozenset("header footer nav aside menu dialog form".split())
+# The tags and ARIA roles that declare the furniture around an article.
+_FURNITURE_TAGS = frozenset("header footer nav aside menu dialog".split())
 _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search toolbar""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies disqus footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# Words in a class or an id that hint at furniture: those that mean little else, and all of them.
+_TELLING_WORDS = frozenset(
+    """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies disqus footer gdpr navbar newsletter pagination
+    popup promo signup sponsor sponsored subscribe""".split()
+)
+_FURNITURE_WORDS = _TELLING_WORDS | frozenset(
+    """banner header masthead menu modal nav navigation notice pager related replies reply respond
+    share sharing sidebar social toolbar topbar widget""".split()
+)
+# Words that only say where or in what shape something is.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container global icons inner item left links list
+    page panel posts primary reader right secondary section site slot stories top unit user wrap
+    wrapper""".split()
 )
 # Names such as "has-sidebar" or "tag-cookies" describe an element; they do not say what it is.
 _QUALIFIERS = frozenset("has with without no and tag category".split())
@@ -50,12 +60,32 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
-def _name_words(attributes: dict) -> set[str]:
-    words = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        parts = {word.lower() for word in _NAME_WORDS.findall(name)}
-        words |= set() if parts & _QUALIFIERS else parts
-    return words
+class Hint(IntEnum):
+    """How strongly an element's names suggest that it is furniture."""
+
+    NONE = 0
+    FAINT = 1
+    FIRM = 2
+
+
+def _names(value: str | None) -> list[set[str]]:
+    """The words of each name in a class or an id."""
+    names = ({word.lower() for word in _NAME_WORDS.findall(own)} for own in (value or "").split())
+    return [words for words in names if not words & _QUALIFIERS]
+
+
+def _hint(words: set[str], in_content: bool, can_tell: bool) -> Hint:
+    """Firm for a name like "ad-slot" that says nothing else; faint for one like "related-work"."""
+    signs, names_content = words & _FURNITURE_WORDS, bool(words & _CONTENT_WORDS)
+    if in_content or (names_content and "main" not in words):
+        signs -= {"header"}
+    if not signs:
+        return Hint.NONE
+    # Page builders put everything in widgets, and "content-sidebar" is a layout of both.
+    if signs == {"widget"} or (signs == {"sidebar"} and names_content):
+        return Hint.FAINT
+    says_nothing_else = not words - _FURNITURE_WORDS - _LAYOUT_WORDS - _CONTENT_WORDS
+    return Hint.FIRM if says_nothing_else or (can_tell and signs & _TELLING_WORDS) else Hint.FAINT
 
 
 def _is_hidden(attributes: dict) -> bool:
@@ -70,29 +100,40 @@ class Element:
     """A node of the tree, with what its tag and attributes suggest about its purpose."""
 
     def __init__(self, tag: str, attributes: dict, parent: "Element | None"):
-        # The ids of headings repeat their wording, which may be about cookies or menus.
-        words = _name_words(attributes) if attributes and tag not in HEADINGS else set()
         self.tag, self.parent, self.style_class = tag, parent, attributes.get("class")
         self.block = self if parent is None or tag in _BLOCK_LEVEL else parent.block
         self.article = self if tag == "article" else parent and parent.article
         self.is_main = tag == "main" or attributes.get("role") == "main"
-        self.looks_like_content = self.is_main or tag == "article" or bool(words & _CONTENT_WORDS)
-        signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if self.article:
-            signs -= {"header"}
-        self.is_furniture = tag not in ("html", "body") and (
-            bool(signs) or attributes.get("role") in _FURNITURE_ROLES
-        )
-        self.is_silent = parent is not None and (
-            parent.is_silent
-            or tag in _NOT_PROSE
-            or (self.is_furniture and self.block is not self)
-            or (bool(attributes) and tag not in ("html", "body") and _is_hidden(attributes))
-        )
+        self.looks_like_content = self.is_main or tag == "article"
+        self.in_content = self.looks_like_content or bool(parent and parent.in_content)
+        self.hint = Hint.FIRM if tag == "form" else Hint.NONE
+        self.is_furniture = tag in _FURNITURE_TAGS and not (tag == "header" and self.in_content)
+        self.is_silent = parent is not None and (parent.is_silent or tag in _NOT_PROSE)
+        if attributes and tag not in ("html", "body"):
+            self._read(attributes)
+        self.in_hinted_span = self.block is not self and bool(self.hint or parent.in_hinted_span)
+
+    def _read(self, attributes: dict) -> None:
+        # The names of headings repeat their wording, which may be about cookies or menus.
+        named = {} if self.tag in HEADINGS else attributes
+        classes, ids = _names(named.get("class")), _names(named.get("id"))
+        plain = (own for own in classes + ids if not _hint(own, self.in_content, False))
+        self.looks_like_content |= any(words & _CONTENT_WORDS for words in plain)
+        hints = [_hint(words, self.in_content, not self.looks_like_content) for words in classes]
+        self.hint = max([self.hint, *hints, *(_hint(own, self.in_content, False) for own in ids)])
+        self.is_furniture &= not (self.tag == "header" and self.looks_like_content)
+        self.is_furniture |= attributes.get("role") in _FURNITURE_ROLES
+        self.is_silent |= _is_hidden(attributes)
+        # In preformatted code, a class like "comment" is only colouring.
+        if self.block is not self and self.block.tag != "pre":
+            self.is_silent |= self.is_furniture or any(own & _TELLING_WORDS for own in classes)
 
 
 class Page(HTMLParser):
-    """`elements` lists parents before children; `blocks` is (element, text, linked characters)."""
+    """`elements` lists parents before children; `blocks` is (element, text, linked characters).
+
+    Inline elements that hint at furniture count only as part of some other text.
+    """
 
     def __init__(self, html: str):
         super().__init__()
@@ -101,7 +142,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[Element, str, int]] = []
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._linked, self._in_link, self._after_break = 0, False, False
+        self._linked, self._has_own_text, self._in_link, self._after_break = 0, False, False, False
         self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         # A tag or comment that never ends is dropped, as in a browser. Closing would turn it into
         # text, in quadratic time.
@@ -135,6 +176,7 @@ class Page(HTMLParser):
         if not self._current.is_silent:
             self._pieces.append(data)
             self._linked += len(data) if self._in_link else 0
+            self._has_own_text |= not (self._current.in_hinted_span or data.isspace())
             self._after_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -163,6 +205,6 @@ class Page(HTMLParser):
             self._current = self._current.parent
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if self._has_own_text and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append((self._current.block, text, min(self._linked, len(text))))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._has_own_text = [], 0, False

@@ -49,8 +49,51 @@ def test_blocks_are_decoded_tidied_and_kept_in_order():
     assert main_text(html).split("\n\n") == blocks
 
 
-def test_a_form_around_the_whole_page_is_no_furniture():
-    assert main_text(f"<form><div>{STORY * 10}</div></form>").count(ONE) == 10
+@pytest.mark.parametrize("stories", [1, 10])
+def test_a_form_around_the_whole_page_is_no_furniture(stories):
+    assert main_text(f"<form><div>{STORY * stories}</div></form>").count(ONE) == stories
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class="widget Blog"><div class="entry-content"><h2>T</h2>{STORY}</div></div>',
+        f'<div class="content-sidebar-wrap"><article><h2>T</h2>{STORY}</article></div>',
+        f'<article class="post comments-open"><h2>T</h2>{STORY}</article>',
+        f'<main><article><h1>T</h1><div class="builder-widget-container">{STORY}</div></main>',
+        f'<article><h1>T</h1><p>{ONE}<section id="related-work"><p>{TWO}</section></article>',
+        f'<article><h1>T</h1><p>{ONE}<div id="online-advertising"><p>{TWO}</div></article>',
+        f"<main><header><h1>T</h1></header>{STORY}</main>",
+        f"<main><header><h1>T</h1></header><article>{STORY}</article></main>",
+        f'<div class="post-header"><h1>T</h1></div><div class="post-body">{STORY}</div>',
+        f'<article><header><h1><a href="/t">T</a></h1></header>{STORY}</article>',
+        f'<div class="right-sidebar"><div class="story"><h1>T</h1>{STORY}</div></div>',
+        f'<article><h1>T</h1>{STORY}<div class="share-this"><a href=x>Share</a> it</div></article>',
+        f'<article><h1>T</h1>{STORY}<div id="comments"><p>{NOISE}<p>{NOISE}</div></article>',
+    ],
+    ids=range(13),
+)
+@pytest.mark.parametrize("surrounded", [False, True])
+def test_a_name_that_only_sounds_like_furniture_loses_no_text(html, surrounded):
+    before = f'<div class="site-header"><h1>Site</h1></div><div><ul>{LINKS}</ul></div>'
+    after = f'<div class="sidebar">{NOISE}</div><div id="comments">' + f"<div><p>{NOISE}</div>" * 99
+    assert main_text(before + html + after if surrounded else html) == f"T\n\n{ONE}\n\n{TWO}"
+
+
+def test_a_hinted_span_stays_only_inside_other_text():
+    html = """<article><p>Press the <span class="menu">File</span> entry<b class="ad">Buy</b></p>
+        <p><span class="share">Share</span></p><pre>x <i class="comment"># why</i></pre>"""
+    assert main_text(html) == "Press the File entry\n\nx # why"
+
+
+@pytest.mark.parametrize("rest", ["", f"<p>{NOISE}</div><article></article>"])
+def test_a_notice_is_not_taken_for_a_missing_article(rest):
+    assert main_text(f'<div class="cookie-banner"><p>{NOISE}{rest}') == ""
+
+
+def test_of_equal_containers_the_first_wins():
+    apart = f"</article><ul>{LINKS}</ul></div><div><ul>{LINKS}</ul><article>"
+    assert main_text(f"<div><article><p>{ONE}{apart}<p>{ONE.upper()}") == ONE
 
 
 @settings(max_examples=500, deadline=None)
