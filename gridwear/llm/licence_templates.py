@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 NO_LICENCE, UNKNOWN = "none", "unknown"
@@ -14,6 +15,21 @@ class Family(NamedTuple):
     sentences: tuple[str, ...] = ()
 
 
+# The short and the written-out forms of the terms that can follow "Attribution".
+_NON_COMMERCIAL = ("NC", "NonCommercial", "Non-Commercial")
+_SHARE_ALIKE = ("SA", "ShareAlike", "Share Alike")
+_NO_DERIVATIVES = ("ND", "NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")
+
+
+def _creative_commons(*terms: Sequence[str]) -> tuple[str, ...]:
+    """The names of the attribution licence with some further terms, in all their spellings."""
+    short = "-".join(["BY", *(forms[0] for forms in terms)])
+    written = ["-".join(own) for own in product(["Attribution"], *(forms[1:] for forms in terms))]
+    prefixes = ("Creative Commons ", "CC ", "") if terms else ("Creative Commons ",)
+    named = map("".join, product(prefixes, written))
+    return f"CC {short}", f"creativecommons.org/licenses/{short.lower()}", *named
+
+
 # Names and sentences as the licences and their standard notices publish them.
 FAMILIES = {
     "mit": Family(
@@ -27,11 +43,13 @@ FAMILIES = {
         ),
     ),
     "apache": Family(
-        ("Apache License", "Apache Software License", "Apache-2.0"),
+        ("Apache License", "Apache Software License", "Apache-2.0", "apache.org/licenses"),
         (
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
             "Unless required by applicable law or agreed to in writing, software distributed under "
             'the License is distributed on an "AS IS" BASIS.',
+            "See the License for the specific language governing permissions and limitations under "
+            "the License.",
         ),
     ),
     "bsd": Family(
@@ -41,6 +59,8 @@ FAMILIES = {
             "permitted provided that the following conditions are met.",
             "Redistributions of source code must retain the above copyright notice, this list of "
             "conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list "
+            "of conditions and the following disclaimer.",
         ),
     ),
     "isc": Family(
@@ -68,37 +88,20 @@ FAMILIES = {
         ),
     ),
     "epl": Family(("Eclipse Public License", "EPL")),
-    "cc-by": Family(("CC BY", "Creative Commons Attribution", "creativecommons.org/licenses/by")),
-    "cc-by-sa": Family(
-        (
-            "CC BY-SA",
-            "Creative Commons Attribution-ShareAlike",
-            "creativecommons.org/licenses/by-sa",
-        )
-    ),
-    "cc-by-nd": Family(
-        (
-            "CC BY-ND",
-            "Creative Commons Attribution-NoDerivatives",
-            "Creative Commons Attribution-NoDerivs",
-        )
-    ),
+    "cc-by": Family(_creative_commons()),
+    "cc-by-sa": Family(_creative_commons(_SHARE_ALIKE)),
+    "cc-by-nd": Family(_creative_commons(_NO_DERIVATIVES)),
     "cc-by-nc": Family(
-        (
-            "CC BY-NC",
-            "CC BY-NC-SA",
-            "CC BY-NC-ND",
-            "Creative Commons Attribution-NonCommercial",
-            "Creative Commons Attribution-NonCommercial-ShareAlike",
-            "Creative Commons Attribution-NonCommercial-NoDerivatives",
-            "creativecommons.org/licenses/by-nc",
-        )
+        _creative_commons(_NON_COMMERCIAL)
+        + _creative_commons(_NON_COMMERCIAL, _SHARE_ALIKE)
+        + _creative_commons(_NON_COMMERCIAL, _NO_DERIVATIVES)
+        + _creative_commons(_NO_DERIVATIVES[:3:2], _NON_COMMERCIAL[:2])
     ),
     "public-domain": Family(
         ("CC0", "Creative Commons Zero", "Unlicense"),
         (
             "This is free and unencumbered software released into the public domain.",
-            "This work is in the public domain.",
+            "is in the public domain.",
             "This work has been dedicated to the public domain.",
         ),
     ),
@@ -142,6 +145,8 @@ _NOTICES = (
     "Licensed under the {}; you may not use this file except in compliance with the License.",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "Photo by a reader, {}",
+    "See the {} for more details.",
 )
 _VERSIONS = ("", "", "", " 4.0", " 3.0", " 2.1", " 1.0", ", version 3", ", Version 2.0", " v2")
 # Made-up sentences that use the words of licences without granting or reserving anything.
@@ -166,6 +171,14 @@ _MERE_MENTIONS = (
     "The program is distributed to schools as part of the project.",
     "See the source code for details; the article was published without it.",
 )
+# Made-up sentences that name a licence without putting anything under it.
+_DISCUSSIONS = (
+    "The talk compared the {} with its rivals.",
+    "Lawyers still argue about the history of the {}.",
+    "What is the difference between the {} and a patent?",
+    "Critics say that the {} is too long.",
+    "The {} was written many years ago and is popular.",
+)
 # Words that stray into prose one by one, where they mean nothing legal.
 _STRAY_WORDS = "MIT Apache ISC BSD GNU MPL EPL Mozilla Eclipse license license licensed".split()
 
@@ -178,7 +191,8 @@ def _statement(label: str, chance: random.Random) -> str:
     names, sentences = FAMILIES.get(label, _OTHER_LICENCES)
     if not names or (sentences and chance.random() < 0.3):
         return chance.choice(sentences)
-    name = chance.choice(names)
+    # The first name is the usual one, however many spellings follow it.
+    name = chance.choice(names[: chance.choice((1, len(names), len(names)))])
     if label == UNKNOWN and chance.random() < 0.7:
         kind = chance.choice(("License", "Public License", "Software License", "Community License"))
         name = f"{_made_up_word(chance)} {kind}"
@@ -194,6 +208,9 @@ def training_paragraphs(count: int, background: Sequence[str], seed: int) -> lis
         return chance.choice(background if background and chance.random() < 0.6 else _MERE_MENTIONS)
 
     def no_notice() -> str:
+        if chance.random() < 0.15:
+            names = chance.choice([family.names for family in FAMILIES.values() if family.names])
+            return chance.choice(_DISCUSSIONS).format(chance.choice(names))
         words = prose().split()
         for stray in chance.sample(_STRAY_WORDS, chance.randint(0, 2)):
             words.insert(chance.randint(0, len(words)), f"{stray} {_made_up_word(chance)}")

@@ -2,8 +2,9 @@
 
 A sparse logistic regression over word unigrams and bigrams sorts every paragraph into a licence
 family, an unknown licence or none. A predicted family is reported only if the paragraph also
-holds enough of one of that family's templates. The model is a literal in the plan, so a scan is
-one projection without a shuffle.
+holds one of that family's templates: most of a sentence of its text, or a name that is neither
+denied nor part of a longer one. The model is a literal in the plan, so a scan is one projection
+without a shuffle.
 """
 
 from collections import Counter
@@ -13,21 +14,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwear.functions.numbers import double
 from gridwear.llm.columns import constant, constant_frame, let, whole_text, with_fields
+from gridwear.llm.licence_names import mentions, plain_words
 from gridwear.llm.licence_templates import FAMILIES, NO_LICENCE, UNKNOWN, training_paragraphs
 from gridwear.llm.softmax import best_temperature, fit_softmax, probabilities
 from gridwear.llm.tables import bounded_sample
 
 CLASSES = (NO_LICENCE, UNKNOWN, *FAMILIES)
 # Two licences in one paragraph share its probability, often unevenly, so this is low.
-FAMILY_PROBABILITY = 0.05
+FAMILY_PROBABILITY = 0.01
 TEMPLATE_SHARE = 0.8
 FALSE_ALARM_RATE = 0.002
 
-# A line break ends a paragraph, unless it wraps a sentence: no full stop before, lower case after.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?\n]\r?\n)|(?![ \t#*/]*+\p{Ll}))"
+# A paragraph ends at a line that ends a sentence, and before a line without letters or digits.
+_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?\n]\r?\n)|(?=[^\n\p{L}\p{N}]*+\n))"
+# The clauses of a licence's own text speak of "this License" and define their terms.
+_CLAUSE = r"""[Tt]his\W+(?:Public\W+)?License|THIS\W+LICENSE|["”]\s+(?:shall\s+)?mean"""
+_CLAUSE_REACH = 12
+_DECLARATION = r"(?i)(?:licen[cs]ed|released|distributed|available)\W+under|licen[cs]e[\w-]*+:"
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|warrant|redistribut|commons|public domain"
-_BACKGROUND_CHARS = 2000
 
 
 def _paragraphs(text: Column) -> Column:
@@ -35,9 +41,7 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _word_hashes(paragraph: Column) -> Column:
-    spelled = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(plain_words(paragraph), lambda word: F.xxhash64(word))
 
 
 def _bigrams(words: Column) -> Column:
@@ -49,8 +53,24 @@ def _ngrams(paragraph: Column) -> Column:
 
 
 def _template_ngrams(template: Column) -> Column:
-    words = _word_hashes(template)
-    return F.array_distinct(let(words, lambda w: F.when(F.size(w) > 1, _bigrams(w)).otherwise(w)))
+    return let(_word_hashes(template), _bigrams)
+
+
+def _outside_licence_texts(notices: Column, paragraphs: Column) -> Column:
+    """The notices but for what the clauses of a recognised licence say in passing."""
+
+    def kept(is_clause: Column) -> Column:
+        def stands(notice: Column) -> Column:
+            first = F.greatest(notice.paragraph - _CLAUSE_REACH, F.lit(0))
+            nearby = F.slice(is_clause, first + 1, notice.paragraph - first + _CLAUSE_REACH + 1)
+            return notice.is_explicit | ~F.array_contains(nearby, True)
+
+        return F.filter(notices, stands)
+
+    is_mixed = F.size(F.array_distinct(notices.is_explicit)) > 1
+    clauses = F.transform(paragraphs, lambda text: text.rlike(_CLAUSE))
+    standing = F.when(is_mixed, let(clauses, kept)).otherwise(notices)
+    return F.transform(standing, lambda notice: notice.dropFields("is_explicit"))
 
 
 def _softmax(logits: Column) -> Column:
@@ -64,7 +84,7 @@ def _softmax(logits: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated weights by n-gram hash and class, and each class's templates as n-gram hashes.
+    """Calibrated weights by n-gram hash and class, and each class's sentences as bigram hashes.
 
     A paragraph is a notice if the chance that it is any licence exceeds `notice_probability`.
     """
@@ -80,7 +100,8 @@ class LicenceModel:
 
         A notice gives its `paragraph`, counted from 0, its `family`, that family's `probability`
         and the `template_share` of its best template found in the paragraph. A paragraph may have
-        several. A notice that no template confirms has the family "unknown".
+        several. A notice that no template confirms has the family "unknown". The full text of a
+        licence gives its own family, not those that it refers to.
 
         Every paragraph of a text of any length is read. Null and empty texts give empty lists,
         and every row is kept.
@@ -90,11 +111,13 @@ class LicenceModel:
             families = F.array_sort(F.array_distinct(notices.family))
             return F.struct(families.alias("licences"), notices.alias("notices"))
 
+        paragraphs = _paragraphs(whole_text(text_col))
         found = F.transform(
-            _paragraphs(whole_text(text_col)),
-            lambda text, number: let(_ngrams(text), lambda grams: self._notices(grams, number)),
+            paragraphs, lambda text, n: let(_ngrams(text), lambda own: self._notices(text, own, n))
         )
-        return with_fields(documents, let(F.flatten(F.array_compact(found)), summary))
+        notices = F.flatten(F.array_compact(found))
+        standing = let(notices, lambda own: _outside_licence_texts(own, paragraphs))
+        return with_fields(documents, let(standing, summary))
 
     def _logits(self, grams: Column) -> Column:
         # Spark searches a map literal entry by entry, so the weights are dealt into many tiny ones.
@@ -114,41 +137,50 @@ class LicenceModel:
             lambda total, gram: F.zip_with(total, weights_of(gram), lambda a, b: a + b),
         )
 
-    def _notices(self, grams: Column, paragraph: Column) -> Column:
+    def _notices(self, text: Column, grams: Column, paragraph: Column) -> Column:
         """The notices of one paragraph; null if it is not about a licence."""
         templates = constant(self.templates, "array<array<array<long>>>")
 
-        def notice(family: Column, probability: Column, share: Column) -> Column:
+        def notice(family: Column, probability: Column, share: Column, explicit: Column) -> Column:
             return F.struct(
                 paragraph.alias("paragraph"),
                 family.alias("family"),
                 probability.alias("probability"),
                 share.alias("template_share"),
+                explicit.alias("is_explicit"),
             )
 
-        def compared(probability: Column, number: Column) -> Column:
-            shares = F.transform(
-                templates[number], lambda own: F.size(F.array_intersect(grams, own)) / F.size(own)
-            )
-            found = notice(F.lit(list(CLASSES))[number], probability, F.array_max(shares))
-            return F.when(probability >= FAMILY_PROBABILITY, found)
+        def held(sentence: Column) -> Column:
+            return F.size(F.array_intersect(grams, sentence)) / F.size(sentence)
+
+        def reported(chances: Column, names: Column) -> Column:
+            declares = (names.opens | text.rlike(_DECLARATION)) & ~text.rlike(_CLAUSE)
+
+            def compared(probability: Column, number: Column) -> Column:
+                family = F.lit(list(CLASSES))[number]
+                quoted = F.nvl(F.array_max(F.transform(templates[number], held)), F.lit(0.0))
+                share = F.greatest(quoted, F.array_contains(names.named, family).cast("double"))
+                found = notice(family, probability, share, (quoted >= TEMPLATE_SHARE) | declares)
+                return F.when(probability >= FAMILY_PROBABILITY, found)
 
-        def decide(chances: Column) -> Column:
             predicted = F.transform(chances, compared)
             confirmed = F.filter(predicted, lambda found: found.template_share >= TEMPLATE_SHARE)
-            unknown = F.array(notice(F.lit(UNKNOWN), 1 - chances[0], F.lit(None).cast("double")))
-            reported = let(confirmed, lambda c: F.when(F.size(c) > 0, c).otherwise(unknown))
-            return F.when(1 - chances[0] > self.notice_probability, reported)
+            unknown = notice(F.lit(UNKNOWN), 1 - chances[0], double(None), declares)
+            return let(confirmed, lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(unknown)))
+
+        def decide(chances: Column) -> Column:
+            notices = let(mentions(text), lambda names: reported(chances, names))
+            return F.when(1 - chances[0] > self.notice_probability, notices)
 
         return let(let(self._logits(grams), _softmax), decide)
 
 
-def _ordinary_paragraphs(documents: DataFrame, text_col: str, count: int) -> list[str]:
-    """At most `count` paragraphs of the corpus that say nothing legal."""
+def _ordinary_paragraphs(documents: DataFrame, text_col: str, count: int, chars: int) -> list[str]:
+    """At most `count` paragraphs of up to `chars` characters that say nothing legal."""
     texts = bounded_sample(documents.select(whole_text(text_col).alias("text")), count, "text")
     text = F.col("text")
     paragraphs = texts.select(F.explode(_paragraphs(text)).alias("text")).distinct()
-    plain = paragraphs.where((F.length(text) <= _BACKGROUND_CHARS) & ~text.rlike(_LEGAL_WORDS))
+    plain = paragraphs.where((F.length(text) <= chars) & ~text.rlike(_LEGAL_WORDS))
     return [row.text for row in plain.orderBy(F.xxhash64(text)).limit(count).collect()]
 
 
@@ -158,16 +190,17 @@ def fit_licence_model(
     *,
     examples: int = 4000,
     background: int = 500,
+    background_chars: int = 2000,
     seed: int = 0,
 ) -> LicenceModel:
     """Fit on `examples` paragraphs composed from the templates and from the corpus's own prose.
 
-    At most `background` paragraphs of `documents`, which may be empty, show what ordinary text
-    looks like there. A quarter of the examples is held out to set the temperature, and the
-    probability that no more than `FALSE_ALARM_RATE` of ordinary paragraphs exceed.
+    At most `background` paragraphs of `documents`, of up to `background_chars` characters, show
+    what ordinary text looks like there; there may be none. A quarter of the examples is held out to
+    set the temperature, and the probability that only `FALSE_ALARM_RATE` of ordinary ones exceed.
     """
     spark = documents.sparkSession
-    prose = _ordinary_paragraphs(documents, text_col, background)
+    prose = _ordinary_paragraphs(documents, text_col, background, background_chars)
 
     def hashed(records: list[dict], ngrams) -> list:
         frame = constant_frame(spark, records, "text string, labels array<string>")
@@ -187,7 +220,7 @@ def fit_licence_model(
     alarms = 1 - probabilities(logits / temperature)[truth[:, 0] == 1, 0]
     weights = (weights / temperature).round(4)
 
-    sources = [{"text": t, "labels": [name]} for name, f in FAMILIES.items() for t in sum(f, ())]
+    sources = [{"text": t, "labels": [name]} for name, f in FAMILIES.items() for t in f.sentences]
     templates = hashed(sources, _template_ngrams)
     return LicenceModel(
         weights={gram: weights[n].tolist() for gram, n in features.items() if weights[n].any()},

@@ -1,10 +1,13 @@
 """Licence notices are recognised in wordings that training did not see."""
 
 import random
+import re
+import textwrap
 
+import numpy as np
 import pytest
 
-from gridwear.llm.licences import fit_licence_model
+from gridwear.llm.licences import CLASSES, fit_licence_model
 from tests.llm.corpus import DOCUMENTS, in_order, numbered, prose
 
 # Made-up notices and sentences, with the families that they declare.
@@ -20,6 +23,11 @@ CASES = {
     "Photos are licensed under CC BY 2.0": ["cc-by"],
     "Content is available under CC BY-SA 4.0 unless noted.": ["cc-by-sa"],
     "These notes are licensed under CC BY-NC-SA 4.0.": ["cc-by-nc"],
+    "Licensed under Creative Commons Attribution Non-Commercial.": ["cc-by-nc"],
+    "Licensed under the Creative Commons Attribution-Share Alike 3.0 license.": ["cc-by-sa"],
+    "Released under Creative Commons Attribution-No Derivative Works 3.0.": ["cc-by-nd"],
+    "Not licensed under the MIT License.": ["unknown"],
+    "This work is in the public domain.": ["public-domain"],
     "Dual licensed under the MIT License or the Apache License, Version 2.0.": ["apache", "mit"],
     "© 2021 Example Ltd. ALL RIGHTS RESERVED.": ["all-rights-reserved"],
     "This font is licensed under the Quux Foundry License, version 1.1.": ["unknown"],
@@ -50,6 +58,58 @@ def test_notices_are_found_alone_and_inside_long_paragraphs(frame, model):
     assert dict(zip(CASES, found[len(CASES) :])) == CASES
 
 
+def test_a_header_is_read_at_any_width_and_under_any_comment_marker(frame, model):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU {} Public License as published by the Free Software Foundation."
+    )
+    headers = {
+        "gpl": gnu.format("General"),
+        "lgpl": gnu.format("Lesser General"),
+        "agpl": gnu.format("Affero General"),
+        "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+        "International License.",
+    }
+    wrapped = [
+        (family, textwrap.indent(textwrap.fill(header, width), marker))
+        for family, header in headers.items()
+        for width in range(14, 90, 3)
+        for marker in ("", "# ", " * ", "// ", "-- ")
+    ]
+    found = in_order(model.scan(numbered(frame, [text for _, text in wrapped])), "licences")
+    assert found == [[family] for family, _ in wrapped]
+
+
+def test_a_licence_text_does_not_declare_the_licences_that_it_refers_to(frame, model):
+    # Made-up clauses in the manner of a licence.
+    text = """Mozilla Public License Version 2.0
+
+        "Other License" means the GNU General Public License or the GNU Affero General Public
+        License.
+
+        Each author grants you a non-exclusive license to use the material.
+
+        Your rights under this License end if you break it.
+        """
+    restricted = text + "\nThe data is licensed under CC BY-NC 4.0."
+    found = in_order(model.scan(numbered(frame, [text, restricted])), "licences")
+    assert found == [["mpl"], ["cc-by-nc", "mpl"]]
+
+
+def test_probabilities_equal_those_of_a_plain_scorer(frame, model):
+    texts = [text for text, families in CASES.items() if families and families != ["unknown"]]
+    words = [re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")) for text in texts]
+    grams = [{*zip(own, [None] * len(own)), *zip(own, own[1:])} for own in words]
+    hashed = frame("a string, b string", set().union(*grams)).selectExpr(
+        "struct(a, b)", "if(b IS NULL, xxhash64(a), xxhash64(xxhash64(a), xxhash64(b)))"
+    )
+    weights = {tuple(gram): model.weights.get(own, 0) for gram, own in hashed.collect()}
+    for own, notices in zip(grams, in_order(model.scan(numbered(frame, texts)), "notices")):
+        odds = np.exp(sum((weights[gram] for gram in own), np.array(model.intercepts)))
+        expected = [odds[CLASSES.index(notice["family"])] / odds.sum() for notice in notices]
+        assert notices and [notice["probability"] for notice in notices] == pytest.approx(expected)
+
+
 def test_the_last_paragraph_of_a_very_long_text_is_read(frame, model):
     text = "Nothing to see in this line.\n" * 30_000 + "Released under the BSD License."
     [notice] = model.scan(numbered(frame, [text])).first().notices
