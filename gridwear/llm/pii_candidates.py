@@ -15,7 +15,7 @@ CONTEXT_CHARS = 32
 
 
 class Generator(NamedTuple):
-    """A kind of span, its pattern, and a cheap pattern that any text with a true one contains."""
+    """A kind of span, its pattern, and a cheap pattern that any text with a match contains."""
 
     kind: str
     pattern: str
@@ -25,6 +25,9 @@ class Generator(NamedTuple):
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+# Two capitals or digits close together, which keys have and long words do not.
+_KEY_LIKE = "[A-Z0-9][A-Z0-9a-z]{0,3}[A-Z0-9]"
+_LIST_SEPARATOR = r"(?i)\A\s*+[,;/|]?\s*+(?:(?:and|or)\s++)?\z"
 
 # Matches of these are personal data as soon as they pass `is_valid`.
 BASE_GENERATORS = (
@@ -52,9 +55,13 @@ LOOSE_GENERATORS = (
     Generator(
         "email_spelled",
         rf"(?i)(?<![\w.+-])[\w.+-]++{_AT}[a-z\d-]++(?:{_DOT}[a-z\d-]++){{1,4}}",
-        r"[\[({ ](?:at|AT|@)[\])} ] ?[\w-]++(?:\.\w| ?[\[({ ](?:dot|DOT))",
+        r"(?i)[\[({ ](?:at|@)[\])} ] ?[a-z\d-]++(?:\.[a-z\d-]| ?[\[({ ]dot)",
+    ),
+    Generator(
+        "secret",
+        rf"(?<![\w+/-])(?=[\w+/-]{{20}})(?=[\w+/-]*?{_KEY_LIKE})[\w+/-]++={{0,2}}",
+        _KEY_LIKE,
     ),
-    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", "[A-Z0-9][A-Z0-9a-z]{0,3}[A-Z0-9]"),
     Generator("secret", r"""[^\s"',;=:](?<=[=:] ?["']?.)[^\s"',;]{5,}+""", "[=:]"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in BASE_GENERATORS + LOOSE_GENERATORS))
@@ -122,22 +129,28 @@ def is_valid(candidate: Column) -> Column:
 
 
 def _located(found: Column) -> Column:
-    """Place one generator's matches by adding up their lengths and those of the gaps between."""
+    """Place one generator's matches by adding up their lengths and those of the gaps between.
+
+    Every item of a list, however long, is announced by the words before its first item.
+    """
     values, gaps = found["values"], found.gaps
     steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
+    openers = F.transform(gaps, lambda gap, n: F.when(gap.rlike(_LIST_SEPARATOR), 0).otherwise(n))
 
-    def candidate(passed: Column, n: Column) -> Column:
+    def candidate(passed: Column, n: Column, first: Column) -> Column:
         start = passed + F.length(gaps[n])
         return F.struct(
             start.alias("start"),
             found.kind.alias("kind"),
             (start + F.length(values[n])).alias("end"),
             values[n].alias("value"),
-            F.lower(F.right(gaps[n], F.lit(CONTEXT_CHARS))).alias("before"),
+            F.lower(F.right(gaps[first], F.lit(CONTEXT_CHARS))).alias("before"),
             F.lower(F.left(gaps[n + 1], F.lit(CONTEXT_CHARS))).alias("after"),
         )
 
-    return F.transform(let(steps, lambda own: fold_before(own, lambda a, b: a + b)), candidate)
+    passed = let(steps, lambda own: fold_before(own, lambda a, b: a + b))
+    firsts = let(openers, lambda own: fold_before(own, F.greatest))
+    return let(firsts, lambda own: F.transform(passed, lambda at, n: candidate(at, n, own[n + 1])))
 
 
 def candidates(text: Column) -> Column:

@@ -83,6 +83,7 @@ _RECIPES = (
     _Recipe(
         None, ("N########", "N#########", "N# # ## ### #", "N##-###", "#.#.##.####"), _ANYWHERE
     ),
+    _Recipe(None, ("1# N# N# N# N#", "N# ## ## ##", "N# 1# N#"), ("scores: {}", "sizes {}", "{}")),
     _Recipe(None, ("N## ### ###", "N########", "N##-####"), ("{} people", "{} km", "total {}")),
     _Recipe(
         None, ("N##-N##-####", "###-##-####", "N#########", "UU##UUUU####UUUU"), _CODE_SETTINGS

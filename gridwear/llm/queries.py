@@ -136,6 +136,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("long").alias("n_spans"),
     )
 
 

@@ -1,5 +1,7 @@
 """The queries over a folder of tables agree with plain versions, row by row."""
 
+import zlib
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -84,11 +86,12 @@ def test_nearest_neighbours(spark, small_dir, table):
 
 
 def test_personal_data(result, texts):
-    for n, (*counts, digest, spans) in result(queries.personal_data).items():
+    for n, (*counts, digest, spans, n_spans) in result(queries.personal_data).items():
         base = brute_force.base_spans(texts[n])
         listed, kinds = [":".join(map(str, span)) for span in base], [span[0] for span in base]
         assert counts == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
         assert digest == sha256(",".join(listed)) and set(listed) <= set(spans.split(","))
+        assert n_spans == spans.count(":") / 2
         has_secret = any(sign in texts[n] for sign in ("AKIA", "password=", "token ="))
         assert ("secret" in spans) == has_secret
 
@@ -99,6 +102,17 @@ def test_quality_scores(result, table, texts):
     assert np.mean([scored[n][2] == label for n, label in labels.items() if scored[n][0]]) >= 0.85
 
 
+def test_held_out_labels_change_no_quality_score(spark, result, small_dir, tmp_path):
+    labels = pq.read_table(f"{small_dir}/labels.parquet").to_pandas()
+    held_out = labels.doc_id.map(lambda own: zlib.crc32(str(own).encode()) % 5 == 0)
+    labels.loc[held_out, "quality"] = 1 - labels.quality
+    labels.to_parquet(tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
+    flipped = {row[0]: row[1:] for row in queries.quality_scores(spark, str(tmp_path)).collect()}
+    assert flipped == result(queries.quality_scores)
+    assert [flipped[own][0] for own in labels.doc_id] == held_out.tolist() and held_out.any()
+
+
 def test_line_dedup(result, texts):
     rows = result(queries.line_dedup)
     kept = [line for text, *_ in rows.values() for line in text.split("\n") if line]
