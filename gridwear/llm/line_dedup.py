@@ -184,14 +184,14 @@ def drop_repeated_lines(
     text_col: str = "text",
     *,
     max_edits: int = 1,
-    min_chars: int = 10,
+    min_chars: int = 1,
 ) -> DataFrame:
     """Remove from each text the lines that are within `max_edits` of any earlier line.
 
     An edit inserts, deletes or replaces one character. Lines are ordered by document id, then by
     their place in the text, and compared without the spaces, tabs and carriage returns around
-    them. The earlier line counts even if it is removed itself. One edit changes the meaning of a
-    very short line, so a line under `min_chars` characters matches only its exact copies. A line
+    them. The earlier line counts even if it is removed itself. The bound holds for every line,
+    unless `min_chars` is raised so that shorter ones match only their exact copies. A line
     of n characters has about n ** max_edits variants, so bounds above 1 suit short lines only.
 
     `text_col` is rewritten, and `n_lines` (not blank), `n_exact_repeats` and `n_near_repeats` are

@@ -10,9 +10,10 @@ from tests.llm.corpus import in_order, numbered, prose
 
 
 @pytest.mark.parametrize(
-    "edits, letters, longest", [(0, "ab", 7), (1, "aabé", 11), (2, "aab😀", 15)]
+    "edits, letters, longest, least",
+    [(0, "ab", 7, 4), (1, "aabé", 11, 4), (2, "aab😀", 15, 4), (1, "abcdefgh", 6, None)],
 )
-def test_it_equals_a_comparison_of_all_lines(frame, many_blocks, edits, letters, longest):
+def test_it_equals_a_comparison_of_all_lines(frame, many_blocks, edits, letters, longest, least):
     chance = random.Random(edits)
 
     def line():
@@ -20,8 +21,9 @@ def test_it_equals_a_comparison_of_all_lines(frame, many_blocks, edits, letters,
         return "".join(characters) + chance.choice(" \r\t")
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 9))) for _ in range(120)]
-    result = drop_repeated_lines(numbered(frame, texts), max_edits=edits, min_chars=4)
-    assert in_order(result, "text") == brute_force.without_repeated_lines(texts, edits, 4)
+    settings = {"max_edits": edits, "min_chars": least} if least else {}
+    result = drop_repeated_lines(numbered(frame, texts), **settings)
+    assert in_order(result, "text") == brute_force.without_repeated_lines(texts, edits, least or 1)
 
 
 def test_each_kind_of_edit_is_caught_and_a_swap_is_two(frame):
@@ -30,7 +32,7 @@ def test_each_kind_of_edit_is_caught_and_a_swap_is_two(frame):
         "Subscribe to our newsletter!\nsubscribe to our newsletter\nSubscribe to or newsletter",
         "  Subscribe to our newsletter\n\nSubscribe to our newslettre\nYet\nYes",
     ]
-    assert drop_repeated_lines(numbered(frame, texts)).sort("doc_id").collect() == [
+    assert drop_repeated_lines(numbered(frame, texts), min_chars=10).sort("doc_id").collect() == [
         (0, texts[0], 2, 0, 0),
         (1, "", 3, 0, 3),
         (2, "\nSubscribe to our newslettre\nYet", 4, 2, 0),
@@ -47,17 +49,17 @@ def test_very_long_and_very_common_lines(frame):
 
 
 def test_odd_rows_get_their_defined_results(frame):
-    rows = [(None, "b\na"), (1, None), (2, ""), (3, "a"), (3, "a"), (4, "c\nd"), (4, "c\ne")]
+    rows = [(None, "bb\naa"), (1, None), (2, ""), *[(3, "aa")] * 2, (4, "cc\ndd"), (4, "cc\nee")]
     schema = "id int, body string, doc int, line int, n_lines string"
     documents = frame(schema, [(*row, 8, 9, "old") for row in rows])
     result = drop_repeated_lines(documents, "id", "body").sort("id").collect()
     assert [row[:5] for row in result[:5]] == [
-        (None, "b", 8, 9, 2),
+        (None, "bb", 8, 9, 2),
         (1, None, 8, 9, 0),
         (2, "", 8, 9, 0),
-        *[(3, "a", 8, 9, 1)] * 2,
+        *[(3, "aa", 8, 9, 1)] * 2,
     ]
-    assert sorted("\n".join(row.body for row in result[5:]).split()) == ["c", "d", "e"]
+    assert sorted("\n".join(row.body for row in result[5:]).split()) == ["cc", "dd", "ee"]
 
 
 def test_an_empty_table_stays_empty(frame):
