@@ -12,9 +12,10 @@ from gridwear.llm import queries
 from gridwear.llm.bpe import ByteBpe
 from gridwear.llm.columns import whole_text
 from gridwear.llm.decontamination import find_contamination
-from gridwear.llm.jaccard_join import drop_near_duplicates
+from gridwear.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from gridwear.llm.line_dedup import drop_repeated_lines
 from gridwear.llm.pretokens import tokenizer_file
+from gridwear.llm.tables import stored
 from gridwear.sources.scratch import new_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,31 +26,51 @@ def _documents(frame: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null is scored as empty; without labels all rows stay."""
+    """Drop what the classifier rejects, judging every passage of a text however long.
+
+    Null is scored as empty, and repeated rows share their fate. Without labels all rows stay.
+    """
     scored = queries.quality_model(spark, docs, sf_dir).score(_documents(docs))
     return _documents(scored.where(F.col("score") >= queries.QUALITY_THRESHOLD))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and documents that lose all theirs. Null and blank texts stay."""
+    """Remove repeated lines of any length, and documents that lose all theirs.
+
+    Null and blank texts stay. Rows with the same id and text are one document and all stay or go.
+    """
     shortened = drop_repeated_lines(_documents(docs))
     kept = shortened.where("n_lines = 0 OR n_lines > n_exact_repeats + n_near_repeats")
     return _documents(kept.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group. Texts without words form no groups."""
-    return drop_near_duplicates(_documents(docs))
+    """Keep one row, with the smallest id, of each group of whole texts that are near duplicates.
+
+    By now a near copy has lost the lines that it shared with its original, and no longer resembles
+    it. So the documents are compared first as the folder has them, and then as they are. Texts
+    without words form no groups, and of rows with the same id and text one stays.
+    """
+    originals = queries.read_corpus_table(spark, sf_dir, "documents")
+    classes = JaccardJoin(originals.join(docs.select("doc_id"), "doc_id", "semi")).classes()
+    copies = stored(classes.where("class_id < doc_id").select("doc_id"))
+    return drop_near_duplicates(_documents(docs).join(copies, "doc_id", "anti"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark. Wordless texts stay."""
+    """Drop documents of which a twentieth or more repeats the benchmark, however long they are.
+
+    Null and wordless texts stay, and repeated rows share their fate.
+    """
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     return _documents(find_contamination(_documents(docs), benchmark).where("NOT contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, none for a null text, and whether they decode to the text."""
+    """The token ids of each whole text, and whether they decode to it again.
+
+    Null and empty texts have none, and every row is kept, repeated or not.
+    """
     vocabulary = ByteBpe.load(tokenizer_file(queries.RANK_FILE))
     return vocabulary.round_trip(docs).select(
         "doc_id",

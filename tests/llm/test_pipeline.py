@@ -10,7 +10,7 @@ from tests.llm.corpus import prose, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN, JUNK = range(120), range(120, 160)
-COPY, NEAR_COPY, WITH_FOOTER, QUOTING = 200, 201, 202, 203
+COPY, NEAR_COPY, WITH_FOOTER, QUOTING, LINES, EDITED_LINES = range(200, 206)
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,10 @@ def corpus(frame, tmp_path_factory):
     question, own_line = prose(chance, 30), prose(chance, 100)
     texts = {number: prose(chance, 150) for number in CLEAN}
     texts |= {number: " | ".join(words(chance, 80)).upper() for number in JUNK}
+    lines = [prose(chance, 30) for _ in range(6)]
     texts |= {
+        LINES: "\n".join(lines),
+        EDITED_LINES: "\n".join([*lines[:5], f"{lines[5]} and some more"]),
         COPY: texts[0],
         NEAR_COPY: f"{texts[1]} and some more",
         WITH_FOOTER: f"{own_line}\n{texts[2]}!",
@@ -38,7 +41,8 @@ def corpus(frame, tmp_path_factory):
 def test_each_stage_removes_its_own_cases(spark, corpus):
     folder, texts = corpus
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [JUNK, [COPY], [NEAR_COPY], [QUOTING]]):
+    cases = JUNK, [COPY], [NEAR_COPY, EDITED_LINES], [QUOTING]
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, cases):
         docs, left = stored(stage(spark, docs, folder)), left - set(removed)
         assert sorted(row.doc_id for row in docs.collect()) == sorted(left)
     assert set(docs.collect()) == {(n, texts[n], "en", "web", len(texts[n])) for n in left}
@@ -49,7 +53,7 @@ def test_the_run_encodes_what_survives(spark, corpus, tiktoken_encoder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert all(row.round_trips for row in rows)
     assert {row.doc_id: row.token_ids for row in rows} == {
-        number: encode(texts[number]) for number in (*CLEAN, WITH_FOOTER)
+        number: encode(texts[number]) for number in (*CLEAN, WITH_FOOTER, LINES)
     }
 
 
