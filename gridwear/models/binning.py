@@ -19,33 +19,6 @@ class Binning:
 
     thresholds: list[np.ndarray]
 
-    @classmethod
-    def of(cls, rows: DataFrame, max_bins: int = MAX_BINS) -> "Binning":
-        """The bins of rows that have their features in an array `values`."""
-        return cls.of_each(rows.withColumn("table", F.lit(0)), 1, max_bins)[0]
-
-    @classmethod
-    def of_each(cls, rows: DataFrame, tables: int, max_bins: int = MAX_BINS) -> list["Binning"]:
-        """The bins of several tables at once, whose rows are numbered from 0 in `table`.
-
-        A feature is cut at its quantiles, or between all its values if it has few.
-        """
-        if max_bins > MAX_BINS:
-            raise ValueError(f"a feature cannot have more than {MAX_BINS} bins")
-        feature = ["table", "slot"]
-        values = rows.select("table", F.posexplode("values").alias("slot", "value"))
-        counts = values.groupBy(*feature, "value").count()
-        totals = {"rank": F.col("count"), "place": F.lit(1)}
-        ranked = running_totals(counts, feature, ["value"], totals, with_group_totals=True)
-        middle = (F.col("rank") - F.col("count") / 2) / F.col("rank_total")
-        few = F.col("place_total") <= max_bins
-        number = F.when(few, F.col("place")).otherwise(F.floor(middle * max_bins))
-        found = ranked.groupBy(*feature, number).agg(F.min("value"), F.max("value"))
-        ranges = [defaultdict(list) for _ in range(tables)]
-        for table, slot, _, *extremes in sorted(found.collect()):
-            ranges[table][slot].append(extremes)
-        return [cls([_between(np.array(bins)) for bins in own.values()]) for own in ranges]
-
     def bins(self, values: np.ndarray) -> np.ndarray:
         """The bins of a matrix with a column for each feature."""
         bins = np.zeros(values.shape, np.uint8)
@@ -58,3 +31,30 @@ def _between(ranges: np.ndarray) -> np.ndarray:
     """The midpoints of the gaps between ascending ranges, never rounded up into the next."""
     below, above = ranges[:-1, 1], ranges[1:, 0]
     return np.minimum(below / 2 + above / 2, np.nextafter(above, -np.inf))
+
+
+def fit_binnings(rows: DataFrame, tables: int, max_bins: int = MAX_BINS) -> list[Binning]:
+    """The bins of several tables at once, whose rows have `values` and a `table` number from 0.
+
+    A feature is cut at its quantiles, or between all its values if it has few.
+    """
+    if max_bins > MAX_BINS:
+        raise ValueError(f"a feature cannot have more than {MAX_BINS} bins")
+    feature = ["table", "slot"]
+    values = rows.select("table", F.posexplode("values").alias("slot", "value"))
+    counts = values.groupBy(*feature, "value").count()
+    totals = {"rank": F.col("count"), "place": F.lit(1)}
+    ranked = running_totals(counts, feature, ["value"], totals, with_group_totals=True)
+    middle = (F.col("rank") - F.col("count") / 2) / F.col("rank_total")
+    few = F.col("place_total") <= max_bins
+    number = F.when(few, F.col("place")).otherwise(F.floor(middle * max_bins))
+    found = ranked.groupBy(*feature, number).agg(F.min("value"), F.max("value"))
+    ranges = [defaultdict(list) for _ in range(tables)]
+    for table, slot, _, *extremes in sorted(found.collect()):
+        ranges[table][slot].append(extremes)
+    return [Binning([_between(np.array(bins)) for bins in own.values()]) for own in ranges]
+
+
+def fit_binning(rows: DataFrame, max_bins: int = MAX_BINS) -> Binning:
+    """The bins of rows that have their features in an array `values`."""
+    return fit_binnings(rows.withColumn("table", F.lit(0)), 1, max_bins)[0]

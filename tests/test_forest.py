@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
 from gridwear.models import forest, importance
-from gridwear.models.binning import Binning
+from gridwear.models.binning import fit_binning
 from gridwear.models.design import encode
 from gridwear.models.forest_scoring import NodeTable
 from gridwear.models.forest_splits import bootstrap_draws
@@ -80,7 +80,7 @@ def test_each_tree_has_its_own_bootstrap():
 
 def test_every_node_takes_the_best_allowed_split_of_its_candidates(planted, grown, nodes):
     design, rows = planted
-    values, thresholds = rows[design.columns].to_numpy(), Binning.of(grown.assets, 64).thresholds
+    values, thresholds = rows[design.columns].to_numpy(), fit_binning(grown.assets, 64).thresholds
     lots = grown.assets.sort("asset_id").select(F.xxhash64(F.lit(42), "asset_id")).toArrow()[0]
     for tree_no in (1, 2, 3):
         draws = bootstrap_draws(lots.to_numpy(), tree_no)

@@ -1,10 +1,16 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import pickle
 import re
+import subprocess
+import sys
+
+import pytest
+from pyspark import cloudpickle
 
 from gridwear.operators import chronic, cleaning, ordering, risk
 from gridwear.plans import assessment
-from gridwear.queries import data, stages
+from gridwear.queries import data, evaluation, stages, streams
 from gridwear.sources import inputs
 from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming import alerts, intake
@@ -80,3 +86,20 @@ def test_the_risk_stage_shuffles_no_asset_and_writes_the_wide_table_once(
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [width > 3 for width, _ in written] == [False, True]
     assert all("SortMergeJoin" in plan and "hashpartitioning" not in plan for _, plan in written)
+
+
+@pytest.mark.parametrize("query", [evaluation.importance_comparison, streams.stream_chronic_alerts])
+def test_tasks_do_not_need_the_package_installed(spark, small_dir, monkeypatch, query):
+    sent, dumps = [], cloudpickle.dumps
+
+    def noting(*arguments):
+        sent.append(pickled := dumps(*arguments))
+        return pickled
+
+    monkeypatch.setattr(cloudpickle, "dumps", noting)
+    query(spark, small_dir)
+    executor = (
+        "import pickle, sys; sys.modules['gridwear'] = None; "
+        "assert list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    )
+    subprocess.run([sys.executable, "-c", executor], input=pickle.dumps(sent), check=True)

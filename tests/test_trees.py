@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
 from gridwear.models import boosting_passes, horizons, leakage, shap
-from gridwear.models.binning import Binning
+from gridwear.models.binning import fit_binning
 from gridwear.models.boosting import Booster
 from gridwear.models.classifiers import fit_classifiers
 from gridwear.models.design import encode
@@ -107,7 +107,7 @@ def test_bins_hold_equal_shares_and_a_narrow_range_keeps_its_feature(spark):
     )
     design = encode(town, ["noise", "latitude"], [])
     rows = design.rows.select(design.values().alias("values"))
-    bins = Binning.of(rows, max_bins=8).bins(np.stack(rows.toPandas()["values"]))
+    bins = fit_binning(rows, max_bins=8).bins(np.stack(rows.toPandas()["values"]))
     assert np.bincount(bins[:, 1]).tolist() == [250] * 8
     first = leakage.audit_leakage(design, trees=3).where("importance_rank = 1").first()
     assert (first.feature, first.importance) == ("latitude", 1)
