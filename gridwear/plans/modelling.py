@@ -83,8 +83,11 @@ def _attempt(kind: str, fit: Callable):
         return None
 
 
-def _fit_boosters(warehouse: Warehouse, design: Design, trees: int) -> dict[int, list]:
-    """The classifiers of each horizon. Their backtests are fitted in the same passes."""
+def _fit_boosters(warehouse: Warehouse, design: Design, trees: int) -> tuple[dict, list[Callable]]:
+    """The classifiers of each horizon, and the jobs that report on them.
+
+    Their backtests are fitted in the same passes.
+    """
     boosters = horizons.default_boosters(trees)
     plans = [
         partial(horizons.plan_horizons, design, SCORE_HORIZONS, boosters),
@@ -96,11 +99,10 @@ def _fit_boosters(warehouse: Warehouse, design: Design, trees: int) -> dict[int,
         lambda: store_classifier_scores(warehouse, classifiers),
         lambda: report(warehouse, "horizon_backtest", summarize()),
     ]
-    in_parallel(warehouse.spark, reports)
-    return {months: list(own.values()) for months, own in classifiers.fitted.items()}
+    return {months: list(own.values()) for months, own in classifiers.fitted.items()}, reports
 
 
-def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
+def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> tuple[FittedModels, list]:
     def cox() -> ProportionalHazards:
         if not (model := fit_cox(design)).life.failures.any():
             raise FitError("a Cox model needs at least one failure")
@@ -114,9 +116,9 @@ def _fit_all(warehouse: Warehouse, design: Design, trees: int) -> FittedModels:
     fits = {"cox": cox, "weibull": weibull, "forest": forest, "boost": boost}
     attempts = in_parallel(warehouse.spark, [partial(_attempt, *fit) for fit in fits.items()])
     fitted = {kind: model for kind, model in zip(fits, attempts, strict=True) if model}
-    classifiers, grown = fitted.pop("boost", {}), fitted.pop("forest", None)
+    (classifiers, reports), grown = fitted.pop("boost"), fitted.pop("forest", None)
     nodes, seen = grown and grown.table, design.rows.select("asset_id")
-    return FittedModels(design.features, SCORE_HORIZONS, fitted, classifiers, nodes, seen)
+    return FittedModels(design.features, SCORE_HORIZONS, fitted, classifiers, nodes, seen), reports
 
 
 def _selected_design(warehouse: Warehouse) -> Design:
@@ -142,8 +144,8 @@ def fit_ensemble(warehouse: Warehouse, trees: int = 100) -> DataFrame:
     and left out; any other failure stops the job.
     """
     spark, design = warehouse.spark, _selected_design(warehouse)
-    models = _fit_all(warehouse, design, trees)
-    scored = materialize(models.score(design))
+    models, reports = _fit_all(warehouse, design, trees)
+    scored, *_ = in_parallel(spark, [lambda: materialize(models.score(design)), *reports])
     outcome = ["asset_type", "duration_days", "event"]
     by_model = scored.unpivot(outcome, [*_ONE_YEAR, "pof_12m"], "model", "pof")
 
