@@ -2,7 +2,8 @@
 
 Texts are normalised to their words: runs of ASCII letters, digits and non-ASCII characters, with
 A to Z in lower case. Every window of consecutive words of every item goes into one Aho-Corasick
-automaton, which each task runs once over each normalised text. Nothing is shuffled.
+automaton. It is built once, kept by each Python worker from task to task, and run once over each
+normalised text. No document is shuffled.
 
 A benchmark too large for one automaton is dealt into several. Each then scans the corpus in turn,
 and their hits are joined back, with the same result.
@@ -10,12 +11,13 @@ and their hits are joined back, with the same result.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,13 @@ from gridwear.llm import ragged
 from gridwear.llm.batches import map_slices
 from gridwear.llm.columns import let, unused_name, whole_text, with_fields
 from gridwear.llm.tables import stored
+from gridwear.llm.word_automaton import STATE_BYTES, UNKNOWN, WordAutomaton
 from gridwear.operators.joins import salted_join
 
-# The window bytes that one automaton takes. It needs up to 50 times as much memory in each task.
-AUTOMATON_BYTES = 8 << 20
+# The memory that one automaton may take in each worker: about 1,150,000 windows of 13 words.
+AUTOMATON_BYTES = 256 << 20
+# Items are cut into passages of this many windows, so that even one huge item can be dealt out.
+PASSAGE_WINDOWS = 500
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NORMAL_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -37,20 +42,39 @@ _HITS = pa.struct(
 )
 
 
-def _windows(benchmark: DataFrame, id_col: str, text_cols: Sequence[str], size: int) -> DataFrame:
-    """Each distinct window with each item that has it."""
+def _passages(benchmark: DataFrame, id_col: str, text_cols: Sequence[str], size: int) -> DataFrame:
+    """Runs of each item's words, which overlap so that every window lies whole in one of them."""
 
     def cut(words: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, size), " "))
+        last = F.greatest(F.size(words) - size + 1, F.lit(1))
+        firsts = F.sequence(F.lit(1), last, F.lit(PASSAGE_WINDOWS))
+        return F.transform(firsts, lambda first: F.slice(words, first, PASSAGE_WINDOWS + size - 1))
 
     texts = benchmark.select(
         F.col(id_col).cast("string").alias("item"),
         F.explode(F.array(*map(whole_text, text_cols))).alias("text"),
     )
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    windows = let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), cut)
-    return texts.select(F.explode(windows).alias("words"), "item").where("words != ''").distinct()
+    passages = F.explode(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), cut))
+    return texts.select(passages.alias("words"), "item").where("size(words) > 0").distinct()
+
+
+def _memory_needed(size: int) -> Column:
+    """The bytes that a passage adds to an automaton if it shares no state with any other."""
+    windows = F.greatest(F.size("words") - size + 1, F.lit(1)).cast("long")
+    # A window's own entries take as much as one more state.
+    states = windows * (F.least(F.size("words"), F.lit(size)) + 1)
+    return states * STATE_BYTES + F.octet_length(F.concat_ws(" ", "words", "item"))
+
+
+def _normal_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The normalised words of all texts, and each text's bounds among them."""
+    data, bounds = ragged.flat_bytes(texts)
+    normal = np.frombuffer(data.tobytes().translate(_NORMAL_BYTES), np.uint8)
+    pieces = pc.ascii_split_whitespace(ragged.as_binary(normal, bounds).view(pa.string()))
+    words = pieces.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0
+    return words.filter(filled).dictionary_encode(), ragged.bounds_of(filled)[pieces.offsets]
 
 
 def _word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -61,42 +85,65 @@ def _word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@dataclass(frozen=True)
 class _Scanner:
-    """The automaton over some windows. It reads UTF-8 bytes, with a space around every word."""
+    """An automaton, the words that its letters stand for, and the items that hold each window."""
 
-    def __init__(self, windows: dict[str, list[str]]):
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(windows):
-            self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
-        self._sizes = np.array([window.count(" ") + 1 for window in windows])
-        self._items = list(windows.values())
+    automaton: WordAutomaton
+    vocabulary: pa.Array
+    item_ids: pa.Array
+    holders: pa.ListArray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._scan(text) for text in texts.cast(pa.binary()).to_pylist()], _HITS)
-
-    def _scan(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
-        words = text.translate(_NORMAL_BYTES).split()
-        normal = f" {b' '.join(words).decode('latin-1')} "
-        if not self._items or not (matches := list(self._automaton.iter(normal))):
-            return len(words), [], []
-        last_spaces, windows = np.array(matches).T
-        ends = np.searchsorted(ragged.bounds_of([len(word) + 1 for word in words]), last_spaces)
-        tally = partial(np.bincount, minlength=len(words) + 1)
-        is_hit = np.cumsum(tally(ends - self._sizes[windows]) - tally(ends)) > 0
+        words, bounds = _normal_words(texts)
+        letters = pc.index_in(words.dictionary, self.vocabulary).fill_null(UNKNOWN).to_numpy()
+        ending = self.automaton.scan(np.insert(letters[words.indices], bounds[1:], UNKNOWN))
+        starts = bounds + np.arange(len(bounds))
+        found = [(count, [], []) for count in np.diff(bounds).tolist()]
+        for row in np.unique(np.searchsorted(starts, np.flatnonzero(ending >= 0), "right") - 1):
+            text = texts[row].as_buffer().to_pybytes()
+            found[row] = self._hits(text, ending[starts[row] : starts[row + 1] - 1])
+        return pa.array(found, _HITS)
+
+    def _hits(self, text: bytes, ending: np.ndarray) -> tuple[int, list[tuple], list[str]]:
+        """One text's result, from the longest window that ends with each of its words."""
+        ends = np.flatnonzero(ending >= 0) + 1
+        windows = ending[ends - 1]
+        tally = partial(np.bincount, minlength=len(ending) + 1)
+        is_hit = np.cumsum(tally(ends - self.automaton.sizes[windows]) - tally(ends)) > 0
         first, end = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
         word_starts, word_ends = _word_offsets(text)
         spans = list(zip(first, end, word_starts[first], word_ends[end - 1]))
-        items = {item for window in np.unique(windows) for item in self._items[window]}
-        return len(words), spans, sorted(items)
+        items = self.holders.take(self.automaton.with_suffixes(windows)).flatten().unique()
+        return len(ending), spans, sorted(self.item_ids.take(items).drop_null().to_pylist())
+
+
+def _compile(passages: pa.Table, size: int) -> _Scanner:
+    """The scanner for all windows of `size` words in some passages."""
+    lists = passages["words"].combine_chunks()
+    words = lists.flatten().cast(pa.string()).dictionary_encode()
+    items = passages["item"].combine_chunks().dictionary_encode("encode")
+    lengths = lists.value_lengths().to_numpy()
+    counts = np.maximum(lengths - size + 1, 1)
+    starts = ragged.ranges(ragged.bounds_of(lengths)[:-1], counts)
+    sizes = np.repeat(np.minimum(lengths, size), counts)
+    automaton, windows = WordAutomaton.build(words.indices.to_numpy(), starts, sizes)
+    by_window = np.repeat(items.indices.to_numpy(), counts)[np.argsort(windows)]
+    holders = ragged.as_lists(by_window, ragged.bounds_of(np.bincount(windows)))
+    return _Scanner(automaton, words.dictionary, items.dictionary, holders)
 
 
-def _scan(text: Column, windows: DataFrame) -> Column:
-    """The hits of windows that have been measured to fit one automaton."""
-    items: dict[str, list[str]] = {}
-    for window, item in windows.collect():
-        items.setdefault(window, []).extend([] if item is None else [item])
-    return map_slices(text, partial(_Scanner, items), _HITS)
+def _scan(text: Column, passages: DataFrame, size: int) -> Column:
+    """The hits of passages that have been measured to fit one automaton."""
+    automaton, *tables = vars(_compile(passages.toArrow(), size)).values()
+    # A broadcast names classes instead of carrying them, so only arrays may travel in it.
+    shared = passages.sparkSession.sparkContext.broadcast((vars(automaton), tables))
+
+    def new_scanner() -> _Scanner:
+        arrays, lookups = shared.value
+        return _Scanner(WordAutomaton(**arrays), *lookups)
+
+    return map_slices(text, new_scanner, _HITS)
 
 
 def _united(spans: Column) -> Column:
@@ -118,11 +165,11 @@ def _united(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
 
 
-def _add_hits(scanned: DataFrame, text: Column, hits: str, shards: list[DataFrame]) -> DataFrame:
+def _add_hits(scanned: DataFrame, text: Column, hits: str, scans: Iterable[Column]) -> DataFrame:
     """Extend the column `hits` by what further automata find, one pass for each."""
     key, more = unused_name(), unused_name()
     keyed = scanned.withColumn(key, F.sha2(text, 256))
-    passes = [stored(keyed.select(key, _scan(text, shard).alias(more))) for shard in shards]
+    passes = [stored(keyed.select(key, scan.alias(more))) for scan in scans]
     found = reduce(DataFrame.union, passes).select(key, f"{more}.*").where("size(hit_spans) > 0")
     lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")]
     gathered = found.distinct().groupBy(key).agg(F.struct(*lists).alias(more))
@@ -163,18 +210,18 @@ def find_contamination(
     Null and empty texts have no words and are clean, as are all under an empty benchmark. Texts
     of any length are scanned whole, and every row is kept.
     """
-    windows = _windows(benchmark, item_id_col, item_text_cols, window_words)
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "words", "item")))).first()[0]
-    count = math.ceil((size or 1) / automaton_bytes)
+    passages = _passages(benchmark, item_id_col, item_text_cols, window_words)
+    rows, needed = passages.agg(F.count("*"), F.sum(_memory_needed(window_words))).first()
+    count = min(rows, math.ceil(needed / automaton_bytes)) if rows else 1
     if count > 1:
-        windows = stored(windows)
-    shard = F.pmod(F.xxhash64("words", "item"), F.lit(count))
-    first, *others = (windows.where(shard == number) for number in range(count))
+        passages = stored(passages)
 
     text, name = whole_text(text_col), unused_name()
-    scanned = documents.withColumn(name, _scan(text, first))
-    if others:
-        scanned = _add_hits(scanned, text, name, others)
+    shard = F.pmod(F.xxhash64("words", "item"), F.lit(count))
+    scans = (_scan(text, passages.where(shard == own), window_words) for own in range(count))
+    scanned = documents.withColumn(name, next(scans))
+    if count > 1:
+        scanned = _add_hits(scanned, text, name, scans)
 
     hits, none = F.col(name), F.lit(0).cast("long")
     n_hit = F.aggregate(hits.hit_spans, none, lambda n, span: n + span.end_word - span.first_word)

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from gridwear.llm.decontamination import find_contamination
+from gridwear.llm.decontamination import PASSAGE_WINDOWS, find_contamination
+from gridwear.llm.word_automaton import UNKNOWN, WordAutomaton
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, numbered, prose, words
 
@@ -71,3 +75,43 @@ def test_either_table_may_be_empty(frame):
     clean = find_contamination(numbered(frame, ["a b"]), frame(ITEMS, []))
     assert clean.select("n_words", "n_hit", "contaminated").collect() == [(2, 0, False)]
     assert find_contamination(numbered(frame, []), frame(ITEMS, [(1, "a")])).collect() == []
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12),
+    st.lists(st.integers(UNKNOWN, 3), max_size=30),
+)
+def test_the_automaton_finds_every_window_that_ends_at_a_word(windows, phrase):
+    sizes = np.array([len(window) for window in windows], int)
+    flat = np.array([word for window in windows for word in window], int)
+    automaton, numbers = WordAutomaton.build(flat, sizes.cumsum() - sizes, sizes)
+    text = [*phrase, *flat] * 4
+    for end, longest in enumerate(automaton.scan(np.array(text, int)), 1):
+        ending = {n: len(own) for n, own in zip(numbers, windows) if text[:end][-len(own) :] == own}
+        assert longest == max(ending, key=ending.get, default=-1)
+        assert not ending or set(automaton.with_suffixes(np.array([longest]))) == set(ending)
+
+
+def test_no_window_is_lost_where_a_long_item_is_cut(frame):
+    item = [f"w{number}" for number in range(2 * PASSAGE_WINDOWS + 13)]
+    texts = [" ".join(item[first : first + 13]) for first in range(len(item) - 11)]
+    found = find_contamination(numbered(frame, texts), frame(ITEMS, [(1, " ".join(item))]))
+    assert in_order(found, "n_hit") == [13] * (len(texts) - 1) + [0]
+
+
+def test_a_window_does_not_run_from_one_text_into_the_next(frame):
+    documents = numbered(frame, ["x a", "b a", "", "b", "a\u00a0b", "a b"]).coalesce(1)
+    found = find_contamination(documents, frame(ITEMS, [(1, "a b")]))
+    assert in_order(found, "n_hit") == [0, 0, 0, 0, 0, 2]
+
+
+def test_fourteen_thousand_items_take_one_scan(frame, capsys):
+    drawn = np.random.default_rng(4).integers(50_000, size=(14_000, 80)).astype(str)
+    items = [(number, " ".join(own)) for number, own in enumerate(drawn.tolist())]
+    texts = [items[13_999][1], " ".join(drawn[5, 30:43]), " ".join(drawn[5, 30:42])]
+    found = find_contamination(numbered(frame, texts).coalesce(1), frame(ITEMS, items))
+    assert found.select("n_hit", "items").collect() == [(80, ["13999"]), (13, ["5"]), (0, [])]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
