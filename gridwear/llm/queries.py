@@ -75,7 +75,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes decoded from them."""
     vocabulary = ByteBpe.load(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return vocabulary.decode(vocabulary.encode(_documents(spark, data_dir))).select(
+    return vocabulary.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
