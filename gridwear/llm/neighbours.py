@@ -6,6 +6,7 @@ the shards of its nearest pivots, in blocks of bounded size. There, pivot invert
 vectors by footrule distance and the best are reranked exactly.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwear.llm import ragged
-from gridwear.llm.batches import map_slices
+from gridwear.llm.batches import SLICE_SIZE, map_slices
 from gridwear.llm.columns import constant
-from gridwear.llm.permutations import MAX_PIVOTS, PivotSpace
+from gridwear.llm.permutations import PivotSpace
 from gridwear.llm.tables import bounded_sample, stored
 from gridwear.operators.joins import attach
 
 SHARD_ROWS = 8192
 QUERIES_PER_BLOCK = 16_384
+LEAST_PIVOTS = 2048
+CALIBRATION_ROWS = 10_000
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -34,6 +37,11 @@ def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(valid).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def pivots_for(rows: int) -> int:
+    """Enough pivots that ordering them and searching one cell both grow as the table's root."""
+    return max(LEAST_PIVOTS, 4 * math.isqrt(rows))
+
+
 def _doubles(lists: pa.Array, space: PivotSpace) -> np.ndarray:
     return ragged.as_matrix(lists, space.pivots.shape[1]).astype(np.float64)
 
@@ -57,8 +65,8 @@ class PermutationIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         *,
-        pivots: int = 2048,
-        sample_size: int = 12_000,
+        pivots: int | None = None,
+        sample_size: int = 120_000,
         neighbours: int = 20,
         recall: float = 0.97,
         shard_rows: int = SHARD_ROWS,
@@ -66,7 +74,8 @@ class PermutationIndex:
         """Index every usable vector under its integer id; other columns are not read.
 
         At most `sample_size` vectors supply the pivots and tune the search, so that it finds the
-        share `recall` of a query's true `neighbours`.
+        share `recall` of a query's true `neighbours`. The number of `pivots` grows with the table
+        unless it is given, and is at most half of the sample.
 
         These take no part: rows without an id, and vectors that are null, empty or zero, hold a
         null or non-finite value, or have another length than most. Of several vectors under one
@@ -74,16 +83,18 @@ class PermutationIndex:
         """
         usable = stored(_usable(vectors, id_col, vector_col))
         widths = usable.groupBy(F.size("vector").alias("width")).count()
-        width = (widths.orderBy(F.desc("count"), "width").first() or [1])[0]
+        width, rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
         usable = usable.where(F.size("vector") == width)
-        drawn = bounded_sample(usable, sample_size, "id").toArrow()["vector"]
+        pivots = pivots_for(rows) if pivots is None else pivots
+        wanted = min(sample_size, pivots + max(pivots, CALIBRATION_ROWS))
+        drawn = bounded_sample(usable, wanted, "id").toArrow()["vector"]
         sample = ragged.as_matrix(drawn, width) if len(drawn) else np.ones((1, width))
         space = PivotSpace.fit(sample.astype(np.float64), pivots, neighbours, recall)
 
         def nearest(lists: pa.Array) -> pa.Array:
             return ragged.rows_as_lists(space.nearest(_doubles(lists, space)))
 
-        ordering = map_slices(F.col("vector"), lambda: nearest, pa.list_(pa.int16()))
+        ordering = map_slices(F.col("vector"), lambda: nearest, pa.list_(pa.int32()))
         entries = stored(usable.withColumn("nearest", ordering))
         cell_sizes = np.zeros(len(space.pivots), np.int64)
         for cell, size in entries.groupBy(F.col("nearest")[0]).count().collect():
@@ -167,6 +178,8 @@ class PermutationIndex:
         bounds = ragged.bounds_of(sizes)
         first_shard = bounds[:-1] // self.shard_rows
         shard_count = np.where(sizes > 0, (bounds[1:] - 1) // self.shard_rows - first_shard + 1, 0)
+        # This many cells hold enough vectors even if all the empty ones are among them.
+        depth = min(max(space.probes, int((sizes == 0).sum()) + neighbours + 1), len(sizes))
 
         def shards_of(cells: np.ndarray) -> np.ndarray:
             enough = np.searchsorted(np.cumsum(sizes[cells]), neighbours + 1) + 1
@@ -174,10 +187,12 @@ class PermutationIndex:
             return np.unique(ragged.ranges(first_shard[cells], shard_count[cells]))
 
         def route(lists: pa.Array) -> pa.Array:
-            orderings = space.nearest(_doubles(lists, space), MAX_PIVOTS)
+            orderings = space.nearest(_doubles(lists, space), depth)
             return pa.array([shards_of(cells) for cells in orderings], pa.list_(pa.int64()))
 
-        fitting = queries.where(F.size("vector") == space.pivots.shape[1])
-        routes = map_slices(F.col("vector"), lambda: route, pa.list_(pa.int64()))
+        width = space.pivots.shape[1]
+        fitting = queries.where(F.size("vector") == width)
+        size = SLICE_SIZE * width // max(width, depth)
+        routes = map_slices(F.col("vector"), lambda: route, pa.list_(pa.int64()), size)
         planned = stored(fitting.withColumn("shards", routes))
         return planned.select("id", "vector", F.explode("shards").alias("shard"))

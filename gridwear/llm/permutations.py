@@ -2,7 +2,8 @@
 
 Vectors that point the same way see a fixed set of pivots in much the same order. A vector is
 therefore indexed by its nearest pivots alone, and compared with a query by Spearman's footrule:
-the sum, over those pivots, of the distance between their places in the two orderings.
+the sum, over those pivots, of the distance between their places in the two orderings. A query's
+ordering is cut off too, with all further pivots in one fixed place, so their files need no visit.
 """
 
 from dataclasses import dataclass, replace
@@ -11,14 +12,17 @@ import numpy as np
 
 from gridwear.llm import ragged
 
-# Footrule distances are added up in 16 bits, which holds up to this many pivots.
-MAX_PIVOTS = 2048
+EVERY_PIVOT = np.iinfo(np.int32).max
 NEAREST_PIVOTS = 32
+# A query's ordering reaches far enough to hold this share of its true neighbours' pivots.
+REACHED_SHARE = 0.9
 CALIBRATION_QUERIES = 400
 # Whatever the cut-off, each shard reranks this many times as many vectors as are asked for.
 LEAST_CANDIDATES = 4
 
-_CHUNK = 512
+# How many pairs of a vector and a pivot, and at most how many vectors, are worked on at once.
+_CHUNK_PAIRS = 1 << 21
+_CHUNK_ROWS = 1024
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -27,23 +31,39 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 
 class InvertedFiles:
-    """For each pivot, the vectors that have it among their nearest, and in which place."""
+    """For each pivot, the vectors that have it among their nearest, and in which place.
 
-    def __init__(self, nearest: np.ndarray, pivots: int):
-        self._size, self._depth = nearest.shape
-        self._rows, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), self._depth)
-        self._places = places.astype(np.int16)[:, None]
+    `reach` is the place that a query gives to all pivots beyond its own nearest.
+    """
+
+    def __init__(self, nearest: np.ndarray, pivots: int, reach: int):
+        self._size, depth = nearest.shape
+        self._reach = min(reach, pivots)
+        self._sum_type = np.min_scalar_type(max(depth * self._reach - 1, 1 << 8))
+        self._place_type = np.dtype(f"i{self._sum_type.itemsize}")
+        self._rows, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), depth)
+        self._places = places.astype(self._place_type)[:, None]
         self._bounds = ragged.bounds_of(np.bincount(nearest.ravel(), minlength=pivots))
-        distances = np.abs(np.arange(pivots)[:, None] - np.arange(self._depth))
+        distances = np.abs(np.minimum(np.arange(pivots), reach)[:, None] - np.arange(depth))
         self.footrule_by_chance = distances.mean(axis=0).sum()
+        self.farthest = int((self._reach - np.arange(depth)).sum())
 
     def footrule(self, query_places: np.ndarray) -> np.ndarray:
-        """The distance of each query (rows) to each vector, in one walk over the files."""
-        distances = np.zeros((self._size, len(query_places)), np.uint16)
-        by_pivot = np.ascontiguousarray(query_places.T)
-        for places, start, end in zip(by_pivot, self._bounds, self._bounds[1:]):
-            moved = np.abs(places - self._places[start:end])
-            distances[self._rows[start:end]] += moved.view(np.uint16)
+        """The distance of each query (rows) to each vector.
+
+        Every pair starts as far apart as can be, and comes closer in each file that both are in.
+        """
+        distances = np.full((self._size, len(query_places)), self.farthest, self._sum_type)
+        by_pivot = np.ascontiguousarray(query_places.T, self._place_type)
+        visits = (by_pivot < self._reach).sum(axis=1)
+        for pivot in np.flatnonzero(visits * np.diff(self._bounds)):
+            file = slice(*self._bounds[pivot : pivot + 2])
+            pairs, own, theirs = self._rows[file], self._places[file], by_pivot[pivot]
+            # Other queries gain nothing here; leaving them out pays only if they are most.
+            if 8 * visits[pivot] < len(theirs):
+                visitors = np.flatnonzero(theirs < self._reach)
+                pairs, theirs = (pairs[:, None], visitors), theirs[visitors]
+            distances[pairs] -= (self._reach - own - np.abs(theirs - own)).view(self._sum_type)
         return np.ascontiguousarray(distances.T)
 
 
@@ -51,12 +71,13 @@ class InvertedFiles:
 class PivotSpace:
     """The pivots, and how widely to search: by default, exhaustively.
 
-    A query visits the vectors whose first pivot is among its `probes` nearest, and reranks those
-    whose promise reaches `cutoff`.
+    A query visits the vectors whose first pivot is among its `probes` nearest, walks the files of
+    its `reach` nearest, and reranks the vectors whose promise reaches `cutoff`.
     """
 
     pivots: np.ndarray
-    probes: int = MAX_PIVOTS
+    probes: int = EVERY_PIVOT
+    reach: int = EVERY_PIVOT
     cutoff: float = -np.inf
 
     @classmethod
@@ -65,8 +86,8 @@ class PivotSpace:
 
         Neighbours lie closer in the whole table than in a sample, so its recall is no lower.
         """
-        if not 0 < pivots <= MAX_PIVOTS:
-            raise ValueError(f"there must be 1 to {MAX_PIVOTS} pivots")
+        if pivots < 1:
+            raise ValueError("there must be at least one pivot")
         sample = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
         count = min(pivots, -(-len(sample) // 2))
         space, rest = cls(np.unique(_directions(sample[:count]), axis=0)), sample[count:]
@@ -78,26 +99,37 @@ class PivotSpace:
         np.fill_diagonal(scores, -np.inf)
         truth = np.argpartition(-scores, neighbours, axis=1)[:, :neighbours]
         nearest, places = space.nearest(rest), space.places(queries)
-        files = InvertedFiles(nearest, len(space.pivots))
-        footrule = np.take_along_axis(files.footrule(places), truth, axis=1)
+        true_places = places[np.arange(len(queries))[:, None, None], nearest[truth]]
+        reach = max(int(np.quantile(true_places, REACHED_SHARE)) + 1, NEAREST_PIVOTS)
+        files = InvertedFiles(nearest, len(space.pivots), reach)
+        footrule = np.take_along_axis(files.footrule(np.minimum(places, reach)), truth, axis=1)
         promise = _promise(files, footrule, np.linalg.norm(rest, axis=1)[truth])
-        first_pivot_places = np.take_along_axis(places, nearest[truth, 0], axis=1)
         # Routing and ranking may each lose half of the neighbours that can be spared.
         spare = (1 - recall) / 2
-        probes = int(np.quantile(first_pivot_places, 1 - spare)) + 1
-        return replace(space, probes=probes, cutoff=float(np.quantile(promise, spare)))
+        probes = int(np.quantile(true_places[:, :, 0], 1 - spare)) + 1
+        return replace(space, probes=probes, reach=reach, cutoff=float(np.quantile(promise, spare)))
+
+    def _chunks(self, count: int) -> list[slice]:
+        rows = int(np.clip(_CHUNK_PAIRS // len(self.pivots), 1, _CHUNK_ROWS))
+        return [slice(at, at + rows) for at in range(0, count, rows)]
 
     def nearest(self, vectors: np.ndarray, count: int = NEAREST_PIVOTS) -> np.ndarray:
         """The numbers of each vector's nearest pivots, nearest first."""
-        found = np.empty((len(vectors), min(count, len(self.pivots))), np.int16)
-        for at in range(0, len(vectors), _CHUNK):
-            closeness = _directions(vectors[at : at + _CHUNK]) @ self.pivots.T
-            found[at : at + _CHUNK] = np.argsort(-closeness, axis=1)[:, :count]
+        count = min(count, len(self.pivots))
+        found = np.empty((len(vectors), count), np.int32)
+        for chunk in self._chunks(len(vectors)):
+            distance = -_directions(vectors[chunk]) @ self.pivots.T
+            best = np.argpartition(distance, count - 1, axis=1)[:, :count]
+            order = np.argsort(np.take_along_axis(distance, best, axis=1), axis=1)
+            found[chunk] = np.take_along_axis(best, order, axis=1)
         return found
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
-        """The place of every pivot in each vector's ordering."""
-        return np.argsort(self.nearest(vectors, MAX_PIVOTS), axis=1).astype(np.int16)
+        """The place of every pivot in each vector's ordering; `reach` for those beyond it."""
+        nearest = self.nearest(vectors, self.reach)
+        places = np.full((len(vectors), len(self.pivots)), nearest.shape[1], np.int32)
+        np.put_along_axis(places, nearest, np.arange(nearest.shape[1]), axis=1)
+        return places
 
     def search_shard(
         self,
@@ -109,15 +141,17 @@ class PivotSpace:
         neighbours: int,
     ):
         """Yield each query's id with the ids and inner products of its best; `ids` must ascend."""
-        files, norms = InvertedFiles(nearest, len(self.pivots)), np.linalg.norm(vectors, axis=1)
+        files = InvertedFiles(nearest, len(self.pivots), self.reach)
+        norms = np.linalg.norm(vectors, axis=1)
         least = min(LEAST_CANDIDATES * neighbours + 1, len(ids))
-        for at in range(0, len(queries), _CHUNK):
-            chunk = slice(at, at + _CHUNK)
+        for chunk in self._chunks(len(queries)):
             distances = files.footrule(self.places(queries[chunk]))
             for query_id, query, footrule in zip(query_ids[chunk], queries[chunk], distances):
                 promise = _promise(files, footrule, norms)
-                cutoff = min(self.cutoff, np.partition(promise, -least)[-least])
-                candidates = np.flatnonzero((promise >= cutoff) & (ids != query_id))
+                candidates = np.flatnonzero(promise >= self.cutoff)
+                if len(candidates) < least:
+                    candidates = np.flatnonzero(promise >= np.partition(promise, -least)[-least])
+                candidates = candidates[ids[candidates] != query_id]
                 # Unlike a matrix product, this gives equal vectors exactly equal scores.
                 scores = (vectors[candidates] * query).sum(axis=1)
                 best = np.argsort(-scores, kind="stable")[:neighbours]

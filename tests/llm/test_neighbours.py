@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from gridwear.llm.neighbours import PermutationIndex
+from gridwear.llm.neighbours import PermutationIndex, pivots_for
+from gridwear.llm.permutations import InvertedFiles, PivotSpace
 from tests.llm import brute_force
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -42,7 +43,7 @@ def test_recall_against_brute_force(frame, shape):
     ]
     assert np.mean(hits) / 20 >= 0.93
     if shape == "clustered":
-        assert index.space.probes < 100
+        assert index.space.probes < 100 and index.space.reach < 100
         assert index.measure_recall(queries) == pytest.approx(np.mean(hits) / 20)
 
 
@@ -59,3 +60,20 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
 def test_nothing_is_found_without_other_vectors(frame, rows):
     index = PermutationIndex.build(frame(VECTORS, rows))
     assert index.search(frame(VECTORS, [(0, [1.0])])).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("pivots", "reach"), [(1, 32), (5, 32), (900, 40), (2048, 2048), (5000, 2049), (40_000, 39_000)]
+)
+def test_the_files_give_the_footrule_of_orderings_that_are_cut_off(pivots, reach):
+    chance = np.random.default_rng(pivots)
+    space = PivotSpace(chance.normal(size=(pivots, 8)).astype(np.float32), reach=reach)
+    vectors = chance.normal(size=(150, 8))
+    nearest, places = space.nearest(vectors), space.places(np.vstack([vectors[:30], -vectors[:30]]))
+    plain = np.abs(places[:, nearest] - np.arange(nearest.shape[1])).sum(axis=2)
+    assert places.max() <= reach
+    assert (InvertedFiles(nearest, pivots, reach).footrule(places) == plain).all()
+
+
+def test_pivots_grow_with_the_table():
+    assert [pivots_for(rows) for rows in (0, 10**6, 10**8)] == [2048, 4000, 40_000]
