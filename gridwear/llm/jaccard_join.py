@@ -7,18 +7,22 @@
 3. A large unit is dealt into blocks of bounded weight, and each pair of blocks is one tile.
 4. A tile verifies, on the full n-gram sets, the pairs whose first shared bucket is in its unit.
    So each candidate pair is verified exactly once, and none ever becomes a row.
+
+Classes and link counts need less: the nodes of a large unit that lie close to its centre are a
+clique, whose links are counted. Its blocks meet those of the other nodes, but not each other.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridwear.llm import minhash, ragged
 from gridwear.llm.batches import map_slices
+from gridwear.llm.cliques import find_cliques
 from gridwear.llm.columns import document_key, let, unused_name, whole_text, with_fields
 from gridwear.llm.components import component_roots, connected_components
 from gridwear.llm.tables import possibly_among, stored, with_shared_key
@@ -27,6 +31,8 @@ from gridwear.operators.joins import salted_join
 # A node weighs its number of n-grams plus NODE_WEIGHT, which bounds a block's nodes as well.
 BLOCK_WEIGHT = 400_000
 NODE_WEIGHT = 500
+# In a unit of fewer blocks, looking for a clique would cost as much as its tiles do.
+CLIQUE_BLOCKS = 4
 
 _ALONE = -1
 _SLICE_BYTES = 1 << 19
@@ -40,6 +46,8 @@ def _links(words_per_gram: int, threshold: float, tile: pa.Table) -> tuple[np.nd
     anchors = ragged.as_matrix(tile["anchors"], len(tile["anchors"][0]))
     together = (anchors[left, None] == anchors[right]) & (anchors[right] != _ALONE)
     is_mine = together.any(axis=2) & (anchors[left[:, None], together.argmax(axis=2)] == unit)
+    clique = tile["clique"].fill_null(_ALONE).to_numpy()
+    is_mine &= (clique[left, None] != clique[right]) | (clique[right] == _ALONE)
     rows, columns = np.nonzero(np.triu(is_mine, 1) if left_block == right_block else is_mine)
 
     grams, bounds = minhash.ngram_sets(tile["text"].combine_chunks(), words_per_gram)
@@ -50,6 +58,10 @@ def _links(words_per_gram: int, threshold: float, tile: pa.Table) -> tuple[np.nd
     return first[similar], second[similar], similarity[similar]
 
 
+def _block_among(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
 class JaccardJoin:
     """The links between documents whose word n-gram sets have a similarity of `threshold` or more.
 
@@ -75,6 +87,7 @@ class JaccardJoin:
     ):
         self.banding = minhash.Banding.for_recall(threshold, recall, max_hashes)
         self._links = partial(_links, words_per_gram, threshold)
+        self._find_cliques = lambda texts: find_cliques(texts, words_per_gram, threshold)
         self._block_weight = block_weight
         self._texts = documents.select(
             document_key(id_col, text_col).alias("doc"), whole_text(text_col).alias("text")
@@ -115,7 +128,8 @@ class JaccardJoin:
         id_type = self._texts.schema["doc"].dataType["id"].dataType
         schema = StructType().add("a", id_type).add("b", id_type).add("similarity", "double")
         ends = F.array_sort(F.array("a", "b"))
-        found = self._tiles().applyInArrow(listed, schema)
+        members = self._unit_members().withColumn("clique", F.lit(None).cast("long"))
+        found = self._tiles(members).applyInArrow(listed, schema)
         return found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
     def first_documents(self) -> DataFrame:
@@ -135,25 +149,55 @@ class JaccardJoin:
         units = F.array_distinct(F.array_remove("anchors", _ALONE))
         return stored(described.withColumn("unit", F.explode(units)))
 
-    def _tiles(self) -> GroupedData:
-        members = self._unit_members()
-        blocks = F.ceil(F.sum(F.col("size") + NODE_WEIGHT) / self._block_weight)
-        units = members.groupBy("unit").agg(F.least(blocks, F.count("*")).alias("blocks"))
-        dealt = salted_join(members, stored(units), ["unit"], "inner").withColumn(
-            "block", F.pmod(F.xxhash64("node"), "blocks")
-        )
+    def _blocks_needed(self, among: Column) -> Column:
+        """An aggregate: the number of blocks for those of a unit's members that meet a condition."""
+        weight = F.sum(F.when(among, F.col("size") + NODE_WEIGHT).otherwise(0))
+        return F.least(F.ceil(weight / self._block_weight), F.count_if(among))
+
+    def _with_texts(self, members: DataFrame) -> DataFrame:
         texts = possibly_among(self._texts, members, "doc").dropDuplicates(["doc"])
-        partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        placed = dealt.join(texts, "doc").withColumn("partner", partner)
-        return placed.select(
+        return members.join(texts, "doc")
+
+    def _cliques(self, members: DataFrame) -> DataFrame:
+        """`node`, `clique` and `copies` of the nodes near the centre of their largest unit."""
+        units = members.groupBy("unit").agg(self._blocks_needed(F.lit(True)).alias("blocks"))
+        large = stored(units.where(F.col("blocks") >= CLIQUE_BLOCKS))
+        if large.isEmpty():
+            return members.select("node", F.col("unit").alias("clique"), "copies").limit(0)
+        largest = F.min(F.struct((-F.col("blocks")).alias("order"), "unit", "blocks")).alias("home")
+        choices = salted_join(members, large, ["unit"], "inner")
+        homes = choices.groupBy("node", "doc", "copies").agg(largest)
+        homes = stored(homes.select("*", F.col("home.unit").alias("clique"), "home.blocks"))
+        dealt = self._with_texts(homes).withColumn("block", _block_among("blocks"))
+        return self._find_cliques(stored(dealt.drop("doc", "home")))
+
+    def _placed(self, members: DataFrame) -> DataFrame:
+        """One row per member and tile. A unit's largest clique fills its last blocks."""
+        sizes = members.dropna(subset="clique").groupBy("unit", "clique").count()
+        largest = stored(sizes.groupBy("unit").agg(F.max_by("clique", "count").alias("largest")))
+        inside = F.nvl(F.col("clique") == F.col("largest"), F.lit(False))
+        members = salted_join(members, largest, ["unit"])
+        units = members.groupBy("unit").agg(
+            self._blocks_needed(~inside).alias("outer"), self._blocks_needed(inside).alias("inner")
+        )
+        outer, inner = F.col("outer"), F.col("inner")
+        block = F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer))
+        dealt = salted_join(members, stored(units.where(outer > 0)), ["unit"], "inner")
+        partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+        placed = self._with_texts(dealt).withColumn("block", block)
+        return placed.withColumn("partner", F.explode(partners))
+
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        tiles = self._placed(members).select(
             "unit",
             F.least("block", "partner").alias("left"),
             F.greatest("block", "partner").alias("right"),
-            *("block", "node", "doc.id", "copies", "anchors", "text"),
-        ).groupBy("unit", "left", "right")
+            *("block", "node", "doc.id", "copies", "clique", "anchors", "text"),
+        )
+        return tiles.groupBy("unit", "left", "right")
 
     def _linked_nodes(self) -> DataFrame:
-        """Per tile and linked node: the documents it links to, and the root of its tree there."""
+        """Per linked node and its tile or clique: the documents it links to, and its root there."""
         links = self._links
 
         def summarised(tile: pa.Table) -> pa.Table:
@@ -164,7 +208,17 @@ class JaccardJoin:
             roots, linked = nodes[component_roots(len(nodes), first, second)], counts > 0
             return pa.table({"node": nodes[linked], "root": roots[linked], "near": counts[linked]})
 
-        return stored(self._tiles().applyInArrow(summarised, "node long, root long, near long"))
+        members = self._unit_members()
+        cliques = self._cliques(members)
+        totals = cliques.groupBy("clique").agg(
+            F.min("node").alias("root"), F.sum("copies").alias("documents")
+        )
+        counted = salted_join(cliques, stored(totals), ["clique"], "inner").select(
+            "node", "root", (F.col("documents") - F.col("copies")).alias("near")
+        )
+        tiles = self._tiles(members.join(cliques.drop("copies"), "node", "left"))
+        verified = tiles.applyInArrow(summarised, "node long, root long, near long")
+        return stored(verified.union(counted))
 
     def _classified(self) -> DataFrame:
         linked = self._linked_nodes()

@@ -55,6 +55,34 @@ def test_links_and_classes_equal_a_comparison_of_all_pairs(frame, many_blocks, t
     assert 0.8 in links.values()
 
 
+def test_close_copies_are_counted_exactly_without_meeting_in_tiles(frame, monkeypatch):
+    chance = random.Random(5)
+    original = words(chance, 200)
+
+    def edited(number, edits):
+        changed = set(chance.sample(range(200), edits))
+        return " ".join(f"x{number}" if at in changed else own for at, own in enumerate(original))
+
+    texts = [edited(number, 1) for number in range(300)] + [edited(-own, own) for own in (3, 4, 5)]
+    texts += texts[:7]
+    placed, place = [], JaccardJoin._placed
+
+    def noted(join, members):
+        placed.append(place(join, members))
+        return placed[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_placed", noted)
+    found = JaccardJoin(numbered(frame, texts), block_weight=10_000).classes().sort("doc_id")
+    links = brute_force.jaccard_links(texts)
+    degrees = Counter(end for pair in links for end in pair)
+    classes = brute_force.smallest_connected(range(len(texts)), links)
+    expected = [(n, classes[n], degrees[n]) for n in range(len(texts))]
+    assert [row[:3] for row in found.collect()] == expected
+    # The copies fill about 20 blocks, yet each meets only the block of the three outliers.
+    visits = Counter(placed[0].dropna(subset="clique").select("node", "unit").collect())
+    assert len({node for node, _ in visits}) == 300 and set(visits.values()) == {1}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     rows = [(None, "a b"), (None, "z"), (1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None)]
     documents = frame("doc_id int, text string, doc int, size int", [(*row, 8, 9) for row in rows])
