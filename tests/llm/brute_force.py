@@ -177,3 +177,35 @@ def embedding_components(rows, threshold=0.93) -> list[tuple]:
     while ((lower := np.where(linked, smallest, ids.max()).min(axis=1)) < smallest).any():
         smallest = lower
     return sorted(zip(ids, linked.sum(axis=1) - 1, smallest, ids == smallest))
+
+
+def attention_score(network, passages) -> tuple[float, list[float]]:
+    """One bag's probability and attention weights, computed number by number."""
+
+    def dot(left, right):
+        return math.fsum(float(a) * float(b) for a, b in zip(left, right, strict=True))
+
+    def logistic(value):
+        return 1 / (1 + math.exp(-value))
+
+    def weight(own):
+        units = zip(network.content.T, network.gate.T)
+        gated = [math.tanh(dot(own, content)) * logistic(dot(own, gate)) for content, gate in units]
+        return math.exp(dot(gated, network.attention))
+
+    encoder = list(zip(network.encoder.T, network.encoder_bias))
+    encoded = [[math.tanh(dot(own, unit) + bias) for unit, bias in encoder] for own in passages]
+    weights = [weight(own) for own in encoded]
+    attention = [own / sum(weights) for own in weights]
+    pooled = [dot(attention, unit) for unit in zip(*encoded)]
+    return logistic(dot(pooled, network.output) + network.output_bias[0]), attention
+
+
+def boosted_probability(trees, row) -> float:
+    margin = 0.0
+    for tree in trees:
+        node, inner = 0, len(tree["cuts"])
+        while node < inner:
+            node = 2 * node + (2 if row[tree["features"][node]] > tree["cuts"][node] else 1)
+        margin += tree["leaves"][node - inner]
+    return 1 / (1 + math.exp(-margin))

@@ -9,6 +9,7 @@ import pytest
 from gridwear.llm.attention import GatedAttention
 from gridwear.llm.passages import PASSAGE_WORDS, describe_passages
 from gridwear.llm.quality import fit_quality_model
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, in_order, numbered, prose, words
 
 LABELS = "doc_id long, quality int"
@@ -60,6 +61,15 @@ def test_unseen_documents_are_judged_by_their_one_bad_passage(frame, model):
         assert place is None or np.argmax(row.attention) == place
 
 
+def test_scores_equal_those_of_a_plain_network_on_each_text_alone(frame, model):
+    chance = random.Random(10)
+    texts = [None, "", "one", _document(chance, 3), _document(chance, 7, 6), prose(chance, 150)]
+    for text, row in zip(texts, model.score(numbered(frame, texts)).sort("doc_id").collect()):
+        passages, _ = describe_passages(pa.array([text or ""]))
+        score, attention = brute_force.attention_score(model.network, passages)
+        assert [row.score, *row.attention] == pytest.approx([score, *attention], abs=1e-6)
+
+
 def test_the_end_of_a_very_long_text_counts(frame, model):
     good = _document(random.Random(1), 1000)
     bad_end = f"{good} {_document(random.Random(2), 1, 0)}"
