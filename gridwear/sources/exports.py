@@ -12,6 +12,7 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,27 +29,34 @@ def _header_line(columns: Sequence[str]) -> str:
     return csv_files.BYTE_ORDER_MARK + line.getvalue()
 
 
+def _published_names(parts: Sequence[str]) -> dict[str, str]:
+    """Spark's part files under their fixed names, numbered in order within each folder."""
+    published, numbers = {}, Counter()
+    for part in sorted(parts, key=lambda name: (len(name), name)):
+        inside = posixpath.dirname(part)
+        published[posixpath.join(inside, f"part-{numbers[inside]:06d}.csv")] = part
+        numbers[inside] += 1
+    return published
+
+
 def publish(frame: DataFrame, folder: str, staging: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export in `folder`, by way of a new folder under `staging` on the same store.
 
-    The last export is not touched until all rows have been written.
+    The last export is not touched until all rows have been written. The files are then moved side
+    by side, since an object store copies what it renames.
     """
     spark = frame.sparkSession
     with files.temporary_folder(spark, staging) as staged:
         csv_files.write_csv(frame, staged, partition_by)
         parts = [name for name in files.descendants(spark, staged) if name.endswith(".csv")]
         files.write_text(spark, f"{folder}/{MANIFEST}", "")
-        published, numbers = [], Counter()
-        for part in sorted(parts, key=lambda name: (len(name), name)):
-            inside = posixpath.dirname(part)
-            published.append(posixpath.join(inside, f"part-{numbers[inside]:06d}.csv"))
-            numbers[inside] += 1
-            files.write_over(spark, f"{folder}/{published[-1]}", f"{staged}/{part}")
+        published = _published_names(parts)
+        moves = {f"{folder}/{name}": f"{staged}/{part}" for name, part in published.items()}
+        files.for_each(partial(files.write_over, spark), moves, moves.values())
     header = _header_line([name for name in frame.columns if name not in partition_by])
-    for name in set(files.descendants(spark, folder)) - set(published):
-        if _PUBLISHED_NAME.fullmatch(name):
-            files.write_text(spark, f"{folder}/{name}", header)
-    files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(published))
+    unused = set(filter(_PUBLISHED_NAME.fullmatch, files.descendants(spark, folder))) - {*published}
+    files.for_each(lambda name: files.write_text(spark, f"{folder}/{name}", header), unused)
+    files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(list(published)))
 
 
 def is_whole(spark: SparkSession, folder: str) -> bool:

@@ -1,11 +1,22 @@
 """Small operations on paths, in whichever Hadoop file system a path names."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Reading a footer or renaming a file is nearly all waiting for the store.
+_CONCURRENT_REQUESTS = 32
+
+
+def for_each(request: Callable, *arguments: Iterable) -> list:
+    """Like `map`, for small requests to a file system, many of which are made at once."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, *arguments))
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` objects of a path."""
@@ -70,14 +81,23 @@ def first_line(spark: SparkSession, path: str) -> str:
     return line.toString()
 
 
-def parquet_schema_reader(spark: SparkSession) -> Callable[[str], str]:
-    """A function that gives the schema in a Parquet file's footer, as text."""
+def parquet_schema_reader(spark: SparkSession, *, strict: bool = True) -> Callable:
+    """A function that gives the schema in a Parquet file's footer, as text.
+
+    A file without a footer is an error if `strict`, and otherwise gives None. A store that cannot
+    be reached is always an error.
+    """
     apache, settings = spark._jvm.org.apache, spark._jsc.hadoopConfiguration()
     read_footer, as_path = apache.parquet.hadoop.ParquetFileReader.readFooter, apache.hadoop.fs.Path
     schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
 
-    def schema_of(path: str) -> str:
-        footer = read_footer(settings, as_path(path), schema_only)
+    def schema_of(path: str) -> str | None:
+        try:
+            footer = read_footer(settings, as_path(path), schema_only)
+        except Py4JJavaError as error:
+            if strict or "is not a Parquet file" not in str(error):
+                raise
+            return None
         return footer.getFileMetaData().getSchema().toString()
 
     return schema_of
@@ -101,6 +121,14 @@ def write_over(spark: SparkSession, path: str, new_file: str) -> None:
     context.rename(system.makeQualified(source), system.makeQualified(target), options)
 
 
+def publish_folder(spark: SparkSession, path: str, new_folder: str) -> None:
+    """Make a folder that has just been written appear at an unused `path`, in one step."""
+    (system, target), (_, source) = locate(spark, path), locate(spark, new_folder)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not publish {new_folder} as {path}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new path inside `parent`. What the block writes there is removed when it ends."""
