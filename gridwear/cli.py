@@ -27,6 +27,7 @@ from gridwear.sources import inputs
 from gridwear.sources.warehouse import Warehouse
 from gridwear.streaming.alerts import start_alerts
 from gridwear.streaming.intake import start_intake
+from gridwear.streaming.landing import FILES_PER_BATCH, read_landed, start_landing
 from gridwear.streaming.totals import start_asset_state, start_monthly_faults
 
 log = logging.getLogger(__name__)
@@ -105,9 +106,17 @@ def _leakage(warehouse: Warehouse, _args: Namespace) -> None:
     report(warehouse, "leakage_audit", audit_leakage(modelling.stored_design(warehouse)))
 
 
+def _land(warehouse: Warehouse, args: Namespace) -> None:
+    """Conform fault deliveries of differing columns and types as they land, for the streams."""
+    start_landing(args.landing, warehouse, args.every, args.files_per_batch).awaitTermination()
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table up to date from a folder in which fault deliveries land."""
-    reports = inputs.read_fault_stream(warehouse.spark, args.landing, args.files_per_batch)
+    if args.landing:
+        reports = inputs.read_fault_stream(warehouse.spark, args.landing, args.files_per_batch)
+    else:
+        reports = read_landed(warehouse, args.files_per_batch)
     STREAMS[args.table](reports, warehouse, args.every).awaitTermination()
 
 
@@ -152,11 +161,14 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("table", choices=STREAMS)
-    stream.add_argument("--landing", required=True, help="the folder of Parquet deliveries")
-    stream.add_argument(
-        "--every", help='poll at this interval, such as "5 minutes", and never stop'
-    )
+    stream.add_argument("--landing", help="deliveries in the declared schema; else those of `land`")
     stream.add_argument("--files-per-batch", type=int)
+    land = command("land", _land)
+    land.add_argument("--landing", required=True, help="the folder of Parquet deliveries")
+    land.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    for added in (stream, land):
+        about = 'poll at this interval, such as "5 minutes", and never stop'
+        added.add_argument("--every", help=about)
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")

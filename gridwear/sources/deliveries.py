@@ -8,7 +8,6 @@ it is, with its own column pruning, and converted to the declared schema.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -24,21 +23,29 @@ LAYOUT_SCHEMA = (
     "stored_type string"
 )
 
-# A footer or a header is a few kilobytes, so reading one is nearly all waiting.
-_CONCURRENT_READS = 32
 # Rows that get their number here come after those of any files that bring their own.
 _FIRST_ADDED_NUMBER = 1 << 62
 
 
+def as_pattern(name: str) -> str:
+    """The pattern that matches one file alone, as Spark's readers take patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def group_by_layout(names: Iterable[str], layout_of: Callable) -> dict[str | None, list[str]]:
+    """Some files in the order of their names, under the layout that each has."""
+    names, groups = sorted(names), defaultdict(list)
+    for name, layout in zip(names, files.for_each(layout_of, names), strict=True):
+        groups[layout].append(name)
+    return groups
+
+
 def group_files(spark: SparkSession, path: str, layout_of: Callable[[str], str]) -> list[list[str]]:
     """Patterns for the data files at a path, grouped by layout; the path itself if all agree."""
     if files.is_file(spark, path):
         return [[path]]
-    names, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
-    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-        for name, layout in zip(names, pool.map(layout_of, names), strict=True):
-            groups[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+    groups = group_by_layout(map(unquote, spark.read.text(path).inputFiles()), layout_of).values()
+    return [list(map(as_pattern, group)) for group in groups] if len(groups) > 1 else [[path]]
 
 
 def parquet_parts(spark: SparkSession, path: str) -> list[DataFrame]:

@@ -96,7 +96,7 @@ def _normal_name(header: str) -> str:
     return "_".join(header.removeprefix(BYTE_ORDER_MARK).split())
 
 
-def _with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
+def with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
     """Rename the source system's columns. Where files use both names, either may fill a row."""
     frame = normalize_headers(frame)
     present = set(frame.columns)
@@ -110,11 +110,11 @@ def _with_own_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
 
 
 def _with_register_names(headers: Mapping[str, str], frame: DataFrame) -> DataFrame:
-    """Like `_with_own_names`; the ID column names the assets of files that have no other ids."""
-    frame = _with_own_names(headers, frame)
+    """Like `with_own_names`; the ID column names the assets of files that have no other ids."""
+    frame = with_own_names(headers, frame)
     if "asset_id" in frame.columns:
         return frame
-    return _with_own_names({"asset_id": schemas.REGISTER_ID_HEADER}, frame)
+    return with_own_names({"asset_id": schemas.REGISTER_ID_HEADER}, frame)
 
 
 def open_faults(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS) -> Deliveries:
@@ -122,7 +122,7 @@ def open_faults(spark: SparkSession, path: str, headers=schemas.SOURCE_HEADERS)
 
     A file that lacks a required column is an error.
     """
-    parts = [_with_own_names(headers, part) for part in _parts(spark, path)]
+    parts = [with_own_names(headers, part) for part in _parts(spark, path)]
     opened = Deliveries(schemas.RAW_FAULTS, parts)
     return opened.require(schemas.REQUIRED_IN_FAULTS, "the fault log")
 
