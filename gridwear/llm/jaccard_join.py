@@ -150,7 +150,7 @@ class JaccardJoin:
         return stored(described.withColumn("unit", F.explode(units)))
 
     def _blocks_needed(self, among: Column) -> Column:
-        """An aggregate: the number of blocks for those of a unit's members that meet a condition."""
+        """An aggregate: the blocks needed by those of a unit's members that meet a condition."""
         weight = F.sum(F.when(among, F.col("size") + NODE_WEIGHT).otherwise(0))
         return F.least(F.ceil(weight / self._block_weight), F.count_if(among))
 
