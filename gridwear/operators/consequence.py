@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridwear.functions.numbers import double, look_up, rescale
 from gridwear.functions.text import loose_voltage
 from gridwear.operators.joins import attach
-from gridwear.operators.quantiles import medians_by
-from gridwear.sources.scratch import materialize
+from gridwear.operators.quantiles import FEW_GROUPS, medians_by
+from gridwear.sources.scratch import materialize, small_frame
 
 CONSEQUENCE_ATTRIBUTES = ("customers", "urban_mv", "voltage_text")
 
@@ -44,16 +44,24 @@ def repair_times(events: DataFrame, *, approximate: bool = False) -> DataFrame:
         found = materialize(outages.groupBy("name").agg(F.count("*").alias("values"), sketched))
     else:
         found = medians_by(outages, "name", "outage_minutes")
-    faults = F.coalesce(F.sum("values"), F.lit(0))
-    fleet = found.where("name = ''").agg(F.lit("all"), F.lit("ALL"), faults, F.max("median"))
-    by_type = found.where("name != ''").withColumn("name", F.substr("name", F.lit(2)))
-    both = fleet.union(by_type.select(F.lit("type"), "name", "values", "median"))
-    return both.toDF("scope", "asset_type", "faults", "median_minutes")
+    if found.isEmpty():
+        found = small_frame(events.sparkSession, [("", 0, None)], found.schema.toDDL())
+    is_fleet = F.col("name") == ""
+    return found.select(
+        F.when(is_fleet, "all").otherwise("type").alias("scope"),
+        F.when(is_fleet, "ALL").otherwise(F.substr("name", F.lit(2))).alias("asset_type"),
+        F.col("values").alias("faults"),
+        F.col("median").alias("median_minutes"),
+    )
 
 
 def _with_repair_minutes(master: DataFrame, repair: DataFrame) -> DataFrame:
+    """Add each type's median, or else the fleet's. Those of few types are literals of the plan."""
     (overall,) = repair.where(F.col("scope") == "all").select("median_minutes").first()
-    by_type = repair.where(F.col("scope") == "type").select("asset_type", "median_minutes")
+    by_type = repair.where(F.col("scope") == "type").select("asset_type", "median_minutes").dropna()
+    if len(known := by_type.take(FEW_GROUPS + 1)) <= FEW_GROUPS:
+        minutes = look_up(F.col("asset_type"), dict(known), double(overall))
+        return master.withColumn("repair_minutes", minutes)
     minutes = F.coalesce("median_minutes", double(overall))
     return attach(master, by_type, ["asset_type"]).withColumn("repair_minutes", minutes)
 

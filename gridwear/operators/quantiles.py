@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from gridwear.functions.numbers import look_up
 from gridwear.operators.ordering import running_totals
-from gridwear.sources.scratch import small_frame
+from gridwear.sources.scratch import materialize, small_frame
 
 # The first histogram has this many buckets per factor of e, so under 400,000 for all doubles.
 LOG_RESOLUTION = 128
 # Each later scan cuts a bucket into this many; after three, single doubles are left.
 ZOOM = 65_536
 FEW_GROUPS = 100
+# The first buckets that each of few groups may fill on average: a range of 14 powers of ten.
+BUCKETS_PER_GROUP = 4096
 
 _RANGES = "map<string, array<struct<least: double, most: double>>>"
 
@@ -55,11 +57,18 @@ def _values(frame: DataFrame, group: Column, value: Column) -> DataFrame:
     return values.dropna()
 
 
-def _count_buckets(values: DataFrame, *bucket: str) -> pd.DataFrame:
-    counted = values.groupBy("group", *map(F.expr, bucket)).agg(
+def _count_buckets(values: DataFrame, *bucket: str) -> DataFrame:
+    return values.groupBy("group", *map(F.expr, bucket)).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
     )
-    return counted.toArrow().select(["group", *Histogram._fields]).to_pandas()
+
+
+def _first_buckets(values: DataFrame) -> DataFrame:
+    return _count_buckets(values, "signum(value)", f"rint(ln(abs(value)) * {LOG_RESOLUTION})")
+
+
+def _fetched(buckets: DataFrame) -> pd.DataFrame:
+    return buckets.toArrow().select(["group", *Histogram._fields]).to_pandas()
 
 
 def _zoom(values: DataFrame, buckets: pd.DataFrame) -> pd.DataFrame:
@@ -70,7 +79,8 @@ def _zoom(values: DataFrame, buckets: pd.DataFrame) -> pd.DataFrame:
     }
     own_ranges = F.try_element_at(F.from_json(F.lit(json.dumps(ranges)), _RANGES), "group")
     inside = values.select("*", F.inline(own_ranges)).where("value BETWEEN least AND most")
-    return _count_buckets(inside, "least", f"floor((value - least) / (most - least) * {ZOOM})")
+    place = f"floor((value - least) / (most - least) * {ZOOM})"
+    return _fetched(_count_buckets(inside, "least", place))
 
 
 def histograms(
@@ -85,7 +95,12 @@ def histograms(
     names only buckets of a single value.
     """
     values = _values(frame, group, value)
-    buckets = _count_buckets(values, "signum(value)", f"rint(ln(abs(value)) * {LOG_RESOLUTION})")
+    return _refined(values, _fetched(_first_buckets(values)), decisive)
+
+
+def _refined(
+    values: DataFrame, buckets: pd.DataFrame, decisive: Callable[[Histogram], Sequence[int]]
+) -> dict[str, Histogram]:
     while True:
         found, wanted = {}, []
         for key, own in buckets.sort_values("low").groupby("group"):
@@ -181,11 +196,15 @@ def _medians_by_ranking(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def medians_by(frame: DataFrame, group: str, value: str, few: int = FEW_GROUPS) -> DataFrame:
-    """The number of `values` and their exact `median` for any number of non-null text groups."""
-    rows = frame.dropna(subset=[group, value])
-    sizes = dict(rows.groupBy(group).count().take(few + 1))
-    if len(sizes) > few:
-        return _medians_by_ranking(rows, group, value)
-    found = quantiles_by(rows, F.col(group), F.col(value), [0.5])
-    medians = [(key, sizes[key], middle) for key, (middle,) in found.items()]
+    """The number of `values` and their exact `median` for any number of non-null text groups.
+
+    The first histogram also shows whether the groups are `few`, so they need not be counted first.
+    The result is local or stored, and so cheap to read again.
+    """
+    values, most_buckets = _values(frame, F.col(group), F.col(value)), few * BUCKETS_PER_GROUP
+    buckets = _fetched(_first_buckets(values).limit(most_buckets + 1))
+    if len(buckets) > most_buckets or buckets["group"].nunique() > few:
+        return materialize(_medians_by_ranking(frame.dropna(subset=[group, value]), group, value))
+    found = _refined(values, buckets, lambda histogram: [*histogram.around(0.5)[:2]])
+    medians = [(key, int(own.rows.sum()), own.quantile(0.5)) for key, own in found.items()]
     return small_frame(frame.sparkSession, medians, f"{group} string, values bigint, median double")

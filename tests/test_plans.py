@@ -8,7 +8,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from gridwear.operators import chronic, cleaning, ordering, risk
+from gridwear.operators import chronic, cleaning, consequence, ordering, quantiles, risk
 from gridwear.plans import assessment
 from gridwear.queries import data, evaluation, stages, streams
 from gridwear.sources import inputs
@@ -67,6 +67,27 @@ def test_rolling_counts_are_not_shuffled_after_their_blocks(spark, small_dir, ca
     assert "EqualTo(_closing,true)" in plan
 
 
+@pytest.mark.parametrize("types", [3, quantiles.FEW_GROUPS + 20])
+def test_repair_times_of_few_types_take_one_scan_and_no_join(spark, capsys, monkeypatch, types):
+    scans, fetch = [], quantiles._fetched
+    monkeypatch.setattr(quantiles, "_fetched", lambda own: scans.append(own) or fetch(own))
+    events = spark.range(3 * types).selectExpr(
+        f"string(id % {types}) AS asset_type", "double(id) AS outage_minutes"
+    )
+    master = spark.range(types + 1).selectExpr(
+        "id AS asset_id",
+        "string(id) AS asset_type",
+        "1 AS customers",
+        "0 AS urban_mv",
+        "'1 kV' AS voltage_text",
+    )
+    factors = consequence.consequence_factors(master, consequence.repair_times(events))
+    minutes = dict(factors.select("asset_id", "repair_minutes").collect())
+    assert minutes == {own: own + types for own in range(types)} | {types: (3 * types - 1) / 2}
+    assert len(scans) == 1
+    assert ("Join" in plan_of(factors, capsys)) == (types > quantiles.FEW_GROUPS)
+
+
 def test_the_risk_stage_shuffles_no_asset_and_writes_the_wide_table_once(
     spark, small_dir, warehouse, capsys, monkeypatch
 ):
