@@ -2,8 +2,9 @@
 
 Generators propose overlapping spans. Email addresses, IPv4 addresses, card numbers and
 international phone numbers that pass their checks always count. Boosted trees judge the other
-proposals by their format and context, against a threshold calibrated for each kind. The model is a
-literal in the plan, so a scan is one projection without a shuffle.
+proposals by their format and context, against a threshold calibrated for each kind. A person's name
+is proposed only after a title, a greeting or a label. The model is a literal in the plan, so a scan
+is one projection without a shuffle.
 """
 
 from dataclasses import dataclass

@@ -13,6 +13,12 @@ from gridwear.llm.columns import fold_before, let
 
 CONTEXT_CHARS = 32
 
+# The months, the last words of street names, and the titles that stand before a person's name.
+MONTHS = """January February March April May June July August September October November
+    December""".split()
+STREET_KINDS = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Court Terrace Square".split()
+TITLES = "Mr Mrs Ms Mx Dr Prof Herr Frau Mme Sr Sra".split()
+
 
 class Generator(NamedTuple):
     """A kind of span, its pattern, and a cheap pattern that any text with a match contains."""
@@ -27,6 +33,12 @@ _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 # Two capitals or digits close together, which keys have and long words do not.
 _KEY_LIKE = "[A-Z0-9][A-Z0-9a-z]{0,3}[A-Z0-9]"
+_MONTH = f"(?:{'|'.join(f'{name}|{name[:3]}[.]?' for name in MONTHS)})"
+_DAY = r"\d\d?(?:st|nd|rd|th|\.)?"
+_PROPER_NOUN = r"\p{Lu}[\p{L}'’-]{1,30}+"
+_HOUSE_NUMBER = r"\d{1,5}[A-Za-z]?"
+_NAMED_AFTER = rf"(?:(?:de|del|des|du|la) ){{0,2}}{_PROPER_NOUN}(?: {_PROPER_NOUN})?"
+_BEFORE_NAME = rf"(?::|\b(?:{'|'.join(TITLES)})\.?|\bDear|name is) "
 _LIST_SEPARATOR = r"(?i)\A\s*+[,;/|]?\s*+(?:(?:and|or)\s++)?\z"
 
 # Matches of these are personal data as soon as they pass `is_valid`.
@@ -63,11 +75,35 @@ LOOSE_GENERATORS = (
         _KEY_LIKE,
     ),
     Generator("secret", r"""[^\s"',;=:](?<=[=:] ?["']?.)[^\s"',;]{5,}+""", "[=:]"),
+    Generator("birth_date", r"\d(?<![\w./-].)\d{0,3}[./-]\d\d?[./-]\d{2,4}(?!\w)", "[0-9]"),
+    Generator(
+        "birth_date",
+        rf"(?<!\w)(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? (?:19|20)\d\d(?!\w)",
+        r" (?:19|20)\d\d",
+    ),
+    Generator(
+        "street_address",
+        rf"(?=\d)(?<![\w.,/-]){_HOUSE_NUMBER},? (?:(?:rue|avenue|boulevard|chemin) {_NAMED_AFTER}"
+        rf"|(?:(?:{_PROPER_NOUN}|\d{{1,3}}[a-z]{{2}}) ){{1,3}}(?:{'|'.join(STREET_KINDS)})(?!\w))",
+        "[0-9]",
+    ),
+    Generator(
+        "street_address",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:(?:Calle|Avenida|Paseo) {_NAMED_AFTER},?"
+        rf"|[\p{{L}}-]{{2,40}}(?:(?: ?S|s)tr(?:aße|asse|\.)|weg|gasse|allee)) {_HOUSE_NUMBER}(?!\w)",
+        " [0-9]",
+    ),
+    Generator(
+        "person_name",
+        rf"(?=\p{{Lu}})(?<={_BEFORE_NAME})(?!(?:{'|'.join(TITLES)})\b)(?:\p{{Lu}}\. ){{0,2}}"
+        rf"{_PROPER_NOUN}(?: (?:\p{{Lu}}\. |(?:van|von|de) )?{_PROPER_NOUN}){{0,2}}",
+        rf" \p{{Lu}}(?<={_BEFORE_NAME}.)",
+    ),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in BASE_GENERATORS + LOOSE_GENERATORS))
 
 # Words that announce each loose kind, words that announce harmless codes, and trailing units.
-_CUES = {
+CUES = {
     "card_embedded": "card|visa|amex|credit|debit|karte|carte|tarjeta",
     "phone_local": r"phone|\bt[eé]l|call|mobil|cell|fax|dial|contact|reach|whatsapp",
     "ssn": "ssn|social security|taxpayer",
@@ -75,16 +111,25 @@ _CUES = {
     "ipv6": r"\bip|address|host|client",
     "email_spelled": "mail|write|contact|reach",
     "secret": r"(?:passw\w+|pwd|secret|token|key|bearer|credentials?)(?: is)?\W*$",
+    "birth_date": r"\bborn\b|birth|\bd\.?o\.?b\b|\bgeb(?:oren|\.)|\bnée? le|naissance|\bnaci",
+    "street_address": r"(?:\bat|\bto|add?resse?|direcci[oó]n)\W*$",
+    "person_name": rf"\b(?:(?:{'|'.join(TITLES).lower()})\.?|dear|my name is|(?:patient|customer"
+    r"|signed|attn|surname|(?<!file |host |brand |domain |product |company )name):) $",
 }
-_HARMLESS_CUES = (
+HARMLESS_CUES = (
     r"(?:order|invoice|isbn|sku|serial|version|build|commit|checksum|sha\d*|md5|hash|ticket|ref"
     r"|tracking|total|price|pages|date|uuid|\bid)(?: no| number)?\W*$"
 )
-_UNITS = r"^ ?(?:%|€|\$|(?:km|kg|ms|bytes|euros?|dollars|people|units)\b)"
+UNITS = r"^ ?(?:%|€|\$|(?:km|kg|ms|bytes|euros?|dollars|people|units)\b)"
 _DATE = r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\d\d?[./-]\d\d?[./-](?:19|20)?\d\d(?![./-]?\d))"
 _YEARS = r"^\(?(?:1[5-9]|20)\d\d\D+(?:1[5-9]|20)\d\d"
 _AMOUNT = r"^(?:[1-9]\d{0,2}(?:[ .]\d{3})++|\d++\.\d++)$"
 _KEY_PREFIX = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k[_-]|xox[abprs]-|eyJ)"
+_TRUNK_PREFIX = r"^\(?0"
+_ADDRESS_MARKS = r"(?i)\bdot\b|@|::"
+_YEAR_FIRST = r"^(?:1[5-9]|20)\d\d "
+_ROLE = r"^(?:Sir|Madam|Customer|Colleague|Friend|Member|Reader|User|Team|All|The|Unknown)s?\b"
+SHAPES = (_DATE, _YEARS, _AMOUNT, _KEY_PREFIX, _TRUNK_PREFIX, _ADDRESS_MARKS, _YEAR_FIRST, _ROLE)
 
 
 def _only(value: Column, characters: str) -> Column:
@@ -177,7 +222,7 @@ def features(candidate: Column) -> Column:
     value, before, length = candidate.value, candidate.before, F.length(candidate.value)
     groups = F.transform(F.regexp_extract_all(value, F.lit("[0-9]+"), 0), lambda g: F.length(g))
     own_cue = F.coalesce(
-        *(F.when(candidate.kind == KINDS.index(k), before.rlike(cue)) for k, cue in _CUES.items())
+        *(F.when(candidate.kind == KINDS.index(k), before.rlike(cue)) for k, cue in CUES.items())
     )
     numbers = [
         candidate.kind,
@@ -191,11 +236,10 @@ def features(candidate: Column) -> Column:
         *(F.try_element_at(groups, F.lit(end)) for end in (1, -1)),
         let(_only(value, "0-9"), _passes_luhn),
         let(_only(value, "0-9A-Z"), _passes_mod_97),
-        *(value.rlike(shape) for shape in (_DATE, _YEARS, _AMOUNT, _KEY_PREFIX, r"^\(?0")),
-        value.rlike(r"(?i)\bdot\b|@|::"),
+        *(value.rlike(shape) for shape in SHAPES),
         own_cue,
-        before.rlike(_HARMLESS_CUES),
+        before.rlike(HARMLESS_CUES),
         before.rlike("""[=:] ?["']?$"""),
-        candidate.after.rlike(_UNITS),
+        candidate.after.rlike(UNITS),
     ]
     return F.array(*(F.nvl(number.cast("double"), F.lit(0.0)) for number in numbers))

@@ -1,21 +1,26 @@
 """Made-up sentences with labelled personal data, to train on when no labelled texts are at hand.
 
 In a format, # stands for a digit, N for a digit from 2 to 9, h for a hexadecimal digit, U for a
-capital or digit, ? for any letter or digit, * and ^ for a word in small and in capital letters, and
-= for a check digit.
+capital or digit, ? for any letter or digit, * and ^ for a word in small and in capital letters, &
+for a capitalised word, % for a month, $ for a kind of street, and = for a check digit.
 """
 
 import random
 import string
 from typing import NamedTuple
 
+from gridwear.llm.pii_candidates import MONTHS, STREET_KINDS, TITLES
+
 _ALPHABETS = {
     "#": string.digits,
     "N": "23456789",
     "h": "0123456789abcdef",
     "U": string.ascii_uppercase + "234567",
     "?": string.ascii_letters + string.digits,
+    "%": MONTHS,
+    "$": STREET_KINDS,
 }
+_CASES = {"*": str.lower, "^": str.upper, "&": str.title}
 _FILLER = "the of and to in is was for with on we they then here after team note said new".split()
 _ANYWHERE = ("{}",)
 
@@ -31,6 +36,8 @@ class _Recipe(NamedTuple):
 _PHONE_SETTINGS = ("call {}", "Phone: {}", "tel. {}", "mobile {}", "fax {}", "reach us on {}")
 _CODE_SETTINGS = ("order {}", "Invoice no. {}", "serial number {}", "ticket: {}", "tracking {}")
 _SECRET_SETTINGS = ("password={}", "pwd: {}", 'token = "{}"', "api_key='{}'", '"secret": "{}"')
+_NAME_SETTINGS = ("Name: {}", "Patient: {}", "signed: {}", "Dear {},", "my name is {}")
+_DATES = ("19##-0#-1#", "20##-0#-1#", "1#.0#.19##", "#/1#/19##", "#.#.##", "1# % 19##", "% N, 20##")
 _RECIPES = (
     _Recipe(
         "phone_local",
@@ -78,6 +85,19 @@ _RECIPES = (
         "secret", ("h" * 40, "h" * 32, "h" * 16, "?" * 24, "?" * 10, "**##!"), _SECRET_SETTINGS
     ),
     _Recipe("secret", ("h" * 32, "?" * 40), ("Bearer {}", "the access token is {}")),
+    _Recipe("birth_date", _DATES, ("born {}", "born on {}", "Date of birth: {}", "DOB {}")),
+    _Recipe(
+        "street_address",
+        ("N# & $", "1##b & & $", "N### & $", "N, rue de la &", "&strasse N#", "Calle & 1#"),
+        ("lives at {}", "Address: {}") + _ANYWHERE * 2,
+    ),
+    _Recipe("street_address", ("19## & $", "20## & & $"), ("lives at {}", "Address: {}")),
+    _Recipe("person_name", ("&", "& &", "& &-&", "& J. &", "& von &"), _NAME_SETTINGS),
+    _Recipe("person_name", ("&", "& &", "K. &"), tuple(f"{title}. {{}}" for title in TITLES)),
+    _Recipe(None, _DATES, ("published {}", "Date: {}", "due on {}", "{}")),
+    _Recipe(None, ("19## & $", "20## & & $"), ("in {}", "since {}", "the {}")),
+    _Recipe(None, ("&", "& &", "& & &"), ("City: {}", "Subject: {}", "product name: {}")),
+    _Recipe(None, ("Sir", "Customer", "Colleagues", "Readers", "Team &", "All"), _NAME_SETTINGS),
     _Recipe(None, ("20##-0#-1#", "1#.0#.19##", "#/1#/20##", "19##-20##", "(19##) 20##"), _ANYWHERE),
     _Recipe(None, ("N ### ###", "N##.###.###", "N####.##", "#.########", "N######"), _ANYWHERE),
     _Recipe(
@@ -113,24 +133,30 @@ def _with_check_digits(value: str) -> str:
 
 
 def made_up_examples(count: int, seed: int) -> list[dict]:
-    """Records of a `text` and its `spans` of personal data, each with `kind`, `start` and `end`."""
+    """Records of a `text` and its `spans` of personal data, each with `kind`, `start` and `end`.
+
+    A text has up to three sentences, so a value's context may hold the cues of its neighbours.
+    """
     chance = random.Random(seed)
 
     def draw(symbol: str) -> str:
-        if symbol in "*^":
+        if symbol in _CASES:
             word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 7)))
-            return word if symbol == "*" else word.upper()
+            return _CASES[symbol](word)
         return chance.choice(_ALPHABETS.get(symbol, symbol))
 
     def filler() -> list[str]:
         return chance.choices(_FILLER, k=chance.randint(0, 6))
 
     def example() -> dict:
-        kind, formats, settings = chance.choice(_RECIPES)
-        value = _with_check_digits("".join(map(draw, chance.choice(formats))))
-        opening, closing = chance.choice(settings).split("{}")
-        before, after = " ".join([*filler(), opening]), " ".join([closing, *filler()])
-        span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-        return {"text": before + value + after, "spans": [span] if kind else []}
+        text, spans = "", []
+        for kind, formats, settings in chance.choices(_RECIPES, k=chance.randint(1, 3)):
+            value = _with_check_digits("".join(map(draw, chance.choice(formats))))
+            opening, closing = chance.choice(settings).split("{}")
+            text += " also " * bool(text) + " ".join([*filler(), opening])
+            if kind:
+                spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + " ".join([closing, *filler()])
+        return {"text": text, "spans": spans}
 
     return [example() for _ in range(count)]
