@@ -75,7 +75,7 @@ LOOSE_GENERATORS = (
         _KEY_LIKE,
     ),
     Generator("secret", r"""[^\s"',;=:](?<=[=:] ?["']?.)[^\s"',;]{5,}+""", "[=:]"),
-    Generator("birth_date", r"\d(?<![\w./-].)\d{0,3}[./-]\d\d?[./-]\d{2,4}(?!\w)", "[0-9]"),
+    Generator("birth_date", r"\d(?<![\w./-].)\d{0,3}[./-]\d\d?[./-]\d{2,4}(?!\w|\.\d)", "[0-9]"),
     Generator(
         "birth_date",
         rf"(?<!\w)(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? (?:19|20)\d\d(?!\w)",
