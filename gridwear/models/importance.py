@@ -54,7 +54,7 @@ def permutation_importance(forest: SurvivalForest, seed: int = 42) -> DataFrame:
     """
     design, width = forest.design, len(forest.design.features)
     paired = materialize(with_donors(forest.assets, design.size, seed))
-    scored = forest.table.predict_variants(paired, width).select("duration_days", "event", "pofs")
+    scored = forest.table.predict_variants(paired).select("duration_days", "event", "pofs")
     variants = materialize(scored).select("*", F.posexplode("pofs").alias("variant", "pof"))
     found = dict(concordance(variants, ["variant"]).select("variant", "concordance").collect())
     table = design.table(

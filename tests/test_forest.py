@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
-from gridwear.models import forest, importance
+from gridwear.models import forest, forest_scoring, importance
 from gridwear.models.binning import fit_binning
 from gridwear.models.design import encode
 from gridwear.models.forest_scoring import NodeTable
@@ -134,6 +134,20 @@ def test_neither_batching_nor_the_layout_of_rows_changes_a_digit(planted, nodes,
     assert [row.pof for row in sorted(other.score().collect())] == scores.stack().tolist()
 
 
+@pytest.mark.parametrize("nodes_per_shard", [500, 50], ids=["whole trees", "trees in parts"])
+def test_scoring_stores_a_row_per_block_however_many_shards(
+    grown, scores, monkeypatch, nodes_per_shard
+):
+    stored, store = [], forest_scoring.materialize
+    monkeypatch.setattr(
+        forest_scoring, "materialize", lambda rows: stored.append(store(rows)) or stored[-1]
+    )
+    batching = Batching(nodes_per_shard=nodes_per_shard, assets_per_block=500, assets_per_tile=1000)
+    sharded = replace(grown, table=replace(grown.table, batching=batching))
+    assert [row.pof for row in sorted(sharded.score().collect())] == scores.stack().tolist()
+    assert sum(rows.count() for rows in stored) == 4
+
+
 def test_no_node_reaches_sparks_driver_and_only_the_leaf_size_ends_a_tree(spark, monkeypatch):
     # Each of 40 flags is worth setting apart, but only one at a time, so the tree is a long chain.
     flags = {f"flag{group}": F.expr(f"int(id % 80 = {group})") for group in range(40)}
