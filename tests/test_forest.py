@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
-from gridwear.models import forest, forest_scoring, importance
-from gridwear.models.binning import fit_binning
+from gridwear.models import forest, forest_branches, forest_growth, forest_scoring, importance
+from gridwear.models.arrays import pack_by
+from gridwear.models.binning import Binning, fit_binning
 from gridwear.models.design import encode
 from gridwear.models.forest_scoring import NodeTable
-from gridwear.models.forest_splits import bootstrap_draws
+from gridwear.models.forest_splits import Counts, SplitRule, bootstrap_draws
 from gridwear.models.log_rank import RiskSets
 from gridwear.models.tree_nodes import Batching
 from gridwear.queries import models
@@ -72,6 +73,33 @@ def test_weighted_statistics_equal_those_of_repeated_rows(seed, size):
     assert sets.failure_shares([3])[0] == pytest.approx(1 - brute_force.survival_at(*repeated, 3))
 
 
+def random_branch(size: int) -> tuple[SplitRule, np.ndarray]:
+    chance, widths = np.random.default_rng(size), [1, 2, 2, 5, 40]
+    rule = SplitRule(Binning([np.arange(own - 1.0) for own in widths]), [30, 200], 3, 20, 42)
+    assets = np.zeros(size, forest_growth._asset_record(rule))
+    assets["bins"], assets["draws"] = chance.integers(0, widths, (size, 5)), chance.poisson(1, size)
+    assets["duration"], assets["event"] = chance.integers([300, 2], size=(size, 2)).T
+    return rule, assets
+
+
+@pytest.mark.parametrize("size", [1, 2, 70, 5000])
+def test_a_branch_is_grown_by_whole_levels_into_the_nodes_decided_one_by_one(size, monkeypatch):
+    rule, assets = random_branch(size)
+    expected, waiting = {}, [("T", assets)]
+    for path, own in waiting:
+        draws = own["draws"].astype(float)
+        counts = Counts(own["duration"], own["event"], np.ones(len(own)), np.sign(draws), draws)
+        node, right = rule.decide(1, path, [(bins, counts) for bins in own["bins"].T].__getitem__)
+        expected[path] = {name: np.array(value).tolist() for name, value in node.items()}
+        if right is not None:
+            waiting += [(path + "L", own[~right]), (path + "R", own[right])]
+    monkeypatch.delattr(SplitRule, "decide")
+    monkeypatch.setattr(forest_branches, "_ASSETS_AT_ONCE", 1000)
+    _, parcels = pack_by(np.zeros(size, int), assets)
+    grown = forest_growth._grow_branch(rule, 1, "T", [parcels]).drop_columns("branch").to_pylist()
+    assert {n["path"]: {k: v for k, v in n.items() if v is not None} for n in grown} == expected
+
+
 def test_each_tree_has_its_own_bootstrap():
     first, second = (bootstrap_draws(np.arange(100_000), number) for number in (1, 2))
     assert (first.mean(), first.var(), (first > 0).mean()) == pytest.approx((1, 1, 0.632), abs=0.02)
