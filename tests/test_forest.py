@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridwear.errors import FitError
 from gridwear.models import forest, forest_branches, forest_growth, forest_scoring, importance
-from gridwear.models.arrays import pack_by
+from gridwear.models.arrays import open_parcels, pack_by
 from gridwear.models.binning import Binning, fit_binning
 from gridwear.models.design import encode
 from gridwear.models.forest_scoring import NodeTable
@@ -100,6 +100,14 @@ def test_a_branch_is_grown_by_whole_levels_into_the_nodes_decided_one_by_one(siz
     assert {n["path"]: {k: v for k, v in n.items() if v is not None} for n in grown} == expected
 
 
+def test_parcels_lose_nothing_and_take_under_half_the_bytes_of_their_records():
+    _, assets = random_branch(5000)
+    keys, parcels = pack_by(np.arange(5000) % 2, assets)
+    assert keys.tolist() == [0, 1] and parcels.nbytes < assets.nbytes / 2
+    for key, records in enumerate(open_parcels(parcels, assets.dtype)):
+        assert np.array_equal(records, assets[key::2])
+
+
 def test_each_tree_has_its_own_bootstrap():
     first, second = (bootstrap_draws(np.arange(100_000), number) for number in (1, 2))
     assert (first.mean(), first.var(), (first > 0).mean()) == pytest.approx((1, 1, 0.632), abs=0.02)
