@@ -6,6 +6,7 @@ import pytest
 
 from gridwear.models import metrics, splits
 from gridwear.models.concordance import concordance
+from gridwear.sources.scratch import materialize
 from tests import brute_force
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
@@ -45,6 +46,22 @@ def test_concordance_counts_every_pair_once(spark, scored):
     assert found["equal"].concordance == 0.5
 
 
+def test_concordance_stores_only_the_totals_of_its_blocks(spark, monkeypatch):
+    stored, module = [], "gridwear.models.concordance"
+    monkeypatch.setattr(f"{module}.CELLS_PER_BLOCK", 5000)
+    monkeypatch.setattr(
+        f"{module}.materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    # Each score has one failure and two assets that outlive it; no score may straddle two blocks.
+    size = 60_000
+    fleet = spark.range(3 * size).selectExpr(
+        "string(NULL) model", "id DIV 3 pof", "id % 3 duration_days", "int(id % 3 = 0) event"
+    )
+    (found,) = concordance(fleet, ["model"]).collect()
+    assert found == (None, 3 * size, 2 * size**2, size * (size - 1), 2 * size, 0.5)
+    assert 8 < stored[0].count() < 40
+
+
 def test_auc_and_average_precision(spark, scored):
     labelled = spark.createDataFrame(scored.rename(columns={"event": "label"}))
     found = {row.model: row[-2:] for row in metrics.ranking_quality(labelled, ["model"]).collect()}
