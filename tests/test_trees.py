@@ -1,6 +1,7 @@
 """The boosted classifiers and their explanations."""
 
 import math
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gridwear.errors import FitError
 from gridwear.models import boosting_passes, horizons, leakage, shap
 from gridwear.models.binning import fit_binning
-from gridwear.models.boosting import Booster
+from gridwear.models.boosting import Booster, Cells, Request
 from gridwear.models.classifiers import fit_classifiers
 from gridwear.models.design import encode
 from gridwear.models.estimators import BoostedClassifier
@@ -84,6 +85,28 @@ def test_all_models_share_their_passes_and_grow_as_in_one_task(labelled, monkeyp
     assert len(passes) == 9 + 3
 
 
+@pytest.mark.parametrize("levels", [[0], [3, 2, 1, 0], [5, 4, 0]])
+def test_histograms_are_exact_and_need_a_few_bytes_per_value(levels):
+    chance, cuts, size = np.random.default_rng(3), np.array([255, 0, 9, *[1] * 37]), 100_000
+    bins = chance.integers(0, cuts[:, None] + 1, (len(cuts), size)).astype(np.uint8)
+    rows, positives = np.full(size, 2.0), chance.integers(0, 3, size).astype(float)
+    # Every node of level n splits on feature 3 + n.
+    feature = np.tile(np.repeat(3 + np.arange(5), 1 << np.arange(5)), (len(levels), 1))
+    request = Request(feature, np.zeros(feature.shape, np.uint8), np.zeros((0, 32)), levels)
+    tracemalloc.start()
+    found = Cells(bins, rows, positives, cuts).histograms(np.zeros(size), request)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * bins.size
+    expected = []
+    for level in levels:
+        place, nodes = (1 << np.arange(level))[::-1] @ bins[3 : 3 + level], 1 << level
+        by_bin = [np.bincount(place * 256 + line, positives - 1, nodes * 256) for line in bins]
+        slots = [own.reshape(nodes, 256)[:, 1 : 1 + last] for own, last in zip(by_bin, cuts)]
+        expected.append(np.column_stack([*slots, np.bincount(place, positives - 1)]))
+    assert np.array_equal(found[0], np.vstack(expected))
+
+
 def test_the_booster_is_an_estimator_that_can_be_tuned_saved_and_loaded(planted, tmp_path):
     design, rows = planted
     booster = BoostedClassifier(featuresCol="x", labelCol="event", probabilityCol="chances")
