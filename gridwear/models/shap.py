@@ -7,6 +7,7 @@ of rows comes down to looking them up.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -85,21 +86,42 @@ def _attribution_table(leaf: Leaf) -> np.ndarray:
     return (leaf.log_odds * (satisfied - share) * others).T
 
 
+def _attribute(lookups: Sequence[tuple[dict, np.ndarray]], values: np.ndarray) -> np.ndarray:
+    """The attributions of a matrix of rows, from each leaf's path and table.
+
+    Rows on the same side of every cut get the same attributions, so one of them stands for all.
+    """
+    if not lookups:
+        return np.zeros(values.shape)
+    cuts = [{math.inf} for _ in values.T]
+    for path, _ in lookups:
+        for feature, (low, high, _) in path.items():
+            cuts[feature] |= {low, high}
+    sides = np.column_stack([np.searchsorted(sorted(c), v) for c, v in zip(cuts, values.T)])
+    kinds = sides.view(f"V{sides[0].nbytes}").ravel()
+    _, firsts, kind = np.unique(kinds, return_index=True, return_inverse=True)
+    features = np.ascontiguousarray(values[firsts].T)
+
+    @cache
+    def holds(feature: int, low: float, high: float) -> np.ndarray:
+        return ((features[feature] > low) & (features[feature] <= high)).view(np.uint8)
+
+    total = np.zeros(features.shape)
+    for path, table in lookups:
+        satisfied = 0
+        for feature, (low, high, _) in reversed(path.items()):
+            satisfied = satisfied + satisfied + holds(feature, low, high)
+        for feature, attribution in zip(path, table.take(satisfied, axis=1), strict=True):
+            total[feature] += attribution
+    return total.T[kind]
+
+
 def _shap_udf(leaves: Sequence[Leaf]):
     lookups = [(leaf.path, _attribution_table(leaf)) for leaf in leaves if leaf.path]
 
     @F.arrow_udf("array<double>")
     def shap_values(values: pa.Array) -> pa.Array:
-        features = np.ascontiguousarray(as_matrix(values).T)
-        total = np.zeros(features.shape)
-        for path, table in lookups:
-            satisfied = sum(
-                ((features[feature] > low) & (features[feature] <= high)) << bit
-                for bit, (feature, (low, high, _)) in enumerate(path.items())
-            )
-            for feature, attribution in zip(path, table, strict=True):
-                total[feature] += attribution[satisfied]
-        return as_arrays(total.T)
+        return as_arrays(_attribute(lookups, as_matrix(values)))
 
     return shap_values
 

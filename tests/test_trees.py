@@ -166,6 +166,22 @@ def test_attributions_are_shapley_values(planted, classifiers, name):
     np.testing.assert_allclose(own, shapley, atol=1e-10)
 
 
+def test_rows_between_the_same_cuts_are_explained_once():
+    looked_up = []
+
+    class Noting(np.ndarray):
+        def take(self, places, axis):
+            looked_up.append(len(places))
+            return np.asarray(self).take(places, axis)
+
+    leaf = shap.Leaf(2.0, {1: shap.Condition(3, 6, 0.25), 0: shap.Condition(high=4, share=0.5)})
+    table, values = shap._attribution_table(leaf), np.indices((10, 10, 3), float).reshape(3, -1).T
+    satisfied = np.isin(values[:, 1], [4, 5, 6]) + 2 * (values[:, 0] <= 4)
+    found = shap._attribute([(leaf.path, table.view(Noting))], values)
+    assert np.array_equal(found[:, [1, 0]], table.T[satisfied]) and not found[:, 2].any()
+    assert looked_up == [3 * 2]
+
+
 def test_the_audit_finds_a_feature_that_is_the_label(planted):
     design, rows = planted
     leaky = design.rows.drop(*design.columns).withColumn("healthy", 1 - F.col("event"))
