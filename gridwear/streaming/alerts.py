@@ -6,6 +6,7 @@ asset's keyed state, and a batch reads only the state of its own assets. Each ta
 reports down in the same way, so even an asset with a third of all reports sends on few.
 """
 
+from array import array
 from collections.abc import Iterator
 from datetime import date
 
@@ -27,6 +28,7 @@ ALERTS = sinks.KeyedTable("chronic_alerts", ("asset_id",))
 
 # Starts travel as seconds since this day, so that no time zone can touch them.
 _EPOCH = date(1970, 1, 1)
+_ALERT_COLUMNS = pd.Index(["asset_id", "alert_at", "burst_started_at"])
 
 
 def _completes_burst(assets: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -51,34 +53,41 @@ def _cut_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch["asset_id"].dictionary_encode()
         assets, starts = deciding_starts(ids.indices.to_numpy(), batch["start"].to_numpy())
         bounds = np.searchsorted(assets, np.arange(len(ids.dictionary) + 1))
-        by_asset = pa.ListArray.from_arrays(bounds, starts)
+        offsets = (bounds * starts.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(starts)]
+        by_asset = pa.Array.from_buffers(pa.binary(), len(ids.dictionary), buffers)
         yield pa.record_batch({"asset_id": ids.dictionary, "starts": by_asset})
 
 
-def _alert(starts: np.ndarray) -> tuple[int, int] | None:
-    """When the burst that ends an asset's deciding starts was completed, and when it began."""
-    has_burst = _completes_burst(np.zeros_like(starts), starts).any()
-    return (starts[-1], starts[-BURST_FAULTS]) if has_burst else None
+def _first_burst(starts: list[int]) -> tuple[list[int], tuple[int, int] | None]:
+    """One asset's deciding starts, and when the burst that ends them was completed and began.
+
+    It runs for every asset and on few starts, where plain lists are far cheaper than arrays.
+    """
+    starts = sorted(starts)
+    for end, (began, completed) in enumerate(zip(starts, starts[BURST_FAULTS - 1 :]), BURST_FAULTS):
+        if completed - began < BURST_DAYS * SECONDS_PER_DAY:
+            return starts[:end], (completed, began)
+    return starts, None
 
 
 def _update_asset(
     key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    starts = np.array(state.get[0] if state.exists else [], np.int64)
-    before = _alert(starts)
+    starts, before = _first_burst(state.get[0] if state.exists else [])
+    alert = before
     for arrived in arrivals:
-        starts = np.concatenate([starts, *arrived["starts"].values])
-        _, starts = deciding_starts(np.zeros_like(starts), starts)
-    state.update((starts.tolist(),))
-    if (alert := _alert(starts)) != before:
-        yield pd.DataFrame({"asset_id": key, "alert_at": alert[:1], "burst_started_at": alert[1:]})
+        starts, alert = _first_burst([*starts, *array("q", b"".join(arrived["starts"].values))])
+    state.update((starts,))
+    if alert != before:
+        yield pd.DataFrame(np.array([[*key, *alert]], object), columns=_ALERT_COLUMNS, dtype=object)
 
 
 def changed_alerts(faults: DataFrame) -> DataFrame:
     """From a stream of `asset_id` and `started_at`, each alert when it is raised or moved."""
     start = seconds_between(moment(_EPOCH), F.col("started_at")).alias("start")
     arrivals = faults.select("asset_id", start).mapInArrow(
-        _cut_down, "asset_id string, starts array<bigint>"
+        _cut_down, "asset_id string, starts binary"
     )
     changed = arrivals.groupBy("asset_id").applyInPandasWithState(
         _update_asset,

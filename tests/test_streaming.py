@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -92,6 +93,16 @@ def test_deciding_starts_end_with_the_first_burst_however_reports_are_batched(ba
             assert found == starts
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(-20, 20), min_size=1))
+def test_starts_travel_packed_and_one_asset_is_cut_down_like_many(months):
+    starts = np.array(months) * 30 * 86_400
+    (cut,) = alerts._cut_down([pa.record_batch({"asset_id": ["a"] * len(starts), "start": starts})])
+    deciding, alert = alerts._first_burst(starts.tolist())
+    assert np.frombuffer(cut["starts"][0].as_py(), np.int64).tolist() == deciding
+    assert alert is None or alert == (deciding[-1], deciding[-3])
+
+
 def test_a_keyed_table_sheds_superseded_rows(frame, warehouse):
     table = sinks.KeyedTable("t", ("key",), batches_per_rewrite=3)
     stored = []
